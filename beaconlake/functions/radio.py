@@ -24,6 +24,11 @@ def has_text(text: ColumnOrName) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def is_timed_sighting(address: str) -> Column:
+    """Whether a reading says who was heard and when."""
+    return has_text(address) & F.col("received_at").isNotNull()
+
+
 def valid_rssi() -> Column:
     return F.col("rssi").isNotNull() & F.col("rssi").between(MIN_RSSI, MAX_RSSI)
 
@@ -71,6 +76,16 @@ def strongest_first() -> list[Column]:
     return [F.desc("rssi"), F.asc("id")]
 
 
+def weakness() -> Column:
+    """Ascends from the strongest signal, for use inside a struct that is minimized."""
+    return (-F.col("rssi")).alias("weakness")
+
+
+def strongest(value: ColumnOrName) -> Column:
+    """An aggregate: the value of the reading that comes first in `strongest_first`."""
+    return F.min_by(value, F.struct(weakness(), "id"))
+
+
 def signal_summary() -> list[Column]:
     """The aggregates that every metrics table reports."""
     return [

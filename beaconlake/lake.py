@@ -1,15 +1,13 @@
 """The inputs that reports and models start from."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake.functions import present
+from beaconlake.functions import present, radio
 from beaconlake.operators.joins import join_on
 from beaconlake.plans.archive import distinct_scans
 from beaconlake.plans.silver import NETWORKS, STATIONS, ReadingKind
-from beaconlake.sources.inputs import Bronze, read_bronze, read_input
+from beaconlake.sources.inputs import read_input
 from beaconlake.sources.tables import Table
 
 
@@ -35,10 +33,6 @@ class Lake:
         self.spark = spark
         self.folder = folder
 
-    @cached_property
-    def bronze(self) -> Bronze:
-        return read_bronze(self.spark, self.folder)
-
     @property
     def scans(self) -> DataFrame:
         return self.raw("bronze_scans")
@@ -63,6 +57,12 @@ class Lake:
     def sensor_stations(self) -> DataFrame:
         return with_sensor(self.stations, self.scans)
 
+    @property
+    def signal_levels(self) -> DataFrame:
+        """Per sensor and access point, the mean `rssi` and the `reading_count` over all history."""
+        links = self.sensor_networks.where(radio.has_text("bssid")).groupBy("device_id", "bssid")
+        return links.agg(F.avg("rssi").alias("rssi"), F.count("*").alias("reading_count"))
+
     def raw(self, table: str) -> DataFrame:
         return read_input(self.spark, self.folder, table)
 
@@ -72,12 +72,12 @@ class Lake:
         Choosing the strongest reading does not change these pairs, so that shuffle is skipped.
         """
         readings = self._silver(kind, deduplicated=False)
-        known = readings.where(present("scan_id") & (F.col(kind.address) != ""))
+        known = readings.where(present("scan_id") & radio.has_text(kind.address))
         return known.select("scan_id", kind.address)
 
     def _silver(self, kind: ReadingKind, deduplicated: bool = True) -> DataFrame:
         published = Table(self.spark, self.folder, kind.silver)
         if published.version > 0:
             return published.read()
-        bronze = self.raw(f"bronze_{kind.name}")
+        bronze = self.raw(kind.bronze)
         return kind.clean(bronze) if deduplicated else kind.sightings(bronze)

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from beaconlake.operators.joins import join_on
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Per key and value: `frequency`, `at_or_below` and the key's `total` number of rows.
 
-    A key's distinct values meet in one task, so the value must have a small domain.
+    A key's distinct values meet in one task, so the value must have a small domain. `weight` names
+    the column that says how many rows a row stands for.
     """
     group = Window.partitionBy(*keys)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
+    frequency = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(*keys, value).agg(frequency.alias("frequency"))
     return counts.withColumns(
         {
             "at_or_below": F.sum("frequency").over(group.orderBy(value)),
@@ -40,24 +44,25 @@ def median(value: str) -> Column:
 
 
 def wide_percentile(
-    rows: DataFrame, keys: Sequence[str], value: str, percent: int, band_width: int
+    counts: DataFrame, keys: Sequence[str], value: str, percent: int, band_width: int
 ) -> DataFrame:
     """Per key, `percentile`: the least value that `percent` of the rows do not exceed.
 
-    This is for integers with too many distinct values for one histogram. A first pass counts bands
-    of `band_width` values, and a second looks only inside the band that holds the wanted rank.
+    `counts` holds the `frequency` of integers with too many distinct values for one histogram. A
+    first pass counts bands of `band_width` values, and a second looks only inside the band that
+    holds the wanted rank.
     """
     band = F.call_function("div", F.col(value), F.lit(band_width))
-    banded = rows.select(*keys, value, band.alias("_band"))
+    banded = counts.select(*keys, value, "frequency", band.alias("_band"))
     rank_in_band = percent_rank(percent) - (F.col("at_or_below") - F.col("frequency"))
     targets = (
-        histogram(banded, keys, "_band")
+        histogram(banded, keys, "_band", "frequency")
         .where(rank_in_band.between(1, F.col("frequency")))
         .select(*keys, "_band", rank_in_band.alias("_rank"))
     )
     inside = join_on(banded, targets, [*keys, "_band"], match_nulls=True)
     return (
-        histogram(inside, [*keys, "_rank"], value)
+        histogram(inside, [*keys, "_rank"], value, "frequency")
         .groupBy(*keys)
         .agg(value_at(value, F.col("_rank")).alias("percentile"))
     )

@@ -23,3 +23,14 @@ def top_rows(
 def best_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row per key."""
     return top_rows(rows, keys, order, 1).drop("position")
+
+
+def top_two(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], fields: Sequence[str]
+) -> DataFrame:
+    """Per key, the `fields` of its first two rows as the structs `best` and `second`."""
+    picks = (
+        F.max(F.when(F.col("position") == position, F.struct(*fields))).alias(name)
+        for position, name in enumerate(("best", "second"), start=1)
+    )
+    return top_rows(rows, keys, order, 2).groupBy(*keys).agg(*picks)

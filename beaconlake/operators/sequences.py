@@ -1,4 +1,4 @@
-"""Operators over each key's rows in order: numbering, look-back, as-of joins and sessions.
+"""Operators over each key's rows in order: numbering, look-back, gaps and as-of joins.
 
 A window partitioned by key alone sorts a hot key in one task. Here each key's rows are cut into
 consecutive slices that are sorted separately, and only one summary row per slice meets the others.
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions import ColumnOrName, as_column, present
-from beaconlake.functions.clock import duration, period_number
+from beaconlake.functions.clock import period_number
 from beaconlake.operators.joins import join_on
 
 SLICE_SECONDS = 10
@@ -73,17 +73,35 @@ def as_of_join(
     return join_on(probes, matches, [*keys, "_at"], "left").drop("_at")
 
 
-def with_session_number(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Number in `session` the runs of spans (`first_seen`, `last_seen`) with no longer gap.
+def gap_summary(rows: DataFrame, keys: Sequence[str], value: str, slices: Column) -> DataFrame:
+    """Per key, over its distinct numbers or times: `count`, `first`, `last` and `longest_gap`.
 
-    The spans of one key meet in one task, so pass at most a few per key and period of
-    `gap_seconds`. No session ends inside such a period, so summarizing it first loses nothing.
+    `longest_gap` is the largest difference between successive values, null if there is only one.
+    `slices` must not decrease along `value`.
     """
-    in_order = Window.partitionBy(*keys).orderBy("first_seen", "last_seen")
-    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("first_seen") <= reached + duration(gap_seconds)
-    starts = spans.withColumn("_starts", F.when(continues, 0).otherwise(1))
-    return starts.withColumn("session", F.sum("_starts").over(in_order)).drop("_starts")
+    points = rows.select(*keys, value, slices.alias("_slice")).distinct()
+    step = F.col(value) - F.lag(value).over(Window.partitionBy(*keys, "_slice").orderBy(value))
+    per_slice = (
+        points.withColumn("_step", step)
+        .groupBy(*keys, "_slice")
+        .agg(
+            F.count("*").alias("count"),
+            F.min(value).alias("first"),
+            F.max(value).alias("last"),
+            F.max("_step").alias("_step"),
+        )
+    )
+    bridge = F.col("first") - F.lag("last").over(Window.partitionBy(*keys).orderBy("_slice"))
+    return (
+        per_slice.withColumn("_step", F.greatest("_step", bridge))
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("count"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max("_step").alias("longest_gap"),
+        )
+    )
 
 
 def _look_back(

@@ -8,25 +8,66 @@ from pyspark.sql import functions as F
 from beaconlake.functions.hashing import set_fingerprint
 from beaconlake.operators.joins import join_on, tiled_join, with_group_totals
 from beaconlake.operators.ranking import best_row
+from beaconlake.operators.totals import add_up
 from beaconlake.sources.scratch import materialize
 
 # Items that are equally common are spread over this many tiers of the item order.
 TIERS_PER_FREQUENCY = 16
 
 
-def distinct_sets(members: DataFrame) -> DataFrame:
-    """Each different set once, as (`fingerprint`, `copies`, `item`) rows.
+def collapse_equals(rows: DataFrame, element: str, holder: str) -> DataFrame:
+    """Let one `element` stand for all that have exactly the same `holder`s; add their `copies`.
 
-    `copies` is the number of owners that have exactly this set. Joining these rows instead of the
-    owners' makes a flood of look-alikes cost as much as one of them.
+    Joining these rows instead of all makes a flood of look-alikes cost as much as one of them.
     """
     kinds = (
-        members.groupBy("owner")
-        .agg(set_fingerprint("item").alias("fingerprint"))
-        .groupBy("fingerprint")
-        .agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
+        rows.groupBy(element)
+        .agg(set_fingerprint(holder).alias("_holders"))
+        .groupBy("_holders")
+        .agg(F.min(element).alias(element), F.count("*").alias("copies"))
     )
-    return join_on(members, kinds, ["owner"]).select("fingerprint", "copies", "item")
+    return join_on(rows, kinds.drop("_holders"), [element])
+
+
+def overlapping_sets(members: DataFrame) -> DataFrame:
+    """All pairs of owners that share an item.
+
+    Returns `owner_a` < `owner_b`, `size_a`, `size_b`, `shared` and `jaccard`. Every joined row is
+    part of the result, so the work can only be spread: the owners of a common item meet in tiles.
+    """
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    holdings = materialize(join_on(collapse_equals(members, "item", "owner"), sizes, ["owner"]))
+    one = holdings.withColumnsRenamed({"owner": "owner_a", "size": "size_a"})
+    other = holdings.withColumnsRenamed({"owner": "owner_b", "size": "size_b"}).drop("copies")
+    shared = F.col("shared")
+    return (
+        tiled_join(one, other, ["item"])
+        .where(F.col("owner_a") < F.col("owner_b"))
+        .groupBy("owner_a", "owner_b", "size_a", "size_b")
+        .agg(F.sum("copies").alias("shared"))
+        .withColumn("jaccard", shared / (F.col("size_a") + F.col("size_b") - shared))
+    )
+
+
+def union_sizes(choices: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per `owner`, the `size` of the union of the groups that it chose.
+
+    The inputs are distinct (`owner`, `group`) and (`group`, `member`) rows. An owner's largest group
+    is counted without being listed. Only what its other groups add to that one is looked up.
+    """
+    members = materialize(collapse_equals(groups, "member", "group"))
+    sizes = members.groupBy("group").agg(F.sum("copies").alias("size"))
+    largest = materialize(
+        best_row(join_on(choices, sizes, ["group"]), ["owner"], [F.desc("size"), "group"])
+    )
+    others = join_on(choices, largest.select("owner", F.col("group").alias("_largest")), ["owner"])
+    reached = (
+        tiled_join(others.where(F.col("group") != F.col("_largest")), members, ["group"])
+        .select("owner", F.col("_largest").alias("group"), "member", F.col("copies").alias("size"))
+        .distinct()
+    )
+    additions = join_on(reached, members, ["group", "member"], "left_anti")
+    return add_up(["owner"], largest.select("owner", "size"), additions.select("owner", "size"))
 
 
 def similar_sets(

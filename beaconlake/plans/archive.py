@@ -18,7 +18,7 @@ from beaconlake.schemas import NETWORK_FIELDS, STATION_FIELDS
 from beaconlake.settings import DEFAULT_AS_OF, require
 from beaconlake.sources.inputs import Bronze, read_bronze
 from beaconlake.sources.json_archive import JsonArchive, archive_key, archive_key_of
-from beaconlake.sources.scratch import scratch_folder
+from beaconlake.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,21 +39,25 @@ def entry_lists(readings: DataFrame, fields: Sequence[str], name: str) -> DataFr
     Repeats are removed across the cluster first, so a task holds no more than the list it returns.
     """
     entries = readings.where(present("scan_id")).select("scan_id", *fields).distinct()
-    return entries.groupBy("scan_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+    listed = F.sort_array(F.collect_list(F.struct(*fields)))
+    return entries.groupBy("scan_id").agg(listed.alias(name))
 
 
 def nest_readings(scans: DataFrame, networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the lists `networks` and `stations` to distinct scans; a list is never null.
 
-    Each list is built before the join, which avoids multiplying networks by stations.
+    Each list is built before the join, which avoids multiplying networks by stations, and only for
+    the given scans, so readings without a scan are never gathered.
     """
+    nested = scans
     for name, readings, fields in (
         ("networks", networks, NETWORK_FIELDS),
         ("stations", stations, STATION_FIELDS),
     ):
-        joined = scans.join(entry_lists(readings, fields, name), "scan_id", "left")
-        scans = joined.withColumn(name, F.coalesce(name, F.array()))
-    return scans
+        wanted = join_on(readings, scans.select("scan_id"), ["scan_id"], "left_semi")
+        joined = nested.join(entry_lists(wanted, fields, name), "scan_id", "left")
+        nested = joined.withColumn(name, F.coalesce(name, F.array()))
+    return nested
 
 
 def as_documents(nested: DataFrame, key: Column) -> DataFrame:
@@ -76,15 +80,13 @@ def closing_key() -> Column:
 def archive_recent(bronze: Bronze, archive: JsonArchive, as_of: datetime) -> int:
     """Archive the recent scans under the key of `as_of`, and return their number."""
     recent = bronze.scans.where(is_recent(as_of))
-    scans = distinct_scans(recent)
     # The id range reaches the file scan or the database, which then skips the bulk of the history.
-    lowest, highest = recent.agg(F.min("id"), F.max("id")).first()
-    networks, stations = (
-        join_on(rows.where(F.col("scan_id").between(lowest, highest)), scans, ["scan_id"], "left_semi")
-        for rows in (bronze.networks, bronze.stations)
+    in_range = F.col("scan_id").between(*recent.agg(F.min("id"), F.max("id")).first())
+    nested = nest_readings(
+        distinct_scans(recent), bronze.networks.where(in_range), bronze.stations.where(in_range)
     )
     key = archive_key(as_of)
-    count = archive.write(as_documents(nest_readings(scans, networks, stations), F.lit(key)))
+    count = archive.write(as_documents(nested, F.lit(key)))
     log.info("archived %d scans under %s", count, key)
     return count
 
@@ -113,7 +115,7 @@ def scan_archive(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Archive the last half hour of scans under a dated key and return the stored documents."""
-    root = scratch_folder(spark) if destination is None else destination
+    root = output_folder(spark) if destination is None else destination
     return run_archive(spark, source, root, as_of)
 
 
@@ -121,7 +123,7 @@ def scan_archive_backfill(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
     """Archive all history, each scan under exactly one key, and list the stored documents."""
-    archive = JsonArchive(spark, destination or scratch_folder(spark))
+    archive = JsonArchive(spark, output_folder(spark, destination))
     archive_history(read_bronze(spark, source), archive)
     return archive.read().select(
         "archive_key",

@@ -8,7 +8,7 @@ from beaconlake.functions.clock import half_hour
 from beaconlake.operators.joins import join_on
 from beaconlake.plans.silver import STATIONS, silver_networks
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.scratch import scratch_folder
+from beaconlake.sources.scratch import output_folder
 from beaconlake.sources.tables import Layout, by_day, publish
 
 GOLD_NETWORK_METRICS = Layout(
@@ -26,6 +26,7 @@ GOLD_STATION_METRICS = Layout(
 )
 
 NAME_WINDOW = ["ssid", "window_start"]
+METRIC_KEY = ["bssid", "ssid", "encryption", "channel", "window_start"]
 METRIC_GRAIN = ["bssid", "ssid", "encryption", "is_open_network", "channel", "window_start"]
 
 
@@ -80,7 +81,7 @@ def gold_network_metrics(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
     """Rebuild silver, then the half-hour access-point metrics with their evil-twin flag."""
-    destination = destination or scratch_folder(spark)
+    destination = output_folder(spark, destination)
     networks = silver_networks(spark, source, destination)
     return publish(network_metrics(networks), destination, GOLD_NETWORK_METRICS)
 

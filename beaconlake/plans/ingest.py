@@ -10,8 +10,8 @@ from beaconlake.operators.joins import join_on
 from beaconlake.parallel import run_together
 from beaconlake.plans.documents import as_listing, list_entries
 from beaconlake.sources.inputs import Bronze, read_input
-from beaconlake.sources.scratch import materialize, scratch_folder
-from beaconlake.sources.tables import Layout, Table, by_day, by_scan_block
+from beaconlake.sources.scratch import materialize, output_folder
+from beaconlake.sources.tables import Layout, Table, by_day, by_id_block
 
 # A reading's id is `payload_id * IDS_PER_PAYLOAD + position`: unique, in order of storage, and the
 # same on every attempt. An upload or an id too large for that fails the load instead of colliding.
@@ -26,7 +26,7 @@ LOAD_LOG = Layout(
     "payload_load_log",
     "payload_id bigint, received_at timestamp_ntz, status string, device_id string, "
     "network_count bigint, station_count bigint",
-    [by_scan_block("payload_id")],
+    [by_id_block("payload_id")],
 )
 
 
@@ -120,6 +120,6 @@ def _log_entries(parsed: DataFrame) -> DataFrame:
 
 def payload_ingest(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Split uploads into scan, access-point and client rows; quarantine unreadable ones."""
-    loader = PayloadLoader(spark, destination or scratch_folder(spark))
+    loader = PayloadLoader(spark, output_folder(spark, destination))
     loader.apply(read_input(spark, source, "scan_payloads"))
     return loader.listing()

@@ -4,6 +4,8 @@ Archive runs overlap, so one scan can be in several files. Its most recently wri
 because it holds any readings that arrived late.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ from beaconlake.functions.json_text import is_json_object_array, parse_json_as
 from beaconlake.operators.joins import join_on
 from beaconlake.operators.ranking import best_row
 from beaconlake.operators.sequences import with_previous_time
+from beaconlake.parallel import run_together
 from beaconlake.plans.documents import as_listing, list_entries
 from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.silver import NETWORKS
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.scratch import materialize, scratch_folder
+from beaconlake.sources.scratch import materialize, output_folder
 from beaconlake.sources.tables import Layout, by_day, publish
 
 _SCAN = "scan_id string, device_id string, received_at timestamp_ntz"
@@ -82,15 +85,17 @@ def latest_copies(documents: DataFrame) -> DataFrame:
 def restore(objects: DataFrame, destination: str) -> DataFrame:
     """Write the restored tables and the quarantine, and list the restored rows as read back."""
     documents = materialize(split_objects(objects))
-    publish(documents.where(present("reason")), destination, ARCHIVE_QUARANTINE)
-    scans = materialize(latest_copies(documents))
-    networks, stations = (list_entries(scans, name, _SCAN_COLUMNS) for name in ("networks", "stations"))
-    return as_listing(
-        "scan_id",
-        scan=publish(scans, destination, RESTORED_SCANS),
-        network=publish(networks, destination, RESTORED_NETWORKS),
-        station=publish(stations, destination, RESTORED_STATIONS),
+    latest = materialize(latest_copies(documents))
+    outputs = (
+        (latest, RESTORED_SCANS),
+        (list_entries(latest, "networks", _SCAN_COLUMNS), RESTORED_NETWORKS),
+        (list_entries(latest, "stations", _SCAN_COLUMNS), RESTORED_STATIONS),
+        (documents.where(present("reason")), ARCHIVE_QUARANTINE),
+    )
+    scans, networks, stations, _ = run_together(
+        *(partial(publish, rows, destination, layout) for rows, layout in outputs)
     )
+    return as_listing("scan_id", scan=scans, network=networks, station=stations)
 
 
 def replay_metrics(objects: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def audit_objects(objects: DataFrame) -> DataFrame:
 def archive_restore(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Restore raw rows from archived files, setting damaged files and documents aside."""
     objects = read_input(spark, source, "archive_objects")
-    return restore(objects, destination or scratch_folder(spark))
+    return restore(objects, output_folder(spark, destination))
 
 
 def archive_replay_metrics(spark: SparkSession, source: str) -> DataFrame:

@@ -35,6 +35,11 @@ class ReadingKind:
     normalize: Callable[[DataFrame], DataFrame]
     silver: Layout
 
+    @property
+    def bronze(self) -> str:
+        """The name of the raw table."""
+        return f"bronze_{self.name}"
+
     def is_broadcast(self) -> Column:
         return F.lit(self.drops_broadcast) & (radio.canonical(self.address) == radio.BROADCAST_MAC)
 

@@ -16,7 +16,7 @@ from beaconlake.schemas import NETWORK_FIELDS, STATION_FIELDS
 from beaconlake.settings import DEFAULT_AS_OF
 from beaconlake.sources.inputs import read_bronze, read_input
 from beaconlake.sources.json_archive import JsonArchive
-from beaconlake.sources.scratch import scratch_folder
+from beaconlake.sources.scratch import output_folder
 
 ID_SLICE_BITS = 24
 
@@ -91,7 +91,7 @@ def scan_station_lists(spark: SparkSession, source: str) -> DataFrame:
 
 def archive_roundtrip(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Archive all history as JSON and list every scan and reading that can be read back."""
-    store = JsonArchive(spark, destination or scratch_folder(spark))
+    store = JsonArchive(spark, output_folder(spark, destination))
     archive.archive_history(read_bronze(spark, source), store)
     documents = store.read().withColumn("received_at", parse_iso("received_at"))
     scan = ["scan_id", "device_id", "received_at"]

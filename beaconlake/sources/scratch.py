@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beaconlake.settings import MissingSettings
+from beaconlake.settings import MissingSettings, require
 from beaconlake.sources.filesystem import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -24,9 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """An unused path for the output of a query that was given no destination."""
-    return f"{shared_folder(spark)}/output-{uuid4().hex}"
+def output_folder(spark: SparkSession, destination: str | None = None) -> str:
+    """The destination, which must not be blank; an unused scratch path if none was given."""
+    if destination is None:
+        return f"{shared_folder(spark)}/output-{uuid4().hex}"
+    require(destination=destination)
+    return destination
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Each write goes to a new folder and becomes visible when an empty marker file names it:
 
-    <table>/commit=0000000001-snapshot-<time>/day=2025-03-04/part-....parquet
-    <table>/_commits/0000000001-snapshot-<time>
+    <table>/commit=0000000002-delta-<time>/is_removed=false/day=2025-03-04/part-....parquet
+    <table>/_commits/0000000002-delta-<time>
 
-Nothing is renamed or overwritten, so this also holds on object stores. A `snapshot` holds the whole
-table, an `append` holds new rows, and a `change` holds rows with a weight of +1 (added) or -1
-(removed), so that an update writes only the rows it affects. A table has one writer at a time.
+Nothing is overwritten or deleted, so this also holds on object stores. A `snapshot` holds the whole
+table. A `delta` holds only the rows that an update added and removed. A table has one writer at a
+time.
 """
 
 import time
@@ -21,14 +21,16 @@ from pyspark.sql.types import StructType
 
 from beaconlake.operators.joins import join_on
 from beaconlake.sources.filesystem import Folder
-from beaconlake.sources.scratch import scratch_folder
+from beaconlake.sources.scratch import output_folder
 
-SNAPSHOT, APPEND, CHANGE = "snapshot", "append", "change"
-SCANS_PER_BLOCK = 2**24
-SCAN_BLOCKS = 4096
+SNAPSHOT, DELTA = "snapshot", "delta"
+IS_REMOVED = "is_removed"
+# A table is compacted after this many deltas: once a day at one delivery per half hour.
+MAX_DELTAS = 48
+IDS_PER_BLOCK = 2**24
+ID_BLOCKS = 4096
 
 _MARKERS = "_commits"
-_WEIGHT = "row_weight"
 
 
 class Partition(NamedTuple):
@@ -44,23 +46,24 @@ def by_day(time_column: str, name: str = "day") -> Partition:
     return Partition(name, "date", time_column, F.to_date)
 
 
-def by_scan_block(id_column: str) -> Partition:
+def by_id_block(id_column: str) -> Partition:
     """Blocks of consecutive ids: a delivery of recent scans meets only a few of them."""
 
     def block(column: str) -> Column:
-        number = F.call_function("div", F.col(column), F.lit(SCANS_PER_BLOCK))
-        return F.pmod(number, SCAN_BLOCKS).cast("int")
+        number = F.call_function("div", F.col(column), F.lit(IDS_PER_BLOCK))
+        return F.pmod(number, ID_BLOCKS).cast("int")
 
-    return Partition("scan_block", "int", id_column, block)
+    return Partition("id_block", "int", id_column, block)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, declared schema and partitioning."""
+    """A table's name, declared schema and partitioning. Only updated tables need a unique `key`."""
 
     name: str
     schema: str
     partitions: Sequence[Partition] = ()
+    key: Sequence[str] = ()
 
 
 class Commit(NamedTuple):
@@ -68,6 +71,11 @@ class Commit(NamedTuple):
     kind: str
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        version, kind, _ = name.split("-")
+        return cls(int(version), kind, name)
+
 
 class Table:
     """A table in a destination folder. Before its first write it is empty, at version 0."""
@@ -75,8 +83,7 @@ class Table:
     def __init__(self, spark: SparkSession, destination: str, layout: Layout):
         self.spark = spark
         self.layout = layout
-        self.schema = StructType.fromDDL(layout.schema)
-        self.columns = self.schema.fieldNames()
+        self.columns = StructType.fromDDL(layout.schema).fieldNames()
         self.folder = Folder(spark, f"{destination}/{layout.name}")
 
     @property
@@ -85,78 +92,73 @@ class Table:
 
     def read(self, *, with_partitions: bool = False) -> DataFrame:
         """The current rows. A filter on the partition columns skips whole folders."""
-        commits = self._live_commits()
-        extra = [part.name for part in self.layout.partitions] if with_partitions else []
-        return self._settle(self._scan(commits), commits, self.columns + extra)
+        levels = [part.name for part in self.layout.partitions] if with_partitions else []
+        return self._current(lambda rows: rows).select(*self.columns, *levels)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that equal some row of `keys` in all of its columns; nulls match.
 
         Only the partitions that those keys can lie in are read.
         """
-        commits = self._live_commits()
-        rows = self._scan(commits)
-        if commits:
-            rows = rows.where(self._partitions_of(keys))
-            rows = join_on(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
-        return self._settle(rows, commits, self.columns)
+        if self.version == 0:
+            return self.read()
+        nearby = self._partitions_of(keys)
 
-    def changed_since(self, version: int) -> DataFrame:
-        """Every row that an append or a change after that version added or removed."""
-        later = [c for c in self._commits() if c.version > version and c.kind != SNAPSHOT]
-        return self._scan(later).select(self.columns)
+        def narrow(rows: DataFrame) -> DataFrame:
+            wanted = keys.distinct()
+            return join_on(rows.where(nearby), wanted, keys.columns, "left_semi", match_nulls=True)
+
+        return self._current(narrow).select(self.columns)
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The rows that updates after that version added or, where `is_removed`, took out."""
+        deltas = [c for c in self._commits() if c.kind == DELTA and c.version > version]
+        folders = self._folders(deltas, removed=False) + self._folders(deltas, removed=True)
+        return self._scan(folders).select(*self.columns, IS_REMOVED)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        self._write(rows.select(self.columns), SNAPSHOT, self.version + 1)
+        self._write(rows.withColumn(IS_REMOVED, F.lit(False)), SNAPSHOT, self.version + 1)
         return self.read()
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows. Writing a version again supersedes the earlier attempt."""
-        self._write(rows.select(self.columns), APPEND, version or self.version + 1)
+        self.update(rows.withColumn(IS_REMOVED, F.lit(False)), version)
 
-    def change(self, before: DataFrame, after: DataFrame, version: int | None = None) -> None:
-        """Swap the stored rows `before` for the distinct rows `after`, writing the difference."""
-        if self.version == 0:
-            self.append(after, version)
-            return
-        removed = before.select(*self.columns, F.lit(-1).alias(_WEIGHT))
-        added = after.select(*self.columns, F.lit(1).alias(_WEIGHT))
-        net = added.union(removed).groupBy(self.columns).agg(F.sum(_WEIGHT).alias(_WEIGHT))
-        self._write(net.where(F.col(_WEIGHT) != 0), CHANGE, version or self.version + 1)
+    def update(self, changes: DataFrame, version: int | None = None) -> None:
+        """Take out the stored rows marked `is_removed`, and add the others.
+
+        Writing the current version again supersedes the earlier attempt at it.
+        """
+        current = self.version
+        version = version or current + 1
+        if version > current and len(self._live_commits()) > MAX_DELTAS:
+            self.compact()
+        self._write(changes, DELTA, version)
 
     def compact(self) -> None:
         """Store the current version as one snapshot, which reads as plain Parquet."""
-        if len(self._live_commits()) > 1:
-            self._write(self.read(), SNAPSHOT, self.version)
-
-    def live_paths(self) -> list[str]:
-        """The folders that make up the current version."""
-        return [self._path_of(commit.name) for commit in self._live_commits()]
+        self._write(self.read().withColumn(IS_REMOVED, F.lit(False)), SNAPSHOT, self.version)
 
     def expired_paths(self) -> list[str]:
         """Folders of older versions and abandoned writes, for the storage retention to remove."""
-        live, version = set(self.live_paths()), self.version
-        names = [n.removeprefix("commit=") for n in self.folder.names() if n.startswith("commit=")]
-        paths = [self._path_of(name) for name in names if _parse_commit(name).version <= version]
-        return [path for path in paths if path not in live]
+        live, version = self._live_commits(), self.version
+        names = [name for name in self.folder.names() if name.startswith("commit=")]
+        written = [Commit.named(name.removeprefix("commit=")) for name in names]
+        expired = [commit for commit in written if commit.version < version and commit not in live]
+        return [self.folder.path(f"commit={commit.name}") for commit in expired]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         name = f"{version:010d}-{kind}-{time.time_ns()}"
         levels = {part.name: part.compute(part.source) for part in self.layout.partitions}
-        # Rebalancing merges small partitions and splits hot ones into files of even size.
-        balanced = rows.withColumns(levels).hint("rebalance", *levels)
-        balanced.write.partitionBy(*levels).parquet(self._path_of(name))
-        self._commit(name)
-
-    def _commit(self, name: str) -> None:
+        stored = rows.select(*self.columns, IS_REMOVED).withColumns(levels)
+        if levels:
+            # Rebalancing merges small partitions and splits hot ones into files of even size.
+            stored = stored.hint("rebalance", *levels)
+        stored.write.partitionBy(IS_REMOVED, *levels).parquet(self.folder.path(f"commit={name}"))
         self.folder.touch(f"{_MARKERS}/{name}")
 
-    def _path_of(self, commit_name: str) -> str:
-        return self.folder.path(f"commit={commit_name}")
-
     def _commits(self) -> list[Commit]:
-        attempts = map(_parse_commit, self.folder.names(_MARKERS))
+        attempts = map(Commit.named, self.folder.names(_MARKERS))
         return list({(commit.version, commit.kind): commit for commit in attempts}.values())
 
     def _live_commits(self) -> list[Commit]:
@@ -164,40 +166,46 @@ class Table:
         base = max((commit for commit in commits if commit.kind == SNAPSHOT), default=None)
         return [base, *(c for c in commits if c.version > base.version)] if base else commits
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The added rows that no later commit removed. Both kinds are narrowed before they meet."""
+        commits = self._live_commits()
+        rows = narrow(self._scan(self._folders(commits, removed=False)))
+        removals = self._folders(commits, removed=True)
+        if not removals:
+            return rows
+        key = F.struct(*self.layout.key)
+        removed = narrow(self._scan(removals)).select(key.alias("_key"), F.col("commit").alias("_by"))
+        return rows.join(removed, [key == F.col("_key"), F.col("commit") < F.col("_by")], "anti")
+
+    def _folders(self, commits: list[Commit], *, removed: bool) -> list[str]:
+        names = [f"commit={commit.name}/{IS_REMOVED}={str(removed).lower()}" for commit in commits]
+        return [self.folder.path(name) for name in names if self.folder.exists(name)]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         levels = [f"{part.name} {part.data_type}" for part in self.layout.partitions]
-        schema = ", ".join([self.layout.schema, f"{_WEIGHT} bigint", *levels])
-        if not commits:
-            fields = StructType.fromDDL(schema)
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(0).select(nulls).where(F.lit(False))
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.root)
-        return reader.parquet(*(self._path_of(commit.name) for commit in commits))
+        schema = ", ".join([self.layout.schema, "commit string", f"{IS_REMOVED} boolean", *levels])
+        reader = self.spark.read.schema(schema)
+        if not folders:
+            return reader.parquet().where(F.lit(False))
+        return reader.option("basePath", self.folder.root).parquet(*folders)
 
     def _partitions_of(self, keys: DataFrame) -> Column:
+        """A filter for the partitions of `keys`; only their few distinct values are collected."""
+        levels = {
+            part.name: F.struct(part.compute(part.source))
+            for part in self.layout.partitions
+            if part.source in keys.columns
+        }
         condition = F.lit(True)
-        for part in self.layout.partitions:
-            if part.source in keys.columns:
-                touched = keys.select(part.compute(part.source)).distinct()
-                values = [row[0] for row in touched.collect()]
-                level = F.col(part.name)
-                condition &= level.isin(values) | (level.isNull() & F.lit(None in values))
+        if levels:
+            touched = keys.agg(*map(F.collect_set, levels.values())).first()
+            for name, boxed in zip(levels, touched):
+                values = [value for (value,) in boxed]
+                condition &= F.col(name).isin(values) | (F.isnull(name) & F.lit(None in values))
         return condition
 
-    @staticmethod
-    def _settle(rows: DataFrame, commits: list[Commit], columns: list[str]) -> DataFrame:
-        if any(commit.kind == CHANGE for commit in commits):
-            balance = F.sum(F.coalesce(_WEIGHT, F.lit(1))).alias(_WEIGHT)
-            rows = rows.groupBy(columns).agg(balance).where(F.col(_WEIGHT) > 0)
-        return rows.select(columns)
-
-
-def _parse_commit(name: str) -> Commit:
-    version, kind, _ = name.split("-")
-    return Commit(int(version), kind, name)
-
 
 def publish(rows: DataFrame, destination: str | None, layout: Layout) -> DataFrame:
     """Replace a table in full and read it back. Without a destination it goes to scratch space."""
     spark = rows.sparkSession
-    return Table(spark, destination or scratch_folder(spark), layout).replace(rows)
+    return Table(spark, output_folder(spark, destination), layout).replace(rows)

@@ -4,30 +4,63 @@ Each function reads only the stored rows that a delivery bears on and writes onl
 Repeating a call changes nothing, which is what makes restarts and re-sent deliveries safe.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beaconlake.operators.joins import join_on
-from beaconlake.sources.tables import Table
+from beaconlake.sources.scratch import materialize
+from beaconlake.sources.tables import IS_REMOVED, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+def insert_missing(table: Table, rows: DataFrame) -> None:
     """Append those of the distinct `rows` whose key is not stored yet."""
+    key = table.layout.key
     known = table.matching(rows.select(*key)).select(*key)
     table.append(join_on(rows, known, key, "left_anti", match_nulls=True))
 
 
-def merge(table: Table, rows: DataFrame, key: Sequence[str], combine: Transform) -> None:
-    """Fold `rows` into the stored rows with the same key.
+def merge(table: Table, rows: DataFrame, folds: Mapping[str, Column]) -> None:
+    """Fold `rows` into the stored row with the same key, or into a new one.
 
-    `combine` reduces rows to one per key. It must not matter to it how often it sees a row, as is
-    the case for a minimum, a maximum or a best row.
+    `folds` gives the aggregate for each column outside the key. It must not matter to them how
+    often they see a row, as is the case for a minimum, a maximum or a best row.
     """
-    stored = table.matching(rows.select(*key))
-    table.change(stored, combine(stored.unionByName(rows.select(table.columns))))
+    key = table.layout.key
+    stored = table.matching(rows.select(*key)).withColumn("_old", F.struct(*folds))
+    folded = F.struct(*(fold.alias(name) for name, fold in folds.items()))
+    changed = (
+        stored.unionByName(rows.select(table.columns), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.first("_old", ignorenulls=True).alias("_old"), folded.alias("_new"))
+        .where(~F.col("_old").eqNullSafe(F.col("_new")))
+    )
+    sides = changed.select(*key, F.posexplode(F.array("_old", "_new")).alias("_side", "_row"))
+    table.update(
+        sides.where(F.isnotnull("_row")).select(
+            *key, "_row.*", (F.col("_side") == 0).alias(IS_REMOVED)
+        )
+    )
+
+
+def least_row(order: Sequence[Column | str], columns: Sequence[str]) -> dict[str, Column]:
+    """Folds that take all of `columns` from the one row that comes first in ascending `order`."""
+    row = F.min_by(F.struct(*columns), F.struct(*order))
+    return {name: row[name] for name in columns}
+
+
+def swap(table: Table, before: DataFrame, after: DataFrame, version: int | None = None) -> None:
+    """Exchange the stored rows `before` for the rows `after`, writing only the difference."""
+    both = before.select(*table.columns, F.lit(True).alias(IS_REMOVED)).union(
+        after.select(*table.columns, F.lit(False))
+    )
+    sides = both.groupBy(table.columns).agg(
+        F.count("*").alias("_sides"), F.bool_or(IS_REMOVED).alias(IS_REMOVED)
+    )
+    table.update(sides.where(F.col("_sides") == 1) if table.version else both, version)
 
 
 def follow(source: Table, target: Table, groups: Transform, derive: Transform) -> None:
@@ -39,5 +72,5 @@ def follow(source: Table, target: Table, groups: Transform, derive: Transform) -
     """
     version = source.version
     if target.version < version:
-        touched = groups(source.changed_since(target.version))
-        target.change(target.matching(touched), derive(touched), version)
+        touched = materialize(groups(source.changes_since(target.version)).distinct())
+        swap(target, target.matching(touched), derive(touched), version)
