@@ -66,6 +66,11 @@ class Lake:
     def raw(self, table: str) -> DataFrame:
         return read_input(self.spark, self.folder, table)
 
+    def locate(self, delivery: DataFrame) -> DataFrame:
+        """`with_sensor` for a delivery of readings: only the scans in its range of ids are read."""
+        lowest, highest = delivery.agg(F.min("scan_id"), F.max("scan_id")).first()
+        return with_sensor(delivery, self.scans.where(F.col("id").between(lowest, highest)))
+
     def heard(self, kind: ReadingKind) -> DataFrame:
         """Which scan heard which non-empty address; a pair may come several times.
 

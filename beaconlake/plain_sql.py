@@ -6,7 +6,7 @@ views, and may use the relations in `SHARED`, which are defined the same way.
 
 from pathlib import Path
 
-PACKAGE = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 # Each may use those before it.
 SHARED = (
@@ -27,12 +27,34 @@ SHARED = (
     "parsed_payloads",
     "decided_labels",
     "sensor_overlap",
+    "network_sightings",
+    "station_sightings",
 )
 
+# Incremental and streaming jobs are defined by the table that they must end up with.
+FINAL_TABLES = {
+    "gold_metrics_merge": "gold_network_metrics",
+    "ap_inventory_upsert": "ap_inventory",
+    "stream_payload_ingest": "payload_load_log",
+    "stream_silver_networks": "silver_networks",
+    "stream_gold_metrics": "gold_network_metrics",
+    "stream_scan_archive": "nested_scans",
+    "stream_twin_alerts": "twin_alerts",
+    "stream_first_sightings": "first_sightings",
+    "stream_rogue_watchlist": "watchlist_alerts",
+    "stream_sliding_occupancy": "sliding_occupancy",
+    "stream_station_presence": "station_presence",
+    "stream_sensor_silence": "sensor_outages",
+}
+
+
+def has_sql(query: str) -> bool:
+    return FINAL_TABLES.get(query, query) in _FILES
+
 
 def sql_for(query: str) -> str:
     """The complete statement for a query of this library."""
-    return with_shared_relations(_text_of(query))
+    return with_shared_relations(_text_of(FINAL_TABLES.get(query, query)))
 
 
 def with_shared_relations(statement: str) -> str:
@@ -47,5 +69,4 @@ def with_shared_relations(statement: str) -> str:
 
 
 def _text_of(name: str) -> str:
-    (path,) = PACKAGE.rglob(f"{name}.sql")
-    return path.read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")

@@ -58,6 +58,10 @@ class ReadingKind:
         """Every valid reading, normalized but not deduplicated; this needs no shuffle."""
         return self.normalize(self.valid(bronze))
 
+    def timed_sightings(self, bronze: DataFrame) -> DataFrame:
+        """The sightings that say who was heard and when."""
+        return self.sightings(bronze).where(radio.is_timed_sighting(self.address))
+
     def clean(self, bronze: DataFrame) -> DataFrame:
         """The silver rows."""
         return self.normalize(self.strongest(bronze))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import present, radio
 from beaconlake.functions.clock import instant
+from beaconlake.lake import Lake
 from beaconlake.operators.joins import join_on
 from beaconlake.operators.totals import add_up
 from beaconlake.plans.gold import METRIC_KEY, network_metrics, window_stats
@@ -82,6 +83,20 @@ def silver_rejects(spark: SparkSession, source: str, destination: str | None = N
     return publish(networks.union(stations), destination, SILVER_REJECTS)
 
 
+def networks_one_per_bssid(spark: SparkSession, source: str) -> DataFrame:
+    """The strongest reading per scan and access point, however its address was spelled.
+
+    Silver compares raw spellings, so a `spelling_count` above 1 shows where it counts one twice.
+    """
+    readings = Lake(spark, source).networks.where(present("scan_id") & radio.has_text("bssid"))
+    reading = F.struct("id", "ssid", "rssi", "channel", "encryption", "received_at")
+    return (
+        readings.groupBy("scan_id", "bssid")
+        .agg(radio.strongest(reading).alias("kept"), F.count("*").alias("spelling_count"))
+        .select("scan_id", "bssid", "kept.*", "spelling_count")
+    )
+
+
 def layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Per day, how many raw access-point rows were repeats, invalid, beaten or kept up to gold."""
     bronze = read_input(spark, source, "bronze_networks")

@@ -7,6 +7,7 @@ from datetime import datetime
 DEFAULT_AS_OF = datetime(2025, 3, 10, 18)
 DEFAULT_HISTORY_END = datetime(2025, 3, 9)
 DEFAULT_FORECAST_START = datetime(2025, 3, 10)
+DEFAULT_CUTOFFS = (datetime(2025, 3, 6), datetime(2025, 3, 9))
 
 
 class MissingSettings(ValueError):

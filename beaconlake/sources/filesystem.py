@@ -1,5 +1,6 @@
 """Folder operations on whatever Hadoop file system a path names (HDFS, S3A, local, ...)."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -43,6 +44,12 @@ class Folder:
         if not self._files.rename(self._at(source), destination):
             raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
 
+    def date_in_name_order(self, relative: str) -> None:
+        """Give the files of a subfolder ascending times, which is the order a stream takes them in."""
+        now = time.time_ns() // 1_000_000
+        for position, name in enumerate(self.names(relative)):
+            self._files.setTimes(self._at(f"{relative}/{name}"), now + position, -1)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Make a new hidden subfolder, and remove that same subfolder afterwards."""

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake import schemas
+from beaconlake.settings import require
 
 BRONZE_TABLES = ("bronze_scans", "bronze_networks", "bronze_stations")
 
@@ -17,8 +18,13 @@ class Bronze(NamedTuple):
     stations: DataFrame
 
 
+def input_path(source: str, table: str) -> str:
+    require(source=source)
+    return f"{source}/{table}.parquet"
+
+
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(schemas.INPUTS[table]).parquet(f"{folder}/{table}.parquet")
+    return spark.read.schema(schemas.INPUTS[table]).parquet(input_path(folder, table))
 
 
 def read_bronze(spark: SparkSession, folder: str) -> Bronze:

@@ -95,6 +95,11 @@ class Table:
         levels = [part.name for part in self.layout.partitions] if with_partitions else []
         return self._current(lambda rows: rows).select(*self.columns, *levels)
 
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the partitions that some row of `keys` can lie in."""
+        nearby = self._partitions_of(keys)
+        return self._current(lambda rows: rows.where(nearby)).select(self.columns)
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that equal some row of `keys` in all of its columns; nulls match.
 
