@@ -1,4 +1,4 @@
-"""The jobs of this library: all functions that need nothing but `(spark, source)`."""
+"""The jobs of this library: all functions that make a DataFrame from just `(spark, source)`."""
 
 import importlib
 import inspect
@@ -28,5 +28,6 @@ def summary(job: Job) -> str:
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "source"]
+    signature = inspect.signature(function)
+    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
+    return required == ["spark", "source"] and signature.return_annotation is DataFrame

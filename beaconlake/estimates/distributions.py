@@ -45,7 +45,8 @@ def approx_frequent_ssids(spark: SparkSession, source: str) -> DataFrame:
             F.count("*").alias("readings"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping key, an empty partition yields an untyped sketch that Spark fails on.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("readings").alias("total_readings"),
     )

@@ -86,12 +86,18 @@ def _channel_surprise(others: Column) -> Column:
 
 
 def _presence_surprise() -> Column:
-    """From the binomial likelihood of being heard in that many of the sensor's scans."""
+    """From the binomial likelihood of being heard in that many of the sensor's scans.
+
+    It is discounted while the usual share rests on few scans, and is 0 without any.
+    """
     heard, scans = F.col("heard"), F.col("scans")
-    usual = (_in_other_windows(heard) + 1) / (_in_other_windows(scans) + 2)
-    outcomes = ((heard, usual), (scans - heard, 1 - usual))
-    deviance = sum(F.zeroifnull(count * F.log(count / (scans * share))) for count, share in outcomes)
-    return F.greatest(deviance, F.lit(0.0))
+    history = _in_other_windows(scans)
+    usual = (_in_other_windows(heard) + 1) / (history + 2)
+    deviance = sum(
+        F.zeroifnull(count * F.log(count / (scans * share)))
+        for count, share in ((heard, usual), (scans - heard, 1 - usual))
+    )
+    return F.greatest(deviance, F.lit(0.0)) * history / (history + scans)
 
 
 def ap_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:

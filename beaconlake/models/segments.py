@@ -61,7 +61,7 @@ def fit_centres(clients: DataFrame, count: int = SEGMENTS) -> list[Centre]:
         trials = [KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, weightCol="count") for seed in SEEDS]
         models = run_together(*(lambda trial=trial: trial.fit(vectors) for trial in trials))
         best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = _fill_up([centre.tolist() for centre in best.clusterCenters()], points, count)
+        centres = fill_empty_segments([centre.tolist() for centre in best.clusterCenters()], points, count)
     return sorted(centres, key=lambda centre: (sum(centre[:-1]), centre))
 
 
@@ -77,7 +77,7 @@ def nearest(centres: list[Centre]) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _fill_up(centres: list[Centre], points: DataFrame, count: int) -> list[Centre]:
+def fill_empty_segments(centres: list[Centre], points: DataFrame, count: int) -> list[Centre]:
     """k-means may leave segments empty. Start those again from the worst-fitting points."""
     while True:
         placed = points.withColumn("nearest", nearest(centres))

@@ -8,7 +8,7 @@ from beaconlake.functions.clock import half_hour
 from beaconlake.operators.joins import join_on
 from beaconlake.plans.silver import STATIONS, silver_networks
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.scratch import output_folder
+from beaconlake.sources.scratch import materialize, output_folder
 from beaconlake.sources.tables import Layout, by_day, publish
 
 GOLD_NETWORK_METRICS = Layout(
@@ -54,8 +54,8 @@ def bssids_per_name(windowed: DataFrame) -> DataFrame:
 
 def network_metrics(networks: DataFrame) -> DataFrame:
     """Gold rows from silver rows. Hidden networks and unknown times get no twin count."""
-    stats = window_stats(networks)
-    counted = join_on(stats, bssids_per_name(with_window(networks)), NAME_WINDOW, "left")
+    stats = materialize(window_stats(networks))
+    counted = join_on(stats, bssids_per_name(stats), NAME_WINDOW, "left")
     return counted.select(
         *stats.columns,
         has_twins("bssid_count").alias("is_suspicious"),

@@ -9,19 +9,16 @@ from beaconlake.functions.json_text import is_json_object, parse_json_as
 from beaconlake.operators.joins import join_on
 from beaconlake.parallel import run_together
 from beaconlake.plans.documents import as_listing, list_entries
-from beaconlake.sources.inputs import Bronze, read_input
+from beaconlake.sources.inputs import BRONZE_TABLES, loaded_table, read_input
 from beaconlake.sources.scratch import materialize, output_folder
-from beaconlake.sources.tables import Layout, Table, by_day, by_id_block
+from beaconlake.sources.tables import Layout, Table, by_id_block
+from beaconlake.sources.upkeep import insert_missing
 
 # A reading's id is `payload_id * IDS_PER_PAYLOAD + position`: unique, in order of storage, and the
 # same on every attempt. An upload or an id too large for that fails the load instead of colliding.
 IDS_PER_PAYLOAD = 2**24
 
-_BY_DAY = [by_day("received_at")]
-LOADED_SCANS = Layout("bronze_scans", schemas.BRONZE_SCANS, _BY_DAY)
-LOADED_NETWORKS = Layout("bronze_networks", schemas.BRONZE_NETWORKS, _BY_DAY)
-LOADED_STATIONS = Layout("bronze_stations", schemas.BRONZE_STATIONS, _BY_DAY)
-PAYLOAD_QUARANTINE = Layout("payload_quarantine", schemas.SCAN_PAYLOADS)
+PAYLOAD_QUARANTINE = Layout("payload_quarantine", schemas.SCAN_PAYLOADS, key=["payload_id"])
 LOAD_LOG = Layout(
     "payload_load_log",
     "payload_id bigint, received_at timestamp_ntz, status string, device_id string, "
@@ -41,17 +38,17 @@ class PayloadLoader:
     """Three bronze tables, a quarantine and a load log in one destination folder."""
 
     def __init__(self, spark: SparkSession, destination: str):
-        self.scans = Table(spark, destination, LOADED_SCANS)
-        self.networks = Table(spark, destination, LOADED_NETWORKS)
-        self.stations = Table(spark, destination, LOADED_STATIONS)
+        self.scans, self.networks, self.stations = (
+            loaded_table(spark, destination, table) for table in BRONZE_TABLES
+        )
         self.quarantine = Table(spark, destination, PAYLOAD_QUARANTINE)
         self.log = Table(spark, destination, LOAD_LOG)
 
     def apply(self, payloads: DataFrame) -> None:
         """Load the payloads that the log does not know yet.
 
-        The log is written last and sets the version of all five writes. If a load stops halfway,
-        the next one reuses that version and so supersedes whatever the stopped one left.
+        The log is written last. A load that stopped before it is done again, and each table then
+        skips the rows that it already has.
         """
         known = self.log.matching(payloads.select("payload_id")).select("payload_id")
         fresh = join_on(payloads, known, ["payload_id"], "left_anti").distinct()
@@ -59,23 +56,18 @@ class PayloadLoader:
         uploads = parsed.where(present("upload")).select(
             F.col("payload_id").alias("scan_id"), "received_at", "upload.*"
         )
-        version = self.log.version + 1
         run_together(
-            lambda: self.scans.append(uploads.withColumnRenamed("scan_id", "id"), version),
-            lambda: self.networks.append(_readings(uploads, "networks"), version),
-            lambda: self.stations.append(_readings(uploads, "stations"), version),
-            lambda: self.quarantine.append(parsed.where(F.isnull("upload")), version),
+            lambda: insert_missing(self.scans, uploads.withColumnRenamed("scan_id", "id")),
+            lambda: insert_missing(self.networks, _readings(uploads, "networks")),
+            lambda: insert_missing(self.stations, _readings(uploads, "stations")),
+            lambda: insert_missing(self.quarantine, parsed.where(F.isnull("upload"))),
         )
-        self.log.append(_log_entries(parsed), version)
+        self.log.append(_log_entries(parsed))
 
     def read(self) -> DataFrame:
         """The load log."""
         return self.log.read()
 
-    def bronze(self) -> Bronze:
-        """Everything loaded so far, as input for the other jobs."""
-        return Bronze(self.scans.read(), self.networks.read(), self.stations.read())
-
     def listing(self) -> DataFrame:
         """Every stored scan, reading and rejected payload, by `payload_id`."""
         scans = self.scans.read().withColumnRenamed("id", "payload_id")

@@ -20,7 +20,9 @@ from beaconlake.parallel import run_together
 from beaconlake.plans.documents import as_listing, list_entries
 from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.silver import NETWORKS
+from beaconlake.settings import require
 from beaconlake.sources.inputs import read_input
+from beaconlake.sources.json_archive import read_archive_files
 from beaconlake.sources.scratch import materialize, output_folder
 from beaconlake.sources.tables import Layout, by_day, publish
 
@@ -102,7 +104,7 @@ def replay_metrics(objects: DataFrame) -> DataFrame:
     """Gold rows for archived scans. An entry's place in its list stands in for the lost row id."""
     entries = list_entries(latest_copies(split_objects(objects)), "networks", _SCAN_COLUMNS)
     readings = entries.drop("device_id").withColumnRenamed("position", "id")
-    return network_metrics(materialize(NETWORKS.clean(readings)))
+    return network_metrics(NETWORKS.clean(readings))
 
 
 def audit_objects(objects: DataFrame) -> DataFrame:
@@ -151,6 +153,12 @@ def archive_restore(spark: SparkSession, source: str, destination: str | None =
     return restore(objects, output_folder(spark, destination))
 
 
+def restore_files(spark: SparkSession, archive: str, destination: str) -> DataFrame:
+    """Restore raw rows from a folder of archived files, `<bucket>/YYYY/MM/DD/HH-MM.json`."""
+    require(archive=archive, destination=destination)
+    return restore(read_archive_files(spark, archive), destination)
+
+
 def archive_replay_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Gold metrics and evil-twin flags for a period that survives only in archived files."""
     return replay_metrics(read_input(spark, source, "archive_objects"))

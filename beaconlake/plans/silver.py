@@ -15,14 +15,12 @@ from beaconlake import schemas
 from beaconlake.functions import radio
 from beaconlake.operators.ranking import best_row
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.tables import Layout, by_day, publish
-
-SILVER_NETWORKS = Layout(
-    "silver_networks",
-    f"{schemas.BRONZE_NETWORKS}, is_open_network boolean",
-    [by_day("received_at")],
-)
-SILVER_STATIONS = Layout("silver_stations", schemas.BRONZE_STATIONS, [by_day("received_at")])
+from beaconlake.sources.tables import Layout, publish
+
+# Silver is rebuilt and read whole, so it is written as the deduplication leaves it, in files that
+# are sorted by scan. Folders per day would cost a second shuffle of the largest table.
+SILVER_NETWORKS = Layout("silver_networks", f"{schemas.BRONZE_NETWORKS}, is_open_network boolean")
+SILVER_STATIONS = Layout("silver_stations", schemas.BRONZE_STATIONS)
 
 
 @dataclass(frozen=True)

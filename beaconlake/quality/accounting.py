@@ -14,7 +14,6 @@ from beaconlake.plans.gold import METRIC_KEY, network_metrics, window_stats
 from beaconlake.plans.silver import NETWORKS, STATIONS, ReadingKind
 from beaconlake.settings import DEFAULT_HISTORY_END
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.scratch import materialize
 from beaconlake.sources.tables import Layout, publish
 
 SILVER_REJECTS = Layout(
@@ -136,5 +135,5 @@ def gold_refresh_changes(
     """
     bronze = read_input(spark, source, "bronze_networks")
     earlier = bronze.where(F.col("received_at") < instant(history_end))
-    old, new = (network_metrics(materialize(NETWORKS.clean(rows))) for rows in (earlier, bronze))
+    old, new = (network_metrics(NETWORKS.clean(rows)) for rows in (earlier, bronze))
     return metric_changes(old, new)

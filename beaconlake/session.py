@@ -1,6 +1,5 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -13,9 +12,8 @@ RECOMMENDED = {
 
 def start_session(name: str = "beaconlake", options: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Values from `options` or spark-submit win over the recommended."""
-    builder = SparkSession.builder.appName(name).config(map=options or {})
-    spark = builder.getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    spark = SparkSession.builder.appName(name).config(map=options or {}).getOrCreate()
+    given = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
         if not given.contains(key):
             spark.conf.set(key, value)
@@ -23,12 +21,16 @@ def start_session(name: str = "beaconlake", options: dict[str, str] | None = Non
 
 
 def local_options(cores: int, memory: str = "8g") -> dict[str, str]:
-    """Options for one machine: few shuffle partitions, and small files split over all cores."""
+    """Options for one machine, where fixed costs per stage outweigh the data."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        # Split even small files over all cores.
         "spark.sql.files.openCostInBytes": "256k",
+        # Compile generated code once, for all jobs and stream batches.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -1,4 +1,8 @@
-"""The raw input tables, stored as `<folder>/<table>.parquet` (a file or a folder of files)."""
+"""The raw input tables of a source folder.
+
+A table is `<source>/<table>.parquet`, a file or a folder of files. A bronze table also includes the
+uploads and dumps that were loaded into the same source folder.
+"""
 
 from typing import NamedTuple
 
@@ -6,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake import schemas
 from beaconlake.settings import require
+from beaconlake.sources.filesystem import Folder
+from beaconlake.sources.tables import Layout, Table, by_day
 
 BRONZE_TABLES = ("bronze_scans", "bronze_networks", "bronze_stations")
 
@@ -18,14 +24,32 @@ class Bronze(NamedTuple):
     stations: DataFrame
 
 
+def loaded_table(spark: SparkSession, folder: str, table: str) -> Table:
+    """Where loaded rows of a bronze table are kept.
+
+    Equal ids have equal times. With the time in the key, a load searches only its own days.
+    """
+    partitions = [by_day("received_at", "received_date")]
+    layout = Layout(table, schemas.INPUTS[table], partitions, ["id", "received_at"])
+    return Table(spark, folder, layout)
+
+
+def has_loaded_rows(spark: SparkSession, source: str, table: str) -> bool:
+    return table in BRONZE_TABLES and Folder(spark, source).exists(table)
+
+
 def input_path(source: str, table: str) -> str:
     require(source=source)
     return f"{source}/{table}.parquet"
 
 
-def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(schemas.INPUTS[table]).parquet(input_path(folder, table))
+def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
+    path, reader = input_path(source, table), spark.read.schema(schemas.INPUTS[table])
+    if not has_loaded_rows(spark, source, table):
+        return reader.parquet(path)
+    loaded = loaded_table(spark, source, table).read()
+    return loaded.unionByName(reader.parquet(path)) if Folder(spark, path).exists() else loaded
 
 
-def read_bronze(spark: SparkSession, folder: str) -> Bronze:
-    return Bronze(*(read_input(spark, folder, table) for table in BRONZE_TABLES))
+def read_bronze(spark: SparkSession, source: str) -> Bronze:
+    return Bronze(*(read_input(spark, source, table) for table in BRONZE_TABLES))

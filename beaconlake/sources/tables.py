@@ -126,19 +126,17 @@ class Table:
         self._write(rows.withColumn(IS_REMOVED, F.lit(False)), SNAPSHOT, self.version + 1)
         return self.read()
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        self.update(rows.withColumn(IS_REMOVED, F.lit(False)), version)
+    def append(self, rows: DataFrame) -> None:
+        self.update(rows.withColumn(IS_REMOVED, F.lit(False)))
 
     def update(self, changes: DataFrame, version: int | None = None) -> None:
         """Take out the stored rows marked `is_removed`, and add the others.
 
-        Writing the current version again supersedes the earlier attempt at it.
+        `version` may skip ahead, to record which version of another table this one reflects.
         """
-        current = self.version
-        version = version or current + 1
-        if version > current and len(self._live_commits()) > MAX_DELTAS:
+        if len(self._live_commits()) > MAX_DELTAS:
             self.compact()
-        self._write(changes, DELTA, version)
+        self._write(changes, DELTA, version or self.version + 1)
 
     def compact(self) -> None:
         """Store the current version as one snapshot, which reads as plain Parquet."""
@@ -163,8 +161,7 @@ class Table:
         self.folder.touch(f"{_MARKERS}/{name}")
 
     def _commits(self) -> list[Commit]:
-        attempts = map(Commit.named, self.folder.names(_MARKERS))
-        return list({(commit.version, commit.kind): commit for commit in attempts}.values())
+        return [Commit.named(name) for name in self.folder.names(_MARKERS)]
 
     def _live_commits(self) -> list[Commit]:
         commits = self._commits()

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from beaconlake import schemas
+from beaconlake.plain_sql import with_shared_relations
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -19,6 +20,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    """The sorted rows of a statement that may use the library's shared relations."""
+    return _sorted_rows(run_sql(with_shared_relations(statement), folder))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_table(result.toArrow(), run_sql(statement, folder))
 
@@ -39,7 +45,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
-    return _sorted_rows(result.select(*columns or result.columns).toArrow())
+    return _sorted_rows(result.select(*columns or "*").toArrow())
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
