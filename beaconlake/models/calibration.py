@@ -1,10 +1,13 @@
 """How much louder or weaker each sensor reads than the others."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.lake import Lake
 from beaconlake.operators.joins import join_on, with_group_totals
+from beaconlake.operators.similarity import collapse_equals
 from beaconlake.sources.scratch import materialize
 
 # The penalty on an offset, per access point that its sensor shares. It makes the optimum unique.
@@ -23,34 +26,51 @@ def fit_offsets(
     the size of the fleet, and no offset is further from the optimum than the largest residual
     divided by `ridge`.
     """
-    counted = with_group_totals(materialize(levels), ["bssid"], F.count("*").alias("sensors"))
-    links = materialize(counted.where(F.col("sensors") > 1).select("device_id", "bssid", "rssi"))
-    centre, radius = ridge + 0.5, 0.5
-    zero = F.lit(0.0)
-    fit = _with_residuals(links.withColumns({"offset": zero, "step": zero}), ridge)
-    momentum, gain, ratio = 0.0, 1 / centre, radius / centre
-    while _largest_residual(fit) > tolerance * ridge:
-        step = momentum * F.col("step") + gain * F.col("residual")
-        moved = fit.select("device_id", (F.col("offset") + step).alias("offset"), step.alias("step"))
-        fit = _with_residuals(join_on(links, moved, ["device_id"]), ridge)
-        previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
-        momentum, gain = previous * ratio, 2 * ratio / radius
+    per_access_point = F.count("*").alias("sensors"), F.avg("rssi").alias("level")
+    compared = with_group_totals(materialize(levels), ["bssid"], *per_access_point)
+    shared = compared.where(F.col("sensors") > 1)
+    fit = materialize(
+        shared.groupBy("device_id").agg(
+            F.count("*").alias("shared_count"),
+            F.avg(F.col("rssi") - F.col("level")).alias("residual"),
+            F.lit(0.0).alias("offset"),
+            F.lit(0.0).alias("step"),
+        )
+    )
+    links = materialize(collapse_equals(shared.select("bssid", "device_id"), "bssid", "device_id"))
+
+    residual, step = F.col("residual"), F.col("step")
+    weights = _chebyshev_weights(ridge, 1 + ridge)
+    while not fit.where(F.abs(residual) > tolerance * ridge).isEmpty():
+        momentum, gain = next(weights)
+        moving = fit.withColumn("step", momentum * step + gain * residual)
+        moved = moving.join(_level_shifts(links, moving), "device_id").withColumns(
+            {
+                "offset": F.col("offset") + step,
+                "residual": residual - (1 + ridge) * step + F.col("level_shift"),
+            }
+        )
+        fit = materialize(moved.drop("level_shift"))
     return fit.select("device_id", "shared_count", "offset")
 
 
-def _with_residuals(links: DataFrame, ridge: float) -> DataFrame:
-    """One row per sensor, with how far its offset is from satisfying its equation."""
-    corrected = links.withColumn("corrected", F.col("rssi") - F.col("offset"))
-    excess = F.avg(F.col("corrected") - F.col("level"))
-    return materialize(
-        with_group_totals(corrected, ["bssid"], F.avg("corrected").alias("level"))
-        .groupBy("device_id", "offset", "step")
-        .agg(F.count("*").alias("shared_count"), (excess - ridge * F.col("offset")).alias("residual"))
-    )
+def _chebyshev_weights(lowest: float, highest: float) -> Iterator[tuple[float, float]]:
+    """For each step, the weights of the previous step and of the residual."""
+    centre, radius = (highest + lowest) / 2, (highest - lowest) / 2
+    yield 0.0, 1 / centre
+    ratio = radius / centre
+    while True:
+        previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
+        yield previous * ratio, 2 * ratio / radius
 
 
-def _largest_residual(fit: DataFrame) -> float:
-    return fit.agg(F.zeroifnull(F.max(F.abs("residual")))).first()[0]
+def _level_shifts(links: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per sensor, by how much everybody's `step` lowers the mean level of its access points."""
+    steps = join_on(links, sensors.select("device_id", "step"), ["device_id"])
+    shifts = steps.groupBy("bssid").agg(F.avg("step").alias("shift"))
+    mean_shift = F.sum(F.col("copies") * F.col("shift")) / F.sum("copies")
+    shifted = join_on(links, shifts, ["bssid"])
+    return shifted.groupBy("device_id").agg(mean_shift.alias("level_shift"))
 
 
 def sensor_rssi_calibration(spark: SparkSession, source: str) -> DataFrame:

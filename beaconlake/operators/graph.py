@@ -26,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     roots = merges.pop() if merges else _choose_leaders(links, seed=0)
     for leaders in reversed(merges):
-        roots = materialize(_relabel(leaders, "leader", roots))
+        roots = _relabel(leaders, "leader", roots)
     totals = F.min("node").alias("component"), F.count("*").alias("component_size")
-    return with_group_totals(roots, ["leader"], *totals).drop("leader")
+    return with_group_totals(materialize(roots), ["leader"], *totals).drop("leader")
 
 
 def both_directions(links: DataFrame) -> DataFrame:

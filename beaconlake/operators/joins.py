@@ -42,6 +42,16 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return join_on(rows, rows.groupBy(*keys).agg(*totals), keys, "left")
 
 
+def over_all_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows by key over a fixed number of tasks, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give a small one to a single task.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = ROWS_PER_TILE
 ) -> DataFrame:
@@ -61,15 +71,17 @@ def tiled_join(
         )
         .where(F.col("_height") * F.col("_width") > 1)
     )
+    place = ["_height_at", "_width_at"]
 
-    def spread(side: DataFrame, split: str, repeat: str) -> DataFrame:
+    def tiles(side: DataFrame, split: str, repeat: str) -> DataFrame:
         extent = {name: F.coalesce(name, F.lit(1)) for name in (split, repeat)}
-        return join_on(side, grids, keys, "left").select(
+        placed = join_on(side, grids, keys, "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), extent[split]).alias(f"{split}_at"),
             F.explode(F.sequence(F.lit(0), extent[repeat] - 1)).alias(f"{repeat}_at"),
         )
+        # Spark's size estimate misses the repeated rows, so a broadcast must be ruled out.
+        return over_all_tasks(placed, [*keys, *place]).hint("merge")
 
-    place = ["_height_at", "_width_at"]
-    tiles = spread(left, "_height", "_width"), spread(right, "_width", "_height")
-    return join_on(*tiles, [*keys, *place]).drop(*place)
+    rows, columns = tiles(left, "_height", "_width"), tiles(right, "_width", "_height")
+    return rows.join(columns, [*keys, *place]).drop(*place)

@@ -5,8 +5,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beaconlake.functions import present
 from beaconlake.functions.hashing import set_fingerprint
-from beaconlake.operators.joins import join_on, tiled_join, with_group_totals
+from beaconlake.operators.joins import join_on, over_all_tasks, tiled_join, with_group_totals
 from beaconlake.operators.ranking import best_row
 from beaconlake.operators.totals import add_up
 from beaconlake.sources.scratch import materialize
@@ -95,7 +96,9 @@ def similar_sets(
         similar = shared * threshold.denominator >= union * threshold.numerator
         return similar & (shared >= min_shared)
 
-    candidates = _meetings(prefixes, across).where(enough(F.col("reach"))).drop("reach").distinct()
+    meetings = _meetings(prefixes, threshold, across)
+    candidates = meetings.where(enough(F.col("reach"))).drop("reach").distinct()
+    candidates = over_all_tasks(candidates, ["small", "large"])
     holdings = shareable.select("owner", "item")
     offered = join_on(candidates.withColumn("owner", F.col("small.owner")), holdings, ["owner"])
     common = join_on(
@@ -123,37 +126,43 @@ def _prefix_tiers(items: DataFrame, threshold: Fraction, min_shared: int) -> Dat
     """
     owner = Window.partitionBy("owner")
     tiers = items.groupBy("owner", "tier").count()
-    reach, size = F.col("reach"), F.col("size")
     return tiers.select(
         "owner",
         "tier",
         F.sum("count").over(owner.orderBy(F.desc("tier"))).alias("reach"),
         F.sum("count").over(owner).alias("size"),
-    ).where((reach >= min_shared) & (reach * threshold.denominator >= size * threshold.numerator))
+    ).where((F.col("reach") >= min_shared) & _reaches(threshold))
 
 
-def _meetings(prefixes: DataFrame, across: str | None) -> DataFrame:
+def _meetings(prefixes: DataFrame, threshold: Fraction, across: str | None) -> DataFrame:
     """Owners that have a prefix item in common, as `small`, `large` and the lesser `reach`."""
-    partners = prefixes
+    # Next to a set that is at least as large, more must be shared, which shortens the prefix.
+    small, large = prefixes.where(_reaches(2 * threshold / (1 + threshold))), prefixes
+    keys = ["item"]
     if across:
-        # An item's largest group joins from one side only, so it never meets itself.
+        # An item's largest group gets a lane that only the others visit, so it never meets itself.
         sizes = prefixes.groupBy("item", across).count()
-        largest = best_row(sizes, ["item"], [F.desc("count"), across]).drop("count")
-        partners = materialize(join_on(prefixes, largest, ["item", across], "left_anti"))
+        largest = materialize(best_row(sizes, ["item"], [F.desc("count"), across]))
+        small, large = (join_on(rows, largest, ["item", across], "left") for rows in (small, large))
+        lanes = F.when(present("count"), F.lit([False])).otherwise(F.lit([False, True]))
+        small = small.withColumn("lane", F.explode(lanes))
+        large = large.withColumn("lane", present("count"))
+        keys.append("lane")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        described = F.struct(
-            F.struct("size", "owner").alias("set"), "reach", F.col(across or "owner").alias("group")
+        return rows.select(
+            *keys,
+            F.struct("size", "owner").alias(name),
+            F.col("reach").alias(f"{name}_reach"),
+            F.col(across or "owner").alias(f"{name}_group"),
         )
-        return rows.select("item", described.alias(name))
 
-    one, other = F.col("one.group"), F.col("other.group")
     return (
-        tiled_join(side(prefixes, "one"), side(partners, "other"), ["item"])
-        .where(one != other if across else one < other)
-        .select(
-            F.least("one.set", "other.set").alias("small"),
-            F.greatest("one.set", "other.set").alias("large"),
-            F.least("one.reach", "other.reach").alias("reach"),
-        )
+        tiled_join(side(small, "small"), side(large, "large"), keys)
+        .where((F.col("small") < F.col("large")) & (F.col("small_group") != F.col("large_group")))
+        .select("small", "large", F.least("small_reach", "large_reach").alias("reach"))
     )
+
+
+def _reaches(share: Fraction) -> Column:
+    return F.col("reach") * share.denominator >= F.col("size") * share.numerator

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import present
 from beaconlake.lake import Lake
-from beaconlake.operators.joins import join_on, tiled_join
+from beaconlake.operators.joins import join_on, over_all_tasks, tiled_join
 from beaconlake.sources.scratch import materialize
 
 
@@ -40,7 +40,8 @@ def lookalike_ssids(spark: SparkSession, source: str) -> DataFrame:
     """
     readings = Lake(spark, source).networks.where(present("scan_id", "ssid"))
     heard = materialize(readings.select("scan_id", "ssid"))
-    patterns = materialize(name_patterns(heard.select("ssid").distinct()))
+    names = over_all_tasks(heard.select("ssid").distinct(), ["ssid"])
+    patterns = materialize(name_patterns(names))
     shared = patterns.groupBy("pattern").count().where(F.col("count") > 1)
     telling = join_on(patterns, shared, ["pattern"], "left_semi")
     sightings = materialize(join_on(heard, telling, ["ssid"]).distinct())

@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from uuid import uuid4
 
@@ -11,6 +14,8 @@ from beaconlake.sources.filesystem import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -39,12 +44,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     the columns they need and Spark broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
-    path = f"{_intermediate_folder(shared_folder(spark))}/{uuid4().hex}"
+    path = f"{_scope.get() or _application_folder(shared_folder(spark))}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what the block materializes when it ends, instead of when the application does."""
+    folder = Folder(spark, _application_folder(shared_folder(spark)))
+    with folder.staging() as name:
+        outer = _scope.set(folder.path(name))
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 @lru_cache
-def _intermediate_folder(shared: str) -> str:
+def _application_folder(shared: str) -> str:
     folder = Folder(SparkSession.active(), shared)
     return folder.path(folder.temporary())

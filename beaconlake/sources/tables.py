@@ -101,17 +101,14 @@ class Table:
         return self._current(lambda rows: rows.where(nearby)).select(self.columns)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that equal some row of `keys` in all of its columns; nulls match.
+        """The current rows that equal one of the distinct `keys` in all its columns; nulls match.
 
         Only the partitions that those keys can lie in are read.
         """
-        if self.version == 0:
-            return self.read()
         nearby = self._partitions_of(keys)
 
         def narrow(rows: DataFrame) -> DataFrame:
-            wanted = keys.distinct()
-            return join_on(rows.where(nearby), wanted, keys.columns, "left_semi", match_nulls=True)
+            return join_on(rows.where(nearby), keys, keys.columns, "left_semi", match_nulls=True)
 
         return self._current(narrow).select(self.columns)
 
@@ -199,7 +196,7 @@ class Table:
             if part.source in keys.columns
         }
         condition = F.lit(True)
-        if levels:
+        if levels and self.version > 0:
             touched = keys.agg(*map(F.collect_set, levels.values())).first()
             for name, boxed in zip(levels, touched):
                 values = [value for (value,) in boxed]

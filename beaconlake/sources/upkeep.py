@@ -30,7 +30,7 @@ def merge(table: Table, rows: DataFrame, folds: Mapping[str, Column]) -> None:
     often they see a row, as is the case for a minimum, a maximum or a best row.
     """
     key = table.layout.key
-    stored = table.matching(rows.select(*key)).withColumn("_old", F.struct(*folds))
+    stored = table.matching(rows.select(*key).distinct()).withColumn("_old", F.struct(*folds))
     folded = F.struct(*(fold.alias(name) for name, fold in folds.items()))
     changed = (
         stored.unionByName(rows.select(table.columns), allowMissingColumns=True)
