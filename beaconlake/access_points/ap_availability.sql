@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT scan_id, device_id, rank() OVER (PARTITION BY device_id ORDER BY received_at, scan_id) AS n
+    SELECT scan_id, device_id,
+           rank() OVER (PARTITION BY device_id ORDER BY received_at, scan_id) AS n
     FROM located_scans
 ), hits AS (
     SELECT device_id, bssid, n,

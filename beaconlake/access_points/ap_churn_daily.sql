@@ -9,6 +9,7 @@ WITH days AS (
 )
 SELECT day, count(*) AS active_count, count(*) FILTER (NOT known) AS new_count,
        count(*) FILTER (known AND NOT stayed) AS returned_count,
-       (SELECT count(*) FROM days e WHERE e.day = m.day - 1) - count(*) FILTER (stayed) AS gone_count
+       (SELECT count(*) FROM days e WHERE e.day = m.day - 1) - count(*) FILTER (stayed)
+           AS gone_count
 FROM marked m
 GROUP BY day

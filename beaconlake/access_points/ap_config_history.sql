@@ -6,7 +6,8 @@ WITH settings AS (
     ORDER BY count(*) DESC, min(id)
 ), runs AS (
     SELECT *, rank() OVER (PARTITION BY bssid ORDER BY window_start)
-            - rank() OVER (PARTITION BY bssid, ssid, channel, encryption ORDER BY window_start) AS run
+            - rank() OVER (PARTITION BY bssid, ssid, channel, encryption ORDER BY window_start)
+              AS run
     FROM settings
 )
 SELECT bssid, CAST(rank() OVER versions AS INT) AS version, ssid, channel, encryption,

@@ -19,7 +19,7 @@ def network_families(spark: SparkSession, source: str) -> DataFrame:
     readings = Lake(spark, source).networks.where(radio.has_text("bssid"))
     uses = materialize(readings.select("bssid", "ssid").distinct())
     anchors = uses.groupBy("bssid").agg(F.min("ssid").alias("node"))
-    links = join_on(uses, anchors, ["bssid"]).select(F.col("ssid").alias("a"), F.col("node").alias("b"))
+    links = join_on(uses, anchors, ["bssid"]).select("ssid", "node").toDF("a", "b")
 
     is_hidden = F.isnull("node")
     members = join_on(anchors, connected_components(links), ["node"], "left").select(

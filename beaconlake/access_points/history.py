@@ -39,8 +39,10 @@ def hidden_ssid_resolution(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def ap_config_history(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Store one dated row per period in which an access point kept its name, channel and encryption.
+def ap_config_history(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
+    """Store one row per period in which an access point kept its name, channel and encryption.
 
     The most frequent setting of each half hour counts, so a stray reading starts no version.
     """
@@ -73,12 +75,12 @@ def ap_churn_daily(spark: SparkSession, source: str) -> DataFrame:
     stays = F.lead("day").over(in_order).eqNullSafe(F.date_add("day", 1))
     states = days.select(
         "day",
-        F.when(pause.isNull(), "new").when(pause > 1, "returned").otherwise("stayed").alias("today"),
+        F.when(pause.isNull(), "new").when(pause > 1, "returned").alias("today"),
         F.when(~stays, "gone").alias("tomorrow"),
     )
-    events = states.select("day", F.posexplode(F.array("today", "tomorrow")).alias("ahead", "state"))
     return (
-        events.groupBy(F.date_add("day", "ahead").alias("day"))
+        states.select("day", F.posexplode(F.array("today", "tomorrow")).alias("ahead", "state"))
+        .groupBy(F.date_add("day", "ahead").alias("day"))
         .agg(
             F.count_if(F.col("ahead") == 0).alias("active_count"),
             *(

@@ -22,13 +22,12 @@ def ap_availability(spark: SparkSession, source: str) -> DataFrame:
     is no dropout, because the measure is scans.
     """
     lake = Lake(spark, source)
-    scans = with_position(
-        located_scans(lake.scans), ["device_id"], ["received_at", "scan_id"], time_slice("received_at")
-    )
+    order, slices = ["received_at", "scan_id"], time_slice("received_at")
+    scans = with_position(located_scans(lake.scans), ["device_id"], order, slices)
     hits = join_on(lake.heard(NETWORKS), scans, ["scan_id"])
-    slices = F.shiftright("position", POSITION_SLICE_BITS)
+    blocks = F.shiftright("position", POSITION_SLICE_BITS)
     span = F.col("last") - F.col("first") + 1
-    return gap_summary(hits, ["device_id", "bssid"], "position", slices).select(
+    return gap_summary(hits, ["device_id", "bssid"], "position", blocks).select(
         "device_id",
         "bssid",
         F.col("count").alias("heard_scans"),
@@ -55,7 +54,7 @@ def ap_nearest_sensor(spark: SparkSession, source: str) -> DataFrame:
 def strongest_aps_per_sensor(
     spark: SparkSession, source: str, count: int = TOP_ACCESS_POINTS
 ) -> DataFrame:
-    """Per sensor and day, the access points with the strongest mean signal, by their latest name."""
+    """Per sensor and day, the access points with the strongest mean signal, by latest name."""
     readings = Lake(spark, source).sensor_networks.where(radio.is_timed_sighting("bssid"))
     recency = F.when(present("ssid"), F.struct("received_at", "id"))
     daily = readings.groupBy("device_id", F.to_date("received_at").alias("day"), "bssid").agg(

@@ -11,6 +11,7 @@ from beaconlake.plans.gold import NAME_WINDOW, has_twins, with_window
 from beaconlake.sources.scratch import materialize
 
 UNKNOWN_ENCRYPTION = "UNKNOWN"
+MIX_LEVELS = ("day_encryption", "day", "encryption", "all")
 
 
 def network_metrics_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -66,10 +67,10 @@ def encryption_mix(spark: SparkSession, source: str) -> DataFrame:
     """
     readings = Lake(spark, source).networks.where(radio.is_timed_sighting("bssid"))
     kind = F.when(radio.has_text("encryption"), F.col("encryption")).otherwise(UNKNOWN_ENCRYPTION)
-    uses = readings.groupBy(F.to_date("received_at").alias("day"), kind.alias("encryption"), "bssid")
-    level = F.get(F.lit(["day_encryption", "day", "encryption", "all"]), F.grouping_id().cast("int"))
+    level = F.get(F.lit(list(MIX_LEVELS)), F.grouping_id().cast("int"))
     groups = materialize(
-        uses.count()
+        readings.groupBy(F.to_date("received_at").alias("day"), kind.alias("encryption"), "bssid")
+        .count()
         .cube("day", "encryption")
         .agg(
             level.alias("level"),
@@ -105,5 +106,6 @@ def open_network_exposure(spark: SparkSession, source: str) -> DataFrame:
             F.min("loudest").alias("loudest"),
         )
     )
-    loudest = {f"strongest_open_{name}": F.col("loudest")[name] for name in ("bssid", "ssid", "rssi")}
-    return daily.withColumns(loudest).drop("loudest")
+    renamed = {name: f"strongest_open_{name}" for name in ("bssid", "ssid", "rssi")}
+    unpacked = daily.select("*", *(f"loudest.{name}" for name in renamed)).drop("loudest")
+    return unpacked.withColumnsRenamed(renamed)

@@ -50,7 +50,9 @@ def score_windows(links: DataFrame) -> DataFrame:
     )
     windows = per_sensor.groupBy("bssid", "window_start").agg(
         F.count("*").alias("sensor_count"),
-        *(F.zeroifnull(F.max(f"{aspect}_score")).alias(f"{aspect}_score") for aspect in ASPECTS[:-1]),
+        F.zeroifnull(F.max("signal_score")).alias("signal_score"),
+        F.zeroifnull(F.max("channel_score")).alias("channel_score"),
+        F.max("presence_score").alias("presence_score"),
         F.max_by("others", F.struct("rssi", "others")).alias("familiarity"),
     )
     # An access point is out of place if the sensor that hears it best rarely hears it at all.
@@ -75,7 +77,8 @@ def _signal_surprise(others: Column) -> Column:
     rssi = F.col("rssi")
     mean = F.try_divide(_in_other_windows(rssi), others)
     scatter = _in_other_windows(rssi * rssi) - others * mean**2 + PRIOR_WINDOWS * PRIOR_SPREAD_DB**2
-    return (others + PRIOR_WINDOWS) / 2 * F.log1p((rssi - mean) ** 2 * others / (others + 1) / scatter)
+    deviation = (rssi - mean) ** 2 * others / (others + 1)
+    return (others + PRIOR_WINDOWS) / 2 * F.log1p(deviation / scatter)
 
 
 def _channel_surprise(others: Column) -> Column:

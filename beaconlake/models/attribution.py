@@ -57,8 +57,10 @@ def scan_sensor_attribution(
     This fills in missing sensors, and a prediction that differs from the name hints at a swap.
     """
     lake = Lake(spark, source)
-    is_training = present("device_id", "received_at") & (F.col("received_at") < instant(history_end))
-    scans = distinct_scans(lake.scans).select("scan_id", "device_id", is_training.alias("is_training"))
+    is_history = present("received_at") & (F.col("received_at") < instant(history_end))
+    scans = distinct_scans(lake.scans).select(
+        "scan_id", "device_id", (is_history & present("device_id")).alias("is_training")
+    )
     heard = lake.networks.where(radio.has_text("bssid")).select("scan_id", "bssid", "rssi")
     readings = materialize(join_on(heard, scans, ["scan_id"]))
     training = readings.where("is_training")

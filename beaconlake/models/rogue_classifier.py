@@ -91,7 +91,9 @@ def rogue_ap_classifier(spark: SparkSession, source: str) -> DataFrame:
     features = behaviour_features(lake.networks)
     labels = latest_verdicts(lake.labels).withColumnRenamed("is_rogue", "label")
     is_held_out = F.right("bssid", F.lit(1)).isin(*HELD_OUT_DIGITS)
-    labelled = materialize(features.join(labels, "bssid", "left").withColumn("is_held_out", is_held_out))
+    labelled = materialize(
+        features.join(labels, "bssid", "left").withColumn("is_held_out", is_held_out)
+    )
     training = labelled.where(present("label") & ~F.col("is_held_out"))
     score = fit_score(training, features.drop("bssid").columns)
     return labelled.select("bssid", "label", "is_held_out", score.alias("rogue_score"))

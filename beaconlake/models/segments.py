@@ -1,5 +1,7 @@
 """Segments of client devices, from passers-by to fixtures."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,26 +59,31 @@ def fit_centres(clients: DataFrame, count: int = SEGMENTS) -> list[Centre]:
     points = materialize(clients.groupBy(FEATURES).count())
     centres = [list(row) for row in points.select(FEATURES).take(count + 1)]
     if len(centres) > count:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
-        trials = [KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, weightCol="count") for seed in SEEDS]
-        models = run_together(*(lambda trial=trial: trial.fit(vectors) for trial in trials))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = fill_empty_segments([centre.tolist() for centre in best.clusterCenters()], points, count)
+        centres = fill_empty_segments(_best_k_means(points, count), points, count)
     return sorted(centres, key=lambda centre: (sum(centre[:-1]), centre))
 
 
 def nearest(centres: list[Centre]) -> Column:
     """The struct (`distance`, `segment`) for the centre that is closest to a row's features."""
-    options = [
-        F.struct(
-            sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre)).alias("distance"),
-            F.lit(segment).alias("segment"),
-        )
-        for segment, centre in enumerate(centres)
-    ]
+    distances = (
+        sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
+        for centre in centres
+    )
+    options = (
+        F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+        for segment, distance in enumerate(distances)
+    )
     return F.array_min(F.array(*options))
 
 
+def _best_k_means(points: DataFrame, count: int) -> list[Centre]:
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
+    trials = (KMeans(k=count, seed=n, maxIter=100, tol=1e-3, weightCol="count") for n in SEEDS)
+    models = run_together(*(partial(trial.fit, vectors) for trial in trials))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def fill_empty_segments(centres: list[Centre], points: DataFrame, count: int) -> list[Centre]:
     """k-means may leave segments empty. Start those again from the worst-fitting points."""
     while True:

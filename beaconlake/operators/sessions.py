@@ -25,7 +25,7 @@ def joint_span() -> list[Column]:
 
 
 def with_session_number(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number each key's sessions from 1, given spans (`first_seen`, `last_seen`) that may overlap."""
+    """Number each key's sessions from 1, given any spans (`first_seen`, `last_seen`)."""
     in_order = Window.partitionBy(*keys).orderBy("first_seen", "last_seen")
     reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_seen") <= reached + duration(SESSION_GAP)
@@ -57,5 +57,7 @@ def sessions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         with_session_number(windows, keys)
         .withColumn("_scans", new_scans)
         .groupBy(*keys, "session")
-        .agg(*joint_span(), F.sum("_scans").alias("scan_count"), F.max("max_rssi").alias("max_rssi"))
+        .agg(
+            *joint_span(), F.sum("_scans").alias("scan_count"), F.max("max_rssi").alias("max_rssi")
+        )
     )

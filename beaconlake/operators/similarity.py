@@ -53,8 +53,8 @@ def overlapping_sets(members: DataFrame) -> DataFrame:
 def union_sizes(choices: DataFrame, groups: DataFrame) -> DataFrame:
     """Per `owner`, the `size` of the union of the groups that it chose.
 
-    The inputs are distinct (`owner`, `group`) and (`group`, `member`) rows. An owner's largest group
-    is counted without being listed. Only what its other groups add to that one is looked up.
+    The inputs are distinct (`owner`, `group`) and (`group`, `member`) rows. An owner's largest
+    group is counted without being listed. Only what its other groups add to it is looked up.
     """
     members = materialize(collapse_equals(groups, "member", "group"))
     sizes = members.groupBy("group").agg(F.sum("copies").alias("size"))

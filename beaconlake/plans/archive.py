@@ -36,11 +36,10 @@ def is_recent(as_of: datetime) -> Column:
 def entry_lists(readings: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
     """Per scan, its distinct readings as a sorted list.
 
-    Repeats are removed across the cluster first, so a task holds no more than the list it returns.
+    Repeats are dropped before the shuffle, so a task holds no more than the list it returns.
     """
-    entries = readings.where(present("scan_id")).select("scan_id", *fields).distinct()
-    listed = F.sort_array(F.collect_list(F.struct(*fields)))
-    return entries.groupBy("scan_id").agg(listed.alias(name))
+    entries = F.sort_array(F.collect_set(F.struct(*fields)))
+    return readings.where(present("scan_id")).groupBy("scan_id").agg(entries.alias(name))
 
 
 def nest_readings(scans: DataFrame, networks: DataFrame, stations: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ WITH readable AS (
 ), repeats AS (
     SELECT object_path, count(*) AS repeated
     FROM copies c
-    WHERE EXISTS (FROM copies e WHERE e.bucket = c.bucket AND e.scan_id = c.scan_id AND e.run < c.run)
+    WHERE EXISTS (FROM copies e
+                  WHERE e.bucket = c.bucket AND e.scan_id = c.scan_id AND e.run < c.run)
     GROUP BY object_path
 )
 SELECT object_path, o.bucket, run IS NOT NULL AS is_readable, len(documents) AS document_count,

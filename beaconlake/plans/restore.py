@@ -118,8 +118,11 @@ def audit_objects(objects: DataFrame) -> DataFrame:
     )
     file_key = ["object_path", "bucket", "written_at"]
 
-    copies = files.select(*file_key, F.explode("scan_ids").alias("scan_id")).where(present("scan_id"))
-    copies = copies.groupBy(*file_key, "scan_id").count()
+    copies = (
+        files.select(*file_key, F.explode(F.array_compact("scan_ids")).alias("scan_id"))
+        .groupBy(*file_key, "scan_id")
+        .count()
+    )
     first_copies = (
         best_row(copies, ["bucket", "scan_id"], ["written_at", "object_path"])
         .groupBy("object_path")

@@ -22,7 +22,7 @@ ID_SLICE_BITS = 24
 
 
 def rank_readings(kind: ReadingKind, bronze: DataFrame) -> DataFrame:
-    """Distinct valid readings, normalized, with `row_num`: their rank for one scan and raw address."""
+    """Distinct valid readings, normalized, and ranked in `row_num` per scan and raw address."""
     slices = F.struct(
         (-F.col("rssi")).alias("weakness"), F.shiftright("id", ID_SLICE_BITS).alias("id_block")
     )
@@ -89,7 +89,9 @@ def scan_station_lists(spark: SparkSession, source: str) -> DataFrame:
     return archive.entry_lists(readings, STATION_FIELDS, "stations")
 
 
-def archive_roundtrip(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def archive_roundtrip(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
     """Archive all history as JSON and list every scan and reading that can be read back."""
     store = JsonArchive(spark, output_folder(spark, destination))
     archive.archive_history(read_bronze(spark, source), store)

@@ -51,15 +51,18 @@ def bronze_link_audit(spark: SparkSession, source: str) -> DataFrame:
     return linked.where(~F.col("has_scan") | (F.least("network_rows", "station_rows") == 0))
 
 
-def resent_scans(spark: SparkSession, source: str, within_seconds: int = RESEND_SECONDS) -> DataFrame:
+def resent_scans(
+    spark: SparkSession, source: str, within_seconds: int = RESEND_SECONDS
+) -> DataFrame:
     """Scans that repeat the exact raw readings of one that their sensor sent just before.
 
     Contents are compared by digest, and the earliest match is found by an as-of join, so a sensor
     that is stuck on one upload costs no more than any other.
     """
     bronze = read_bronze(spark, source)
-    entries = bronze.networks.where(present("scan_id")).select("scan_id", *NETWORK_FIELDS).distinct()
-    contents = entries.groupBy("scan_id").agg(set_fingerprint(*NETWORK_FIELDS).alias("content"))
+    entries = bronze.networks.where(present("scan_id")).select("scan_id", *NETWORK_FIELDS)
+    digest = set_fingerprint(*NETWORK_FIELDS)
+    contents = entries.distinct().groupBy("scan_id").agg(digest.alias("content"))
     scans = materialize(located_scans(bronze.scans).join(contents, "scan_id"))
     matched = as_of_join(
         scans,

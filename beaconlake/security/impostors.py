@@ -56,9 +56,10 @@ def encryption_downgrade_twins(spark: SparkSession, source: str) -> DataFrame:
     Open and secured radios are never paired up: the two loudest secured ones decide who is
     stronger, and rivals are counted as a union of sets.
     """
-    readings = Lake(spark, source).networks.where(present("scan_id", "ssid") & radio.has_text("bssid"))
+    readings = Lake(spark, source).networks
     radios = materialize(
-        readings.where(F.col("is_open_network") | radio.is_secured())
+        readings.where(present("scan_id", "ssid") & radio.has_text("bssid"))
+        .where(F.col("is_open_network") | radio.is_secured())
         .groupBy("scan_id", "ssid", "bssid", "is_open_network")
         .agg(F.max("rssi").alias("rssi"), *time_span())
     )
@@ -95,9 +96,12 @@ def encryption_downgrade_twins(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def multi_ssid_bssids(spark: SparkSession, source: str, min_names: int = MIN_LURE_NAMES) -> DataFrame:
+def multi_ssid_bssids(
+    spark: SparkSession, source: str, min_names: int = MIN_LURE_NAMES
+) -> DataFrame:
     """Access points that answer to several names within half an hour, as lures for clients do."""
-    announced = materialize(announcements(Lake(spark, source).networks.where(radio.has_text("bssid"))))
+    readings = Lake(spark, source).networks.where(radio.has_text("bssid"))
+    announced = materialize(announcements(readings))
     lure = ["bssid", "window_start"]
     lures = announced.groupBy(lure).count().where(F.col("count") >= min_names)
     lure_names = join_on(announced, lures, lure, "left_semi")

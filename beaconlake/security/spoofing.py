@@ -30,7 +30,9 @@ def beacon_flood_scans(spark: SparkSession, source: str, factor: int = FLOOD_FAC
     lake = Lake(spark, source)
     scans = distinct_scans(lake.scans.where(present("device_id")))
     heard = join_on(lake.heard(NETWORKS), scans, ["scan_id"])
-    sizes = materialize(heard.groupBy(scans.columns).agg(F.count_distinct("bssid").alias("bssid_count")))
+    sizes = materialize(
+        heard.groupBy(scans.columns).agg(F.count_distinct("bssid").alias("bssid_count"))
+    )
     # n readings allow at most sqrt(2n) different scan sizes, so the histogram is small.
     medians = (
         histogram(sizes, ["device_id"], "bssid_count")

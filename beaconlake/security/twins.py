@@ -49,7 +49,8 @@ def evil_twin_alerts(spark: SparkSession, source: str) -> DataFrame:
 
 def evil_twin_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Join a name's consecutive suspicious half hours into incidents with start, end and size."""
-    announced = materialize(announcements(Lake(spark, source).networks).select(*NAME_WINDOW, "bssid"))
+    readings = Lake(spark, source).networks
+    announced = materialize(announcements(readings).select(*NAME_WINDOW, "bssid"))
     # Along a run of consecutive windows, the window's number and the row's number rise in step.
     in_order = Window.partitionBy("ssid").orderBy("window_start")
     run = period_number("window_start", HALF_HOUR) - F.row_number().over(in_order)

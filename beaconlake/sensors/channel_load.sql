@@ -8,7 +8,8 @@ WITH radios AS (
 SELECT device_id, window_start, used.channel,
        count(DISTINCT bssid) FILTER (radios.channel = used.channel) AS ap_count,
        count(DISTINCT mac) FILTER (radios.channel = used.channel) AS station_count,
-       count(DISTINCT bssid) FILTER (abs(radios.channel - used.channel) <= 4) AS overlapping_ap_count
+       count(DISTINCT bssid) FILTER (abs(radios.channel - used.channel) <= 4)
+           AS overlapping_ap_count
 FROM (SELECT DISTINCT device_id, window_start, channel FROM radios) used
 JOIN radios USING (device_id, window_start)
 GROUP BY ALL

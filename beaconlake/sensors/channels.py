@@ -13,7 +13,7 @@ OVERLAP_DISTANCE = 4
 
 
 def channel_load(spark: SparkSession, source: str) -> DataFrame:
-    """Per sensor, half hour and channel: access points and clients on it, and those that overlap it.
+    """Per sensor, half hour and channel: its access points, its clients, and what overlaps it.
 
     Each radio is reduced to a bit mask of its channels, which makes all three distinct counts
     plain counts over the same rows.

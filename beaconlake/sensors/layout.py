@@ -67,7 +67,9 @@ def approx_similar_scans(
     heard = join_on(lake.heard(NETWORKS), located_scans(lake.scans), ["scan_id"])
     window = half_hour().alias("window_start")
     members = heard.select(
-        F.struct("scan_id", window).alias("owner"), F.struct(window, "bssid").alias("item"), "device_id"
+        F.struct("scan_id", window).alias("owner"),
+        F.struct(window, "bssid").alias("item"),
+        "device_id",
     )
     return similar_sets(materialize(members.distinct()), similarity, across="device_id").select(
         F.col("owner_a.scan_id").alias("scan_a"),

@@ -5,7 +5,8 @@ WITH readings AS (
 ), scans AS (
     SELECT scan_id, device_id, CAST(received_at AS DATE) AS day,
            epoch_us(received_at) - lag(epoch_us(received_at))
-               OVER (PARTITION BY device_id, CAST(received_at AS DATE) ORDER BY received_at) AS pause
+               OVER (PARTITION BY device_id, CAST(received_at AS DATE) ORDER BY received_at)
+               AS pause
     FROM located_scans
 )
 SELECT device_id, day, count(DISTINCT scan_id) AS scan_count,

@@ -45,7 +45,7 @@ class Folder:
             raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
 
     def date_in_name_order(self, relative: str) -> None:
-        """Give the files of a subfolder ascending times, which is the order a stream takes them in."""
+        """Give the files of a subfolder ascending times, the order in which a stream takes them."""
         now = time.time_ns() // 1_000_000
         for position, name in enumerate(self.names(relative)):
             self._files.setTimes(self._at(f"{relative}/{name}"), now + position, -1)

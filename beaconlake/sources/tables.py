@@ -172,9 +172,9 @@ class Table:
         removals = self._folders(commits, removed=True)
         if not removals:
             return rows
-        key = F.struct(*self.layout.key)
-        removed = narrow(self._scan(removals)).select(key.alias("_key"), F.col("commit").alias("_by"))
-        return rows.join(removed, [key == F.col("_key"), F.col("commit") < F.col("_by")], "anti")
+        key, commit = F.struct(*self.layout.key), F.col("commit")
+        removed = narrow(self._scan(removals)).select(key.alias("_key"), commit.alias("_by"))
+        return rows.join(removed, [key == F.col("_key"), commit < F.col("_by")], "left_anti")
 
     def _folders(self, commits: list[Commit], *, removed: bool) -> list[str]:
         names = [f"commit={commit.name}/{IS_REMOVED}={str(removed).lower()}" for commit in commits]

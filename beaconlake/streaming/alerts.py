@@ -43,7 +43,8 @@ WATCHLIST_ALERTS = Layout(
 
 
 def _alerts_from(announcements: DataFrame) -> DataFrame:
-    earliest = top_two(announcements, NAME_WINDOW, ["received_at", "bssid"], ["bssid", "received_at"])
+    arrival = ["received_at", "bssid"]
+    earliest = top_two(announcements, NAME_WINDOW, order=arrival, fields=arrival)
     return earliest.join(suspicious_windows(announcements), NAME_WINDOW).select(
         *NAME_WINDOW,
         F.col("best.bssid").alias("first_bssid"),

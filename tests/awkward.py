@@ -28,7 +28,9 @@ OFFSETS = [
     for minutes in (0, 1, 2, 10, 30, 40, 60, 100)
     for micros in (0, 0, 0, -1, 1, 120_000)
 ]
-DAMAGED_BODIES = ["", " ", "null", "7", "sensor rebooted", "[1]", "[null]", "[{}] x", "{} {}", "{'a':1}"]
+DAMAGED_BODIES = [
+    "", " ", "null", "7", "sensor rebooted", "[1]", "[null]", "[{}] x", "{} {}", "{'a':1}"
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -40,7 +42,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     def ids(count: int) -> list[int]:
         """Distinct ids in no order, some negative and some far apart."""
-        return [n + pick([-500, 0, 0, 2**25, 2**33]) * 10 for n in random.sample(range(count), count)]
+        return [
+            n + pick([-500, 0, 0, 2**25, 2**33]) * 10 for n in random.sample(range(count), count)
+        ]
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         rows = rows + random.choices(rows, k=len(rows) // 10)
@@ -100,7 +104,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     def archived_scan() -> dict:
         time = pick([moment(0).isoformat()] * 8 + ["yesterday", None])
-        return {"scan_id": pick([*map(str, range(25)), "", None]), "received_at": time, **document()}
+        return {
+            "scan_id": pick([*map(str, range(25)), "", None]), "received_at": time, **document()
+        }
 
     def upload() -> dict | list:
         body = document()
@@ -120,5 +126,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "bronze_stations": with_repeats(stations),
         "archive_objects": [archive_object(number) for number in range(50)],
         "scan_payloads": with_repeats(uploads),
-        "ap_labels": [(n, pick(ADDRESSES), pick([True, True, False, None]), moment()) for n in ids(60)],
+        "ap_labels": [
+            (n, pick(ADDRESSES), pick([True, True, False, None]), moment()) for n in ids(60)
+        ],
     }

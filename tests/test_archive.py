@@ -63,7 +63,9 @@ def test_documents_are_raw_complete_and_newest_first(spark, source_with, destina
 
 
 def test_nothing_is_written_without_recent_scans(spark, source_with, destination):
-    assert run_archive(spark, source_with(bronze_scans=[scan(1)]), destination, at("18:00")).isEmpty()
+    assert run_archive(
+        spark, source_with(bronze_scans=[scan(1)]), destination, at("18:00")
+    ).isEmpty()
     assert list(Path(destination).iterdir()) == []
 
 
@@ -72,10 +74,14 @@ def test_a_rerun_replaces_only_its_own_key_and_a_failure_nothing(spark, source_w
     for source, clock in ((first, "12:00"), (first, "12:30"), (second, "12:30")):
         run_archive(spark, source, destination, at(clock))
 
-    bronze = read_bronze(spark, source_with(bronze_scans=[scan(3)], bronze_networks=[network(1, 3)]))
+    bronze = read_bronze(
+        spark, source_with(bronze_scans=[scan(3)], bronze_networks=[network(1, 3)])
+    )
     archive = JsonArchive(spark, destination)
     with pytest.raises(Exception, match="staged task failure"):
-        archive_recent(bronze._replace(networks=failing_in_a_task(bronze.networks)), archive, at("12:30"))
+        archive_recent(
+            bronze._replace(networks=failing_in_a_task(bronze.networks)), archive, at("12:30")
+        )
     assert rows_of(archive.read(), "archive_key", "scan_id") == [
         ("2025/03/10/12-00.json", "1"),
         ("2025/03/10/12-30.json", "2"),
@@ -88,7 +94,9 @@ def test_missing_settings_are_named_before_any_work():
 
 
 def test_a_backfill_files_each_scan_under_the_next_half_hour(spark, source_with, destination):
-    scans = [scan(1, received_at=at("17:30")), scan(2, received_at=at("23:45")), scan(3, None, None)]
+    scans = [
+        scan(1, received_at=at("17:30")), scan(2, received_at=at("23:45")), scan(3, None, None)
+    ]
     scan_archive_backfill(spark, source_with(bronze_scans=scans), destination)
     assert stored_keys(destination) == ["2025/03/10/18-00.json", "2025/03/11/00-00.json"]
 
@@ -106,7 +114,9 @@ def test_restoring_takes_the_latest_copy_and_quarantines_damage(spark, tmp_path,
         (day / name).write_text(body)
 
     restored = restore.restore_files(spark, str(tmp_path / "archive"), destination)
-    assert rows_of(restored, "kind", "position", "ssid") == [("network", 1, "café"), ("scan", 0, None)]
+    assert rows_of(restored, "kind", "position", "ssid") == [
+        ("network", 1, "café"), ("scan", 0, None)
+    ]
     quarantine = Table(spark, destination, restore.ARCHIVE_QUARANTINE).read()
     assert rows_of(quarantine, "object_path", "reason", "content") == [
         ("north/2025/03/02/10-00.json", "missing_scan_id", '{"device_id":"hall"}'),

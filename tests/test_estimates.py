@@ -72,7 +72,9 @@ def test_frequent_names_are_all_found_and_rare_ones_left_out(spark, source):
     total = sum(exact.values())
     reported = rows_of(approx_frequent_ssids(spark, source))
 
-    assert {name for name, count in exact.items() if count >= total / 500} <= {r[0] for r in reported}
+    assert {name for name, count in exact.items() if count >= total / 500} <= {
+        r[0] for r in reported
+    }
     for name, estimate, reported_total in reported:
         assert exact[name] >= total / 1000 and reported_total == total
         assert abs(estimate - exact[name]) <= math.ceil(total / 1000)

@@ -29,7 +29,9 @@ def test_half_hour_floors_wall_clock_time(spark):
 
 def test_iso_text_is_what_python_writes(spark):
     times = [at("02:40", day=9), at("12:00:00.120"), at("12:00:00.000001")]
-    assert evaluate(spark, clock.iso_text, "timestamp_ntz", times) == {t: t.isoformat() for t in times}
+    assert evaluate(spark, clock.iso_text, "timestamp_ntz", times) == {
+        t: t.isoformat() for t in times
+    }
 
 
 def test_parse_iso_needs_a_date_and_a_time(spark):
@@ -56,7 +58,9 @@ def test_only_spaces_are_trimmed(spark):
 def test_only_whole_json_values_are_accepted(spark):
     # Made-up bodies, most of them damaged on purpose.
     objects, arrays = ["{}", ' {"a": [1]}\n'], ["[]", '[{}, {"a": 1}]']
-    damaged = ["", "null", "1", '{"a": 1', "{} x", "{},{}", "{'a': 1}", "[{}", "[{},]", "[1]", "[null]"]
+    damaged = [
+        "", "null", "1", '{"a": 1', "{} x", "{},{}", "{'a': 1}", "[{}", "[{},]", "[1]", "[null]"
+    ]
     damaged += ["[[]]", "[] []", '{}],"seal":1}', '{"a": NaN}', None]
     texts = objects + arrays + damaged
     assert evaluate(spark, is_json_object, "string", texts) == {t: t in objects for t in texts}
@@ -64,7 +68,9 @@ def test_only_whole_json_values_are_accepted(spark):
 
 
 def test_fingerprints_ignore_order_but_not_the_place_of_a_null(spark):
-    rows = [(1, "a", None), (1, "b", "c"), (2, "b", "c"), (2, "a", None), (3, None, "a"), (3, "b", "c")]
+    rows = [
+        (1, "a", None), (1, "b", "c"), (2, "b", "c"), (2, "a", None), (3, None, "a"), (3, "b", "c")
+    ]
     sets = frame(spark, "owner int, x string, y string", rows).groupBy("owner")
     kinds = sets.agg(set_fingerprint("x", "y").alias("kind")).groupBy("kind")
     owners = kinds.agg(F.sort_array(F.collect_list("owner")).alias("owners"))

@@ -40,7 +40,9 @@ def test_spellings_of_one_address_stay_separate_rows(silver):
 
 
 def test_an_address_of_spaces_survives_as_the_empty_address(silver):
-    rows = [network(n, ssid=" ", bssid=text, encryption=" ") for n, text in enumerate([None, "", " "])]
+    rows = [
+        network(n, ssid=" ", bssid=text, encryption=" ") for n, text in enumerate([None, "", " "])
+    ]
     assert rows_of(silver(*rows), "id", "ssid", "bssid", "encryption") == [(2, None, "", "")]
 
 
@@ -82,7 +84,9 @@ def test_twins_need_the_same_name_in_the_same_window(gold):
 
 @pytest.mark.parametrize("unknown", ["ssid", "received_at"])
 def test_hidden_names_and_unknown_times_are_kept_but_never_twins(gold, unknown):
-    metrics = gold(network(1, bssid="A", **{unknown: None}), network(2, bssid="B", **{unknown: None}))
+    metrics = gold(
+        network(1, bssid="A", **{unknown: None}), network(2, bssid="B", **{unknown: None})
+    )
     assert rows_of(metrics, "ssid_bssid_count", "is_suspicious") == [(None, False)] * 2
 
 

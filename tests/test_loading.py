@@ -15,7 +15,9 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.faults import Crash, crashing_before_commit
 from tests.rows import AP, NOON, at, frame, network
 
-UPLOAD = json.dumps({"device_id": "hall", "networks": [{"bssid": AP, "rssi": -40}, {"rssi": "n/a"}]})
+UPLOAD = json.dumps(
+    {"device_id": "hall", "networks": [{"bssid": AP, "rssi": -40}, {"rssi": "n/a"}]}
+)
 # Made up for the tests: an upload that broke off.
 CUT_OFF = UPLOAD[:-2]
 
@@ -37,7 +39,9 @@ def test_a_load_that_stopped_before_its_log_neither_loses_nor_doubles_rows(spark
         (scan_id, rssi) for scan_id in (1, 2, 4) for rssi in (None, -40)
     ]
     assert rows_of(loader.quarantine.read()) == [(3, NOON, CUT_OFF)]
-    assert rows_of(loader.read(), "payload_id", "network_count") == [(1, 2), (2, 2), (3, None), (4, 2)]
+    assert rows_of(loader.read(), "payload_id", "network_count") == [
+        (1, 2), (2, 2), (3, None), (4, 2)
+    ]
 
 
 def test_loaded_uploads_reach_silver_beside_the_exported_rows(spark, source_with):
@@ -47,7 +51,9 @@ def test_loaded_uploads_reach_silver_beside_the_exported_rows(spark, source_with
 
 
 def test_a_dump_loads_without_changing_any_value_and_only_once(spark, awkward, tmp_path):
-    names = ['"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#", "NULL", "\\N", "\0", "\ufeff", "x" * 9000]
+    names = [
+        '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#", "NULL", "\\N", "\0", "\ufeff", "x" * 9000
+    ]
     hostile = [network(10**15 + n, ssid=name, encryption=name) for n, name in enumerate(names)]
     rows = read_input(spark, awkward, "bronze_networks").union(
         frame(spark, schemas.BRONZE_NETWORKS, hostile)
@@ -61,7 +67,9 @@ def test_a_dump_loads_without_changing_any_value_and_only_once(spark, awkward, t
 
 def test_a_dump_as_databases_write_it_is_understood(spark, tmp_path, destination):
     dump = tmp_path / "scans.csv"
-    dump.write_text('id,device_id,received_at\n1,"",2025-03-09 02:30:00.25\n2,,2025-03-10 12:00:00\n')
+    dump.write_text(
+        'id,device_id,received_at\n1,"",2025-03-09 02:30:00.25\n2,,2025-03-10 12:00:00\n'
+    )
     loaded = load_dump(spark, str(dump), destination, "bronze_scans").drop("received_date")
     assert rows_of(loaded) == [(1, "", at("02:30:00.250", day=9)), (2, None, NOON)]
 

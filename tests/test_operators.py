@@ -64,7 +64,9 @@ def test_tiled_join_emits_each_pair_once(spark, random):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, random):
     chain = random.sample(range(100, 300), 200)
-    links = [*pairwise(chain), *((5, leaf) for leaf in range(1, 40)), (900, 900), (51, 50), (50, 51)]
+    links = [
+        *pairwise(chain), *((5, leaf) for leaf in range(1, 40)), (900, 900), (51, 50), (50, 51)
+    ]
     expected = [(node, 1, 39) for node in range(1, 40)] + [(50, 50, 2), (51, 50, 2)]
     expected += [(node, 100, 200) for node in range(100, 300)]
     assert rows_of(connected_components(frame(spark, "a int, b int", links))) == expected
@@ -87,7 +89,9 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, random, threshold,
 
 
 def test_overlapping_sets_counts_shared_items(spark, random):
-    sets = {owner: items - {0} for owner, items in random_sets(random, owners=25, items=200).items()}
+    sets = {
+        owner: items - {0} for owner, items in random_sets(random, owners=25, items=200).items()
+    }
     expected = [
         (a, b, len(x), len(y), len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(sets.items(), 2)
@@ -98,7 +102,9 @@ def test_overlapping_sets_counts_shared_items(spark, random):
 
 def test_union_sizes_counts_each_member_once(spark, random):
     groups, choices = random_sets(random, 12, items=40), random_sets(random, 30, items=12)
-    expected = [(owner, len(set().union(*map(groups.get, chosen)))) for owner, chosen in choices.items()]
+    expected = [
+        (owner, len(set().union(*map(groups.get, chosen)))) for owner, chosen in choices.items()
+    ]
     sizes = similarity.union_sizes(
         members_of(spark, choices, "owner int, group int"),
         members_of(spark, groups, "group int, member int"),
@@ -110,15 +116,21 @@ def test_union_sizes_counts_each_member_once(spark, random):
 def test_as_of_join_matches_across_slices(spark, random, forward):
     def timed_rows(count):
         times = [None, *(NOON + timedelta(seconds=7 * step) for step in range(60))]
-        return [(n, random.choice(["a", "a", "b", None]), random.choice(times)) for n in range(count)]
+        return [
+            (n, random.choice(["a", "a", "b", None]), random.choice(times)) for n in range(count)
+        ]
 
     def match(key, time):
         usable = [(t, n) for n, k, t in events if key and time and t and k == key]
-        reachable = [event for event in usable if (event[0] >= time if forward else event[0] <= time)]
+        reachable = [
+            event for event in usable if (event[0] >= time if forward else event[0] <= time)
+        ]
         return (min if forward else max)(reachable, default=(None, None))[1]
 
     probes, events = timed_rows(150), timed_rows(60)
-    rows, facts = (frame(spark, "n int, key string, time timestamp_ntz", r) for r in (probes, events))
+    rows, facts = (
+        frame(spark, "n int, key string, time timestamp_ntz", r) for r in (probes, events)
+    )
     joined = sequences.as_of_join(rows, facts, ["key"], "time", ["time", "n"], forward=forward)
     assert rows_of(joined, "n", "match.n") == [(n, match(key, time)) for n, key, time in probes]
 
@@ -141,7 +153,9 @@ def test_medians_and_percentiles_are_exact(spark, random):
     rows = [(size, random.randrange(-40, 40)) for size in (1, 2, 99, 100, 101) for _ in range(size)]
     values, groups = frame(spark, "key int, value bigint", rows), grouped(rows)
 
-    medians = quantiles.histogram(values, ["key"], "value").groupBy("key").agg(quantiles.median("value"))
+    medians = quantiles.histogram(values, ["key"], "value").groupBy("key").agg(
+        quantiles.median("value")
+    )
     assert dict(rows_of(medians)) == {key: statistics.median(line) for key, line in groups.items()}
 
     counts = values.withColumn("frequency", F.lit(1))
@@ -152,7 +166,9 @@ def test_medians_and_percentiles_are_exact(spark, random):
 
 def test_sessions_end_after_more_than_half_an_hour_and_count_a_scan_once_in_each(spark):
     sightings = [(1, "10:10"), (1, "10:40"), (2, "11:10"), (1, "11:40:00.000001"), (None, "11:50")]
-    rows = [station(n, scan_id, received_at=at(time)) for n, (scan_id, time) in enumerate(sightings)]
+    rows = [
+        station(n, scan_id, received_at=at(time)) for n, (scan_id, time) in enumerate(sightings)
+    ]
     found = sessions(scan_spans(frame(spark, BRONZE_STATIONS, rows), ["mac"]), ["mac"])
     assert rows_of(found, "session", "first_seen", "last_seen", "scan_count") == [
         (1, at("10:10"), at("11:10"), 2),
