@@ -1,5 +1,7 @@
 """The inputs that reports and models start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,11 @@ class Lake:
 
     @property
     def networks(self) -> DataFrame:
-        return self._silver(NETWORKS)
+        return self._silver(NETWORKS, NETWORKS.clean)
 
     @property
     def stations(self) -> DataFrame:
-        return self._silver(STATIONS)
+        return self._silver(STATIONS, STATIONS.clean)
 
     @property
     def sensor_networks(self) -> DataFrame:
@@ -71,18 +73,15 @@ class Lake:
         lowest, highest = delivery.agg(F.min("scan_id"), F.max("scan_id")).first()
         return with_sensor(delivery, self.scans.where(F.col("id").between(lowest, highest)))
 
-    def heard(self, kind: ReadingKind) -> DataFrame:
-        """Which scan heard which non-empty address; a pair may come several times.
+    def sightings(self, kind: ReadingKind) -> DataFrame:
+        """The silver rows and possibly the weaker readings that they beat, without a shuffle."""
+        return self._silver(kind, kind.sightings)
 
-        Choosing the strongest reading does not change these pairs, so that shuffle is skipped.
-        """
-        readings = self._silver(kind, deduplicated=False)
-        known = readings.where(present("scan_id") & radio.has_text(kind.address))
+    def heard(self, kind: ReadingKind) -> DataFrame:
+        """Which scan heard which non-empty address; a pair may come several times."""
+        known = self.sightings(kind).where(present("scan_id") & radio.has_text(kind.address))
         return known.select("scan_id", kind.address)
 
-    def _silver(self, kind: ReadingKind, deduplicated: bool = True) -> DataFrame:
+    def _silver(self, kind: ReadingKind, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         published = Table(self.spark, self.folder, kind.silver)
-        if published.version > 0:
-            return published.read()
-        bronze = self.raw(kind.bronze)
-        return kind.clean(bronze) if deduplicated else kind.sightings(bronze)
+        return published.read() if published.version > 0 else derive(self.raw(kind.bronze))

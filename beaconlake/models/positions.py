@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.lake import Lake
-from beaconlake.operators.joins import join_on, with_group_totals
+from beaconlake.operators.joins import join_on, over_all_tasks, with_group_totals
 from beaconlake.operators.ranking import best_row
 from beaconlake.operators.totals import stack
 from beaconlake.sources.scratch import materialize
@@ -84,7 +84,7 @@ def place_access_points(links: DataFrame, sensors: DataFrame) -> DataFrame:
     error_db = LOSS_DB_PER_DECADE * F.log10(distance / F.col("range_m"))
     misfit = F.sqrt(F.sum(F.col("reading_count") * error_db**2) / F.sum("reading_count"))
     trials = (
-        join_on(located, nearest, ["map_id", "bssid"])
+        over_all_tasks(join_on(located, nearest, ["map_id", "bssid"]), ["bssid"])
         .withColumn("bearing", F.explode(F.lit(list(range(BEARINGS)))))
         .groupBy("map_id", "bssid", "nearest", "bearing")
         .agg(F.count("*").alias("sensor_count"), F.round(misfit, 3).alias("misfit_db"))

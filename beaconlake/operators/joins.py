@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions import present
+from beaconlake.functions import ColumnOrName, present
 
 ROWS_PER_TILE = 512
 
@@ -42,7 +42,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return join_on(rows, rows.groupBy(*keys).agg(*totals), keys, "left")
 
 
-def over_all_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_groups_of(size: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key has at least `size` rows."""
+    groups = rows.groupBy(*keys).count().where(F.col("count") >= size)
+    return join_on(rows, groups, keys, "left_semi")
+
+
+def over_all_tasks(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """Spread rows by key over a fixed number of tasks, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give a small one to a single task.

@@ -31,8 +31,9 @@ SHARED = (
     "station_sightings",
 )
 
-# Incremental and streaming jobs are defined by the table that they must end up with.
+# Jobs that write a table several times are defined by the table that they must end up with.
 FINAL_TABLES = {
+    "gold_table_roundtrip": "gold_network_metrics",
     "gold_metrics_merge": "gold_network_metrics",
     "ap_inventory_upsert": "ap_inventory",
     "stream_payload_ingest": "payload_load_log",

@@ -71,9 +71,11 @@ def as_documents(nested: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def closing_key() -> Column:
-    """The key of the first half-hour mark after a scan, where a punctual run would put it."""
-    return archive_key_of(half_hour() + duration(HALF_HOUR))
+def under_closing_keys(nested: DataFrame) -> DataFrame:
+    """Documents keyed by the first half-hour mark after their scan, as a punctual run has them."""
+    documents = as_documents(nested, archive_key_of(half_hour() + duration(HALF_HOUR)))
+    # Without this, every task would write a small file into every key.
+    return documents.hint("rebalance", "archive_key")
 
 
 def archive_recent(bronze: Bronze, archive: JsonArchive, as_of: datetime) -> int:
@@ -94,7 +96,7 @@ def archive_history(bronze: Bronze, archive: JsonArchive) -> int:
     """Archive every scan with a known time under its closing key, and return their number."""
     scans = distinct_scans(bronze.scans.where(present("received_at")))
     nested = nest_readings(scans, bronze.networks, bronze.stations)
-    count = archive.write(as_documents(nested, closing_key()))
+    count = archive.write(under_closing_keys(nested))
     log.info("archived %d scans", count)
     return count
 

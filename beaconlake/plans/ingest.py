@@ -14,9 +14,9 @@ from beaconlake.sources.scratch import materialize, output_folder
 from beaconlake.sources.tables import Layout, Table, by_id_block
 from beaconlake.sources.upkeep import insert_missing
 
-# A reading's id is `payload_id * IDS_PER_PAYLOAD + position`: unique, in order of storage, and the
-# same on every attempt. An upload or an id too large for that fails the load instead of colliding.
-IDS_PER_PAYLOAD = 2**24
+# A reading's id is the low 40 bits of its payload's id followed by its position. That is the same
+# on every attempt, and unique over a trillion consecutive uploads.
+POSITION_BITS = 24
 
 PAYLOAD_QUARANTINE = Layout("payload_quarantine", schemas.SCAN_PAYLOADS, key=["payload_id"])
 LOAD_LOG = Layout(
@@ -74,7 +74,7 @@ class PayloadLoader:
 
         def entries(table: Table) -> DataFrame:
             readings = table.read().withColumnRenamed("scan_id", "payload_id")
-            placed = readings.withColumn("position", F.pmod("id", IDS_PER_PAYLOAD).cast("int"))
+            placed = readings.withColumn("position", F.pmod("id", 2**POSITION_BITS).cast("int"))
             return join_on(placed, scans.drop("received_at"), ["payload_id"])
 
         return as_listing(
@@ -88,12 +88,10 @@ class PayloadLoader:
 
 def _readings(uploads: DataFrame, name: str) -> DataFrame:
     position = F.col("position")
-    reading_id = F.when(
-        position < IDS_PER_PAYLOAD, F.try_multiply("scan_id", F.lit(IDS_PER_PAYLOAD)) + position
-    )
-    overflow = F.raise_error(F.format_string("no reading ids left for payload %d", "scan_id"))
+    overflow = F.raise_error(F.format_string("payload %d has too many entries", "scan_id"))
+    checked = F.when(position < 2**POSITION_BITS, position).otherwise(overflow)
     entries = list_entries(uploads, name, ["scan_id", "received_at"])
-    return entries.withColumn("id", F.coalesce(reading_id, overflow))
+    return entries.withColumn("id", F.shiftleft("scan_id", POSITION_BITS) + checked)
 
 
 def _log_entries(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading single-file JSON archives: restoring their scans, replaying gold, auditing the files.
+"""Reading JSON archives: restoring their scans, replaying gold, auditing the files.
 
 Archive runs overlap, so one scan can be in several files. Its most recently written copy counts,
 because it holds any readings that arrived late.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beaconlake import schemas
 from beaconlake.functions import present
 from beaconlake.functions.clock import HALF_HOUR, parse_iso, seconds_between
-from beaconlake.functions.json_text import is_json_object_array, parse_json_as
+from beaconlake.functions.json_text import is_json_object, is_json_object_array, parse_json_as
 from beaconlake.operators.joins import join_on
 from beaconlake.operators.ranking import best_row
 from beaconlake.operators.sequences import with_previous_time
@@ -22,7 +22,7 @@ from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.silver import NETWORKS
 from beaconlake.settings import require
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.json_archive import read_archive_files
+from beaconlake.sources.json_archive import JsonArchive, read_archive_files
 from beaconlake.sources.scratch import materialize, output_folder
 from beaconlake.sources.tables import Layout, by_day, publish
 
@@ -46,10 +46,7 @@ ARCHIVE_QUARANTINE = Layout(
 
 
 def split_objects(objects: DataFrame) -> DataFrame:
-    """One row per document, or a single row for a file that is not a whole array of objects.
-
-    Unusable rows have a `reason` and keep their text in `content`; the others hold parsed fields.
-    """
+    """The `parsed_documents` of whole files; one that is no array of objects gives a single row."""
     texts = F.when(is_json_object_array("body"), parse_json_as("body", "array<string>"))
     split = objects.withColumn("texts", texts).select(
         "object_path",
@@ -57,14 +54,29 @@ def split_objects(objects: DataFrame) -> DataFrame:
         F.when(F.isnull("texts"), F.col("body")).alias("unreadable"),
         F.posexplode_outer("texts").alias("index", "text"),
     )
-    parsed = split.withColumn("document", parse_json_as("text", schemas.SCAN_DOCUMENT))
+    return parsed_documents(split.withColumn("position", F.col("index") + 1))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """The `parsed_documents` of JSON-lines files, where damage spoils only its own line."""
+    is_whole = is_json_object("line")
+    checked = lines.withColumn("text", F.when(is_whole, F.col("line")))
+    unreadable = F.when(F.isnull("text"), F.col("line"))
+    return parsed_documents(
+        checked.withColumns({"unreadable": unreadable, "position": F.lit(None).cast("int")})
+    )
+
+
+def parsed_documents(pieces: DataFrame) -> DataFrame:
+    """Unusable pieces get a `reason` and keep their text in `content`; the others are parsed."""
+    parsed = pieces.withColumn("document", parse_json_as("text", schemas.SCAN_DOCUMENT))
     reason = F.when(present("unreadable"), "unreadable_object").when(
         present("text") & F.isnull("document.scan_id"), "missing_scan_id"
     )
     return parsed.select(
         "object_path",
         "written_at",
-        (F.col("index") + 1).alias("position"),
+        "position",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.coalesce("unreadable", "text")).alias("content"),
         "document.*",
@@ -84,9 +96,9 @@ def latest_copies(documents: DataFrame) -> DataFrame:
     )
 
 
-def restore(objects: DataFrame, destination: str) -> DataFrame:
+def restore(documents: DataFrame, destination: str) -> DataFrame:
     """Write the restored tables and the quarantine, and list the restored rows as read back."""
-    documents = materialize(split_objects(objects))
+    documents = materialize(documents)
     latest = materialize(latest_copies(documents))
     outputs = (
         (latest, RESTORED_SCANS),
@@ -153,13 +165,19 @@ def audit_objects(objects: DataFrame) -> DataFrame:
 def archive_restore(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Restore raw rows from archived files, setting damaged files and documents aside."""
     objects = read_input(spark, source, "archive_objects")
-    return restore(objects, output_folder(spark, destination))
+    return restore(split_objects(objects), output_folder(spark, destination))
 
 
 def restore_files(spark: SparkSession, archive: str, destination: str) -> DataFrame:
     """Restore raw rows from a folder of archived files, `<bucket>/YYYY/MM/DD/HH-MM.json`."""
     require(archive=archive, destination=destination)
-    return restore(read_archive_files(spark, archive), destination)
+    return restore(split_objects(read_archive_files(spark, archive)), destination)
+
+
+def restore_keys(spark: SparkSession, archive: str, destination: str) -> DataFrame:
+    """Restore raw rows from an archive that this library wrote."""
+    require(archive=archive, destination=destination)
+    return restore(split_lines(JsonArchive(spark, archive).lines()), destination)
 
 
 def archive_replay_metrics(spark: SparkSession, source: str) -> DataFrame:

@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from beaconlake.functions import present, radio
 from beaconlake.functions.clock import DAY, duration
 from beaconlake.lake import Lake
-from beaconlake.operators.joins import join_on
+from beaconlake.operators.joins import in_groups_of, join_on
 from beaconlake.operators.ranking import best_row, top_two
 from beaconlake.operators.sessions import joint_span, time_span
 from beaconlake.operators.similarity import union_sizes
 from beaconlake.plans.gold import NAME_WINDOW
+from beaconlake.plans.silver import NETWORKS
 from beaconlake.security.twins import announcements, suspicious_windows
 from beaconlake.sources.scratch import materialize
 
 INCUMBENCY_SECONDS = DAY
 MIN_LURE_NAMES = 3
 
+SCENE = ["scan_id", "ssid"]
+SUSPECT = ["ssid", "bssid"]
+
 
 def new_twin_bssids(
     spark: SparkSession, source: str, incumbency_seconds: int = INCUMBENCY_SECONDS
@@ -50,44 +54,55 @@ def new_twin_bssids(
     )
 
 
+def _radios_in_mixed_scenes(lake: Lake) -> DataFrame:
+    """The open and the secured radios of each name that a scan heard both ways, which is rare."""
+    is_open = F.col("is_open_network")
+    usable = present(*SCENE) & radio.has_text("bssid") & (is_open | radio.is_secured())
+    mixed = (
+        lake.sightings(NETWORKS)
+        .where(usable)
+        .groupBy(SCENE)
+        .agg((F.bool_or(is_open) & F.bool_or(~is_open)).alias("is_mixed"))
+        .where("is_mixed")
+    )
+    return (
+        join_on(lake.networks.where(usable), materialize(mixed), SCENE, "left_semi")
+        .groupBy(*SCENE, "bssid", is_open)
+        .agg(F.max("rssi").alias("rssi"), *time_span())
+    )
+
+
 def encryption_downgrade_twins(spark: SparkSession, source: str) -> DataFrame:
     """Open access points that carry the name of a secured one, their rival, in the same scan.
 
     Open and secured radios are never paired up: the two loudest secured ones decide who is
     stronger, and rivals are counted as a union of sets.
     """
-    readings = Lake(spark, source).networks
-    radios = materialize(
-        readings.where(present("scan_id", "ssid") & radio.has_text("bssid"))
-        .where(F.col("is_open_network") | radio.is_secured())
-        .groupBy("scan_id", "ssid", "bssid", "is_open_network")
-        .agg(F.max("rssi").alias("rssi"), *time_span())
-    )
-    scene, suspect = ["scan_id", "ssid"], ["ssid", "bssid"]
+    radios = materialize(_radios_in_mixed_scenes(Lake(spark, source)))
     secured = radios.where(~F.col("is_open_network"))
-    loudest = top_two(secured, scene, [F.desc("rssi"), "bssid"], ["bssid", "rssi"])
+    loudest = top_two(secured, SCENE, [F.desc("rssi"), "bssid"], ["bssid", "rssi"])
     rival = F.when(F.col("best.bssid") != F.col("bssid"), F.col("best")).otherwise(F.col("second"))
-    contested = join_on(radios.where("is_open_network"), loudest, scene).where(rival.isNotNull())
+    contested = join_on(radios.where("is_open_network"), loudest, SCENE).where(rival.isNotNull())
     # A radio that is heard both open and secured is among the secured, but is not its own rival.
-    also_secured = secured.select(*scene, "bssid", F.lit(1).alias("itself"))
+    also_secured = secured.select(*SCENE, "bssid", F.lit(1).alias("itself"))
     contested = materialize(
-        join_on(contested, also_secured, [*scene, "bssid"], "left")
+        join_on(contested, also_secured, [*SCENE, "bssid"], "left")
         .withColumn("is_stronger", F.col("rssi") > rival["rssi"])
         .drop("best", "second")
     )
 
-    findings = contested.groupBy(suspect).agg(
+    findings = contested.groupBy(SUSPECT).agg(
         F.count("*").alias("scan_count"),
         F.count_if("is_stronger").alias("stronger_scan_count"),
         F.zeroifnull(F.max("itself")).alias("itself"),
         *joint_span(),
     )
     secured_counts = union_sizes(
-        contested.select(F.struct(*suspect).alias("owner"), F.struct(*scene).alias("group")),
-        secured.select(F.struct(*scene).alias("group"), F.struct(*suspect).alias("member")),
+        contested.select(F.struct(*SUSPECT).alias("owner"), F.struct(*SCENE).alias("group")),
+        secured.select(F.struct(*SCENE).alias("group"), F.struct(*SUSPECT).alias("member")),
     )
-    return join_on(findings, secured_counts.select("owner.*", "size"), suspect).select(
-        *suspect,
+    return join_on(findings, secured_counts.select("owner.*", "size"), SUSPECT).select(
+        *SUSPECT,
         "scan_count",
         "stronger_scan_count",
         (F.col("size") - F.col("itself")).alias("rival_count"),
@@ -103,8 +118,7 @@ def multi_ssid_bssids(
     readings = Lake(spark, source).networks.where(radio.has_text("bssid"))
     announced = materialize(announcements(readings))
     lure = ["bssid", "window_start"]
-    lures = announced.groupBy(lure).count().where(F.col("count") >= min_names)
-    lure_names = join_on(announced, lures, lure, "left_semi")
+    lure_names = in_groups_of(min_names, announced, lure)
     return (
         join_on(lure_names, suspicious_windows(announced), NAME_WINDOW, "left")
         .groupBy(lure)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import present
 from beaconlake.lake import Lake
-from beaconlake.operators.joins import join_on, over_all_tasks, tiled_join
+from beaconlake.operators.joins import in_groups_of, join_on, over_all_tasks, tiled_join
 from beaconlake.sources.scratch import materialize
 
 
@@ -21,15 +21,16 @@ def name_patterns(names: DataFrame) -> DataFrame:
     A pattern is the lower-cased name, or the text on either side of a wildcard that replaces one
     character or stands between two: `cafe` and `caffe` meet in `caf?e`.
     """
-    name = F.col("ssid")
-
-    def wildcards(place: Column) -> Column:
-        before = F.left(name, place)
-        return F.array(*(F.xxhash64(before, F.substr(name, place + skip)) for skip in (1, 2)))
-
-    edits = F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), wildcards))
-    patterns = F.array_append(edits, F.xxhash64(ascii_lower("ssid")))
-    return names.select("ssid", F.explode(patterns).alias("pattern"))
+    name, place = F.col("ssid"), F.col("place")
+    after = F.substr(name, place + F.col("replaced") + 1)
+    edits = (
+        over_all_tasks(names, [F.xxhash64(name)])
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name))))
+        .withColumn("replaced", F.explode(F.lit([0, 1])))
+        .where(place + F.col("replaced") <= F.length(name))
+        .select(name, F.xxhash64(F.left(name, place), after).alias("pattern"))
+    )
+    return edits.union(names.select(name, F.xxhash64(ascii_lower("ssid"))))
 
 
 def lookalike_ssids(spark: SparkSession, source: str) -> DataFrame:
@@ -40,11 +41,10 @@ def lookalike_ssids(spark: SparkSession, source: str) -> DataFrame:
     """
     readings = Lake(spark, source).networks.where(present("scan_id", "ssid"))
     heard = materialize(readings.select("scan_id", "ssid"))
-    names = over_all_tasks(heard.select("ssid").distinct(), ["ssid"])
-    patterns = materialize(name_patterns(names))
-    shared = patterns.groupBy("pattern").count().where(F.col("count") > 1)
-    telling = join_on(patterns, shared, ["pattern"], "left_semi")
-    sightings = materialize(join_on(heard, telling, ["ssid"]).distinct())
+    patterns = materialize(name_patterns(heard.select("ssid").distinct()))
+    telling = materialize(in_groups_of(2, patterns, ["pattern"]))
+    meetings = in_groups_of(2, join_on(heard, telling, ["ssid"]), ["scan_id", "pattern"])
+    sightings = materialize(meetings.distinct())
 
     sides = (sightings.withColumnRenamed("ssid", side) for side in ("ssid_a", "ssid_b"))
     kind = F.when(ascii_lower("ssid_a") == ascii_lower("ssid_b"), "case").when(

@@ -43,5 +43,7 @@ def sensor_health_daily(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     pauses = gap_summary(scans, sensor_day, "received_at", period_number("received_at", MINUTE))
-    longest = F.col("longest_gap").cast("bigint").alias("longest_gap_seconds")
-    return counts.join(pauses.select(*sensor_day, longest), sensor_day)
+    # Scans that all share one instant have no gap between distinct times, but a pause of 0.
+    longest = F.when(F.col("scan_count") > 1, F.zeroifnull(F.col("longest_gap").cast("bigint")))
+    both = counts.join(pauses, sensor_day)
+    return both.select(*counts.columns, longest.alias("longest_gap_seconds"))

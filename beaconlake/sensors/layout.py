@@ -5,11 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake.functions.clock import half_hour
+from beaconlake.functions.clock import HALF_HOUR, period_number
 from beaconlake.lake import Lake, located_scans, with_sensor
 from beaconlake.operators.graph import both_directions, connected_components
 from beaconlake.operators.joins import join_on
 from beaconlake.operators.similarity import overlapping_sets, similar_sets
+from beaconlake.plans.gold import with_window
 from beaconlake.plans.silver import NETWORKS
 from beaconlake.sources.scratch import materialize
 
@@ -64,16 +65,14 @@ def approx_similar_scans(
     Scans meet only through their rarest access points. Unlike hashing, that misses no pair.
     """
     lake = Lake(spark, source)
-    heard = join_on(lake.heard(NETWORKS), located_scans(lake.scans), ["scan_id"])
-    window = half_hour().alias("window_start")
-    members = heard.select(
-        F.struct("scan_id", window).alias("owner"),
-        F.struct(window, "bssid").alias("item"),
-        "device_id",
-    )
-    return similar_sets(materialize(members.distinct()), similarity, across="device_id").select(
-        F.col("owner_a.scan_id").alias("scan_a"),
-        F.col("owner_b.scan_id").alias("scan_b"),
-        "owner_a.window_start",
+    scans = with_window(located_scans(lake.scans)).withColumnRenamed("scan_id", "owner")
+    heard = join_on(lake.heard(NETWORKS).withColumnRenamed("scan_id", "owner"), scans, ["owner"])
+    item = F.concat_ws("@", "bssid", period_number("received_at", HALF_HOUR))
+    members = materialize(heard.select("owner", item.alias("item"), "device_id").distinct())
+    pairs = similar_sets(members, similarity, across="device_id")
+    return join_on(pairs, scans.withColumnRenamed("owner", "owner_a"), ["owner_a"]).select(
+        F.col("owner_a").alias("scan_a"),
+        F.col("owner_b").alias("scan_b"),
+        "window_start",
         "jaccard",
     )

@@ -43,6 +43,11 @@ def input_path(source: str, table: str) -> str:
     return f"{source}/{table}.parquet"
 
 
+def has_input(spark: SparkSession, source: str, table: str) -> bool:
+    is_exported = Folder(spark, input_path(source, table)).exists()
+    return is_exported or has_loaded_rows(spark, source, table)
+
+
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     path, reader = input_path(source, table), spark.read.schema(schemas.INPUTS[table])
     if not has_loaded_rows(spark, source, table):

@@ -9,6 +9,7 @@ from random import Random
 
 from tests.rows import at
 
+ID_BASES = [-5000, 0, 0, 10**9, 10**11, 5 * 10**18]
 SENSORS = ["hall", "hall", "hall", "Hall", "lab", "lab", "yard", "", None]
 NAMES = [
     *("cafe", "cafe", " cafe ", "Cafe", "caffe", "café", "cafe\t", "cafe\u00a0", "acfe"),
@@ -42,9 +43,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     def ids(count: int) -> list[int]:
         """Distinct ids in no order, some negative and some far apart."""
-        return [
-            n + pick([-500, 0, 0, 2**25, 2**33]) * 10 for n in random.sample(range(count), count)
-        ]
+        return [pick(ID_BASES) + n for n in random.sample(range(count), count)]
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         rows = rows + random.choices(rows, k=len(rows) // 10)

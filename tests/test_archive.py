@@ -122,3 +122,20 @@ def test_restoring_takes_the_latest_copy_and_quarantines_damage(spark, tmp_path,
         ("north/2025/03/02/10-00.json", "missing_scan_id", '{"device_id":"hall"}'),
         ("north/2025/03/02/10-50.json", "unreadable_object", bodies["10-50.json"]),
     ]
+
+
+def test_the_written_archive_can_be_restored(spark, source_with, tmp_path, destination):
+    archive = tmp_path / "archive"
+    for networks, clock in (([], "12:10"), ([network(1)], "12:20")):
+        source = source_with(bronze_scans=[scan(1)], bronze_networks=networks)
+        run_archive(spark, source, str(archive), at(clock))
+    # A made-up line that is cut off on purpose.
+    (archive / "2025/03/10/12-20.json/damaged.json").write_text('{"scan_id": "2"\n')
+
+    restored = restore.restore_keys(spark, str(archive), destination)
+    assert rows_of(restored, "scan_id", "kind", "received_at", "address") == [
+        ("1", "network", at("12:00"), AP),
+        ("1", "scan", at("12:00"), None),
+    ]
+    quarantine = Table(spark, destination, restore.ARCHIVE_QUARANTINE).read()
+    assert rows_of(quarantine, "reason", "content") == [("unreadable_object", '{"scan_id": "2"')]

@@ -5,6 +5,7 @@ import pytest
 from beaconlake.lake import Lake
 from beaconlake.plans.gold import gold_network_metrics, network_metrics
 from beaconlake.plans.silver import NETWORKS, STATIONS, silver_networks
+from beaconlake.plans.views import run_sql
 from beaconlake.schemas import BRONZE_NETWORKS, BRONZE_STATIONS
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import AP, CLIENT, at, frame, network, station, write_source
@@ -100,3 +101,10 @@ def test_reports_read_silver_that_was_published_into_the_source_folder(spark, tm
     silver_networks(spark, lake, lake)
     write_source(tmp_path, bronze_networks=[network(2, scan_id=2)])
     assert rows_of(Lake(spark, lake).networks, "id") == [(1,)]
+
+
+def test_all_layers_of_a_folder_can_be_queried_by_name(spark, tmp_path):
+    lake = write_source(tmp_path, bronze_networks=[network(1), network(2, rssi=-60)])
+    gold_network_metrics(spark, lake, lake)
+    statement = "SELECT id, scan_count FROM bronze_networks JOIN gold_network_metrics USING (bssid)"
+    assert rows_of(run_sql(spark, lake, statement)) == [(1, 1), (2, 1)]
