@@ -33,6 +33,11 @@ def valid_rssi() -> Column:
     return F.col("rssi").isNotNull() & F.col("rssi").between(MIN_RSSI, MAX_RSSI)
 
 
+def is_measured() -> Column:
+    """Whether a signal is a real level. Sensors report either end of the range when they glitch."""
+    return F.col("rssi").between(MIN_RSSI + 1, MAX_RSSI - 1)
+
+
 def valid_channel() -> Column:
     return F.col("channel").between(CHANNELS[0], CHANNELS[-1])
 

@@ -15,6 +15,7 @@ from beaconlake.plans.gold import with_window
 # Until a link has a history of its own, its signal is assumed to vary by this much.
 PRIOR_SPREAD_DB = 4
 PRIOR_WINDOWS = 3
+DEGREES_OF_FREEDOM = 4
 ASPECTS = ("signal", "channel", "presence", "place")
 
 
@@ -30,7 +31,7 @@ def link_windows(networks: DataFrame, scans: DataFrame) -> DataFrame:
         .groupBy("device_id", "bssid", "window_start", "scans")
         .agg(
             F.count_distinct("scan_id").alias("heard"),
-            F.avg("rssi").alias("rssi"),
+            F.avg(F.when(radio.is_measured(), F.col("rssi"))).alias("rssi"),
             F.bit_or(F.when(radio.valid_channel(), radio.channel_bit())).alias("channels"),
         )
     )
@@ -44,7 +45,7 @@ def score_windows(links: DataFrame) -> DataFrame:
         "window_start",
         "rssi",
         others.alias("others"),
-        _signal_surprise(others).alias("signal_score"),
+        _signal_surprise().alias("signal_score"),
         _channel_surprise(others).alias("channel_score"),
         _presence_surprise().alias("presence_score"),
     )
@@ -72,13 +73,15 @@ def _in_other_windows(value: Column) -> Column:
     return F.sum(value).over(Window.partitionBy("device_id", "bssid")) - value
 
 
-def _signal_surprise(others: Column) -> Column:
-    """From Student's t distribution, which is forgiving while the history is short."""
+def _signal_surprise() -> Column:
+    """From Student's t distribution, whose heavy tails keep one aspect from drowning the others."""
     rssi = F.col("rssi")
+    others = _in_other_windows(rssi.isNotNull().cast("int"))
     mean = F.try_divide(_in_other_windows(rssi), others)
-    scatter = _in_other_windows(rssi * rssi) - others * mean**2 + PRIOR_WINDOWS * PRIOR_SPREAD_DB**2
-    deviation = (rssi - mean) ** 2 * others / (others + 1)
-    return (others + PRIOR_WINDOWS) / 2 * F.log1p(deviation / scatter)
+    scatter = _in_other_windows(rssi * rssi) - others * mean**2
+    variance = (scatter + PRIOR_WINDOWS * PRIOR_SPREAD_DB**2) / (others - 1 + PRIOR_WINDOWS)
+    t_squared = (rssi - mean) ** 2 / variance * others / (others + 1)
+    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(t_squared / DEGREES_OF_FREEDOM)
 
 
 def _channel_surprise(others: Column) -> Column:

@@ -16,6 +16,8 @@ from beaconlake.sources.scratch import materialize
 
 SIGNAL_BAND_DB = 4
 ANY_BAND = -1
+# Without its level, an access point only tells the site and should just tip the balance.
+ANY_BAND_WEIGHT = 0.1
 CLUE = ["bssid", "band"]
 
 
@@ -33,9 +35,10 @@ def learn_fingerprints(readings: DataFrame) -> DataFrame:
     """
     counts = _clues(readings).groupBy(*CLUE, "device_id").count()
     purity = F.max("count") / (F.sum("count") + 1)
+    trust = F.when(F.col("band") == ANY_BAND, ANY_BAND_WEIGHT).otherwise(1.0)
     return counts.groupBy(CLUE).agg(
         F.max_by("device_id", F.struct("count", "device_id")).alias("predicted_device"),
-        (purity * purity).cast("decimal(8, 7)").alias("weight"),
+        (trust * purity * purity).cast("decimal(8, 7)").alias("weight"),
     )
 
 

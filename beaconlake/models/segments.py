@@ -55,9 +55,9 @@ def with_features(behaviour: DataFrame) -> DataFrame:
 
 
 def fit_centres(clients: DataFrame, count: int = SEGMENTS) -> list[Centre]:
-    """k-means centres, the least present first. Clients with equal features are fitted as one."""
-    points = materialize(clients.groupBy(FEATURES).count())
-    centres = [list(row) for row in points.select(FEATURES).take(count + 1)]
+    """k-means centres, the least present first. Few distinct clients are their own centres."""
+    points = clients.select(FEATURES)
+    centres = [list(row) for row in points.distinct().take(count + 1)]
     if len(centres) > count:
         centres = fill_empty_segments(_best_k_means(points, count), points, count)
     return sorted(centres, key=lambda centre: (sum(centre[:-1]), centre))
@@ -78,7 +78,7 @@ def nearest(centres: list[Centre]) -> Column:
 
 def _best_k_means(points: DataFrame, count: int) -> list[Centre]:
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
-    trials = (KMeans(k=count, seed=n, maxIter=100, tol=1e-3, weightCol="count") for n in SEEDS)
+    trials = (KMeans(k=count, seed=seed, maxIter=100, tol=1e-3) for seed in SEEDS)
     models = run_together(*(partial(trial.fit, vectors) for trial in trials))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

@@ -5,9 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconlake.functions import present
 from beaconlake.functions.hashing import set_fingerprint
-from beaconlake.operators.joins import join_on, over_all_tasks, tiled_join, with_group_totals
+from beaconlake.operators.joins import join_on, over_all_tasks, tiled_join
 from beaconlake.operators.ranking import best_row
 from beaconlake.operators.totals import add_up
 from beaconlake.sources.scratch import materialize
@@ -83,7 +82,7 @@ def similar_sets(
     Near Duplicate Detection", 2008). Similar sets must share one of their rarest items, so only
     those are joined on, and an item that everybody has brings no pairs together.
     """
-    counted = with_group_totals(members, ["item"], F.count("*").alias("frequency"))
+    counted = join_on(members, _item_statistics(members, across), ["item"])
     tier = F.col("frequency") * TIERS_PER_FREQUENCY + F.pmod(F.hash("item"), TIERS_PER_FREQUENCY)
     items = materialize(counted.withColumn("tier", tier))
     shareable = items.where(F.col("frequency") > 1)
@@ -118,6 +117,17 @@ def similar_sets(
     )
 
 
+def _item_statistics(members: DataFrame, across: str | None) -> DataFrame:
+    """Each item's `frequency` and, with `across`, the `main_group` that has most of its owners."""
+    if not across:
+        return members.groupBy("item").agg(F.count("*").alias("frequency"))
+    # An item that only one group has cannot be shared, just as if only one owner had it.
+    frequency = F.when(F.count("*") > 1, F.sum("count")).otherwise(1)
+    main_group = F.max_by(across, F.struct("count", across))
+    groups = members.groupBy("item", across).count()
+    return groups.groupBy("item").agg(frequency.alias("frequency"), main_group.alias("main_group"))
+
+
 def _prefix_tiers(items: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
     """Each owner's tiers that can hold the rarest item it shares with a similar set.
 
@@ -140,13 +150,10 @@ def _meetings(prefixes: DataFrame, threshold: Fraction, across: str | None) -> D
     small, large = prefixes.where(_reaches(2 * threshold / (1 + threshold))), prefixes
     keys = ["item"]
     if across:
-        # An item's largest group gets a lane that only the others visit, so it never meets itself.
-        sizes = prefixes.groupBy("item", across).count()
-        largest = materialize(best_row(sizes, ["item"], [F.desc("count"), across]))
-        small, large = (join_on(rows, largest, ["item", across], "left") for rows in (small, large))
-        lanes = F.when(present("count"), F.lit([False])).otherwise(F.lit([False, True]))
-        small = small.withColumn("lane", F.explode(lanes))
-        large = large.withColumn("lane", present("count"))
+        # An item's main group gets a lane that only the others visit, so it never meets itself.
+        is_main = F.col(across) == F.col("main_group")
+        lanes = F.when(is_main, F.lit([False])).otherwise(F.lit([False, True]))
+        small, large = small.withColumn("lane", F.explode(lanes)), large.withColumn("lane", is_main)
         keys.append("lane")
 
     def side(rows: DataFrame, name: str) -> DataFrame:

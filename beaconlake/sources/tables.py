@@ -13,9 +13,11 @@ time.
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +29,9 @@ SNAPSHOT, DELTA = "snapshot", "delta"
 IS_REMOVED = "is_removed"
 # A table is compacted after this many deltas: once a day at one delivery per half hour.
 MAX_DELTAS = 48
-IDS_PER_BLOCK = 2**24
+# However few partitions a write has, this many tasks can share each of them from the start.
+WRITE_SALTS = 8
+IDS_PER_BLOCK = 2**28
 ID_BLOCKS = 4096
 
 _MARKERS = "_commits"
@@ -41,6 +45,21 @@ class Partition(NamedTuple):
     source: str
     compute: Callable[[str], Column]
 
+    def extent(self) -> Column:
+        """An aggregate that says where rows lie. Its bounds are text, which no time zone shifts."""
+        return F.struct(
+            F.collect_set(self.compute(self.source)).alias("folders"),
+            F.min(self.source).cast("string").alias("low"),
+            F.max(self.source).cast("string").alias("high"),
+            (F.count_if(F.isnull(self.source)) > 0).alias("has_nulls"),
+        )
+
+    def within(self, extent: Row) -> Column:
+        folder, value = F.col(self.name), F.col(self.source)
+        in_folders = folder.isin(extent.folders) | (folder.isNull() & extent.has_nulls)
+        in_bounds = value.between(extent.low, extent.high) | (value.isNull() & extent.has_nulls)
+        return in_folders & in_bounds
+
 
 def by_day(time_column: str, name: str = "day") -> Partition:
     return Partition(name, "date", time_column, F.to_date)
@@ -96,16 +115,16 @@ class Table:
         return self._current(lambda rows: rows).select(*self.columns, *levels)
 
     def near(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the partitions that some row of `keys` can lie in."""
-        nearby = self._partitions_of(keys)
+        """The current rows in the vicinity of `keys`: all that match one, and possibly others."""
+        nearby = self._vicinity_of(keys)
         return self._current(lambda rows: rows.where(nearby)).select(self.columns)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that equal one of the distinct `keys` in all its columns; nulls match.
 
-        Only the partitions that those keys can lie in are read.
+        Only the files that those keys can lie in are read.
         """
-        nearby = self._partitions_of(keys)
+        nearby = self._vicinity_of(keys)
 
         def narrow(rows: DataFrame) -> DataFrame:
             return join_on(rows.where(nearby), keys, keys.columns, "left_semi", match_nulls=True)
@@ -152,8 +171,9 @@ class Table:
         levels = {part.name: part.compute(part.source) for part in self.layout.partitions}
         stored = rows.select(*self.columns, IS_REMOVED).withColumns(levels)
         if levels:
-            # Rebalancing merges small partitions and splits hot ones into files of even size.
-            stored = stored.hint("rebalance", *levels)
+            # Rebalancing merges small partitions and splits large ones into files of even size.
+            salted = stored.withColumn("_salt", F.pmod(F.hash(*self.columns), WRITE_SALTS))
+            stored = salted.hint("rebalance", *levels, "_salt").drop("_salt")
         stored.write.partitionBy(IS_REMOVED, *levels).parquet(self.folder.path(f"commit={name}"))
         self.folder.touch(f"{_MARKERS}/{name}")
 
@@ -188,20 +208,16 @@ class Table:
             return reader.parquet().where(F.lit(False))
         return reader.option("basePath", self.folder.root).parquet(*folders)
 
-    def _partitions_of(self, keys: DataFrame) -> Column:
-        """A filter for the partitions of `keys`; only their few distinct values are collected."""
-        levels = {
-            part.name: F.struct(part.compute(part.source))
-            for part in self.layout.partitions
-            if part.source in keys.columns
-        }
-        condition = F.lit(True)
-        if levels and self.version > 0:
-            touched = keys.agg(*map(F.collect_set, levels.values())).first()
-            for name, boxed in zip(levels, touched):
-                values = [value for (value,) in boxed]
-                condition &= F.col(name).isin(values) | (F.isnull(name) & F.lit(None in values))
-        return condition
+    def _vicinity_of(self, keys: DataFrame) -> Column:
+        """A filter that skips the folders, and the files within them, in which no key can lie.
+
+        Only the bounds of the keys and their few distinct partitions are collected.
+        """
+        parts = [part for part in self.layout.partitions if part.source in keys.columns]
+        if not parts or self.version == 0:
+            return F.lit(True)
+        extents = keys.agg(*(part.extent() for part in parts)).first()
+        return reduce(and_, (part.within(extent) for part, extent in zip(parts, extents)))
 
 
 def publish(rows: DataFrame, destination: str | None, layout: Layout) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that follow a landing folder, with restarts and a crash between their writes."""
 
 from contextlib import ExitStack
+from itertools import islice
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,13 +69,15 @@ def test_arrival_order_restarts_and_a_crash_leave_no_trace(request, troubled_run
     assert_matches_sql(troubled_runs[request.node.nodeid].result(), sql_for(job), awkward)
 
 
-def test_a_replay_comes_in_several_batches_in_id_order_and_only_once(spark, sample, destination):
+def test_a_replay_comes_in_batches_in_storage_order_and_only_once(spark, sample, destination):
     batches = []
     for _ in range(2):
         stream = Stream(spark, "ids", sample, destination, Pace.REPLAY)
         stream.run(stream.read("bronze_scans"), lambda batch: batches.append(rows_of(batch, "id")))
     assert len(batches) == REPLAY_BATCHES
-    assert sum(batches, []) == sorted(row[:1] for row in read_rows(sample, "bronze_scans"))
+    stored = (row[:1] for row in read_rows(sample, "bronze_scans"))
+    assert batches == [sorted(islice(stored, len(batch))) for batch in batches]
+    assert not list(stored)
 
 
 def test_a_late_reading_joins_two_periods_across_midnight(spark, destination):
