@@ -24,6 +24,11 @@ def joint_span() -> list[Column]:
     return time_span("first_seen", "last_seen")
 
 
+def joint_extremes() -> list[Column]:
+    """The aggregates that merge time spans along with their `max_rssi`."""
+    return [*joint_span(), F.max("max_rssi").alias("max_rssi")]
+
+
 def with_session_number(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number each key's sessions from 1, given any spans (`first_seen`, `last_seen`)."""
     in_order = Window.partitionBy(*keys).orderBy("first_seen", "last_seen")
@@ -39,25 +44,43 @@ def scan_spans(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.agg(*time_span(), F.max("rssi").alias("max_rssi"))
 
 
-def sessions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From `scan_spans`, each key's `session` with its time span, `scan_count` and `max_rssi`.
+def scan_tallies(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to `scan_spans` their number of `scans`, and the `earlier_window` of the same scan."""
+    same_scan = Window.partitionBy(*keys, "scan_id").orderBy("window_start")
+    return spans.withColumns(
+        {
+            "scans": F.isnotnull("scan_id").cast("bigint"),
+            "earlier_window": F.lag("window_start").over(same_scan),
+        }
+    )
 
-    A scan whose readings fall into several windows counts in the first that a session holds, so
-    distinct scans are counted without bringing their ids together.
+
+def sessions(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From `scan_tallies`, each key's `session` with its time span, `scan_count` and `max_rssi`.
+
+    A scan is not counted again if its earlier window lies in the same session, so distinct scans
+    are counted without bringing their ids together. A session's `tallies` can stand in for all of
+    its sightings when it is extended later.
     """
-    same_scan = Window.partitionBy(*keys, "scan_id").orderBy("window_start")
-    windows = (
-        spans.withColumn("_earlier_window", F.lag("window_start").over(same_scan))
-        .groupBy(*keys, "window_start", "_earlier_window")
-        .agg(*joint_span(), F.count("scan_id").alias("_scans"), F.max("max_rssi").alias("max_rssi"))
+    extremes, scans = joint_extremes(), F.sum("scans")
+    windows = tallies.groupBy(*keys, half_hour("first_seen"), "earlier_window").agg(
+        *extremes, scans.alias("scans")
     )
-    opening_window = F.min("window_start").over(Window.partitionBy(*keys, "session"))
-    new_scans = F.when(F.col("_earlier_window") >= opening_window, 0).otherwise(F.col("_scans"))
+    opening = F.min("first_seen").over(Window.partitionBy(*keys, "session"))
+    is_new = F.isnull("earlier_window") | (F.col("earlier_window") < half_hour(opening))
+    counted = {
+        "scans": F.when(is_new, F.col("scans")).otherwise(0),
+        "earlier_window": F.when(is_new, F.col("earlier_window")),
+    }
     return (
         with_session_number(windows, keys)
-        .withColumn("_scans", new_scans)
+        .withColumns(counted)
+        .groupBy(*keys, "session", "earlier_window")
+        .agg(*extremes, scans.alias("scans"))
         .groupBy(*keys, "session")
         .agg(
-            *joint_span(), F.sum("_scans").alias("scan_count"), F.max("max_rssi").alias("max_rssi")
+            *extremes,
+            scans.alias("scan_count"),
+            F.sort_array(F.collect_list(F.struct("earlier_window", "scans"))).alias("tallies"),
         )
     )

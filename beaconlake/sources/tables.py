@@ -95,6 +95,10 @@ class Commit(NamedTuple):
         version, kind, _ = name.split("-")
         return cls(int(version), kind, name)
 
+    @property
+    def folder(self) -> str:
+        return f"commit={self.name}"
+
 
 class Table:
     """A table in a destination folder. Before its first write it is empty, at version 0."""
@@ -164,18 +168,18 @@ class Table:
         names = [name for name in self.folder.names() if name.startswith("commit=")]
         written = [Commit.named(name.removeprefix("commit=")) for name in names]
         expired = [commit for commit in written if commit.version < version and commit not in live]
-        return [self.folder.path(f"commit={commit.name}") for commit in expired]
+        return [self.folder.path(commit.folder) for commit in expired]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        name = f"{version:010d}-{kind}-{time.time_ns()}"
+        commit = Commit.named(f"{version:010d}-{kind}-{time.time_ns()}")
         levels = {part.name: part.compute(part.source) for part in self.layout.partitions}
         stored = rows.select(*self.columns, IS_REMOVED).withColumns(levels)
         if levels:
             # Rebalancing merges small partitions and splits large ones into files of even size.
             salted = stored.withColumn("_salt", F.pmod(F.hash(*self.columns), WRITE_SALTS))
             stored = salted.hint("rebalance", *levels, "_salt").drop("_salt")
-        stored.write.partitionBy(IS_REMOVED, *levels).parquet(self.folder.path(f"commit={name}"))
-        self.folder.touch(f"{_MARKERS}/{name}")
+        stored.write.partitionBy(IS_REMOVED, *levels).parquet(self.folder.path(commit.folder))
+        self.folder.touch(f"{_MARKERS}/{commit.name}")
 
     def _commits(self) -> list[Commit]:
         return [Commit.named(name) for name in self.folder.names(_MARKERS)]
@@ -197,8 +201,14 @@ class Table:
         return rows.join(removed, [key == F.col("_key"), commit < F.col("_by")], "left_anti")
 
     def _folders(self, commits: list[Commit], *, removed: bool) -> list[str]:
-        names = [f"commit={commit.name}/{IS_REMOVED}={str(removed).lower()}" for commit in commits]
-        return [self.folder.path(name) for name in names if self.folder.exists(name)]
+        folders = []
+        for commit in commits:
+            name = f"{commit.folder}/{IS_REMOVED}={str(removed).lower()}"
+            if self.folder.exists(name):
+                folders.append(self.folder.path(name))
+            elif not self.folder.exists(commit.folder):
+                raise FileNotFoundError(f"{self.folder.path(commit.folder)} is missing")
+        return folders
 
     def _scan(self, folders: list[str]) -> DataFrame:
         levels = [f"{part.name} {part.data_type}" for part in self.layout.partitions]

@@ -7,7 +7,7 @@ from beaconlake.functions import radio
 from beaconlake.functions.clock import HALF_HOUR, TEN_MINUTES, period_number, seconds_between
 from beaconlake.lake import Lake
 from beaconlake.operators.ranking import best_row
-from beaconlake.operators.sessions import scan_spans, sessions
+from beaconlake.operators.sessions import scan_spans, scan_tallies, sessions
 
 MAX_SLOTS_PER_MOVE = HALF_HOUR // TEN_MINUTES
 
@@ -16,7 +16,8 @@ def station_visits(spark: SparkSession, source: str) -> DataFrame:
     """Each client's visits to each sensor; a pause of over half an hour ends a visit."""
     readings = Lake(spark, source).sensor_stations.where(radio.is_timed_sighting("mac"))
     visitor = ["device_id", "mac"]
-    return sessions(scan_spans(readings, visitor), visitor).select(
+    tallies = scan_tallies(scan_spans(readings, visitor), visitor)
+    return sessions(tallies, visitor).select(
         *visitor,
         F.col("session").cast("int").alias("visit_number"),
         F.col("first_seen").alias("visit_start"),

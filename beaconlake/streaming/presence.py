@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions.clock import duration
 from beaconlake.operators.joins import join_on
-from beaconlake.operators.sessions import SESSION_GAP, joint_span, scan_spans, sessions
+from beaconlake.operators.sessions import (
+    SESSION_GAP,
+    joint_extremes,
+    joint_span,
+    scan_spans,
+    scan_tallies,
+    sessions,
+)
 from beaconlake.operators.totals import stack
 from beaconlake.plans.silver import STATIONS
 from beaconlake.sources.scratch import materialize
-from beaconlake.sources.tables import Layout, Table, by_day
+from beaconlake.sources.tables import IS_REMOVED, Layout, Table, by_day, by_id_block
 from beaconlake.sources.upkeep import merge, swap
 from beaconlake.streaming.stream import Pace, Stream
 
@@ -17,20 +24,24 @@ PRESENCE_SPANS = Layout(
     "presence_spans",
     "mac string, scan_id bigint, window_start timestamp_ntz, first_seen timestamp_ntz, "
     "last_seen timestamp_ntz, max_rssi int",
-    [by_day("window_start")],
+    [by_id_block("scan_id")],
     ["mac", "scan_id", "window_start"],
 )
 STATION_PRESENCE = Layout(
     "station_presence",
     "mac string, first_seen timestamp_ntz, last_seen timestamp_ntz, scan_count bigint, "
-    "max_rssi int",
+    "max_rssi int, tallies array<struct<earlier_window:timestamp_ntz, scans:bigint>>",
     [by_day("last_seen")],
     ["mac", "first_seen"],
 )
 
 
 class Presence:
-    """Stored periods of presence. New readings reopen only the periods that they can reach."""
+    """Stored periods of presence, which new readings extend and join.
+
+    A period is updated from its own tallies, so a device that has been there for a year costs no
+    more than a newcomer. The spans only serve to tell whether a scan was counted before.
+    """
 
     def __init__(self, spark: SparkSession, destination: str):
         self.spans = Table(spark, destination, PRESENCE_SPANS)
@@ -42,26 +53,40 @@ class Presence:
         latest = {name: F.max(name) for name in ("last_seen", "max_rssi")}
         merge(self.spans, fresh, {"first_seen": F.min("first_seen"), **latest})
 
-        reopened = materialize(_near(self.periods, fresh, SESSION_GAP))
-        spans = _near(self.spans, stack(fresh, reopened), 0)
-        swap(self.periods, reopened, sessions(spans, ["mac"]))
+        corrections = materialize(self._pending_tallies())
+        reopened = materialize(self._periods_near(corrections))
+        tallies = stack(reopened.select("*", F.inline("tallies")), corrections)
+        swap(self.periods, reopened, sessions(tallies, ["mac"]), self.spans.version)
 
     def read(self) -> DataFrame:
-        return self.periods.read()
+        return self.periods.read().drop("tallies")
 
+    def _pending_tallies(self) -> DataFrame:
+        """For the scans that changed since the periods did: their tallies now, less those then."""
+        key = PRESENCE_SPANS.key
+        changes = self.spans.changes_since(self.periods.version)
+        current = self.spans.matching(changes.select("mac", "scan_id").distinct())
+        growth = changes.select(*key, F.when(F.col(IS_REMOVED), -1).otherwise(1).alias("growth"))
+        spans = materialize(
+            stack(current, growth)
+            .groupBy(*key)
+            .agg(*joint_extremes(), F.sum("growth").alias("growth"))
+        )
+        before = scan_tallies(spans.where(F.zeroifnull("growth") == 0), ["mac"])
+        return scan_tallies(spans, ["mac"]).union(before.withColumn("scans", -F.col("scans")))
 
-def _near(table: Table, spans: DataFrame, seconds: int) -> DataFrame:
-    """Stored rows at most that far from the stretch of time that their mac's `spans` cover."""
-    margin = duration(seconds)
-    (first_day,) = spans.agg(F.to_date(F.min("first_seen") - margin)).first()
-    recent = table.read(with_partitions=True).where(F.col("day") >= F.lit(first_day))
-    stretches = spans.groupBy("mac").agg(F.struct(*joint_span()).alias("stretch"))
-    return (
-        join_on(recent, stretches, ["mac"])
-        .where(F.col("last_seen") >= F.col("stretch.first_seen") - margin)
-        .where(F.col("first_seen") <= F.col("stretch.last_seen") + margin)
-        .select(table.columns)
-    )
+    def _periods_near(self, spans: DataFrame) -> DataFrame:
+        """The stored periods within reach of the stretch of time that their mac's spans cover."""
+        gap = duration(SESSION_GAP)
+        (first_day,) = spans.agg(F.to_date(F.min("first_seen") - gap)).first()
+        recent = self.periods.read(with_partitions=True).where(F.col("day") >= F.lit(first_day))
+        stretches = spans.groupBy("mac").agg(F.struct(*joint_span()).alias("stretch"))
+        return (
+            join_on(recent, stretches, ["mac"])
+            .where(F.col("last_seen") >= F.col("stretch.first_seen") - gap)
+            .where(F.col("first_seen") <= F.col("stretch.last_seen") + gap)
+            .select(self.periods.columns)
+        )
 
 
 def stream_station_presence(

@@ -61,7 +61,9 @@ def write_source(folder: Path, **tables: list[tuple]) -> str:
         files = Path(folder, f"{table}.parquet")
         if table in tables or not files.exists():
             files.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(schema, tables.get(table, [])), files / f"{uuid4()}.parquet")
+            # A stream must not see the file before it is complete.
+            pq.write_table(arrow_table(schema, tables.get(table, [])), files / "_incoming")
+            (files / "_incoming").rename(files / f"{uuid4()}.parquet")
     return str(folder)
 
 

@@ -94,11 +94,12 @@ def test_missing_settings_are_named_before_any_work():
 
 
 def test_a_backfill_files_each_scan_under_the_next_half_hour(spark, source_with, destination):
-    scans = [
-        scan(1, received_at=at("17:30")), scan(2, received_at=at("23:45")), scan(3, None, None)
-    ]
+    times = [at("17:30"), at("17:59:59.5"), at("17:59:59"), at("23:45"), None]
+    scans = [scan(n, received_at=time) for n, time in enumerate(times)]
     scan_archive_backfill(spark, source_with(bronze_scans=scans), destination)
     assert stored_keys(destination) == ["2025/03/10/18-00.json", "2025/03/11/00-00.json"]
+    documents = stored_documents(destination, "2025/03/10/18-00.json")
+    assert [document["scan_id"] for document in documents] == ["1", "2", "0"]
 
 
 def test_restoring_takes_the_latest_copy_and_quarantines_damage(spark, tmp_path, destination):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from beaconlake.operators import quantiles, sequences, similarity
 from beaconlake.operators.graph import connected_components
 from beaconlake.operators.joins import join_on, tiled_join
-from beaconlake.operators.sessions import scan_spans, sessions
+from beaconlake.operators.sessions import scan_spans, scan_tallies, sessions
 from beaconlake.schemas import BRONZE_STATIONS
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import NOON, at, frame, station
@@ -169,7 +169,8 @@ def test_sessions_end_after_more_than_half_an_hour_and_count_a_scan_once_in_each
     rows = [
         station(n, scan_id, received_at=at(time)) for n, (scan_id, time) in enumerate(sightings)
     ]
-    found = sessions(scan_spans(frame(spark, BRONZE_STATIONS, rows), ["mac"]), ["mac"])
+    spans = scan_spans(frame(spark, BRONZE_STATIONS, rows), ["mac"])
+    found = sessions(scan_tallies(spans, ["mac"]), ["mac"])
     assert rows_of(found, "session", "first_seen", "last_seen", "scan_count") == [
         (1, at("10:10"), at("11:10"), 2),
         (2, at("11:40:00.000001"), at("11:50"), 1),

@@ -1,7 +1,9 @@
 """Streams that follow a landing folder, with restarts and a crash between their writes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from itertools import islice
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,6 +82,21 @@ def test_a_replay_comes_in_batches_in_storage_order_and_only_once(spark, sample,
     assert not list(stored)
 
 
+def test_a_following_stream_takes_files_as_they_land(spark, source_with, destination):
+    source, batches = source_with(bronze_scans=[scan(1)]), Queue()
+    stream = Stream(spark, "ids", source, destination, Pace.FOLLOW)
+    with ThreadPoolExecutor() as pool:
+        scans = stream.read("bronze_scans")
+        pool.submit(stream.run, scans, lambda batch: batches.put(rows_of(batch, "id")))
+        try:
+            assert batches.get(timeout=60) == [(1,)]
+            write_source(source, bronze_scans=[scan(2)])
+            assert batches.get(timeout=60) == [(2,)]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_late_reading_joins_two_periods_across_midnight(spark, destination):
     presence = Presence(spark, destination)
     before, between, after = at("23:40", day=4), at("00:10", day=5), at("00:40", day=5)

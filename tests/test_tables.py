@@ -1,12 +1,14 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from beaconlake.parallel import run_together
 from beaconlake.settings import MissingSettings
 from beaconlake.sources import tables, upkeep
-from beaconlake.sources.scratch import materialize, shared_folder
+from beaconlake.sources.scratch import materialize, scratch_scope, shared_folder
 from beaconlake.sources.tables import Layout, Table, by_day
 from tests.comparison import rows_of
 from tests.faults import Crash, crashing_before_commit, failing_in_a_task
@@ -90,6 +92,20 @@ def test_many_deltas_are_compacted_without_changing_or_deleting_anything(table,
     assert not any(path in file for path in expired for file in table.read().inputFiles())
 
 
+def test_a_commit_whose_files_are_gone_is_an_error_rather_than_empty(table):
+    table.folder.touch("_commits/0000000001-delta-0")
+    with pytest.raises(FileNotFoundError, match="0000000001-delta-0"):
+        table.read()
+
+
+def test_a_scratch_scope_frees_its_own_files_and_no_others(spark, rows):
+    kept = materialize(rows(("a", MONDAY, 1)))
+    with scratch_scope(spark):
+        (freed,) = run_together(lambda: materialize(kept).inputFiles())
+    assert freed and not any(Path(urlparse(file).path).exists() for file in freed)
+    assert kept.count() == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     files = materialize(rows(("a", MONDAY, 1))).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
