@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from beaconlake.functions import present, radio
 from beaconlake.operators.joins import join_on
 from beaconlake.plans.archive import distinct_scans
+from beaconlake.plans.gold import GOLD_NETWORK_METRICS, network_metrics
 from beaconlake.plans.silver import NETWORKS, STATIONS, ReadingKind
+from beaconlake.settings import require
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.tables import Table
+from beaconlake.sources.tables import Layout, Table
 
 
 def with_sensor(readings: DataFrame, scans: DataFrame) -> DataFrame:
@@ -27,11 +29,12 @@ def located_scans(scans: DataFrame) -> DataFrame:
 class Lake:
     """A folder of raw tables, seen through the silver rules.
 
-    If a refresh has published the silver tables into the same folder, they are read. Otherwise
+    If a refresh has published silver and gold into the same folder, they are read. Otherwise
     they are derived from bronze as part of the query.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        require(source=folder)
         self.spark = spark
         self.folder = folder
 
@@ -51,6 +54,10 @@ class Lake:
     def stations(self) -> DataFrame:
         return self._silver(STATIONS, STATIONS.clean)
 
+    @property
+    def network_metrics(self) -> DataFrame:
+        return self._published_or(GOLD_NETWORK_METRICS, lambda: network_metrics(self.networks))
+
     @property
     def sensor_networks(self) -> DataFrame:
         return with_sensor(self.networks, self.scans)
@@ -83,5 +90,8 @@ class Lake:
         return known.select("scan_id", kind.address)
 
     def _silver(self, kind: ReadingKind, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        published = Table(self.spark, self.folder, kind.silver)
-        return published.read() if published.version > 0 else derive(self.raw(kind.bronze))
+        return self._published_or(kind.silver, lambda: derive(self.raw(kind.bronze)))
+
+    def _published_or(self, layout: Layout, derive: Callable[[], DataFrame]) -> DataFrame:
+        published = Table(self.spark, self.folder, layout)
+        return published.read() if published.version > 0 else derive()

@@ -6,7 +6,9 @@ from beaconlake.lake import Lake
 from beaconlake.plans.gold import gold_network_metrics, network_metrics
 from beaconlake.plans.silver import NETWORKS, STATIONS, silver_networks
 from beaconlake.plans.views import run_sql
+from beaconlake.quality.invariants import layer_invariants
 from beaconlake.schemas import BRONZE_NETWORKS, BRONZE_STATIONS
+from beaconlake.sources.tables import publish
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import AP, CLIENT, at, frame, network, station, write_source
 
@@ -108,3 +110,14 @@ def test_all_layers_of_a_folder_can_be_queried_by_name(spark, tmp_path):
     gold_network_metrics(spark, lake, lake)
     statement = "SELECT id, scan_count FROM bronze_networks JOIN gold_network_metrics USING (bssid)"
     assert rows_of(run_sql(spark, lake, statement)) == [(1, 1), (2, 1)]
+
+
+def test_the_invariants_notice_damaged_silver_and_stale_gold(spark, tmp_path):
+    lake = write_source(tmp_path, bronze_networks=[network(1)])
+    gold_network_metrics(spark, lake, lake)
+    edited = frame(spark, BRONZE_NETWORKS, [network(1), network(2, scan_id=2, rssi=None)])
+    publish(NETWORKS.normalize(edited), lake, NETWORKS.silver)
+    assert rows_of(layer_invariants(spark, lake).where("violations > 0")) == [
+        ("gold_counts_every_silver_row", 1, 1),
+        ("network_signal_is_valid", 2, 1),
+    ]
