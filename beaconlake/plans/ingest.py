@@ -50,8 +50,7 @@ class PayloadLoader:
         The log is written last. A load that stopped before it is done again, and each table then
         skips the rows that it already has.
         """
-        known = self.log.matching(payloads.select("payload_id").distinct()).select("payload_id")
-        fresh = join_on(payloads, known, ["payload_id"], "left_anti").distinct()
+        fresh = join_on(payloads, self.log.near(payloads), ["payload_id"], "left_anti").distinct()
         parsed = materialize(parse_payloads(fresh))
         uploads = parsed.where(present("upload")).select(
             F.col("payload_id").alias("scan_id"), "received_at", "upload.*"

@@ -18,22 +18,27 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def insert_missing(table: Table, rows: DataFrame) -> None:
     """Append those of the distinct `rows` whose key is not stored yet."""
-    key = table.layout.key
-    known = table.matching(rows.select(*key)).select(*key)
-    table.append(join_on(rows, known, key, "left_anti", match_nulls=True))
+    table.append(join_on(rows, table.near(rows), table.layout.key, "left_anti", match_nulls=True))
 
 
-def merge(table: Table, rows: DataFrame, folds: Mapping[str, Column]) -> None:
+def merge(
+    table: Table, rows: DataFrame, folds: Mapping[str, Column], lookup: Sequence[str] = ()
+) -> None:
     """Fold `rows` into the stored row with the same key, or into a new one.
 
     `folds` gives the aggregate for each column outside the key. It must not matter to them how
     often they see a row, as is the case for a minimum, a maximum or a best row.
+
+    Stored rows are found by the key, or by its part `lookup`, which has fewer values. If Spark
+    measures those as small, it picks the rows out during the scan and never shuffles the rest.
     """
     key = table.layout.key
-    stored = table.matching(rows.select(*key).distinct()).withColumn("_old", F.struct(*folds))
+    wanted = rows.select(*lookup or key).distinct()
+    stored = table.matching(materialize(wanted)) if table.version > 0 else table.read()
     folded = F.struct(*(fold.alias(name) for name, fold in folds.items()))
     changed = (
-        stored.unionByName(rows.select(table.columns), allowMissingColumns=True)
+        stored.withColumn("_old", F.struct(*folds))
+        .unionByName(rows.select(table.columns), allowMissingColumns=True)
         .groupBy(*key)
         .agg(F.first("_old", ignorenulls=True).alias("_old"), folded.alias("_new"))
         .where(~F.col("_old").eqNullSafe(F.col("_new")))

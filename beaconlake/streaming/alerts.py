@@ -63,7 +63,7 @@ def stream_twin_alerts(
     alerts = Table(spark, stream.destination, TWIN_ALERTS)
 
     def apply(batch: DataFrame) -> None:
-        merge(announcements, batch, {"received_at": F.min("received_at")})
+        merge(announcements, batch, {"received_at": F.min("received_at")}, lookup=NAME_WINDOW)
         follow(
             announcements,
             alerts,

@@ -61,7 +61,8 @@ def stream_sliding_occupancy(
     counts = Table(spark, stream.destination, SLIDING_OCCUPANCY)
 
     def apply(batch: DataFrame) -> None:
-        merge(occupants, Lake(spark, source).locate(batch), {"rssi": F.max("rssi")})
+        located = Lake(spark, source).locate(batch)
+        merge(occupants, located, {"rssi": F.max("rssi")}, lookup=["device_id", "slot"])
         follow(
             occupants,
             counts,

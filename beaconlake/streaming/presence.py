@@ -49,9 +49,10 @@ class Presence:
 
     def apply(self, delivery: DataFrame) -> None:
         """Take in raw client readings; applying them again changes nothing."""
-        fresh = materialize(scan_spans(STATIONS.timed_sightings(delivery), ["mac"]))
-        latest = {name: F.max(name) for name in ("last_seen", "max_rssi")}
-        merge(self.spans, fresh, {"first_seen": F.min("first_seen"), **latest})
+        fresh = scan_spans(STATIONS.timed_sightings(delivery), ["mac"])
+        greatest = {name: F.max(name) for name in ("last_seen", "max_rssi")}
+        folds = {"first_seen": F.min("first_seen"), **greatest}
+        merge(self.spans, fresh, folds, lookup=["scan_id"])
 
         corrections = materialize(self._pending_tallies())
         reopened = materialize(self._periods_near(corrections))
@@ -65,7 +66,7 @@ class Presence:
         """For the scans that changed since the periods did: their tallies now, less those then."""
         key = PRESENCE_SPANS.key
         changes = self.spans.changes_since(self.periods.version)
-        current = self.spans.matching(changes.select("mac", "scan_id").distinct())
+        current = self.spans.matching(materialize(changes.select("mac", "scan_id").distinct()))
         growth = changes.select(*key, F.when(F.col(IS_REMOVED), -1).otherwise(1).alias("growth"))
         spans = materialize(
             stack(current, growth)
