@@ -20,7 +20,10 @@ SETTING = ["ssid", "channel", "encryption"]
 
 
 def hidden_ssid_resolution(spark: SparkSession, source: str) -> DataFrame:
-    """Each reading of a hidden network with the name that its access point had last revealed."""
+    """Each reading of a hidden network with the name that its access point had last revealed.
+
+    A name from any sensor and of any age counts, but never one that was revealed only later.
+    """
     readings = Lake(spark, source).networks.where(radio.is_timed_sighting("bssid"))
     readings = materialize(readings.select("id", "bssid", "ssid", "received_at"))
     resolved = as_of_join(

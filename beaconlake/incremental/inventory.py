@@ -61,7 +61,11 @@ def ap_inventory_upsert(
     destination: str | None = None,
     cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
-    """Merge the raw history into the access-point inventory in deliveries, and return it."""
+    """Merge the raw history into the access-point inventory in deliveries, and return it.
+
+    Channel and encryption are those of the latest reading, and the name is the latest that was not
+    hidden.
+    """
     inventory = Inventory(spark, output_folder(spark, destination))
     for delivery in split_deliveries(read_input(spark, source, "bronze_networks"), cutoffs):
         inventory.apply(delivery)

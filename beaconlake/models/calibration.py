@@ -74,7 +74,11 @@ def _level_shifts(links: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def sensor_rssi_calibration(spark: SparkSession, source: str) -> DataFrame:
-    """Each sensor's offset against others that hear the same access points, to compare readings."""
+    """Each sensor's offset against others that hear the same access points, to compare readings.
+
+    `reference_reading` is what the sensor would report for a signal of -70 dBm. Sensors that share
+    no access point cannot be compared and are left out.
+    """
     return fit_offsets(Lake(spark, source).signal_levels).select(
         "device_id",
         "shared_count",

@@ -2,32 +2,41 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.functions.clock import DAY, HALF_HOUR, instant, period_number
+from beaconlake.lake import Lake
 from beaconlake.operators.joins import join_on
+from beaconlake.operators.totals import add_up
 from beaconlake.settings import DEFAULT_FORECAST_START
 from beaconlake.sources.scratch import materialize
-from beaconlake.stations.footfall import SENSOR_WINDOW, sensor_footfall
+from beaconlake.stations.footfall import SENSOR_WINDOW, scans_and_clients
 
 SLOTS_PER_DAY = DAY // HALF_HOUR
 
 
+def _slot() -> Column:
+    return F.pmod(period_number("window_start", HALF_HOUR), SLOTS_PER_DAY).cast("int")
+
+
+def daily_curve(history: DataFrame) -> list[float]:
+    """The fleet's mean count in each of the 48 half hours of a day, drawn towards the overall."""
+    totals, windows = [0] * SLOTS_PER_DAY, [0] * SLOTS_PER_DAY
+    slots = history.groupBy(_slot()).agg(F.sum("station_count"), F.count("*"))
+    for slot, total, count in slots.collect():
+        totals[slot], windows[slot] = total, count
+    overall = sum(totals) / max(sum(windows), 1)
+    return [(total + overall) / (count + 1) for total, count in zip(totals, windows)]
+
+
 def forecast_counts(history: DataFrame, future: DataFrame) -> DataFrame:
     """Add `predicted_count` to future sensor windows: the fleet's daily curve, scaled per sensor.
 
     Both factors are smoothed, so a time of day or a sensor without history gets the fleet's mean.
     """
-    slot = F.pmod(period_number("window_start", HALF_HOUR), SLOTS_PER_DAY).cast("int")
-    totals, windows = [0] * SLOTS_PER_DAY, [0] * SLOTS_PER_DAY
-    for row in history.groupBy(slot).agg(F.sum("station_count"), F.count("*")).collect():
-        index, totals[index], windows[index] = row
-    mean = sum(totals) / max(sum(windows), 1)
-    curve = [(total + mean) / (count + 1) for total, count in zip(totals, windows)]
     # Decimals add up to the same sum in any order, which keeps the forecast repeatable.
-    usual = F.get(F.lit(curve), slot).cast("decimal(18, 4)")
-
+    usual = F.get(F.lit(daily_curve(history)), _slot()).cast("decimal(18, 4)")
     busyness = (F.sum("station_count") + 1) / (F.sum(usual).cast("double") + 1)
     sensors = history.groupBy("device_id").agg(busyness.alias("busyness"))
     predicted = usual * F.coalesce("busyness", F.lit(1.0))
@@ -39,6 +48,8 @@ def footfall_forecast(
     spark: SparkSession, source: str, start: datetime = DEFAULT_FORECAST_START
 ) -> DataFrame:
     """Forecast clients per sensor and half hour from `start` on, beside the true counts."""
-    counts = materialize(sensor_footfall(spark, source).select(*SENSOR_WINDOW, "station_count"))
+    scans, clients = scans_and_clients(Lake(spark, source))
+    heads = clients.select(*SENSOR_WINDOW, F.lit(1).alias("station_count"))
+    counts = materialize(add_up(SENSOR_WINDOW, scans, heads))
     is_history = F.col("window_start") < instant(start)
     return forecast_counts(counts.where(is_history), counts.where(~is_history))

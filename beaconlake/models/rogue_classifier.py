@@ -86,7 +86,11 @@ def fit_score(training: DataFrame, features: list[str]) -> Column:
 
 
 def rogue_ap_classifier(spark: SparkSession, source: str) -> DataFrame:
-    """Learn from analysts' verdicts, and give every access point a rogue score from 0 to 1."""
+    """Learn from analysts' verdicts, and give every access point a rogue score from 0 to 1.
+
+    The same-name rule flags every campus network too. The model weighs how an access point differs
+    from the others with its name. Rows that are `is_held_out` show how well it does.
+    """
     lake = Lake(spark, source)
     features = behaviour_features(lake.networks)
     labels = latest_verdicts(lake.labels).withColumnRenamed("is_rogue", "label")

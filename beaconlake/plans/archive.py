@@ -115,7 +115,11 @@ def scan_archive(
     destination: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Archive the last half hour of scans under a dated key and return the stored documents."""
+    """Archive the last half hour of scans under a dated key and return the stored documents.
+
+    Scans from half an hour before `as_of` onwards go under the key of `as_of`. A rerun replaces
+    that key, and nothing is written if there are no such scans.
+    """
     root = output_folder(spark) if destination is None else destination
     return run_archive(spark, source, root, as_of)
 
@@ -123,7 +127,10 @@ def scan_archive(
 def scan_archive_backfill(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Archive all history, each scan under exactly one key, and list the stored documents."""
+    """Archive all history, each scan under exactly one key, and list the stored documents.
+
+    Scheduled runs overlap or leave gaps when they are late. Here the key depends on the scan alone.
+    """
     archive = JsonArchive(spark, output_folder(spark, destination))
     archive_history(read_bronze(spark, source), archive)
     return archive.read().select(

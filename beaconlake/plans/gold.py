@@ -80,7 +80,11 @@ def station_metrics(stations: DataFrame) -> DataFrame:
 def gold_network_metrics(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Rebuild silver, then the half-hour access-point metrics with their evil-twin flag."""
+    """Rebuild silver, then the half-hour access-point metrics with their evil-twin flag.
+
+    All sensors mix, and names are compared with their case. An access point that changes its name,
+    channel or encryption within a half hour has a row for each setting.
+    """
     destination = output_folder(spark, destination)
     networks = silver_networks(spark, source, destination)
     return publish(network_metrics(networks), destination, GOLD_NETWORK_METRICS)
@@ -89,6 +93,10 @@ def gold_network_metrics(
 def gold_station_metrics(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Rebuild the half-hour metrics of client devices and return them."""
+    """Rebuild the half-hour metrics of client devices and return them.
+
+    `scan_count` counts silver rows. `is_randomized` marks addresses that a device made up for
+    privacy, which cannot be followed over days.
+    """
     stations = STATIONS.clean(read_input(spark, source, "bronze_stations"))
     return publish(station_metrics(stations), destination, GOLD_STATION_METRICS)

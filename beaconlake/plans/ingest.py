@@ -18,7 +18,9 @@ from beaconlake.sources.upkeep import insert_missing
 # on every attempt, and unique over a trillion consecutive uploads.
 POSITION_BITS = 24
 
-PAYLOAD_QUARANTINE = Layout("payload_quarantine", schemas.SCAN_PAYLOADS, key=["payload_id"])
+PAYLOAD_QUARANTINE = Layout(
+    "payload_quarantine", schemas.SCAN_PAYLOADS, [by_id_block("payload_id")], ["payload_id"]
+)
 LOAD_LOG = Layout(
     "payload_load_log",
     "payload_id bigint, received_at timestamp_ntz, status string, device_id string, "
@@ -108,7 +110,11 @@ def _log_entries(parsed: DataFrame) -> DataFrame:
 
 
 def payload_ingest(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Split uploads into scan, access-point and client rows; quarantine unreadable ones."""
+    """Split uploads into scan, access-point and client rows; quarantine unreadable ones.
+
+    An upload becomes the scan with its id. A signal or channel of the wrong type loads as null;
+    only a body that is not one whole JSON object is rejected. Loading again adds nothing.
+    """
     loader = PayloadLoader(spark, output_folder(spark, destination))
     loader.apply(read_input(spark, source, "scan_payloads"))
     return loader.listing()

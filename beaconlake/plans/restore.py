@@ -163,7 +163,11 @@ def audit_objects(objects: DataFrame) -> DataFrame:
 
 
 def archive_restore(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Restore raw rows from archived files, setting damaged files and documents aside."""
+    """Restore raw rows from archived files, setting damaged files and documents aside.
+
+    Returns a row per scan and per list entry, with raw values. Of several copies of a scan, the one
+    that was written last counts.
+    """
     objects = read_input(spark, source, "archive_objects")
     return restore(split_objects(objects), output_folder(spark, destination))
 
@@ -186,5 +190,9 @@ def archive_replay_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def archive_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Show which archived files are damaged, repeat earlier scans or leave time uncovered."""
+    """Show which archived files are damaged, repeat earlier scans or leave time uncovered.
+
+    A file covers the half hour before it was written. `uncovered_seconds` is the gap between that
+    and the previous readable file of its bucket.
+    """
     return audit_objects(read_input(spark, source, "archive_objects"))

@@ -85,12 +85,19 @@ STATIONS = ReadingKind("stations", "mac", True, _normalize_stations, SILVER_STAT
 
 
 def silver_networks(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Rebuild the cleaned access-point table and return its rows."""
+    """Rebuild the cleaned access-point table and return its rows.
+
+    The table is replaced in full, and only once the new rows are completely written. Readings
+    without a scan or a time stay in.
+    """
     bronze = read_input(spark, source, "bronze_networks")
     return publish(NETWORKS.clean(bronze), destination, SILVER_NETWORKS)
 
 
 def silver_stations(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Rebuild the cleaned client-device table and return its rows."""
+    """Rebuild the cleaned client-device table and return its rows.
+
+    The rules are those for access points, except that the broadcast address is dropped as well.
+    """
     bronze = read_input(spark, source, "bronze_stations")
     return publish(STATIONS.clean(bronze), destination, SILVER_STATIONS)

@@ -97,7 +97,11 @@ def networks_one_per_bssid(spark: SparkSession, source: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Per day, how many raw access-point rows were repeats, invalid, beaten or kept up to gold."""
+    """Per day, how many raw access-point rows were repeats, invalid, beaten or kept up to gold.
+
+    The four fates add up to `bronze_rows`, and `gold_scan_count` must equal `silver_rows`. Rows
+    without a time are counted under a null day.
+    """
     bronze = read_input(spark, source, "bronze_networks")
     day = F.to_date("received_at").alias("day")
     copies = bronze.groupBy("id", day, NETWORKS.is_valid().alias("is_valid")).count()

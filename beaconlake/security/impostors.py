@@ -25,7 +25,11 @@ SUSPECT = ["ssid", "bssid"]
 def new_twin_bssids(
     spark: SparkSession, source: str, incumbency_seconds: int = INCUMBENCY_SECONDS
 ) -> DataFrame:
-    """Access points that took up a name which a sensor had long known from another one."""
+    """Access points that took up a name which a sensor had long known from another one.
+
+    The incumbent is the first that the sensor heard with the name. A newcomer from the same maker
+    may be the owner's own; an open one from another maker hardly is.
+    """
     readings = Lake(spark, source).sensor_networks
     tenures = materialize(
         readings.where(radio.is_timed_sighting("bssid") & present("ssid"))
@@ -114,7 +118,10 @@ def encryption_downgrade_twins(spark: SparkSession, source: str) -> DataFrame:
 def multi_ssid_bssids(
     spark: SparkSession, source: str, min_names: int = MIN_LURE_NAMES
 ) -> DataFrame:
-    """Access points that answer to several names within half an hour, as lures for clients do."""
+    """Access points that answer to several names within half an hour, as lures for clients do.
+
+    `borrowed_count` is how many of those names another access point uses at the same time.
+    """
     readings = Lake(spark, source).networks.where(radio.has_text("bssid"))
     announced = materialize(announcements(readings))
     lure = ["bssid", "window_start"]

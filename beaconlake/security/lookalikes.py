@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import present
 from beaconlake.lake import Lake
-from beaconlake.operators.joins import in_groups_of, join_on, over_all_tasks, tiled_join
+from beaconlake.operators.joins import (
+    in_groups_of,
+    join_on,
+    over_all_tasks,
+    tiled_join,
+    with_group_totals,
+)
 from beaconlake.sources.scratch import materialize
 
 
@@ -16,7 +22,7 @@ def ascii_lower(name: str) -> Column:
 
 
 def name_patterns(names: DataFrame) -> DataFrame:
-    """Per `ssid`, hashed `pattern`s such that lookalikes have one in common.
+    """Each row once per hashed `pattern` of its `ssid`, such that lookalikes have one in common.
 
     A pattern is the lower-cased name, or the text on either side of a wildcard that replaces one
     character or stands between two: `cafe` and `caffe` meet in `caf?e`.
@@ -28,9 +34,25 @@ def name_patterns(names: DataFrame) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("replaced", F.explode(F.lit([0, 1])))
         .where(place + F.col("replaced") <= F.length(name))
-        .select(name, F.xxhash64(F.left(name, place), after).alias("pattern"))
+        .select(*names.columns, F.xxhash64(F.left(name, place), after).alias("pattern"))
     )
-    return edits.union(names.select(name, F.xxhash64(ascii_lower("ssid"))))
+    return edits.union(names.select("*", F.xxhash64(ascii_lower("ssid"))))
+
+
+def pattern_sightings(heard: DataFrame) -> DataFrame:
+    """The distinct (`scan_id`, `pattern`, `ssid`) that can be part of a lookalike pair.
+
+    A popular name has a lookalike for nearly each of its patterns somewhere in the fleet. It is
+    therefore only looked up in the scans that heard one of the pattern's rarer names.
+    """
+    patterns = materialize(name_patterns(heard.groupBy("ssid").count()))
+    shared = materialize(in_groups_of(2, patterns, ["pattern"]))
+    most_heard = F.max_by("ssid", F.struct("count", "ssid")).alias("popular")
+    rarer = with_group_totals(shared, ["pattern"], most_heard).where("ssid != popular")
+    found = materialize(join_on(heard, materialize(rarer), ["ssid"]))
+    wanted = found.select("scan_id", "pattern", F.col("popular").alias("ssid"))
+    popular = join_on(wanted.distinct(), heard, ["scan_id", "ssid"])
+    return popular.union(found.select(popular.columns)).distinct()
 
 
 def lookalike_ssids(spark: SparkSession, source: str) -> DataFrame:
@@ -40,12 +62,7 @@ def lookalike_ssids(spark: SparkSession, source: str) -> DataFrame:
     however many names a scan holds. Each pair is checked on its text at the end.
     """
     readings = Lake(spark, source).networks.where(present("scan_id", "ssid"))
-    heard = materialize(readings.select("scan_id", "ssid"))
-    patterns = materialize(name_patterns(heard.select("ssid").distinct()))
-    telling = materialize(in_groups_of(2, patterns, ["pattern"]))
-    meetings = in_groups_of(2, join_on(heard, telling, ["ssid"]), ["scan_id", "pattern"])
-    sightings = materialize(meetings.distinct())
-
+    sightings = materialize(pattern_sightings(materialize(readings.select("scan_id", "ssid"))))
     sides = (sightings.withColumnRenamed("ssid", side) for side in ("ssid_a", "ssid_b"))
     kind = F.when(ascii_lower("ssid_a") == ascii_lower("ssid_b"), "case").when(
         F.levenshtein("ssid_a", "ssid_b", 1) == 1, "edit"

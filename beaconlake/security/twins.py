@@ -31,7 +31,11 @@ def suspicious_windows(announced: DataFrame) -> DataFrame:
 
 
 def evil_twin_alerts(spark: SparkSession, source: str) -> DataFrame:
-    """One alert per name and half hour with twins, with the evidence to rank it by."""
+    """One alert per name and half hour with twins, with the evidence to rank it by.
+
+    An attack typically shows as an open access point among secured ones, or as a newcomer that is
+    the strongest of all.
+    """
     loudest = F.min_by("bssid", F.struct(-F.col("max_rssi"), "bssid"))
     return (
         announcements(Lake(spark, source).networks)
@@ -48,7 +52,11 @@ def evil_twin_alerts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def evil_twin_episodes(spark: SparkSession, source: str) -> DataFrame:
-    """Join a name's consecutive suspicious half hours into incidents with start, end and size."""
+    """Join a name's consecutive suspicious half hours into incidents with start, end and size.
+
+    `peak_bssid_count` is the most access points in one half hour, and `bssid_count` the number over
+    the whole incident.
+    """
     readings = Lake(spark, source).networks
     announced = materialize(announcements(readings).select(*NAME_WINDOW, "bssid"))
     # Along a run of consecutive windows, the window's number and the row's number rise in step.
@@ -74,7 +82,11 @@ def evil_twin_episodes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sensor_network_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """Half-hour metrics and twin flags per sensor: equal names in distant places raise no alarm."""
+    """Half-hour metrics and twin flags per sensor: equal names in distant places raise no alarm.
+
+    Unlike in gold, `scan_count` counts distinct scans, and readings without a sensor or a time are
+    left out.
+    """
     readings = Lake(spark, source).sensor_networks.where(radio.is_timed_sighting("bssid"))
     stats = materialize(
         with_window(readings)

@@ -35,7 +35,10 @@ def with_verdict_at(rows: DataFrame, labels: DataFrame, time: ColumnOrName) -> D
 
 
 def twin_alert_triage(spark: SparkSession, source: str) -> DataFrame:
-    """Each flagged access point as rogue, cleared or unreviewed, as known when its window ended."""
+    """Each flagged access point as rogue, cleared or unreviewed, as known when its window ended.
+
+    Later verdicts never change an earlier window, so the result shows what was known at the time.
+    """
     lake = Lake(spark, source)
     announced = materialize(announcements(lake.networks).select(*NAME_WINDOW, "bssid"))
     flagged = join_on(announced, suspicious_windows(announced), NAME_WINDOW, "left_semi")
@@ -47,7 +50,11 @@ def twin_alert_triage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stations_near_rogues(spark: SparkSession, source: str) -> DataFrame:
-    """Client devices that were heard in the same scan and on the same channel as a known rogue."""
+    """Client devices that were heard in the same scan and on the same channel as a known rogue.
+
+    These are the devices to check after an incident. An access point is a known rogue if the latest
+    verdict on it says so.
+    """
     lake = Lake(spark, source)
     spot = ["scan_id", "channel"]
     rogues = latest_verdicts(lake.labels).where(F.col("is_rogue") & radio.has_text("bssid"))

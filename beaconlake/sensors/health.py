@@ -11,7 +11,11 @@ from beaconlake.sources.inputs import read_bronze
 
 
 def sensor_health_daily(spark: SparkSession, source: str) -> DataFrame:
-    """Per sensor and day: scans, scans without networks, corrupt signals and the longest pause."""
+    """Per sensor and day: scans, scans without networks, corrupt signals and the longest pause.
+
+    Readings count on their scan's day, whatever their own time. Pauses across midnight do not
+    count.
+    """
     bronze = read_bronze(spark, source)
     networks, stations = (
         readings.where(present("scan_id"))

@@ -25,7 +25,10 @@ def _heard_sets(lake: Lake) -> DataFrame:
 
 
 def sensor_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """How many access points two sensors both hear, for all sensors that share any."""
+    """How many access points two sensors both hear, for all sensors that share any.
+
+    A `jaccard` near 1 marks a redundant sensor, a small one a neighbour.
+    """
     return overlapping_sets(_heard_sets(Lake(spark, source))).select(
         F.col("owner_a").alias("device_a"),
         F.col("owner_b").alias("device_b"),
@@ -39,7 +42,11 @@ def sensor_overlap(spark: SparkSession, source: str) -> DataFrame:
 def sensor_zones(
     spark: SparkSession, source: str, similarity: Fraction = ZONE_SIMILARITY
 ) -> DataFrame:
-    """Group sensors into physical zones: chains of sensors that hear similar access points."""
+    """Group sensors into physical zones: chains of sensors that hear similar access points.
+
+    Two sensors are linked if they share at least `similarity` of all that either hears. A zone is
+    named after its first sensor, and a sensor without links is a zone of its own.
+    """
     members = _heard_sets(Lake(spark, source))
     pairs = similar_sets(members, similarity)
     links = materialize(pairs.select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b")))

@@ -19,16 +19,20 @@ COMPANION_SIMILARITY = Fraction(1, 2)
 COMPANION_SCANS = 5
 
 
+def scans_and_clients(lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Per sensor and window, a row for each scan and a row for each distinct `mac` they heard."""
+    scans = with_window(located_scans(lake.scans))
+    heard = join_on(lake.heard(STATIONS), scans, ["scan_id"])
+    return scans.select(SENSOR_WINDOW), heard.select(*SENSOR_WINDOW, "mac").distinct()
+
+
 def sensor_footfall(spark: SparkSession, source: str) -> DataFrame:
     """Client devices per sensor and half hour: all, with randomized addresses, and new there.
 
     Clients count in the window of their scan. A quiet half hour has zeros; one without scans has
     no row.
     """
-    lake = Lake(spark, source)
-    scans = with_window(located_scans(lake.scans))
-    heard = join_on(lake.heard(STATIONS), scans, ["scan_id"])
-    clients = heard.select(*SENSOR_WINDOW, "mac").distinct()
+    scans, clients = scans_and_clients(Lake(spark, source))
     arrivals = clients.groupBy("device_id", "mac").agg(F.min("window_start").alias("window_start"))
     one = F.lit(1)
     return add_up(
@@ -70,7 +74,11 @@ def station_companions(
     similarity: Fraction = COMPANION_SIMILARITY,
     min_scans: int = COMPANION_SCANS,
 ) -> DataFrame:
-    """Pairs of clients that are mostly heard together, such as one person's phone and watch."""
+    """Pairs of clients that are mostly heard together, such as one person's phone and watch.
+
+    A pair shares at least `min_scans` scans, and at least `similarity` of the scans that heard
+    either. Head counts can take it as one.
+    """
     heard = Lake(spark, source).heard(STATIONS)
     members = heard.select(F.col("mac").alias("owner"), F.col("scan_id").alias("item"))
     return similar_sets(materialize(members.distinct()), similarity, min_shared=min_scans).select(

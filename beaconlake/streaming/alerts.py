@@ -57,7 +57,11 @@ def _alerts_from(announcements: DataFrame) -> DataFrame:
 def stream_twin_alerts(
     spark: SparkSession, source: str, destination: str | None = None, pace: Pace = Pace.REPLAY
 ) -> DataFrame:
-    """Alert as soon as a second access point announces a network name within a half hour."""
+    """Alert as soon as a second access point announces a network name within a half hour.
+
+    Access points are ordered by when they were heard, not by when their readings arrived, so a late
+    reading may correct who was first and second.
+    """
     stream = Stream(spark, "twin_alerts", source, destination, pace)
     announcements = Table(spark, stream.destination, FIRST_ANNOUNCEMENTS)
     alerts = Table(spark, stream.destination, TWIN_ALERTS)

@@ -93,7 +93,10 @@ class Presence:
 def stream_station_presence(
     spark: SparkSession, source: str, destination: str | None = None, pace: Pace = Pace.REPLAY
 ) -> DataFrame:
-    """Track each client's periods of presence; a late reading may join two of them into one."""
+    """Track each client's periods of presence; a late reading may join two of them into one.
+
+    A pause of more than half an hour ends a period. Periods that are still open are included.
+    """
     stream = Stream(spark, "station_presence", source, destination, pace)
     presence = Presence(spark, stream.destination)
     stream.run(stream.read("bronze_stations"), presence.apply)

@@ -77,7 +77,11 @@ def _outages_after(periods: DataFrame) -> DataFrame:
 def stream_sensor_silence(
     spark: SparkSession, source: str, destination: str | None = None, pace: Pace = Pace.REPLAY
 ) -> DataFrame:
-    """Report sensors that fall silent and come back; a late scan shortens or cancels an outage."""
+    """Report sensors that fall silent and come back; a late scan shortens or cancels an outage.
+
+    While a sensor is still silent, `resumed_at` is null and the outage is measured up to the latest
+    scan of any sensor.
+    """
     stream = Stream(spark, "sensor_silence", source, destination, pace)
     outages = Outages(spark, stream.destination)
     stream.run(stream.read("bronze_scans"), outages.apply)
