@@ -88,6 +88,22 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, random, threshold,
     assert expected and rows_of(found) == expected
 
 
+def test_an_item_that_everybody_has_brings_no_pairs_together(spark):
+    # Pairing up the owners of item -1 would take 45 billion rows.
+    items = F.array(F.lit(-1), F.greatest("id", F.lit(1)))
+    members = spark.range(300_000).select(
+        F.col("id").alias("owner"), F.explode(items).alias("item")
+    )
+    assert rows_of(similarity.similar_sets(members, Fraction(1, 2))) == [(0, 1, 2, 1.0)]
+
+
+def test_equal_sets_of_one_team_never_meet_each_other(spark):
+    members = spark.range(200_000).selectExpr(
+        "id AS owner", "id DIV 1000000 AS item", "id = 0 AS team"
+    )
+    assert similarity.similar_sets(members, Fraction(1, 2), across="team").count() == 199_999
+
+
 def test_overlapping_sets_counts_shared_items(spark, random):
     sets = {
         owner: items - {0} for owner, items in random_sets(random, owners=25, items=200).items()

@@ -29,6 +29,15 @@ def test_a_resend_points_to_the_earliest_equal_scan_within_two_minutes(spark, so
     assert rows_of(resent_scans(spark, source)) == [(1, "hall", 0, 1), (2, "hall", 1, 1)]
 
 
+def test_a_sensor_that_is_stuck_on_one_upload_is_not_compared_pair_by_pair(spark, source_with):
+    ids = range(100_000)
+    source = source_with(
+        bronze_scans=[scan(n) for n in ids], bronze_networks=[network(n, n) for n in ids]
+    )
+    originals = resent_scans(spark, source).groupBy("original_scan_id").count()
+    assert rows_of(originals) == [(0, len(ids) - 1)]
+
+
 def test_a_shift_of_exactly_ten_decibels_alerts(spark, source_with):
     signals = [-55, -55, -54, -65, -65, -64]
     readings = [
