@@ -1,23 +1,35 @@
-"""The jobs of this library: all functions that make a DataFrame from just `(spark, source)`."""
+"""The scan analytics jobs: all functions that make a DataFrame from just `(spark, source)`."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import beaconlake
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "access_points",
+    "estimates",
+    "incremental",
+    "models",
+    "plans",
+    "quality",
+    "security",
+    "sensors",
+    "stations",
+    "streaming",
+)
+
 
 def find_jobs() -> dict[str, Job]:
     """Every job by name, in the order of the modules that define them."""
     jobs = {}
-    for module in pkgutil.walk_packages(beaconlake.__path__, f"{beaconlake.__name__}."):
-        for name, value in vars(importlib.import_module(module.name)).items():
-            if inspect.isfunction(value) and value.__module__ == module.name and _is_job(value):
+    for module in _job_modules():
+        for name, value in vars(module).items():
+            if inspect.isfunction(value) and value.__module__ == module.__name__ and _is_job(value):
                 jobs[name] = value
     return jobs
 
@@ -27,6 +39,13 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]

@@ -1,6 +1,6 @@
 """Column expressions built from Spark's own functions; none of them leaves the JVM."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -10,6 +10,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike `dropna`, this is pushed into file scans."""
     condition = F.lit(True)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from beaconlake.operators.joins import join_on, with_group_totals
 from beaconlake.sources.scratch import materialize
 
+PASSES_BY_NAME = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links (`a`, `b`): each linked `node`, its `component` and `component_size`.
@@ -15,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The graph is contracted until no link is left: every node merges into the neighbour, or itself,
     with the lowest hash (Boegeholz et al., "In-database connected component analysis", 2020). The
     graph shrinks geometrically, so even long chains take a logarithmic number of passes, and the
-    neighbours of a hub are only ever aggregated.
+    neighbours of a hub are only ever aggregated. The first passes go by name instead of by hash,
+    which finishes off a star around its smallest node at once.
     """
     links = materialize(_simplify(links))
     merges = []
@@ -50,7 +53,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("name"))
         for end in ("node", "neighbour")
     )
-    leader = F.min(F.least(own, other))["name"]
+    by_name, by_hash = F.min(F.least("node", "neighbour")), F.min(F.least(own, other))["name"]
+    leader = by_name if seed < PASSES_BY_NAME else by_hash
     return both_directions(links).groupBy("node").agg(leader.alias("leader"))
 
 

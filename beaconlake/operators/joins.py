@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions import ColumnOrName, present
+from beaconlake.functions import ColumnOrName, present, unused_name
 
 ROWS_PER_TILE = 512
 
@@ -29,7 +29,7 @@ def join_on(
         right = right.where(present(*keys))
         if how in ("inner", "left_semi"):
             left = left.where(present(*keys))
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name(left, f"_right_{key}") for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 

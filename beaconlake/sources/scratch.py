@@ -13,6 +13,7 @@ from beaconlake.settings import MissingSettings, require
 from beaconlake.sources.filesystem import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -61,6 +62,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    They otherwise stay until a garbage collection, and a chain of large steps needs the disk for
+    all of them. Nothing is lost where each step's result is materialized.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 @lru_cache
 def _application_folder(shared: str) -> str:
     folder = Folder(SparkSession.active(), shared)
