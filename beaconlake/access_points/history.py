@@ -8,8 +8,9 @@ from beaconlake.lake import Lake
 from beaconlake.operators.ranking import best_row
 from beaconlake.operators.sequences import as_of_join
 from beaconlake.plans.gold import with_window
+from beaconlake.sources.layouts import Layout
 from beaconlake.sources.scratch import materialize
-from beaconlake.sources.tables import Layout, publish
+from beaconlake.sources.tables import publish
 
 AP_CONFIG_HISTORY = Layout(
     "ap_config_history",

@@ -21,7 +21,7 @@ def ap_availability(spark: SparkSession, source: str) -> DataFrame:
     Only scans between the first and the last that hear it count. Time in which the sensor was off
     is no dropout, because the measure is scans.
     """
-    lake = Lake(spark, source)
+    lake = Lake(spark, source, published=False)
     order, slices = ["received_at", "scan_id"], time_slice("received_at")
     scans = with_position(located_scans(lake.scans), ["device_id"], order, slices)
     hits = join_on(lake.heard(NETWORKS), scans, ["scan_id"])

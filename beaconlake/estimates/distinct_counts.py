@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from beaconlake.functions import present, radio
 from beaconlake.lake import Lake
 from beaconlake.plans.gold import NAME_WINDOW, with_window
-from beaconlake.sources.tables import Layout, publish
+from beaconlake.sources.layouts import Layout
+from beaconlake.sources.tables import publish
 
 # 2^14 registers take at most 16 KB and have a standard error of 0.8%, a sixth of the tolerated 5%.
 SKETCH_BITS = 14

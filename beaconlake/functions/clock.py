@@ -2,11 +2,12 @@
 
 `date_trunc`, `date_format` and `timestampdiff` pass through the session time zone and move times
 that fall into a daylight-saving gap; `window` drops null times. These helpers do neither.
+A time that carries a zone is taken by its wall clock in UTC.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions import ColumnOrName, as_column
@@ -18,6 +19,7 @@ HALF_HOUR = 30 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
+EPOCH = datetime(1970, 1, 1)
 
 
 def instant(moment: datetime) -> Column:
@@ -27,6 +29,28 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_zoned(time: ColumnOrName) -> Column:
+    """Whether a column holds instants. Spark settles this when it plans, not per row."""
+    return F.typeof(time) == "timestamp"
+
+
+def wall_clock(time: ColumnOrName) -> Column:
+    """A wall-clock time as it is, and an instant as a clock in UTC shows it."""
+    time = as_column(time)
+    elapsed = F.unix_micros(time.cast("timestamp")) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.when(is_zoned(time), instant(EPOCH) + elapsed).otherwise(time.cast("timestamp_ntz"))
+
+
+def with_wall_clock(rows: DataFrame) -> DataFrame:
+    zoned = {name: wall_clock(name) for name, kind in rows.dtypes if kind == "timestamp"}
+    return rows.withColumns(zoned) if zoned else rows
+
+
+def utc_instant(time: ColumnOrName) -> Column:
+    """The instant at which a clock in UTC shows a wall-clock time."""
+    return F.timestamp_micros(micros_between(instant(EPOCH), time))
+
+
 def duration(seconds: int | Column) -> Column:
     return F.lit(seconds).cast("interval second")
 
@@ -53,13 +77,17 @@ def floor_time(time: ColumnOrName, seconds: int) -> Column:
 
 def half_hour(time: ColumnOrName = "received_at") -> Column:
     """The start of the half-hour window: 17:43 gives 17:30."""
-    return floor_time(time, HALF_HOUR)
+    return floor_time(wall_clock(time), HALF_HOUR)
 
 
 def iso_text(time: ColumnOrName) -> Column:
-    """`YYYY-MM-DDTHH:MM:SS`, followed by six decimals unless the fraction is zero."""
-    text = F.replace(as_column(time).cast("string"), F.lit(" "), F.lit("T"))
-    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+    """`YYYY-MM-DDTHH:MM:SS`, followed by six decimals unless the fraction is zero.
+
+    An instant is written in UTC and ends in `+00:00`.
+    """
+    text = F.replace(wall_clock(time).cast("string"), F.lit(" "), F.lit("T"))
+    padded = F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+    return F.concat(padded, F.when(is_zoned(time), "+00:00").otherwise(""))
 
 
 def parse_iso(text: ColumnOrName) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from beaconlake.functions import present
 from beaconlake.incremental.deliveries import split_deliveries
 from beaconlake.plans.silver import NETWORKS
-from beaconlake.settings import DEFAULT_CUTOFFS
+from beaconlake.settings import times_setting
 from beaconlake.sources.inputs import read_input
+from beaconlake.sources.layouts import Layout, by_bucket
 from beaconlake.sources.scratch import output_folder
-from beaconlake.sources.tables import Layout, Table
+from beaconlake.sources.tables import Table
 from beaconlake.sources.upkeep import merge
 
 # The latest values are stored behind their time and id, so the greatest struct is the latest
@@ -22,7 +23,8 @@ AP_INVENTORY = Layout(
     "bssid string, first_seen timestamp_ntz, max_rssi int, "
     "latest struct<received_at:timestamp_ntz, id:bigint, channel:int, encryption:string>, "
     "latest_named struct<received_at:timestamp_ntz, id:bigint, ssid:string>",
-    key=["bssid"],
+    [by_bucket("bssid")],
+    ["bssid"],
 )
 
 
@@ -59,13 +61,14 @@ def ap_inventory_upsert(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS,
+    cutoffs: Sequence[datetime] | None = None,
 ) -> DataFrame:
     """Merge the raw history into the access-point inventory in deliveries, and return it.
 
     Channel and encryption are those of the latest reading, and the name is the latest that was not
     hidden.
     """
+    cutoffs = times_setting("cutoffs", cutoffs)
     inventory = Inventory(spark, output_folder(spark, destination))
     for delivery in split_deliveries(read_input(spark, source, "bronze_networks"), cutoffs):
         inventory.apply(delivery)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.functions import present, radio
+from beaconlake.functions.clock import with_wall_clock
 from beaconlake.operators.joins import join_on
+from beaconlake.operators.ranges import covering
 from beaconlake.plans.archive import distinct_scans
 from beaconlake.plans.gold import GOLD_NETWORK_METRICS, network_metrics
 from beaconlake.plans.silver import NETWORKS, STATIONS, ReadingKind
-from beaconlake.settings import require
+from beaconlake.settings import from_environment, require
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.tables import Layout, Table
+from beaconlake.sources.layouts import Layout
+from beaconlake.sources.tables import Table
 
 
 def with_sensor(readings: DataFrame, scans: DataFrame) -> DataFrame:
@@ -29,14 +32,17 @@ def located_scans(scans: DataFrame) -> DataFrame:
 class Lake:
     """A folder of raw tables, seen through the silver rules.
 
-    If a refresh has published silver and gold into the same folder, they are read. Otherwise
-    they are derived from bronze as part of the query.
+    Silver and gold are derived from bronze as part of the query, so all inputs are equally recent.
+    With `published`, those that a refresh has stored in the folder are read instead, which is
+    cheaper but omits newer rows. It defaults to whether BEACONLAKE_READ_PUBLISHED is `true`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, published: bool | None = None):
         require(source=folder)
         self.spark = spark
         self.folder = folder
+        is_preferred = from_environment("read_published") == "true"
+        self.published = is_preferred if published is None else published
 
     @property
     def scans(self) -> DataFrame:
@@ -76,9 +82,9 @@ class Lake:
         return read_input(self.spark, self.folder, table)
 
     def locate(self, delivery: DataFrame) -> DataFrame:
-        """`with_sensor` for a delivery of readings: only the scans in its range of ids are read."""
-        lowest, highest = delivery.agg(F.min("scan_id"), F.max("scan_id")).first()
-        return with_sensor(delivery, self.scans.where(F.col("id").between(lowest, highest)))
+        """`with_sensor` for a delivery of readings: only the scans near its ids are read."""
+        nearby = covering(delivery.select(F.col("scan_id").alias("id")), "id")
+        return with_sensor(delivery, self.scans.where(nearby))
 
     def sightings(self, kind: ReadingKind) -> DataFrame:
         """The silver rows and possibly the weaker readings that they beat, without a shuffle."""
@@ -93,5 +99,6 @@ class Lake:
         return self._published_or(kind.silver, lambda: derive(self.raw(kind.bronze)))
 
     def _published_or(self, layout: Layout, derive: Callable[[], DataFrame]) -> DataFrame:
-        published = Table(self.spark, self.folder, layout)
-        return published.read() if published.version > 0 else derive()
+        if self.published and (table := Table(self.spark, self.folder, layout)).version > 0:
+            return with_wall_clock(table.read())
+        return derive()

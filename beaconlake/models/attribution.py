@@ -11,7 +11,7 @@ from beaconlake.lake import Lake
 from beaconlake.operators.joins import join_on
 from beaconlake.operators.ranking import best_row
 from beaconlake.plans.archive import distinct_scans
-from beaconlake.settings import DEFAULT_HISTORY_END
+from beaconlake.settings import time_setting
 from beaconlake.sources.scratch import materialize
 
 SIGNAL_BAND_DB = 4
@@ -53,13 +53,13 @@ def attribute_scans(readings: DataFrame, fingerprints: DataFrame) -> DataFrame:
 
 
 def scan_sensor_attribution(
-    spark: SparkSession, source: str, history_end: datetime = DEFAULT_HISTORY_END
+    spark: SparkSession, source: str, history_end: datetime | None = None
 ) -> DataFrame:
     """Learn from the named scans before `history_end`, and name the sensor of all other scans.
 
     This fills in missing sensors, and a prediction that differs from the name hints at a swap.
     """
-    lake = Lake(spark, source)
+    lake, history_end = Lake(spark, source), time_setting("history_end", history_end)
     is_history = present("received_at") & (F.col("received_at") < instant(history_end))
     scans = distinct_scans(lake.scans).select(
         "scan_id", "device_id", (is_history & present("device_id")).alias("is_training")

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.functions.clock import DAY, HALF_HOUR, instant, period_number
-from beaconlake.lake import Lake
 from beaconlake.operators.joins import join_on
 from beaconlake.operators.totals import add_up
-from beaconlake.settings import DEFAULT_FORECAST_START
+from beaconlake.settings import time_setting
 from beaconlake.sources.scratch import materialize
 from beaconlake.stations.footfall import SENSOR_WINDOW, scans_and_clients
 
@@ -44,11 +43,10 @@ def forecast_counts(history: DataFrame, future: DataFrame) -> DataFrame:
     return scaled.select(*future.columns, predicted.alias("predicted_count"))
 
 
-def footfall_forecast(
-    spark: SparkSession, source: str, start: datetime = DEFAULT_FORECAST_START
-) -> DataFrame:
+def footfall_forecast(spark: SparkSession, source: str, start: datetime | None = None) -> DataFrame:
     """Forecast clients per sensor and half hour from `start` on, beside the true counts."""
-    scans, clients = scans_and_clients(Lake(spark, source))
+    start = time_setting("forecast_start", start)
+    scans, clients = scans_and_clients(spark, source)
     heads = clients.select(*SENSOR_WINDOW, F.lit(1).alias("station_count"))
     counts = materialize(add_up(SENSOR_WINDOW, scans, heads))
     is_history = F.col("window_start") < instant(start)

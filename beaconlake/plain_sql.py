@@ -25,6 +25,7 @@ SHARED = (
     "archived_documents",
     "archive_restore",
     "parsed_payloads",
+    "payload_ingest",
     "decided_labels",
     "sensor_overlap",
     "network_sightings",
@@ -39,6 +40,7 @@ FINAL_TABLES = {
     "stream_payload_ingest": "payload_load_log",
     "stream_silver_networks": "silver_networks",
     "stream_gold_metrics": "gold_network_metrics",
+    "stream_uploads_to_gold": "gold_network_metrics",
     "stream_scan_archive": "nested_scans",
     "stream_twin_alerts": "twin_alerts",
     "stream_first_sightings": "first_sightings",
@@ -48,6 +50,9 @@ FINAL_TABLES = {
     "stream_sensor_silence": "sensor_outages",
 }
 
+# Jobs that see more in a raw table than its export, and the relation that stands for it.
+EXTENDED_INPUTS = {"stream_uploads_to_gold": ("bronze_networks", "networks_with_uploads")}
+
 
 def has_sql(query: str) -> bool:
     return FINAL_TABLES.get(query, query) in _FILES
@@ -55,7 +60,11 @@ def has_sql(query: str) -> bool:
 
 def sql_for(query: str) -> str:
     """The complete statement for a query of this library."""
-    return with_shared_relations(_text_of(FINAL_TABLES.get(query, query)))
+    statement = with_shared_relations(_text_of(FINAL_TABLES.get(query, query)))
+    if query not in EXTENDED_INPUTS:
+        return statement
+    table, relation = EXTENDED_INPUTS[query]
+    return f"WITH {table} AS (\n{sql_for(relation)})\nSELECT * FROM (\n{statement})"
 
 
 def with_shared_relations(statement: str) -> str:

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.functions import present
-from beaconlake.functions.clock import HALF_HOUR, duration, half_hour, instant, iso_text
+from beaconlake.functions.clock import HALF_HOUR, duration, half_hour, instant, iso_text, wall_clock
 from beaconlake.operators.joins import join_on
+from beaconlake.operators.ranges import covering
 from beaconlake.schemas import NETWORK_FIELDS, STATION_FIELDS
-from beaconlake.settings import DEFAULT_AS_OF, require
+from beaconlake.settings import require, time_setting
 from beaconlake.sources.inputs import Bronze, read_bronze
-from beaconlake.sources.json_archive import JsonArchive, archive_key, archive_key_of
+from beaconlake.sources.json_archive import JsonArchive, Stored, archive_key, archive_key_of
 from beaconlake.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
 
 def is_recent(as_of: datetime) -> Column:
     """Received in the half hour before `as_of`, or later: a delayed run misses nothing new."""
-    return F.col("received_at") >= instant(as_of) - duration(HALF_HOUR)
+    return wall_clock("received_at") >= instant(as_of) - duration(HALF_HOUR)
 
 
 def entry_lists(readings: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
@@ -71,34 +72,33 @@ def as_documents(nested: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def under_closing_keys(nested: DataFrame) -> DataFrame:
-    """Documents keyed by the first half-hour mark after their scan, as a punctual run has them."""
-    documents = as_documents(nested, archive_key_of(half_hour() + duration(HALF_HOUR)))
-    # Without this, every task would write a small file into every key.
-    return documents.hint("rebalance", "archive_key")
+def closing_key() -> Column:
+    """The key of the first half-hour mark after a scan, where a punctual run would put it."""
+    return archive_key_of(half_hour() + duration(HALF_HOUR))
 
 
 def archive_recent(bronze: Bronze, archive: JsonArchive, as_of: datetime) -> int:
     """Archive the recent scans under the key of `as_of`, and return their number."""
     recent = bronze.scans.where(is_recent(as_of))
-    # The id range reaches the file scan or the database, which then skips the bulk of the history.
-    in_range = F.col("scan_id").between(*recent.agg(F.min("id"), F.max("id")).first())
+    # The id ranges reach the file scan or the database, which then skips the bulk of the history.
+    in_range = covering(recent.select(F.col("id").alias("scan_id")), "scan_id")
     nested = nest_readings(
         distinct_scans(recent), bronze.networks.where(in_range), bronze.stations.where(in_range)
     )
     key = archive_key(as_of)
-    count = archive.write(as_documents(nested, F.lit(key)))
+    count = archive.write(as_documents(nested, F.lit(key))).documents
     log.info("archived %d scans under %s", count, key)
     return count
 
 
-def archive_history(bronze: Bronze, archive: JsonArchive) -> int:
-    """Archive every scan with a known time under its closing key, and return their number."""
+def archive_history(bronze: Bronze, archive: JsonArchive) -> Stored:
+    """Archive every scan with a known time under its closing key."""
     scans = distinct_scans(bronze.scans.where(present("received_at")))
     nested = nest_readings(scans, bronze.networks, bronze.stations)
-    count = archive.write(under_closing_keys(nested))
-    log.info("archived %d scans", count)
-    return count
+    # Without rebalancing, every task would write a small file into every key.
+    stored = archive.write(as_documents(nested, closing_key()).hint("rebalance", "archive_key"))
+    log.info("archived %d scans", stored.documents)
+    return stored
 
 
 def run_archive(spark: SparkSession, source: str, destination: str, as_of: datetime) -> DataFrame:
@@ -113,7 +113,7 @@ def scan_archive(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Archive the last half hour of scans under a dated key and return the stored documents.
 
@@ -121,7 +121,7 @@ def scan_archive(
     that key, and nothing is written if there are no such scans.
     """
     root = output_folder(spark) if destination is None else destination
-    return run_archive(spark, source, root, as_of)
+    return run_archive(spark, source, root, time_setting("as_of", as_of))
 
 
 def scan_archive_backfill(
@@ -132,8 +132,8 @@ def scan_archive_backfill(
     Scheduled runs overlap or leave gaps when they are late. Here the key depends on the scan alone.
     """
     archive = JsonArchive(spark, output_folder(spark, destination))
-    archive_history(read_bronze(spark, source), archive)
-    return archive.read().select(
+    stored = archive_history(read_bronze(spark, source), archive)
+    return archive.read(stored.keys).select(
         "archive_key",
         "scan_id",
         "device_id",

@@ -8,8 +8,9 @@ from beaconlake.functions.clock import half_hour
 from beaconlake.operators.joins import join_on
 from beaconlake.plans.silver import STATIONS, silver_networks
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.scratch import materialize, output_folder
-from beaconlake.sources.tables import Layout, by_day, publish
+from beaconlake.sources.layouts import Layout, by_day
+from beaconlake.sources.scratch import materialize, output_folder, scratch_scope
+from beaconlake.sources.tables import publish
 
 GOLD_NETWORK_METRICS = Layout(
     "gold_network_metrics",
@@ -87,7 +88,8 @@ def gold_network_metrics(
     """
     destination = output_folder(spark, destination)
     networks = silver_networks(spark, source, destination)
-    return publish(network_metrics(networks), destination, GOLD_NETWORK_METRICS)
+    with scratch_scope(spark):
+        return publish(network_metrics(networks), destination, GOLD_NETWORK_METRICS)
 
 
 def gold_station_metrics(

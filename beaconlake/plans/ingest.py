@@ -9,15 +9,20 @@ from beaconlake.functions.json_text import is_json_object, parse_json_as
 from beaconlake.operators.joins import join_on
 from beaconlake.parallel import run_together
 from beaconlake.plans.documents import as_listing, list_entries
-from beaconlake.sources.inputs import BRONZE_TABLES, loaded_table, read_input
+from beaconlake.sources.append_only import AppendOnlyTable
+from beaconlake.sources.inputs import (
+    BRONZE_TABLES,
+    SIGN_BIT,
+    UPLOADED,
+    Bronze,
+    loaded_table,
+    read_input,
+)
+from beaconlake.sources.layouts import Layout, by_id_block
 from beaconlake.sources.scratch import materialize, output_folder
-from beaconlake.sources.tables import Layout, Table, by_id_block
+from beaconlake.sources.tables import Table
 from beaconlake.sources.upkeep import insert_missing
 
-# A reading's id is the low 40 bits of its payload's id followed by its position. That is the same
-# on every attempt, and unique over a trillion consecutive uploads.
-POSITION_BITS = 24
-
 PAYLOAD_QUARANTINE = Layout(
     "payload_quarantine", schemas.SCAN_PAYLOADS, [by_id_block("payload_id")], ["payload_id"]
 )
@@ -26,6 +31,7 @@ LOAD_LOG = Layout(
     "payload_id bigint, received_at timestamp_ntz, status string, device_id string, "
     "network_count bigint, station_count bigint",
     [by_id_block("payload_id")],
+    ["payload_id"],
 )
 
 
@@ -41,29 +47,34 @@ class PayloadLoader:
 
     def __init__(self, spark: SparkSession, destination: str):
         self.scans, self.networks, self.stations = (
-            loaded_table(spark, destination, table) for table in BRONZE_TABLES
+            loaded_table(spark, destination, table, UPLOADED) for table in BRONZE_TABLES
         )
         self.quarantine = Table(spark, destination, PAYLOAD_QUARANTINE)
         self.log = Table(spark, destination, LOAD_LOG)
 
-    def apply(self, payloads: DataFrame) -> None:
-        """Load the payloads that the log does not know yet.
+    def apply(self, payloads: DataFrame) -> Bronze:
+        """Load the payloads, and return their rows whether or not those were stored before.
 
-        The log is written last. A load that stopped before it is done again, and each table then
-        skips the rows that it already has.
+        Each table skips the rows that it already has, so a load that stopped is just done again.
+        The log is written last.
         """
-        fresh = join_on(payloads, self.log.near(payloads), ["payload_id"], "left_anti").distinct()
-        parsed = materialize(parse_payloads(fresh))
+        parsed = materialize(parse_payloads(payloads.distinct()))
         uploads = parsed.where(present("upload")).select(
             F.col("payload_id").alias("scan_id"), "received_at", "upload.*"
         )
+        rows = Bronze(
+            uploads.withColumnRenamed("scan_id", "id").select(self.scans.columns),
+            _readings(uploads, "networks").select(self.networks.columns),
+            _readings(uploads, "stations").select(self.stations.columns),
+        )
         run_together(
-            lambda: insert_missing(self.scans, uploads.withColumnRenamed("scan_id", "id")),
-            lambda: insert_missing(self.networks, _readings(uploads, "networks")),
-            lambda: insert_missing(self.stations, _readings(uploads, "stations")),
+            lambda: insert_missing(self.scans, rows.scans),
+            lambda: insert_missing(self.networks, rows.networks),
+            lambda: insert_missing(self.stations, rows.stations),
             lambda: insert_missing(self.quarantine, parsed.where(F.isnull("upload"))),
         )
-        self.log.append(_log_entries(parsed))
+        insert_missing(self.log, _log_entries(parsed))
+        return rows
 
     def read(self) -> DataFrame:
         """The load log."""
@@ -73,9 +84,10 @@ class PayloadLoader:
         """Every stored scan, reading and rejected payload, by `payload_id`."""
         scans = self.scans.read().withColumnRenamed("id", "payload_id")
 
-        def entries(table: Table) -> DataFrame:
+        def entries(table: AppendOnlyTable) -> DataFrame:
             readings = table.read().withColumnRenamed("scan_id", "payload_id")
-            placed = readings.withColumn("position", F.pmod("id", 2**POSITION_BITS).cast("int"))
+            position = (F.col("id") - _first_id("payload_id")).cast("int")
+            placed = readings.withColumn("position", position)
             return join_on(placed, scans.drop("received_at"), ["payload_id"])
 
         return as_listing(
@@ -88,11 +100,17 @@ class PayloadLoader:
 
 
 def _readings(uploads: DataFrame, name: str) -> DataFrame:
-    position = F.col("position")
-    overflow = F.raise_error(F.format_string("payload %d has too many entries", "scan_id"))
-    checked = F.when(position < 2**POSITION_BITS, position).otherwise(overflow)
     entries = list_entries(uploads, name, ["scan_id", "received_at"])
-    return entries.withColumn("id", F.shiftleft("scan_id", POSITION_BITS) + checked)
+    return entries.withColumn("id", _first_id("scan_id") + F.col("position"))
+
+
+def _first_id(payload_id: str) -> Column:
+    """From where an upload's readings are numbered in list order, far below any exported id.
+
+    A reading is identified by its `scan_id` and `id` together, that is by the whole payload id and
+    its position. The hash only keeps the ids of different uploads apart.
+    """
+    return F.shiftrightunsigned(F.xxhash64(payload_id), 2) + F.lit(SIGN_BIT)
 
 
 def _log_entries(parsed: DataFrame) -> DataFrame:
@@ -112,8 +130,9 @@ def _log_entries(parsed: DataFrame) -> DataFrame:
 def payload_ingest(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Split uploads into scan, access-point and client rows; quarantine unreadable ones.
 
-    An upload becomes the scan with its id. A signal or channel of the wrong type loads as null;
-    only a body that is not one whole JSON object is rejected. Loading again adds nothing.
+    An upload becomes a scan of its own, even if an exported scan has the same id. A signal or
+    channel of the wrong type loads as null; only a body that is not one whole JSON object is
+    rejected. Loading again adds nothing.
     """
     loader = PayloadLoader(spark, output_folder(spark, destination))
     loader.apply(read_input(spark, source, "scan_payloads"))

@@ -23,8 +23,9 @@ from beaconlake.plans.silver import NETWORKS
 from beaconlake.settings import require
 from beaconlake.sources.inputs import read_input
 from beaconlake.sources.json_archive import JsonArchive, read_archive_files
+from beaconlake.sources.layouts import Layout, by_day
 from beaconlake.sources.scratch import materialize, output_folder
-from beaconlake.sources.tables import Layout, by_day, publish
+from beaconlake.sources.tables import publish
 
 _SCAN = "scan_id string, device_id string, received_at timestamp_ntz"
 _SCAN_COLUMNS = ["scan_id", "device_id", "received_at"]

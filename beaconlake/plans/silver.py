@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from beaconlake import schemas
 from beaconlake.functions import radio
 from beaconlake.operators.ranking import best_row
-from beaconlake.sources.inputs import read_input
-from beaconlake.sources.tables import Layout, publish
+from beaconlake.sources.inputs import read_as_stored
+from beaconlake.sources.layouts import Layout
+from beaconlake.sources.tables import publish
 
 # Silver is rebuilt and read whole, so it is written as the deduplication leaves it, in files that
 # are sorted by scan. Folders per day would cost a second shuffle of the largest table.
@@ -90,7 +91,7 @@ def silver_networks(spark: SparkSession, source: str, destination: str | None =
     The table is replaced in full, and only once the new rows are completely written. Readings
     without a scan or a time stay in.
     """
-    bronze = read_input(spark, source, "bronze_networks")
+    bronze = read_as_stored(spark, source, "bronze_networks")
     return publish(NETWORKS.clean(bronze), destination, SILVER_NETWORKS)
 
 
@@ -99,5 +100,5 @@ def silver_stations(spark: SparkSession, source: str, destination: str | None =
 
     The rules are those for access points, except that the broadcast address is dropped as well.
     """
-    bronze = read_input(spark, source, "bronze_stations")
+    bronze = read_as_stored(spark, source, "bronze_stations")
     return publish(STATIONS.clean(bronze), destination, SILVER_STATIONS)

@@ -13,7 +13,7 @@ from beaconlake.plans import archive, gold
 from beaconlake.plans.documents import as_listing, list_entries
 from beaconlake.plans.silver import NETWORKS, STATIONS, ReadingKind
 from beaconlake.schemas import NETWORK_FIELDS, STATION_FIELDS
-from beaconlake.settings import DEFAULT_AS_OF
+from beaconlake.settings import time_setting
 from beaconlake.sources.inputs import read_bronze, read_input
 from beaconlake.sources.json_archive import JsonArchive
 from beaconlake.sources.scratch import output_folder
@@ -71,9 +71,10 @@ def ssid_bssid_counts(spark: SparkSession, source: str) -> DataFrame:
     return gold.bssids_per_name(networks_windowed(spark, source))
 
 
-def recent_scans(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recent_scans(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
     """The scans that a run at `as_of` archives, newest first."""
-    scans = read_input(spark, source, "bronze_scans").where(archive.is_recent(as_of))
+    is_recent = archive.is_recent(time_setting("as_of", as_of))
+    scans = read_input(spark, source, "bronze_scans").where(is_recent)
     return archive.distinct_scans(scans).orderBy(F.desc("received_at"), "scan_id")
 
 
@@ -94,8 +95,8 @@ def archive_roundtrip(
 ) -> DataFrame:
     """Archive all history as JSON and list every scan and reading that can be read back."""
     store = JsonArchive(spark, output_folder(spark, destination))
-    archive.archive_history(read_bronze(spark, source), store)
-    documents = store.read().withColumn("received_at", parse_iso("received_at"))
+    keys = archive.archive_history(read_bronze(spark, source), store).keys
+    documents = store.read(keys).withColumn("received_at", parse_iso("received_at"))
     scan = ["scan_id", "device_id", "received_at"]
     return as_listing(
         "scan_id",

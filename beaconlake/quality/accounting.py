@@ -12,9 +12,11 @@ from beaconlake.operators.joins import join_on
 from beaconlake.operators.totals import add_up
 from beaconlake.plans.gold import METRIC_KEY, network_metrics, window_stats
 from beaconlake.plans.silver import NETWORKS, STATIONS, ReadingKind
-from beaconlake.settings import DEFAULT_HISTORY_END
+from beaconlake.settings import time_setting
 from beaconlake.sources.inputs import read_input
-from beaconlake.sources.tables import Layout, publish
+from beaconlake.sources.layouts import Layout
+from beaconlake.sources.scratch import materialize
+from beaconlake.sources.tables import publish
 
 SILVER_REJECTS = Layout(
     "silver_rejects",
@@ -111,7 +113,7 @@ def layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         F.count_if(~F.col("is_valid")).alias("invalid_rows"),
         F.count_if("is_valid").alias("valid_rows"),
     )
-    silver = NETWORKS.clean(bronze)
+    silver = materialize(NETWORKS.clean(bronze).drop("id", "scan_id"))
     kept = silver.groupBy(day).agg(F.count("*").alias("silver_rows"))
     metrics = (
         window_stats(silver)
@@ -131,13 +133,13 @@ def layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def gold_refresh_changes(
-    spark: SparkSession, source: str, history_end: datetime = DEFAULT_HISTORY_END
+    spark: SparkSession, source: str, history_end: datetime | None = None
 ) -> DataFrame:
     """Show how gold over all readings differs from gold over those before `history_end`.
 
     Late readings revise old windows, and with them alerts that were already looked at.
     """
     bronze = read_input(spark, source, "bronze_networks")
-    earlier = bronze.where(F.col("received_at") < instant(history_end))
+    earlier = bronze.where(F.col("received_at") < instant(time_setting("history_end", history_end)))
     old, new = (network_metrics(NETWORKS.clean(rows)) for rows in (earlier, bronze))
     return metric_changes(old, new)

@@ -1,8 +1,14 @@
-"""Declared schemas of everything the library reads. Nothing is ever inferred.
+"""Declared schemas of everything the library reads.
 
-All times are wall-clock `timestamp_ntz`, so no result depends on the session time zone.
+Ids are numbers and times are wall-clock `timestamp_ntz`, unless a bronze source stores its ids as
+text or its times with a zone. Either way, no result depends on the session time zone.
 """
 
+from collections.abc import Iterable
+
+# The one other type that a source may use for each of these columns.
+ALTERNATIVE_TYPES = {("id", "string"), ("scan_id", "string"), ("received_at", "timestamp")}
+
 BRONZE_SCANS = "id bigint, device_id string, received_at timestamp_ntz"
 BRONZE_NETWORKS = (
     "id bigint, scan_id bigint, ssid string, bssid string, rssi int, channel int, "
@@ -33,3 +39,10 @@ ENTRY_LISTS = (
 )
 PAYLOAD_BODY = f"device_id string, {ENTRY_LISTS}"
 SCAN_DOCUMENT = f"scan_id string, device_id string, received_at string, {ENTRY_LISTS}"
+
+
+def adapted(declared: str, stored: Iterable[tuple[str, str]]) -> str:
+    """A flat schema with those of the `stored` column types that are allowed alternatives."""
+    types = dict(field.split() for field in declared.split(","))
+    types.update((name, kind) for name, kind in ALTERNATIVE_TYPES & set(stored) if name in types)
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())

@@ -1,13 +1,12 @@
-"""Job settings: default points in time, and the check that required settings are present."""
+"""Job settings, and the check that the required ones are present.
 
-from datetime import datetime
+Jobs never read the clock, so that a rerun gives the same output. A point in time is either passed
+as an argument or set in the environment, as in BEACONLAKE_AS_OF=2031-05-01T12:00.
+"""
 
-# Jobs never read the clock, so that a rerun gives the same output. These wall-clock times apply
-# when a query is called without one; scheduled runs pass their own.
-DEFAULT_AS_OF = datetime(2025, 3, 10, 18)
-DEFAULT_HISTORY_END = datetime(2025, 3, 9)
-DEFAULT_FORECAST_START = datetime(2025, 3, 10)
-DEFAULT_CUTOFFS = (datetime(2025, 3, 6), datetime(2025, 3, 9))
+import os
+from collections.abc import Sequence
+from datetime import datetime
 
 
 class MissingSettings(ValueError):
@@ -19,3 +18,21 @@ def require(**settings: object) -> None:
     missing = [name for name, value in settings.items() if value is None or not str(value).strip()]
     if missing:
         raise MissingSettings(f"missing settings: {', '.join(missing)}")
+
+
+def from_environment(name: str) -> str | None:
+    return os.environ.get(f"BEACONLAKE_{name.upper()}")
+
+
+def time_setting(name: str, given: datetime | None = None) -> datetime:
+    """The given time, or else the one in the environment."""
+    return given or times_setting(name)[0]
+
+
+def times_setting(name: str, given: Sequence[datetime] | None = None) -> Sequence[datetime]:
+    """The given times, or else those in the environment, where commas separate them."""
+    if given is not None:
+        return given
+    text = from_environment(name)
+    require(**{name: text})
+    return [datetime.fromisoformat(part.strip()) for part in text.split(",")]

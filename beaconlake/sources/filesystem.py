@@ -1,11 +1,10 @@
 """Folder operations on whatever Hadoop file system a path names (HDFS, S3A, local, ...)."""
 
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -13,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.root).getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
@@ -21,35 +21,58 @@ class Folder:
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
+    def uri(self, relative: str) -> str:
+        """The absolute path with its scheme, which means the same in every session."""
+        return self._files.makeQualified(self._at(relative)).toString()
+
+    def is_same(self, other: str) -> bool:
+        return self.uri("") == Folder(self._spark, other).uri("")
+
     def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._at(relative))
 
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        if not self.exists(relative):
+        return [path.rpartition("/")[2] for path in self.glob(f"{relative}/*".lstrip("/"))]
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match. They cross from the JVM as one string."""
+        entries = self._files.globStatus(self._at(pattern))
+        if not entries:
             return []
-        entries = self._files.listStatus(self._at(relative))
-        return sorted(entry.getPath().getName() for entry in entries)
+        jvm, depth = self._spark._jvm, pattern.count("/") + 1
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
+
+    def read_parquet(self, folders: Sequence[str], fields: Sequence[str]) -> DataFrame:
+        """The rows in some subfolders. `fields` include those that the folder names carry."""
+        reader = self._spark.read.schema(", ".join(fields))
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.root).parquet(*map(self.path, folders))
 
     def create(self, relative: str = "") -> None:
         self._files.mkdirs(self._at(relative))
 
-    def touch(self, relative: str) -> None:
-        """Create an empty file; it is an error if it exists."""
-        self._files.create(self._at(relative), False).close()
+    def put(self, relative: str, text: str) -> None:
+        """Create a small file, which appears with all its content at once."""
+        unfinished = f"_unfinished-{uuid4().hex}"
+        with closing(self._files.create(self._at(unfinished), False)) as file:
+            file.write(text.encode())
+        self.move(unfinished, relative)
+
+    def get(self, relative: str) -> str:
+        with closing(self._files.open(self._at(relative))) as file:
+            return file.readAllBytes().decode()
 
     def move(self, source: str, target: str) -> None:
         destination = self._at(target)
-        self._files.mkdirs(destination.getParent())
+        if not self._files.exists(parent := destination.getParent()):
+            self._files.mkdirs(parent)
         if not self._files.rename(self._at(source), destination):
             raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
 
-    def date_in_name_order(self, relative: str) -> None:
-        """Give the files of a subfolder ascending times, the order in which a stream takes them."""
-        now = time.time_ns() // 1_000_000
-        for position, name in enumerate(self.names(relative)):
-            self._files.setTimes(self._at(f"{relative}/{name}"), now + position, -1)
-
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Make a new hidden subfolder, and remove that same subfolder afterwards."""

@@ -1,19 +1,25 @@
-"""The raw input tables of a source folder.
+"""The raw input tables of a source folder, as batches and as streams.
 
 A table is `<source>/<table>.parquet`, a file or a folder of files. A bronze table also includes the
-uploads and dumps that were loaded into the same source folder.
+dumps and the uploads that were loaded into the same source folder.
 """
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beaconlake import schemas
+from beaconlake.functions.clock import utc_instant, with_wall_clock
 from beaconlake.settings import require
+from beaconlake.sources.append_only import AppendOnlyTable
 from beaconlake.sources.filesystem import Folder
-from beaconlake.sources.tables import Layout, Table, by_day
+from beaconlake.sources.layouts import Layout, by_day
 
 BRONZE_TABLES = ("bronze_scans", "bronze_networks", "bronze_stations")
+DUMPED, UPLOADED = "dumped", "uploaded"
+SIGN_BIT = -(2**63)
 
 
 class Bronze(NamedTuple):
@@ -24,18 +30,15 @@ class Bronze(NamedTuple):
     stations: DataFrame
 
 
-def loaded_table(spark: SparkSession, folder: str, table: str) -> Table:
-    """Where loaded rows of a bronze table are kept.
+def loaded_table(spark: SparkSession, folder: str, table: str, origin: str) -> AppendOnlyTable:
+    """Where the rows of a bronze table are kept that were `DUMPED` or `UPLOADED`.
 
     Equal ids have equal times. With the time in the key, a load searches only its own days.
     """
+    key = ["id", "received_at"] if table == "bronze_scans" else ["id", "scan_id", "received_at"]
     partitions = [by_day("received_at", "received_date")]
-    layout = Layout(table, schemas.INPUTS[table], partitions, ["id", "received_at"])
-    return Table(spark, folder, layout)
-
-
-def has_loaded_rows(spark: SparkSession, source: str, table: str) -> bool:
-    return table in BRONZE_TABLES and Folder(spark, source).exists(table)
+    layout = Layout(f"{origin}_{table}", schemas.INPUTS[table], partitions, key)
+    return AppendOnlyTable(spark, folder, layout)
 
 
 def input_path(source: str, table: str) -> str:
@@ -44,17 +47,76 @@ def input_path(source: str, table: str) -> str:
 
 
 def has_input(spark: SparkSession, source: str, table: str) -> bool:
-    is_exported = Folder(spark, input_path(source, table)).exists()
-    return is_exported or has_loaded_rows(spark, source, table)
+    return Folder(spark, input_path(source, table)).exists() or bool(_origins(spark, source, table))
+
+
+def input_schema(spark: SparkSession, source: str, table: str) -> str:
+    """The declared schema, with text ids and zoned times where a bronze export has them."""
+    path, declared = input_path(source, table), schemas.INPUTS[table]
+    if table not in BRONZE_TABLES or not Folder(spark, path).exists():
+        return declared
+    try:
+        return schemas.adapted(declared, spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+
+
+def read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A table in its `input_schema`."""
+    path, reader = input_path(source, table), spark.read.schema(input_schema(spark, source, table))
+    origins = _origins(spark, source, table)
+    rows = reader.parquet() if origins and not Folder(spark, path).exists() else reader.parquet(path)
+    for origin in origins:
+        loaded = loaded_table(spark, source, table, origin).read()
+        rows = rows.union(beside_exported(loaded, rows, origin))
+    return rows
 
 
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
-    path, reader = input_path(source, table), spark.read.schema(schemas.INPUTS[table])
-    if not has_loaded_rows(spark, source, table):
-        return reader.parquet(path)
-    loaded = loaded_table(spark, source, table).read()
-    return loaded.unionByName(reader.parquet(path)) if Folder(spark, path).exists() else loaded
+    """A table with wall-clock times; zoned ones are taken in UTC."""
+    return with_wall_clock(read_as_stored(spark, source, table))
 
 
 def read_bronze(spark: SparkSession, source: str) -> Bronze:
-    return Bronze(*(read_input(spark, source, table) for table in BRONZE_TABLES))
+    return Bronze(*(read_as_stored(spark, source, table) for table in BRONZE_TABLES))
+
+
+def stream_input(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
+    """The rows of `read_input` as a stream, including those of files and loads yet to come."""
+    if not has_input(spark, source, table):
+        raise FileNotFoundError(input_path(source, table))
+
+    def files(pattern: str, schema: str) -> DataFrame:
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{source}/{pattern}")
+
+    # Unlike a plain path, a pattern may stand for a single file, or for nothing so far.
+    rows = files(f"{{{table}.parquet}}", input_schema(spark, source, table))
+    for origin in (DUMPED, UPLOADED) if table in BRONZE_TABLES else ():
+        loaded = files(f"{origin}_{table}/*=*", schemas.INPUTS[table])
+        rows = rows.union(beside_exported(loaded, rows, origin))
+    return with_wall_clock(rows)
+
+
+def beside_exported(loaded: DataFrame, exported: DataFrame, origin: str) -> DataFrame:
+    """Loaded rows as they appear among the exported ones, in the types of those.
+
+    Uploads are numbered by a counter of their own. Their scan ids get the sign bit flipped, which
+    loses nothing and puts them 2^63 away from the exported scan with the same number.
+    """
+    if origin == UPLOADED:
+        scan_id = "scan_id" if "scan_id" in loaded.columns else "id"
+        loaded = loaded.withColumn(scan_id, F.col(scan_id).bitwiseXOR(F.lit(SIGN_BIT)))
+    return loaded.select(
+        *(
+            (utc_instant(name) if kind == "timestamp" else F.col(name).cast(kind)).alias(name)
+            for name, kind in exported.dtypes
+        )
+    )
+
+
+def _origins(spark: SparkSession, source: str, table: str) -> list[str]:
+    folder = Folder(spark, source)
+    return [origin for origin in (DUMPED, UPLOADED) if folder.exists(f"{origin}_{table}")]

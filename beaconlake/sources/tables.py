@@ -1,107 +1,56 @@
 """Parquet tables that readers see either before or after a write, never in the middle.
 
-Each write goes to a new folder and becomes visible when an empty marker file names it:
+Each write goes to a new folder. It becomes visible through a small file that lists the *pieces*,
+the partition folders, of which the table then consists:
 
-    <table>/commit=0000000002-delta-<time>/is_removed=false/day=2025-03-04/part-....parquet
-    <table>/_commits/0000000002-delta-<time>
+    <table>/commit=0000000002-<time>-delta/is_removed=false/day=2031-05-01/part-....parquet
+    <table>/_commits/0000000/0000000002-<time>-delta
 
-Nothing is overwritten or deleted, so this also holds on object stores. A `snapshot` holds the whole
-table. A `delta` holds only the rows that an update added and removed. A table has one writer at a
-time.
+Nothing is overwritten or deleted, so this also holds on object stores. A `snapshot` holds whole
+partitions. A `delta` holds only the rows that an update added and removed. A table has one writer
+at a time.
 """
 
+import json
+import math
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from collections import Counter
+from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beaconlake.operators.joins import join_on
 from beaconlake.sources.filesystem import Folder
+from beaconlake.sources.layouts import NULL_FOLDER, Layout
 from beaconlake.sources.scratch import output_folder
 
 SNAPSHOT, DELTA = "snapshot", "delta"
 IS_REMOVED = "is_removed"
-# A table is compacted after this many deltas: once a day at one delivery per half hour.
-MAX_DELTAS = 48
-# However few partitions a write has, this many tasks can share each of them from the start.
-WRITE_SALTS = 8
-IDS_PER_BLOCK = 2**28
-ID_BLOCKS = 4096
-
-_MARKERS = "_commits"
-
-
-class Partition(NamedTuple):
-    """A folder level computed from one column. It must have few values, whatever the data size."""
-
-    name: str
-    data_type: str
-    source: str
-    compute: Callable[[str], Column]
-
-    def extent(self) -> Column:
-        """An aggregate that says where rows lie. Its bounds are text, which no time zone shifts."""
-        return F.struct(
-            F.collect_set(self.compute(self.source)).alias("folders"),
-            F.min(self.source).cast("string").alias("low"),
-            F.max(self.source).cast("string").alias("high"),
-            (F.count_if(F.isnull(self.source)) > 0).alias("has_nulls"),
-        )
-
-    def within(self, extent: Row) -> Column:
-        folder, value = F.col(self.name), F.col(self.source)
-        in_folders = folder.isin(extent.folders) | (folder.isNull() & extent.has_nulls)
-        in_bounds = value.between(extent.low, extent.high) | (value.isNull() & extent.has_nulls)
-        return in_folders & in_bounds
-
-
-def by_day(time_column: str, name: str = "day") -> Partition:
-    return Partition(name, "date", time_column, F.to_date)
-
-
-def by_id_block(id_column: str) -> Partition:
-    """Blocks of consecutive ids: a delivery of recent scans meets only a few of them."""
-
-    def block(column: str) -> Column:
-        number = F.call_function("div", F.col(column), F.lit(IDS_PER_BLOCK))
-        return F.pmod(number, ID_BLOCKS).cast("int")
-
-    return Partition("id_block", "int", id_column, block)
-
+MARKERS = "_commits"
+# A partition with more pieces is due for compaction, but one update takes on only this share.
+MAX_PIECES = 48
+COMPACTED_SHARE = 1 / 8
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's name, declared schema and partitioning. Only updated tables need a unique `key`."""
-
-    name: str
-    schema: str
-    partitions: Sequence[Partition] = ()
-    key: Sequence[str] = ()
+_VERSION_DIGITS = 10
+# Markers lie in a folder per thousand versions, so finding the latest does not slow with age.
+_SHELF_DIGITS = 7
 
 
-class Commit(NamedTuple):
+class State(NamedTuple):
     version: int
-    kind: str
-    name: str
-
-    @classmethod
-    def named(cls, name: str) -> "Commit":
-        version, kind, _ = name.split("-")
-        return cls(int(version), kind, name)
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.name}"
+    schema: str
+    pieces: list[str]
 
 
 class Table:
-    """A table in a destination folder. Before its first write it is empty, at version 0."""
+    """A table in a destination folder. Before its first write it is empty, at version 0.
+
+    It has the columns of its layout, in the types of the rows that it was given.
+    """
 
     def __init__(self, spark: SparkSession, destination: str, layout: Layout):
         self.spark = spark
@@ -111,126 +60,148 @@ class Table:
 
     @property
     def version(self) -> int:
-        return max((commit.version for commit in self._commits()), default=0)
+        return self.state().version
+
+    def state(self) -> State:
+        return latest_state(self.folder) or State(0, self.layout.schema, [])
+
+    def read(self) -> DataFrame:
+        return self._rows(self.state())
 
-    def read(self, *, with_partitions: bool = False) -> DataFrame:
-        """The current rows. A filter on the partition columns skips whole folders."""
-        levels = [part.name for part in self.layout.partitions] if with_partitions else []
-        return self._current(lambda rows: rows).select(*self.columns, *levels)
+    def from_day(self, first: date) -> DataFrame:
+        """Of a table stored by day, the rows of that day, of later ones and of none."""
+        state = self.state()
+        days = {piece: piece.rpartition("=")[2] for piece in state.pieces}
+        recent = [piece for piece, day in days.items() if day == NULL_FOLDER or day >= str(first)]
+        return self._rows(state._replace(pieces=recent))
 
     def near(self, keys: DataFrame) -> DataFrame:
         """The current rows in the vicinity of `keys`: all that match one, and possibly others."""
-        nearby = self._vicinity_of(keys)
-        return self._current(lambda rows: rows.where(nearby)).select(self.columns)
+        return self._look_up(keys, lambda rows: rows)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that equal one of the distinct `keys` in all its columns; nulls match.
 
         Only the files that those keys can lie in are read.
         """
-        nearby = self._vicinity_of(keys)
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return join_on(rows.where(nearby), keys, keys.columns, "left_semi", match_nulls=True)
-
-        return self._current(narrow).select(self.columns)
+        return self._look_up(
+            keys, lambda rows: join_on(rows, keys, keys.columns, "left_semi", match_nulls=True)
+        )
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that updates after that version added or, where `is_removed`, took out."""
-        deltas = [c for c in self._commits() if c.kind == DELTA and c.version > version]
-        folders = self._folders(deltas, removed=False) + self._folders(deltas, removed=True)
-        return self._scan(folders).select(*self.columns, IS_REMOVED)
+        deltas = [
+            f"commit={name}"
+            for shelf in self.folder.names(MARKERS)
+            if shelf >= _numbered(version)[:_SHELF_DIGITS]
+            for name in self.folder.names(f"{MARKERS}/{shelf}")
+            if name.endswith(DELTA) and _version_of(name) > version
+        ]
+        return self._scan(self.state().schema, deltas).select(*self.columns, IS_REMOVED)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        self._write(rows.withColumn(IS_REMOVED, F.lit(False)), SNAPSHOT, self.version + 1)
+        self._commit(_as_added(rows), SNAPSHOT, self.version + 1, kept=[])
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        self.update(rows.withColumn(IS_REMOVED, F.lit(False)))
+        self.update(_as_added(rows))
 
     def update(self, changes: DataFrame, version: int | None = None) -> None:
         """Take out the stored rows marked `is_removed`, and add the others.
 
         `version` may skip ahead, to record which version of another table this one reflects.
         """
-        if len(self._live_commits()) > MAX_DELTAS:
-            self.compact()
-        self._write(changes, DELTA, version or self.version + 1)
-
-    def compact(self) -> None:
-        """Store the current version as one snapshot, which reads as plain Parquet."""
-        self._write(self.read().withColumn(IS_REMOVED, F.lit(False)), SNAPSHOT, self.version)
-
-    def expired_paths(self) -> list[str]:
-        """Folders of older versions and abandoned writes, for the storage retention to remove."""
-        live, version = self._live_commits(), self.version
-        names = [name for name in self.folder.names() if name.startswith("commit=")]
-        written = [Commit.named(name.removeprefix("commit=")) for name in names]
-        expired = [commit for commit in written if commit.version < version and commit not in live]
-        return [self.folder.path(commit.folder) for commit in expired]
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        commit = Commit.named(f"{version:010d}-{kind}-{time.time_ns()}")
-        levels = {part.name: part.compute(part.source) for part in self.layout.partitions}
-        stored = rows.select(*self.columns, IS_REMOVED).withColumns(levels)
-        if levels:
-            # Rebalancing merges small partitions and splits large ones into files of even size.
-            salted = stored.withColumn("_salt", F.pmod(F.hash(*self.columns), WRITE_SALTS))
-            stored = salted.hint("rebalance", *levels, "_salt").drop("_salt")
-        stored.write.partitionBy(IS_REMOVED, *levels).parquet(self.folder.path(commit.folder))
-        self.folder.touch(f"{_MARKERS}/{commit.name}")
-
-    def _commits(self) -> list[Commit]:
-        return [Commit.named(name) for name in self.folder.names(_MARKERS)]
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        base = max((commit for commit in commits if commit.kind == SNAPSHOT), default=None)
-        return [base, *(c for c in commits if c.version > base.version)] if base else commits
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The added rows that no later commit removed. Both kinds are narrowed before they meet."""
-        commits = self._live_commits()
-        rows = narrow(self._scan(self._folders(commits, removed=False)))
-        removals = self._folders(commits, removed=True)
-        if not removals:
-            return rows
-        key, commit = F.struct(*self.layout.key), F.col("commit")
-        removed = narrow(self._scan(removals)).select(key.alias("_key"), commit.alias("_by"))
-        return rows.join(removed, [key == F.col("_key"), commit < F.col("_by")], "left_anti")
-
-    def _folders(self, commits: list[Commit], *, removed: bool) -> list[str]:
-        folders = []
-        for commit in commits:
-            name = f"{commit.folder}/{IS_REMOVED}={str(removed).lower()}"
-            if self.folder.exists(name):
-                folders.append(self.folder.path(name))
-            elif not self.folder.exists(commit.folder):
-                raise FileNotFoundError(f"{self.folder.path(commit.folder)} is missing")
-        return folders
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        levels = [f"{part.name} {part.data_type}" for part in self.layout.partitions]
-        schema = ", ".join([self.layout.schema, "commit string", f"{IS_REMOVED} boolean", *levels])
-        reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet().where(F.lit(False))
-        return reader.option("basePath", self.folder.root).parquet(*folders)
-
-    def _vicinity_of(self, keys: DataFrame) -> Column:
-        """A filter that skips the folders, and the files within them, in which no key can lie.
-
-        Only the bounds of the keys and their few distinct partitions are collected.
-        """
-        parts = [part for part in self.layout.partitions if part.source in keys.columns]
-        if not parts or self.version == 0:
-            return F.lit(True)
-        extents = keys.agg(*(part.extent() for part in parts)).first()
-        return reduce(and_, (part.within(extent) for part, extent in zip(parts, extents)))
+        state = self._compact(self.state())
+        self._commit(changes, DELTA, version or state.version + 1, kept=state.pieces)
+
+    def _compact(self, state: State) -> State:
+        """Rewrite the few partitions that have gathered the most pieces, as one piece each."""
+        counts = Counter(map(_partition_of, state.pieces))
+        worst = counts.most_common(math.ceil(len(counts) * COMPACTED_SHARE))
+        due = {partition for partition, pieces in worst if pieces > MAX_PIECES}
+        if not due:
+            return state
+        kept = [piece for piece in state.pieces if _partition_of(piece) not in due]
+        rows = self._rows(state._replace(pieces=sorted(set(state.pieces) - set(kept))))
+        return self._commit(_as_added(rows), SNAPSHOT, state.version, kept)
+
+    def _commit(self, rows: DataFrame, kind: str, version: int, kept: list[str]) -> State:
+        name = f"{_numbered(version)}-{time.time_ns()}-{kind}"
+        stored = rows.select(*self.columns, IS_REMOVED)
+        self.layout.write(stored, self.folder.path(f"commit={name}"), above=[IS_REMOVED])
+        written = self.folder.glob(f"commit={name}" + "/*=*" * (1 + len(self.layout.levels)))
+        state = State(version, stored.drop(IS_REMOVED).schema.toNullable().toDDL(), kept + written)
+        self.folder.put(f"{MARKERS}/{name[:_SHELF_DIGITS]}/{name}", json.dumps(state._asdict()))
+        return state
+
+    def _look_up(self, keys: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        state = self.state()
+        pieces, nearby = self.layout.locate(keys, state.pieces)
+        return self._rows(state._replace(pieces=pieces), lambda rows: narrow(rows.where(nearby)))
+
+    def _rows(
+        self, state: State, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The added rows that no later version removed. Both are narrowed before they meet."""
+        additions, removals = (
+            [piece for piece in state.pieces if f"/{IS_REMOVED}={flag}" in piece]
+            for flag in ("false", "true")
+        )
+        rows = narrow(self._scan(state.schema, additions))
+        if removals:
+            key, version = F.struct(*self.layout.key), F.substring("commit", 1, _VERSION_DIGITS)
+            removed = narrow(self._scan(state.schema, removals))
+            removed = removed.select(key.alias("_key"), version.alias("_by"))
+            rows = rows.join(removed, [key == F.col("_key"), version < F.col("_by")], "left_anti")
+        return rows.select(self.columns)
+
+    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
+        fields = [schema, "commit string", f"{IS_REMOVED} boolean", *self.layout.level_fields]
+        return self.folder.read_parquet(folders, fields)
 
 
 def publish(rows: DataFrame, destination: str | None, layout: Layout) -> DataFrame:
     """Replace a table in full and read it back. Without a destination it goes to scratch space."""
     spark = rows.sparkSession
     return Table(spark, output_folder(spark, destination), layout).replace(rows)
+
+
+def latest_state(table: Folder) -> State | None:
+    """What the table in a folder consists of now; nothing if it was never written."""
+    for shelf in reversed(table.names(MARKERS)):
+        if names := table.names(f"{MARKERS}/{shelf}"):
+            return State(**json.loads(table.get(f"{MARKERS}/{shelf}/{names[-1]}")))
+    return None
+
+
+def expired_paths(table: Folder) -> list[str]:
+    """Folders of older versions and abandoned writes, for the storage retention to remove."""
+    state = latest_state(table)
+    if state is None:
+        return []
+    live = set(state.pieces)
+    depths = {piece.partition("/")[0]: piece.count("/") for piece in live}
+    return [
+        table.path(folder)
+        for commit in table.glob("commit=*")
+        if _version_of(commit.removeprefix("commit=")) < state.version
+        for folder in table.glob(commit + "/*=*" * depths.get(commit, 0))
+        if folder not in live
+    ]
+
+
+def _as_added(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(IS_REMOVED, F.lit(False))
+
+
+def _numbered(version: int) -> str:
+    return str(version).zfill(_VERSION_DIGITS)
+
+
+def _version_of(name: str) -> int:
+    return int(name[:_VERSION_DIGITS])
+
+
+def _partition_of(piece: str) -> tuple[str, ...]:
+    return tuple(piece.split("/")[2:])

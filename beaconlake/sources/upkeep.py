@@ -10,35 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.operators.joins import join_on
+from beaconlake.sources.append_only import AppendOnlyTable
 from beaconlake.sources.scratch import materialize
 from beaconlake.sources.tables import IS_REMOVED, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def insert_missing(table: Table, rows: DataFrame) -> None:
+def insert_missing(table: Table | AppendOnlyTable, rows: DataFrame) -> None:
     """Append those of the distinct `rows` whose key is not stored yet."""
     table.append(join_on(rows, table.near(rows), table.layout.key, "left_anti", match_nulls=True))
 
 
-def merge(
-    table: Table, rows: DataFrame, folds: Mapping[str, Column], lookup: Sequence[str] = ()
-) -> None:
+def merge(table: Table, rows: DataFrame, folds: Mapping[str, Column]) -> None:
     """Fold `rows` into the stored row with the same key, or into a new one.
 
     `folds` gives the aggregate for each column outside the key. It must not matter to them how
     often they see a row, as is the case for a minimum, a maximum or a best row.
 
-    Stored rows are found by the key, or by its part `lookup`, which has fewer values. If Spark
-    measures those as small, it picks the rows out during the scan and never shuffles the rest.
+    Stored rows are found by the whole key. If Spark measures the delivery's keys as few, it picks
+    those rows out during the scan and never shuffles the rest.
     """
-    key = table.layout.key
-    wanted = rows.select(*lookup or key).distinct()
-    stored = table.matching(materialize(wanted)) if table.version > 0 else table.read()
+    key, rows = table.layout.key, rows.select(table.columns)
+    is_new = table.version == 0
+    stored = rows.limit(0) if is_new else table.matching(materialize(rows.select(*key).distinct()))
     folded = F.struct(*(fold.alias(name) for name, fold in folds.items()))
     changed = (
         stored.withColumn("_old", F.struct(*folds))
-        .unionByName(rows.select(table.columns), allowMissingColumns=True)
+        .unionByName(rows, allowMissingColumns=True)
         .groupBy(*key)
         .agg(F.first("_old", ignorenulls=True).alias("_old"), folded.alias("_new"))
         .where(~F.col("_old").eqNullSafe(F.col("_new")))

@@ -19,8 +19,12 @@ COMPANION_SIMILARITY = Fraction(1, 2)
 COMPANION_SCANS = 5
 
 
-def scans_and_clients(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """Per sensor and window, a row for each scan and a row for each distinct `mac` they heard."""
+def scans_and_clients(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """Per sensor and window, a row for each scan and a row for each distinct `mac` they heard.
+
+    Both come from bronze. Against an older published silver, new scans would look quiet.
+    """
+    lake = Lake(spark, source, published=False)
     scans = with_window(located_scans(lake.scans))
     heard = join_on(lake.heard(STATIONS), scans, ["scan_id"])
     return scans.select(SENSOR_WINDOW), heard.select(*SENSOR_WINDOW, "mac").distinct()
@@ -32,7 +36,7 @@ def sensor_footfall(spark: SparkSession, source: str) -> DataFrame:
     Clients count in the window of their scan. A quiet half hour has zeros; one without scans has
     no row.
     """
-    scans, clients = scans_and_clients(Lake(spark, source))
+    scans, clients = scans_and_clients(spark, source)
     arrivals = clients.groupBy("device_id", "mac").agg(F.min("window_start").alias("window_start"))
     one = F.lit(1)
     return add_up(

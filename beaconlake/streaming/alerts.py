@@ -11,8 +11,9 @@ from beaconlake.plans.gold import NAME_WINDOW, with_window
 from beaconlake.plans.silver import NETWORKS
 from beaconlake.security.twins import suspicious_windows
 from beaconlake.security.verdicts import decided_labels, with_verdict_at
+from beaconlake.sources.layouts import Layout, by_bucket, by_day
 from beaconlake.sources.scratch import materialize
-from beaconlake.sources.tables import Layout, Table, by_day
+from beaconlake.sources.tables import Table
 from beaconlake.sources.upkeep import follow, insert_missing, least_row, merge
 from beaconlake.streaming.stream import Pace, Stream
 
@@ -32,13 +33,14 @@ TWIN_ALERTS = Layout(
 FIRST_SIGHTINGS = Layout(
     "first_sightings",
     "device_id string, bssid string, first_seen timestamp_ntz, id bigint, ssid string, rssi int",
-    key=["device_id", "bssid"],
+    [by_bucket("bssid")],
+    ["device_id", "bssid"],
 )
 WATCHLIST_ALERTS = Layout(
     "watchlist_alerts",
     "id bigint, scan_id bigint, bssid string, rssi int, received_at timestamp_ntz, label_id bigint",
     [by_day("received_at")],
-    ["id", "received_at"],
+    ["id", "scan_id", "received_at"],
 )
 
 
@@ -67,7 +69,7 @@ def stream_twin_alerts(
     alerts = Table(spark, stream.destination, TWIN_ALERTS)
 
     def apply(batch: DataFrame) -> None:
-        merge(announcements, batch, {"received_at": F.min("received_at")}, lookup=NAME_WINDOW)
+        merge(announcements, batch, {"received_at": F.min("received_at")})
         follow(
             announcements,
             alerts,

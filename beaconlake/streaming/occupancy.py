@@ -7,7 +7,8 @@ from beaconlake.functions.clock import HALF_HOUR, TEN_MINUTES, duration, floor_t
 from beaconlake.lake import Lake
 from beaconlake.operators.joins import join_on
 from beaconlake.plans.silver import STATIONS
-from beaconlake.sources.tables import Layout, Table, by_day
+from beaconlake.sources.layouts import Layout, by_day
+from beaconlake.sources.tables import Table
 from beaconlake.sources.upkeep import follow, merge
 from beaconlake.streaming.stream import Pace, Stream
 
@@ -62,7 +63,7 @@ def stream_sliding_occupancy(
 
     def apply(batch: DataFrame) -> None:
         located = Lake(spark, source).locate(batch)
-        merge(occupants, located, {"rssi": F.max("rssi")}, lookup=["device_id", "slot"])
+        merge(occupants, located, {"rssi": F.max("rssi")})
         follow(
             occupants,
             counts,

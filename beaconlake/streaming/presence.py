@@ -1,5 +1,7 @@
 """Periods in which a client device is present anywhere in the fleet's range."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from beaconlake.operators.sessions import (
 )
 from beaconlake.operators.totals import stack
 from beaconlake.plans.silver import STATIONS
+from beaconlake.sources.layouts import Layout, by_day, by_id_block
 from beaconlake.sources.scratch import materialize
-from beaconlake.sources.tables import IS_REMOVED, Layout, Table, by_day, by_id_block
+from beaconlake.sources.tables import IS_REMOVED, Table
 from beaconlake.sources.upkeep import merge, swap
 from beaconlake.streaming.stream import Pace, Stream
 
@@ -52,7 +55,7 @@ class Presence:
         fresh = scan_spans(STATIONS.timed_sightings(delivery), ["mac"])
         greatest = {name: F.max(name) for name in ("last_seen", "max_rssi")}
         folds = {"first_seen": F.min("first_seen"), **greatest}
-        merge(self.spans, fresh, folds, lookup=["scan_id"])
+        merge(self.spans, fresh, folds)
 
         corrections = materialize(self._pending_tallies())
         reopened = materialize(self._periods_near(corrections))
@@ -80,7 +83,7 @@ class Presence:
         """The stored periods within reach of the stretch of time that their mac's spans cover."""
         gap = duration(SESSION_GAP)
         (first_day,) = spans.agg(F.to_date(F.min("first_seen") - gap)).first()
-        recent = self.periods.read(with_partitions=True).where(F.col("day") >= F.lit(first_day))
+        recent = self.periods.from_day(first_day or date.max)
         stretches = spans.groupBy("mac").agg(F.struct(*joint_span()).alias("stretch"))
         return (
             join_on(recent, stretches, ["mac"])

@@ -8,20 +8,23 @@ from beaconlake.functions.clock import duration, half_hour, instant, seconds_bet
 from beaconlake.operators.sessions import SESSION_GAP, joint_span, time_span, with_session_number
 from beaconlake.operators.totals import stack
 from beaconlake.parallel import run_together
+from beaconlake.sources.layouts import Layout, by_day
 from beaconlake.sources.scratch import materialize
-from beaconlake.sources.tables import Layout, Table
+from beaconlake.sources.tables import Table
 from beaconlake.sources.upkeep import swap
 from beaconlake.streaming.stream import Pace, Stream
 
 SENSOR_ACTIVITY = Layout(
     "sensor_activity",
     "device_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, resumed_at timestamp_ntz",
-    key=["device_id", "first_seen"],
+    [by_day("resumed_at")],
+    ["device_id", "first_seen"],
 )
 SENSOR_OUTAGES = Layout(
     "sensor_outages",
     "device_id string, silent_since timestamp_ntz, resumed_at timestamp_ntz, silent_seconds bigint",
-    key=["device_id", "silent_since"],
+    [by_day("resumed_at")],
+    ["device_id", "silent_since"],
 )
 
 
@@ -40,12 +43,15 @@ class Outages:
             return
         # Whatever was over before the earliest new scan stays as it is.
         unsettled = F.isnull("resumed_at") | (F.col("resumed_at") >= instant(earliest))
-        reopened = self.activity.read().where(unsettled)
+        reopened, reported = (
+            table.from_day(earliest.date()).where(unsettled)
+            for table in (self.activity, self.outages)
+        )
         spans = scans.groupBy("device_id", half_hour().alias("window_start")).agg(*time_span())
         periods = materialize(_active_periods(stack(reopened, spans)))
         run_together(
             lambda: swap(self.activity, reopened, periods),
-            lambda: swap(self.outages, self.read().where(unsettled), _outages_after(periods)),
+            lambda: swap(self.outages, reported, _outages_after(periods)),
         )
 
     def read(self) -> DataFrame:

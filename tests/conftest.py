@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,27 @@ from beaconlake.session import local_options, start_session
 from tests.awkward import awkward_tables
 from tests.rows import write_source
 
+# The points in time that the sample tables and the plain SQL statements go by.
+SAMPLE_TIMES = {
+    "BEACONLAKE_AS_OF": "2025-03-10T18:00",
+    "BEACONLAKE_HISTORY_END": "2025-03-09",
+    "BEACONLAKE_FORECAST_START": "2025-03-10",
+    "BEACONLAKE_CUTOFFS": "2025-03-06,2025-03-09",
+    "BEACONLAKE_RETENTION_CUTOFF": "2025-03-07",
+}
+
+
+def sample_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sample_times() -> Iterator[None]:
+    with patch.dict(os.environ, SAMPLE_TIMES):
+        yield
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -25,12 +47,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

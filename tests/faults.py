@@ -2,12 +2,15 @@
 
 from collections.abc import Container, Iterator
 from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.sources.filesystem import Folder
+from beaconlake.sources.json_archive import JsonArchive, Stored
 
 
 class Crash(Exception):
@@ -20,18 +23,47 @@ def crashing_before_commit(table: str, attempts: Container[int] = (1,)) -> Itera
 
     Yields the list of all commits that were attempted.
     """
-    touch, attempted = Folder.touch, []
+    put, attempted = Folder.put, []
 
-    def faulty_touch(folder: Folder, marker: str) -> None:
+    def faulty_put(folder: Folder, marker: str, text: str) -> None:
         if folder.root.endswith(f"/{table}"):
             attempted.append(marker)
             if len(attempted) in attempts:
                 raise Crash(f"staged crash in {table}")
-        touch(folder, marker)
+        put(folder, marker, text)
 
-    with patch.object(Folder, "touch", faulty_touch):
+    with patch.object(Folder, "put", faulty_put):
         yield attempted
 
 
+@contextmanager
+def crashing_after_archiving(destination: Path, attempt: int) -> Iterator[None]:
+    """Let that write to the destination's archive, counted from 1, fail after it took effect."""
+    write, attempts = JsonArchive.write, count(1)
+
+    def faulty_write(archive: JsonArchive, documents: DataFrame) -> Stored:
+        stored = write(archive, documents)
+        if archive.folder.root.startswith(f"{destination}/") and next(attempts) == attempt:
+            raise Crash("staged crash after archiving")
+        return stored
+
+    with patch.object(JsonArchive, "write", faulty_write):
+        yield
+
+
+@contextmanager
+def failing_moves(*origins: str) -> Iterator[None]:
+    """Let every move fail whose source starts with one of these names."""
+    move = Folder.move
+
+    def faulty_move(folder: Folder, source: str, target: str) -> None:
+        if source.startswith(origins):
+            raise Crash(f"staged crash while moving {source}")
+        move(folder, source, target)
+
+    with patch.object(Folder, "move", faulty_move):
+        yield
+
+
 def failing_in_a_task(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull(F.assert_true(F.spark_partition_id() < 0, "staged task failure")))

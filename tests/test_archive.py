@@ -13,7 +13,7 @@ from beaconlake.sources.inputs import read_bronze
 from beaconlake.sources.json_archive import JsonArchive
 from beaconlake.sources.tables import Table
 from tests.comparison import rows_of
-from tests.faults import failing_in_a_task
+from tests.faults import Crash, failing_in_a_task, failing_moves
 from tests.rows import AP, at, network, scan
 
 
@@ -88,6 +88,31 @@ def test_a_rerun_replaces_only_its_own_key_and_a_failure_nothing(spark, source_w
     ]
 
 
+@pytest.mark.parametrize("can_undo", [True, False])
+def test_a_failure_between_the_two_moves_leaves_the_key_readable(
+    spark, source_with, destination, can_undo
+):
+    key, archive = "2025/03/10/12-00.json", JsonArchive(spark, destination)
+    first, second = (source_with(bronze_scans=[scan(scan_id)]) for scan_id in (1, 2))
+    run_archive(spark, first, destination, at("12:00"))
+    with failing_moves("_staging", *[] if can_undo else ["_swapping"]), pytest.raises(Crash):
+        run_archive(spark, second, destination, at("12:00"))
+    assert (key in stored_keys(destination)) == can_undo
+    for documents in (archive.read(), archive.read([key])):
+        assert rows_of(documents, "archive_key", "scan_id") == [(key, "1")]
+
+    run_archive(spark, second, destination, at("12:30"))
+    assert [document["scan_id"] for document in stored_documents(destination, key)] == ["1"]
+
+
+def test_a_backfill_beside_a_late_run_returns_each_scan_once(spark, source_with, destination):
+    source = source_with(bronze_scans=[scan(1, received_at=at("17:45"))])
+    run_archive(spark, source, destination, at("18:03"))
+    backfilled = scan_archive_backfill(spark, source, destination)
+    assert rows_of(backfilled, "archive_key", "scan_id") == [("2025/03/10/18-00.json", "1")]
+    assert stored_keys(destination) == ["2025/03/10/18-00.json", "2025/03/10/18-03.json"]
+
+
 def test_missing_settings_are_named_before_any_work():
     with pytest.raises(MissingSettings, match="source, destination"):
         run_archive(None, "", None, at("18:00"))

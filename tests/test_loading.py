@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from beaconlake import schemas
+from beaconlake.lake import Lake
 from beaconlake.plans.dump_load import load_dump
 from beaconlake.plans.ingest import PayloadLoader, payload_ingest
 from beaconlake.plans.silver import silver_networks
@@ -13,7 +14,7 @@ from beaconlake.sources.csv_dump import write_dump
 from beaconlake.sources.inputs import read_input
 from tests.comparison import assert_same_rows, rows_of
 from tests.faults import Crash, crashing_before_commit
-from tests.rows import AP, NOON, at, frame, network
+from tests.rows import AP, NOON, at, frame, network, scan
 
 UPLOAD = json.dumps(
     {"device_id": "hall", "networks": [{"bssid": AP, "rssi": -40}, {"rssi": "n/a"}]}
@@ -47,7 +48,27 @@ def test_a_load_that_stopped_before_its_log_neither_loses_nor_doubles_rows(spark
 def test_loaded_uploads_reach_silver_beside_the_exported_rows(spark, source_with):
     lake = source_with(bronze_networks=[network(1)], scan_payloads=[(7, NOON, UPLOAD)])
     payload_ingest(spark, lake, lake)
-    assert rows_of(silver_networks(spark, lake), "scan_id", "rssi") == [(1, -50), (7, -40)]
+    assert rows_of(silver_networks(spark, lake), "scan_id", "rssi") == [(7 - 2**63, -40), (1, -50)]
+
+
+@pytest.mark.parametrize("loads", [[[5, 5 + 2**40, 5 - 2**63]], [[5], [5 + 2**40], [5 - 2**63]]])
+def test_payload_ids_that_differ_only_in_high_bits_keep_their_entries(spark, destination, loads):
+    loader = PayloadLoader(spark, destination)
+    for ids in loads:
+        loader.apply(frame(spark, schemas.SCAN_PAYLOADS, [(n, NOON, UPLOAD) for n in ids]))
+    entries = rows_of(loader.listing().where("kind = 'network'"), "payload_id", "position")
+    assert entries == [(n, position) for n in sorted(sum(loads, [])) for position in (1, 2)]
+
+
+def test_an_upload_with_the_id_of_an_exported_scan_keeps_its_own_sensor(spark, source_with):
+    lake = source_with(
+        bronze_scans=[scan(1, "lab")],
+        bronze_networks=[network(1)],
+        scan_payloads=[(1, NOON, UPLOAD)],
+    )
+    payload_ingest(spark, lake, lake)
+    heard = rows_of(Lake(spark, lake).sensor_networks, "device_id", "rssi")
+    assert heard == [("hall", -40), ("lab", -50)]
 
 
 def test_a_dump_loads_without_changing_any_value_and_only_once(spark, awkward, tmp_path):
@@ -80,4 +101,4 @@ def test_a_malformed_dump_loads_nothing(spark, tmp_path, destination):
     dump.write_text("id,device_id,received_at\n1,hall,\ntwo,hall,\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         load_dump(spark, str(dump), destination, "bronze_scans")
-    assert not list(Path(destination).rglob("_commits/*"))
+    assert not list(Path(destination).rglob("*.parquet"))

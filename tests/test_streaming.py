@@ -1,8 +1,9 @@
 """Streams that follow a landing folder, with restarts and a crash between their writes."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
-from itertools import islice
+from pathlib import Path
 from queue import Queue
 
 import pytest
@@ -10,14 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from beaconlake.catalog import find_jobs
 from beaconlake.plain_sql import sql_for
+from beaconlake.plans.gold import gold_network_metrics
+from beaconlake.plans.silver import silver_networks
 from beaconlake.schemas import BRONZE_SCANS, BRONZE_STATIONS, INPUTS
 from beaconlake.sources.inputs import BRONZE_TABLES
+from beaconlake.streaming import layers
+from beaconlake.streaming.archive import stream_scan_archive
 from beaconlake.streaming.presence import Presence
 from beaconlake.streaming.silence import Outages
-from beaconlake.streaming.stream import REPLAY_BATCHES, Pace, Stream
-from tests.comparison import assert_matches_sql, rows_of
-from tests.faults import crashing_before_commit
-from tests.rows import at, frame, read_rows, scan, station, write_source
+from beaconlake.streaming.stream import REPLAY_PASSES, Pace, Stream
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.faults import crashing_after_archiving, crashing_before_commit
+from tests.rows import at, frame, network, read_rows, scan, station, write_source
 from tests.side_by_side import started_for
 
 # Per job: the tables that it streams, and the last table that a batch writes.
@@ -25,7 +30,8 @@ STREAMS = {
     "stream_payload_ingest": (["scan_payloads"], "payload_load_log"),
     "stream_silver_networks": (["bronze_networks"], "merged_silver_networks"),
     "stream_gold_metrics": (["bronze_networks"], "merged_gold_network_metrics"),
-    "stream_scan_archive": (BRONZE_TABLES, "arrived_stations"),
+    "stream_uploads_to_gold": (["scan_payloads"], "payload_load_log"),
+    "stream_scan_archive": (BRONZE_TABLES, "live_scan_archive"),
     "stream_twin_alerts": (["bronze_networks"], "twin_alerts"),
     "stream_first_sightings": (["bronze_networks"], "first_sightings"),
     "stream_rogue_watchlist": (["bronze_networks"], "watchlist_alerts"),
@@ -63,6 +69,7 @@ def troubled_runs(request, spark, awkward, source_with, tmp_path_factory):
     with ExitStack() as stack:
         for job, (_, table) in STREAMS.items():
             stack.enter_context(crashing_before_commit(f"{destinations[job].name}/{table}", [2]))
+        stack.enter_context(crashing_after_archiving(destinations["stream_scan_archive"], 2))
         yield stack.enter_context(started_for(request, troubled_run))
 
 
@@ -71,18 +78,75 @@ def test_arrival_order_restarts_and_a_crash_leave_no_trace(request, troubled_run
     assert_matches_sql(troubled_runs[request.node.nodeid].result(), sql_for(job), awkward)
 
 
-def test_a_replay_comes_in_batches_in_storage_order_and_only_once(spark, sample, destination):
+def test_a_replay_of_one_file_comes_in_batches_and_only_once(spark, sample, destination):
     batches = []
     for _ in range(2):
         stream = Stream(spark, "ids", sample, destination, Pace.REPLAY)
         stream.run(stream.read("bronze_scans"), lambda batch: batches.append(rows_of(batch, "id")))
-    assert len(batches) == REPLAY_BATCHES
-    stored = (row[:1] for row in read_rows(sample, "bronze_scans"))
-    assert batches == [sorted(islice(stored, len(batch))) for batch in batches]
-    assert not list(stored)
-
-
-def test_a_following_stream_takes_files_as_they_land(spark, source_with, destination):
+    assert len(batches) == REPLAY_PASSES and all(batches)
+    assert sorted(sum(batches, [])) == sorted(row[:1] for row in read_rows(sample, "bronze_scans"))
+    assert not list(Path(destination).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("pace", [Pace.REPLAY, Pace.CATCH_UP])
+def test_a_source_that_grows_file_by_file_is_read_whole(spark, tmp_path, destination, pace):
+    for count in range(1, 5):
+        reading = network(count, count, received_at=at(f"{count:02d}:00"))
+        source = write_source(tmp_path / "source", bronze_networks=[reading])
+        streamed = layers.stream_silver_networks(spark, source, destination, pace)
+        assert streamed.count() == count
+        assert_same_rows(streamed, silver_networks(spark, source))
+
+
+def test_a_missing_source_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="bronze_networks"):
+        layers.stream_silver_networks(spark, str(tmp_path))
+
+
+def upload(payload_id: int, *entries: dict) -> tuple:
+    networks = [{"ssid": "cafe", "rssi": -60, **entry} for entry in entries]
+    return payload_id, at("12:10"), json.dumps({"networks": networks})
+
+
+def test_the_ingest_stream_keeps_the_gold_stream_current(spark, source_with, destination):
+    lake = source_with(bronze_networks=[network(1)])
+    for count in (2, 3):
+        write_source(lake, scan_payloads=[upload(count, {"bssid": f"B{count}"})])
+        layers.stream_payload_ingest(spark, lake, lake, Pace.CATCH_UP)
+        gold = layers.stream_gold_metrics(spark, lake, destination, Pace.CATCH_UP)
+        assert rows_of(gold, "ssid_bssid_count") == [(count,)] * count
+        assert_same_rows(gold, gold_network_metrics(spark, lake))
+
+
+def test_an_upload_is_its_own_scan_and_its_first_entry_wins_a_tie(spark, source_with):
+    entries = [{"bssid": "A", "channel": channel} for channel in (11, 1, 3)]
+    source = source_with(
+        bronze_networks=[network(1, scan_id=1, bssid="A")], scan_payloads=[upload(1, *entries)]
+    )
+    gold = layers.stream_uploads_to_gold(spark, source, pace=Pace.CATCH_UP)
+    assert rows_of(gold, "channel", "max_rssi", "scan_count") == [(6, -50, 1), (11, -60, 1)]
+
+
+def test_the_files_hold_one_document_per_scan_after_late_readings_and_a_replay(
+    spark, source_with, tmp_path
+):
+    def stored_after_run() -> list[tuple]:
+        stream_scan_archive(spark, source, str(tmp_path), Pace.CATCH_UP)
+        files = tmp_path.glob("live_scan_archive/2025/**/part-*.json")
+        documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+        return sorted((document["scan_id"], len(document["networks"])) for document in documents)
+
+    source = source_with(bronze_scans=[scan(1), scan(2)], bronze_networks=[network(1)])
+    assert stored_after_run() == [("1", 1), ("2", 0)]
+    write_source(source, bronze_networks=[network(2, bssid="LATE")])
+    with crashing_after_archiving(tmp_path, 1), pytest.raises(StreamingQueryException):
+        stored_after_run()
+    assert stored_after_run() == [("1", 2), ("2", 0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/arrived_networks"), "id") == [(1,), (2,)]
+
+
+def test_a_following_stream_takes_files_as_they_land(spark, source_with, destination, monkeypatch):
+    monkeypatch.setattr("beaconlake.streaming.stream.FOLLOW_INTERVAL", "1 second")
     source, batches = source_with(bronze_scans=[scan(1)]), Queue()
     stream = Stream(spark, "ids", source, destination, Pace.FOLLOW)
     with ThreadPoolExecutor() as pool:

@@ -1,15 +1,18 @@
+import json
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from beaconlake.parallel import run_together
 from beaconlake.settings import MissingSettings
 from beaconlake.sources import tables, upkeep
+from beaconlake.sources.layouts import Layout, by_bucket, by_day
 from beaconlake.sources.scratch import materialize, scratch_scope, shared_folder
-from beaconlake.sources.tables import Layout, Table, by_day
+from beaconlake.sources.tables import Table, expired_paths
 from tests.comparison import rows_of
 from tests.faults import Crash, crashing_before_commit, failing_in_a_task
 from tests.rows import at, frame
@@ -82,19 +85,61 @@ def test_a_lookup_does_not_open_other_partitions(table, rows):
     assert rows_of(table.matching(keys), "name") == [("a",), ("c",)]
 
 
+def test_a_lookup_in_a_bucketed_table_opens_one_bucket(spark, destination, rows):
+    table = Table(spark, destination, Layout("levels", SCHEMA, [by_bucket("name")], ["name"]))
+    table.replace(rows(*((str(n), MONDAY, n) for n in range(100))))
+    found = table.matching(rows(("7", None, 0)).select("name"))
+    assert rows_of(found, "level") == [(7,)]
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1
+
+
 def test_many_deltas_are_compacted_without_changing_or_deleting_anything(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+    monkeypatch.setattr(tables, "MAX_PIECES", 4)
     for level in range(4):
         keep_highest(table, rows(("a", MONDAY, level), (str(level), MONDAY, 0)))
     assert rows_of(table.read(), "name", "level") == [*((str(n), 0) for n in range(4)), ("a", 3)]
-    expired = table.expired_paths()
+    expired = expired_paths(table.folder)
     assert len(expired) == 3 and all(Path(path).exists() for path in expired)
     assert not any(path in file for path in expired for file in table.read().inputFiles())
 
 
+def test_no_update_compacts_more_than_a_share_of_the_partitions(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PIECES", 2)
+    days = [at("08:00", day) for day in range(1, 9)]
+    for level in range(5):
+        keep_highest(table, rows(*(("a", day, level) for day in days)))
+        assert rows_of(table.read()) == [("a", day, level) for day in days]
+    snapshots = list(Path(table.folder.root).glob("*-snapshot"))
+    assert [len(list(snapshot.glob("*/day=*"))) for snapshot in snapshots] == [1, 1, 1]
+    expired = expired_paths(table.folder)
+    assert expired
+    assert not any(path in file for path in expired for file in table.read().inputFiles())
+
+
+def test_a_row_that_moved_survives_the_compaction_of_its_new_partition(
+    spark, destination, rows, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_PIECES", 2)
+    table = Table(spark, destination, Layout("levels", SCHEMA, [by_day("time")], ["name"]))
+    latest = {"time": F.max("time"), "level": F.max("level")}
+    for row in (("a", MONDAY), ("b", TUESDAY), ("c", TUESDAY), ("a", TUESDAY), ("d", TUESDAY)):
+        upkeep.merge(table, rows((*row, 0)), latest)
+    assert list(Path(table.folder.root).glob("*-snapshot/*/day=2025-03-04"))
+    assert rows_of(table.read(), "name", "time") == [(name, TUESDAY) for name in "abcd"]
+
+
+def test_versions_and_changes_are_found_across_marker_folders(table, rows):
+    for version in (999, 1000, 12_345):
+        added = rows((str(version), MONDAY, 0)).withColumn("is_removed", F.lit(False))
+        table.update(added, version)
+    assert table.version == 12_345
+    assert rows_of(table.changes_since(999), "name") == [("1000",), ("12345",)]
+
+
 def test_a_commit_whose_files_are_gone_is_an_error_rather_than_empty(table):
-    table.folder.touch("_commits/0000000001-delta-0")
-    with pytest.raises(FileNotFoundError, match="0000000001-delta-0"):
+    state = {"version": 1, "schema": SCHEMA, "pieces": ["commit=gone/is_removed=false"]}
+    table.folder.put("_commits/0000000/0000000001-0-delta", json.dumps(state))
+    with pytest.raises(AnalysisException, match="commit=gone"):
         table.read()
 
 
