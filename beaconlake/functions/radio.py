@@ -16,6 +16,8 @@ OPEN = "OPEN"
 CHANNELS = range(1, 15)
 # Second hex digits that mark a locally administered, that is randomized, unicast address.
 RANDOMIZED_DIGITS = ("2", "6", "A", "E")
+# Digits and Cyrillic letters, and the Latin letters that they pass for.
+LOOKALIKES = ("01аеорсхі", "olaeopcxi")
 
 
 def has_text(text: ColumnOrName) -> Column:
@@ -52,6 +54,12 @@ def network_name(ssid: ColumnOrName) -> Column:
     return F.nullif(F.trim(ssid), F.lit(""))
 
 
+def apparent_name(ssid: ColumnOrName) -> Column:
+    """A name as a hurried reader takes it: without case, signs, spaces and look-alike letters."""
+    letters = F.regexp_replace(F.translate(F.lower(ssid), *LOOKALIKES), r"[^\p{L}\p{N}]", "")
+    return F.coalesce(F.nullif(letters, F.lit("")), ssid)
+
+
 def maker(address: ColumnOrName) -> Column:
     """The first three groups of a canonical address, which name its maker."""
     return F.substring(address, 1, 8)

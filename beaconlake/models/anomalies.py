@@ -1,4 +1,7 @@
-"""Scoring each half hour of an access point against all of its other half hours, without labels.
+"""Scoring each half hour of an access point without labels.
+
+An access point is compared with its own other half hours, and, since attackers are often new, with
+what its sensor usually hears: how loud, how many new addresses, and who else uses the same name.
 
 Every score is a surprise in nats: 0 is business as usual, and each 2.3 more is ten times less
 likely. That common scale is what allows adding them up.
@@ -7,25 +10,30 @@ likely. That common scale is what allows adding them up.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beaconlake.functions import radio
+from beaconlake.functions import present, radio
 from beaconlake.lake import Lake, located_scans
 from beaconlake.operators.joins import join_on, with_group_totals
 from beaconlake.plans.gold import with_window
+from beaconlake.sources.scratch import materialize
 
-# Until a link has a history of its own, its signal is assumed to vary by this much.
+# Until there is a history, a signal is assumed to vary by this much.
 PRIOR_SPREAD_DB = 4
 PRIOR_WINDOWS = 3
 DEGREES_OF_FREEDOM = 4
-ASPECTS = ("signal", "channel", "presence", "place")
+ASPECTS = ("signal", "channel", "presence", "place", "flood", "name")
+
+SENSOR_WINDOW = ["device_id", "window_start"]
+SENSOR_NAME = ["device_id", "ssid"]
 
 
 def link_windows(networks: DataFrame, scans: DataFrame) -> DataFrame:
-    """Per sensor, access point and window: mean `rssi`, `channels`, and `heard` out of `scans`."""
+    """What each sensor heard of each access point per window, in `heard` out of its `scans`."""
     made = with_group_totals(
         with_window(located_scans(scans)).drop("received_at"),
-        ["device_id", "window_start"],
+        SENSOR_WINDOW,
         F.count("*").alias("scans"),
     )
+    link = Window.partitionBy("device_id", "bssid")
     return (
         join_on(networks.where(radio.has_text("bssid")), made, ["scan_id"])
         .groupBy("device_id", "bssid", "window_start", "scans")
@@ -33,62 +41,117 @@ def link_windows(networks: DataFrame, scans: DataFrame) -> DataFrame:
             F.count_distinct("scan_id").alias("heard"),
             F.avg(F.when(radio.is_measured(), F.col("rssi"))).alias("rssi"),
             F.bit_or(F.when(radio.valid_channel(), radio.channel_bit())).alias("channels"),
+            radio.apparent_name(F.max("ssid")).alias("ssid"),
+            (F.min("ssid") < F.max("ssid")).alias("switches_names"),
+            F.bool_or("is_open_network").alias("is_open"),
         )
+        .withColumn("others", F.count("*").over(link) - 1)
+        .withColumn("is_new", F.col("window_start") == F.min("window_start").over(link))
     )
 
 
 def score_windows(links: DataFrame) -> DataFrame:
-    """From `link_windows`, the scores per access point and window; the worst sensor counts."""
-    others = _in_other_windows(F.lit(1))
-    per_sensor = links.select(
+    """From `link_windows`, the scores per access point and window; the worst sensor counts.
+
+    `main_aspect` names the highest score, and is null if nothing is unusual.
+    """
+    in_context = join_on(links, _sensor_windows(links), SENSOR_WINDOW)
+    per_sensor = join_on(in_context, _incumbents(links), SENSOR_NAME, "left").select(
         "bssid",
         "window_start",
         "rssi",
-        others.alias("others"),
-        _signal_surprise().alias("signal_score"),
-        _channel_surprise(others).alias("channel_score"),
-        _presence_surprise().alias("presence_score"),
+        "others",
+        F.coalesce(_signal_surprise(), _loudness_surprise()).alias("signal"),
+        _channel_surprise().alias("channel"),
+        _presence_surprise().alias("presence"),
+        F.when(F.col("is_new"), F.col("flood")).alias("flood"),
+        F.greatest(_name_surprise(), F.when(F.col("switches_names"), F.col("lure"))).alias("name"),
     )
     windows = per_sensor.groupBy("bssid", "window_start").agg(
         F.count("*").alias("sensor_count"),
-        F.zeroifnull(F.max("signal_score")).alias("signal_score"),
-        F.zeroifnull(F.max("channel_score")).alias("channel_score"),
-        F.max("presence_score").alias("presence_score"),
+        *(F.zeroifnull(F.max(name)).alias(f"{name}_score") for name in ASPECTS if name != "place"),
         F.max_by("others", F.struct("rssi", "others")).alias("familiarity"),
     )
     # An access point is out of place if the sensor that hears it best rarely hears it at all.
     place = F.log(F.count("*").over(Window.partitionBy("bssid")) / (F.col("familiarity") + 1))
     scores = [F.col(f"{aspect}_score") for aspect in ASPECTS]
     worst = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")
+    main_aspect = F.when(F.col("anomaly_score") > 0, F.element_at(F.lit(list(ASPECTS)), worst))
     return (
         windows.withColumn("place_score", place)
         .drop("familiarity")
         .withColumn("anomaly_score", sum(scores))
-        .withColumn("main_aspect", F.element_at(F.lit(list(ASPECTS)), worst))
+        .withColumn("main_aspect", main_aspect)
     )
 
 
+def _sensor_windows(links: DataFrame) -> DataFrame:
+    """Per sensor and window: the `flood` surprise, and what is usual at that sensor.
+
+    `lure` is how surprising it is there that an access point switches names within a window.
+    The number of new addresses is taken to vary as widely as a geometric one would. In a sensor's
+    first window everything is new, so that one is neither scored nor learned from.
+    """
+    sensor = Window.partitionBy("device_id")
+    windows = links.groupBy(SENSOR_WINDOW).agg(
+        F.count_if("is_new").alias("new"),
+        F.count("*").alias("links"),
+        F.count_if("switches_names").alias("lures"),
+        F.avg("rssi").alias("level"),
+        F.avg(F.col("rssi") ** 2).alias("square"),
+    )
+    new = F.when(F.col("window_start") > F.min("window_start").over(sensor), F.col("new"))
+    # Averaging logarithms keeps earlier floods from passing as usual.
+    usual = F.exp(F.avg(F.log1p("new")).over(sensor))
+    excess = F.greatest(F.col("new") - usual, F.lit(0))
+    return windows.withColumn("new", new).select(
+        *SENSOR_WINDOW,
+        _t_surprise(excess**2 / (usual * (usual + 1))).alias("flood"),
+        F.log(F.try_divide(F.sum("links").over(sensor), F.sum("lures").over(sensor))).alias("lure"),
+        F.avg("level").over(sensor).alias("usual_rssi"),
+        (F.avg("square").over(sensor) - F.avg("level").over(sensor) ** 2).alias("usual_variance"),
+    )
+
+
+def _incumbents(links: DataFrame) -> DataFrame:
+    """Per sensor and name, the `incumbent`: the access point that announced it in most windows."""
+    users = links.where(present("ssid")).groupBy(*SENSOR_NAME, "bssid")
+    tallies = users.agg(F.count("*").alias("windows"), F.count_if("is_open").alias("open"))
+    user = F.struct("windows", "bssid", (2 * F.col("open") > F.col("windows")).alias("is_open"))
+    return tallies.groupBy(SENSOR_NAME).agg(F.max(user).alias("incumbent"))
+
+
 def _in_other_windows(value: Column) -> Column:
     """The sum over the link's other windows, so that an outlier is no part of its own baseline."""
     return F.sum(value).over(Window.partitionBy("device_id", "bssid")) - value
 
 
-def _signal_surprise() -> Column:
+def _t_surprise(t_squared: Column) -> Column:
     """From Student's t distribution, whose heavy tails keep one aspect from drowning the others."""
+    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(t_squared / DEGREES_OF_FREEDOM)
+
+
+def _signal_surprise() -> Column:
+    """From the distance to the link's level in its other windows; null if it has none."""
     rssi = F.col("rssi")
     others = _in_other_windows(rssi.isNotNull().cast("int"))
     mean = F.try_divide(_in_other_windows(rssi), others)
     scatter = _in_other_windows(rssi * rssi) - others * mean**2
     variance = (scatter + PRIOR_WINDOWS * PRIOR_SPREAD_DB**2) / (others - 1 + PRIOR_WINDOWS)
-    t_squared = (rssi - mean) ** 2 / variance * others / (others + 1)
-    return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(t_squared / DEGREES_OF_FREEDOM)
+    return _t_surprise((rssi - mean) ** 2 / variance * others / (others + 1))
+
 
+def _loudness_surprise() -> Column:
+    """From how much louder a signal is than what its sensor usually hears."""
+    excess = F.greatest(F.col("rssi") - F.col("usual_rssi"), F.lit(0))
+    return _t_surprise(excess**2 / (F.col("usual_variance") + PRIOR_SPREAD_DB**2))
 
-def _channel_surprise(others: Column) -> Column:
+
+def _channel_surprise() -> Column:
     """From how rarely the window's least usual channel is used otherwise."""
     used = [F.bit_get("channels", F.lit(channel)) for channel in radio.CHANNELS]
     rarest = F.least(*(F.when(is_used == 1, _in_other_windows(is_used)) for is_used in used))
-    return F.log((others + 1) / (rarest + 1))
+    return F.log((F.col("others") + 1) / (rarest + 1))
 
 
 def _presence_surprise() -> Column:
@@ -106,7 +169,19 @@ def _presence_surprise() -> Column:
     return F.greatest(deviance, F.lit(0.0)) * history / (history + scans)
 
 
+def _name_surprise() -> Column:
+    """From how much better the sensor knows the name from an access point of another kind.
+
+    A further radio of the same maker that is as open or as secured is how networks normally grow.
+    """
+    is_alike = (radio.maker("bssid") == radio.maker("incumbent.bssid")) & (
+        F.col("is_open") == F.col("incumbent.is_open")
+    )
+    odds = F.col("incumbent.windows") / (F.col("others") + 1)
+    return F.when(~is_alike, F.log(F.greatest(odds, F.lit(1))))
+
+
 def ap_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score each access point's half hours for unusual signal, channel, presence and place."""
-    lake = Lake(spark, source)
-    return score_windows(link_windows(lake.networks, lake.scans))
+    """Score each access point's half hours for unusual behaviour, floods and borrowed names."""
+    lake = Lake(spark, source, published=False)
+    return score_windows(materialize(link_windows(lake.networks, lake.scans)))

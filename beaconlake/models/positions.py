@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconlake.functions import present
 from beaconlake.lake import Lake
 from beaconlake.operators.joins import join_on, over_all_tasks, with_group_totals
 from beaconlake.operators.ranking import best_row
@@ -71,7 +72,8 @@ def place_sensors(links: DataFrame) -> DataFrame:
 def place_access_points(links: DataFrame, sensors: DataFrame) -> DataFrame:
     """Put each access point at its range from the nearest sensor, in the best-fitting direction.
 
-    Trying all directions takes one pass and cannot end in a local optimum.
+    Trying all directions takes one pass and cannot end in a local optimum. If they all fit equally
+    well, as they do for a single sensor, the direction is unknown and the coordinates are null.
     """
     located = join_on(links, sensors, MAP_SENSOR)
     nearest = best_row(located.where("is_home"), ["bssid"], ["range_m", "device_id"]).select(
@@ -82,18 +84,26 @@ def place_access_points(links: DataFrame, sensors: DataFrame) -> DataFrame:
     y = F.col("nearest.y_m") + F.col("nearest.range_m") * F.sin(angle)
     distance = F.greatest(F.hypot(x - F.col("x_m"), y - F.col("y_m")), F.lit(MIN_DISTANCE_M))
     error_db = LOSS_DB_PER_DECADE * F.log10(distance / F.col("range_m"))
-    misfit = F.sqrt(F.sum(F.col("reading_count") * error_db**2) / F.sum("reading_count"))
-    trials = (
-        over_all_tasks(join_on(located, nearest, ["map_id", "bssid"]), ["bssid"])
+    weight = F.when(present("y_m", "nearest.y_m"), F.col("reading_count"))
+    misfit = F.sqrt(F.sum(weight * error_db**2) / F.sum(weight))
+    best = (
+        over_all_tasks(join_on(located, nearest, ["map_id", "bssid"]), ["bssid", "device_id"])
         .withColumn("bearing", F.explode(F.lit(list(range(BEARINGS)))))
         .groupBy("map_id", "bssid", "nearest", "bearing")
         .agg(F.count("*").alias("sensor_count"), F.round(misfit, 3).alias("misfit_db"))
+        .groupBy("map_id", "bssid", "nearest", "sensor_count")
+        .agg(
+            F.min_by("bearing", F.struct("misfit_db", "bearing")).alias("bearing"),
+            F.max("misfit_db").alias("worst_misfit_db"),
+            F.min("misfit_db").alias("misfit_db"),
+        )
     )
-    return best_row(trials, ["bssid"], ["misfit_db", "bearing"]).select(
+    has_direction = F.col("misfit_db") < F.col("worst_misfit_db")
+    return best.select(
         "map_id",
         "bssid",
-        x.alias("x_m"),
-        y.alias("y_m"),
+        F.when(has_direction, x).alias("x_m"),
+        F.when(has_direction, y).alias("y_m"),
         F.col("nearest.device_id").alias("nearest_device"),
         "nearest.range_m",
         "sensor_count",
@@ -133,15 +143,17 @@ def _inner_product() -> Column:
 
 
 def _clamp(coordinate: Column, limit: Column) -> Column:
-    """A sensor that is out of the landmark's range has no coordinate, and goes to the far side."""
-    return F.least(F.greatest(coordinate, -limit), limit)
+    """An unknown coordinate, of a sensor out of the landmark's range, stays unknown."""
+    within = F.least(F.greatest(coordinate, -limit), limit)
+    return F.when(limit == 0, 0.0).when(coordinate.isNotNull() & limit.isNotNull(), within)
 
 
 def ap_relative_positions(spark: SparkSession, source: str) -> DataFrame:
     """Place sensors and access points on local maps, to guide the search for a rogue.
 
     `sensor_count` says how far to trust an access point's position: one sensor gives only its
-    range, and two leave it mirrored. `misfit_db` is the signal that the position fails to explain.
+    `range_m`, and two leave it mirrored. Coordinates that the signals do not determine are null.
+    `misfit_db` is the signal that the position fails to explain.
     """
     links = materialize(neighbourhoods(materialize(Lake(spark, source).signal_levels)))
     sensors = materialize(place_sensors(links))
