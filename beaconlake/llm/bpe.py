@@ -6,7 +6,7 @@ then read backwards from its end. Nothing is shuffled.
 """
 
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.llm.batches import SliceFunction, as_struct, map_slices_with
+from beaconlake.llm.chunk_tables import ChunkTables
 from beaconlake.llm.columns import whole_text, with_fields
 from beaconlake.llm.trie import Trie
 from beaconlake.llm.vocabulary import NO_TOKEN, LastTokens, Vocabulary
-from beaconlake.llm.word_splitter import ChunkTables
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -28,7 +28,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special token is added, but the string of one in a text becomes that token. Every row is
     returned, repeated ones too. Other columns pass through; one named `token_ids` is replaced.
     """
-    ids = map_slices_with(whole_text(), "array<int>", partial(encoder, vocabulary))
+    ids = map_slices_with(whole_text(), "array<int>", partial(Encoder, vocabulary))
     return documents.withColumn("token_ids", ids)
 
 
@@ -47,7 +47,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The result of `encode` and then `decode`, with one Python worker per task instead of two."""
 
     def prepare() -> SliceFunction:
-        to_ids, to_text = encoder(vocabulary), decoder(vocabulary)
+        to_ids, to_text = Encoder(vocabulary), decoder(vocabulary)
 
         def both(texts: pa.Array) -> pa.Array:
             ids = to_ids(texts)
@@ -59,9 +59,49 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(documents, map_slices_with(whole_text(), result_type, prepare))
 
 
-def encoder(vocabulary: Vocabulary) -> SliceFunction:
+class Encoder(ChunkTables):
     """A function from an array of texts to their lists of ids."""
-    return ChunkTables(partial(_encode_chunks, vocabulary, LastTokens(vocabulary)))
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self._splitter, self._special_ids = vocabulary.splitter, vocabulary.special_ids
+        self._after = LastTokens(vocabulary).after
+
+    def split(self, chunk: str) -> list[str]:
+        words = []
+        for part in self._splitter.around_special_tokens(chunk):
+            words += [part] if part in self._special_ids else self._splitter.words(part)
+        return words
+
+    def assemble(self, chunk: str, words: list[str], tables: Mapping[str, bytes]) -> bytes:
+        return b"".join([tables[word] for word in words])
+
+    def tables_of_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        yield from self._walk(Trie(map(str.encode, words)))
+        for token, number in self._special_ids.items():
+            yield token, array("i", [number]).tobytes()
+
+    def _walk(self, trie: Trie) -> Iterator[tuple[str, bytes]]:
+        """For each node on the current path: its `last` token, and where that `starts`."""
+        after = self._after
+        last, starts = [after[NO_TOKEN]], [0]
+        for word, shared in trie.depth_first():
+            del last[shared + 1 :], starts[shared + 1 :]
+            for end in range(len(last), len(word)):
+                start = end - 1
+                while (inner := last[start][word[start:end]][0]) is None:
+                    start -= 1
+                last.append(after[inner])
+                starts.append(start)
+
+            start = len(word) - 1
+            while (final := last[start][word[start:]][1]) is None:
+                start -= 1
+            ids = [final]
+            while start:
+                ids.append(last[start].token)
+                start = starts[start]
+            yield word.decode(), array("i", ids[::-1]).tobytes()
 
 
 def decoder(vocabulary: Vocabulary) -> SliceFunction:
@@ -77,37 +117,3 @@ def decoder(vocabulary: Vocabulary) -> SliceFunction:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled.drop_null()), " ")
 
     return to_texts
-
-
-def _encode_chunks(
-    vocabulary: Vocabulary, rule: LastTokens, chunks: Sequence[str]
-) -> Iterator[bytes]:
-    """A word is looked up by its UTF-8 bytes, and a special token by its string."""
-    splitter, special_ids = vocabulary.splitter, vocabulary.special_ids
-    split = []
-    for chunk in chunks:
-        pieces = []
-        for part in splitter.around_special_tokens(chunk):
-            pieces += [part] if part in special_ids else map(str.encode, splitter.words(part))
-        split.append(pieces)
-    ids = dict(_encode_words(rule, set().union(*split) - special_ids.keys()))
-    ids.update((token, array("i", [number])) for token, number in special_ids.items())
-    return (b"".join([ids[piece] for piece in pieces]) for pieces in split)
-
-
-def _encode_words(rule: LastTokens, words: Iterable[bytes]) -> Iterator[tuple[bytes, array]]:
-    """For the prefix of length i on the current path: its `last` token, which `starts` there."""
-    last, starts = [NO_TOKEN], [0]
-    for word, shared in Trie(words).depth_first():
-        del last[shared + 1 :], starts[shared + 1 :]
-        for end in range(len(last), len(word)):
-            token, start = rule.find(word, end, rule.inner, last)
-            last.append(token)
-            starts.append(start)
-        token, start = rule.find(word, len(word), rule.final, last)
-        ids = array("i", [token])
-        while start:
-            ids.append(last[start])
-            start = starts[start]
-        ids.reverse()
-        yield word, ids

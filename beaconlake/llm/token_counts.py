@@ -9,9 +9,8 @@ and in most corpora is the original. A longer prefix can have fewer tokens than
 """
 
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.llm.batches import SliceFunction, as_struct, map_slices_with
+from beaconlake.llm.chunk_tables import NUMBER_BYTES, ChunkTables
 from beaconlake.llm.columns import whole_text, with_fields
-from beaconlake.llm.trie import Trie
 from beaconlake.llm.vocabulary import NO_TOKEN, LastTokens, Vocabulary
-from beaconlake.llm.word_splitter import ChunkTables
+from beaconlake.llm.word_splitter import LONG_CONTRACTIONS
 
-# The one character that lower-cases to two.
-_DOTTED_CAPITAL_I = "İ"
+# The bytes that go on with a UTF-8 character instead of starting one.
+_CONTINUATION_BYTES = frozenset(range(0x80, 0xC0))
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
@@ -90,77 +89,73 @@ def _with_answers(
     return with_fields(documents, map_slices_with(whole_text(), fields, prepare))
 
 
-class PrefixCounter:
-    """Works in steps: by how much each character changes the count of the prefix before it."""
+class PrefixCounter(ChunkTables):
+    """Works in steps: by how much each character changes the count of the prefix before it.
+
+    The table of a word or chunk starts with a step of 0, for the space or the empty prefix before.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._splitter, self._rule = vocabulary.splitter, LastTokens(vocabulary)
-        self._steps_of_texts = ChunkTables(self._steps_of_chunks)
+        super().__init__()
+        self._splitter, self._after = vocabulary.splitter, LastTokens(vocabulary).after
 
     def tables(self, composed_texts: list[str]) -> list[np.ndarray]:
         """For each text, the counts of its prefixes from the empty one to the whole."""
-        steps = self._steps_of_texts(pa.array(composed_texts, pa.string()))
+        steps = self(pa.array(composed_texts, pa.string()))
         return [row.cumsum(dtype=np.int32) for row in steps.to_numpy(zero_copy_only=False)]
 
-    def _steps_of_chunks(self, chunks: Sequence[str]) -> Iterator[bytes]:
-        """Each chunk starts with a step of 0, for the space before it or for the empty prefix.
+    def tables_of_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        # In sorted order, neighbours find the same answers in the processor's cache.
+        for word in sorted(words):
+            steps = self._steps_of_word(word.encode())
+            if word in LONG_CONTRACTIONS:
+                # Cut short, it falls apart into two words of one byte.
+                steps = [0, 1, 1, sum(steps) - 2]
+            yield word, array("i", steps).tobytes()
+
+    def split(self, chunk: str) -> list[str]:
+        stretches = self._ordinary_stretches(chunk)
+        return [word for text, _ in stretches for word in self._splitter.words(text)]
+
+    def assemble(self, chunk: str, words: list[str], tables: Mapping[str, bytes]) -> bytes:
+        joined = bytes(NUMBER_BYTES) + b"".join([tables[word][NUMBER_BYTES:] for word in words])
+        if chunk.lower() == "".join(words) and len(joined) == (len(chunk) + 1) * NUMBER_BYTES:
+            return joined
+        # The dotted capital I lower-cases to two characters, whose steps it takes together.
+        pending, steps = iter(array("i", joined)[1:]), [0]
+        for text, unfinished in self._ordinary_stretches(chunk):
+            steps += [sum(islice(pending, len(character.lower()))) for character in text]
+            if unfinished:
+                steps.append(1 - sum(steps[-unfinished:]))
+        return array("i", steps).tobytes()
+
+    def _ordinary_stretches(self, chunk: str) -> list[tuple[str, int]]:
+        """The text between the last characters of special tokens, and how much of one it ends in.
 
         A special token is ordinary text until its last character turns all of it into one token.
         """
-        split = [self._splitter.around_special_tokens(chunk) for chunk in chunks]
-        ordinary = {parts[-1] for parts in split}
-        for parts in split:
-            ordinary.update(text + token[:-1] for text, token in zip(parts[::2], parts[1::2]))
-        steps_of = self._steps_of_ordinary(ordinary)
-        for parts in split:
-            steps = array("i", [0])
-            for text, token in zip(parts[::2], parts[1::2]):
-                almost = steps_of[text + token[:-1]]
-                steps += almost
-                steps.append(1 - sum(almost[len(text) :]))
-            yield (steps + steps_of[parts[-1]]).tobytes()
-
-    def _steps_of_ordinary(self, texts: Iterable[str]) -> dict[str, array]:
-        words_of = {text: self._splitter.words(text) for text in texts}
-        steps_of_word = self._steps_of_words(set().union(*words_of.values()))
-        steps_of = {}
-        for text, words in words_of.items():
-            steps = array("i", b"".join([steps_of_word[word] for word in words]))
-            if _DOTTED_CAPITAL_I in text:
-                steps = _pooled(steps, (len(character.lower()) for character in text))
-            steps_of[text] = steps
-        return steps_of
-
-    def _steps_of_words(self, words: Iterable[str]) -> dict[str, array]:
-        """For the prefix of i bytes on the trie's current path, the program keeps three things.
-
-        `last[i]` and `inner[i]` are its last token and count while the word goes on, and `final[i]`
-        is its count if the text is cut there, which makes it the end of a word.
+        *parts, rest = self._splitter.around_special_tokens(chunk)
+        pairs = zip(parts[::2], parts[1::2])
+        return [(text + token[:-1], len(token) - 1) for text, token in pairs] + [(rest, 0)]
+
+    def _steps_of_word(self, word: bytes) -> list[int]:
+        """`last[i]` and `counts[i]` describe the first i bytes while the word goes on.
+
+        Cutting the text there makes them a whole word, which ends in a final token instead.
         """
-        rule, steps_of = self._rule, {}
-        last, inner, final, steps = [NO_TOKEN], [0], [0], array("i")
-        for word, shared in Trie(map(str.encode, words)).depth_first():
-            del last[shared + 1 :], inner[shared + 1 :], final[shared + 1 :], steps[shared:]
-            for end in range(shared + 1, len(word) + 1):
-                count = inner[rule.find(word, end, rule.final, last)[1]] + 1
-                steps.append(count - final[-1])
-                final.append(count)
-                token, start = rule.find(word, end, rule.inner, last)
-                last.append(token)
-                inner.append(inner[start] + 1)
-            text = word.decode()
-            steps_of[text] = self._per_character(text, steps)
-        return steps_of
-
-    def _per_character(self, word: str, byte_steps: array) -> array:
-        if not word.isascii():
-            return _pooled(byte_steps, (len(character.encode()) for character in word))
-        if len(word) == 3 and len(self._splitter.words(word[:2])) == 2:
-            # A contraction such as 're, cut short, falls apart into two words of one byte each.
-            return array("i", [1, 1, sum(byte_steps) - 2])
-        return byte_steps[:]
-
-
-def _pooled(steps: array, widths: Iterable[int]) -> array:
-    """The sums of consecutive runs of steps."""
-    return array("i", [sum(steps[a:b]) for a, b in pairwise(accumulate(widths, initial=0))])
+        after = self._after
+        last, counts, steps, reached = [after[NO_TOKEN]], [0], [0], 0
+        for end, following in enumerate(word[1:] + b" ", 1):
+            start, if_cut = end, 0
+            while not if_cut or len(last) == end:
+                start -= 1
+                inner, final = last[start][word[start:end]]
+                if inner is not None:
+                    last.append(after[inner])
+                    counts.append(counts[start] + 1)
+                if final is not None:
+                    if_cut = counts[start] + 1
+            if following not in _CONTINUATION_BYTES:
+                steps.append(if_cut - reached)
+                reached = if_cut
+        return steps

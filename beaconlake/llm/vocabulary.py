@@ -7,14 +7,14 @@ token of a prefix follows from the last tokens of shorter prefixes, without repl
 
 import json
 import os
-from functools import lru_cache
+from collections.abc import Callable
 from pathlib import Path
 
-from beaconlake.llm.word_splitter import WordSplitter
+from beaconlake.llm.word_splitter import WORD_PATTERN, WordSplitter
 
 DEFAULT_FILE = "word_bpe_49k.json"
 NO_TOKEN = -1
-CACHED_PAIRS = 1 << 17
+CACHED_ANSWERS = 400_000
 
 # The normalizer of the supported tokenizer files: compose, collapse white space, lower-case.
 _NORMALIZERS = [
@@ -25,6 +25,9 @@ _NORMALIZERS = [
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# A token inside a word and one that ends a word, for one spelling. Either may be missing.
+InnerAndFinal = tuple[int | None, int | None]
+
 
 class Vocabulary:
     """The content of a tokenizer file. It is read once, where the job is submitted.
@@ -39,46 +42,68 @@ class Vocabulary:
             raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
         ids, self.word_end = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.splitter = WordSplitter(pattern, self.special_ids)
+        self.splitter = WordSplitter(self.special_ids)
 
         by_id = {number: token for token, number in (ids | self.special_ids).items()}
         self.tokens = [by_id.get(number) for number in range(max(by_id) + 1)]
         self.parts = {ids[a + b]: (ids[a], ids[b]) for a, b in settings["model"]["merges"]}
         in_order = list(self.parts) == list(range(len(ids) - len(self.parts), len(ids)))
+        if len(ids) - len(self.parts) != 2 * 256:
+            raise ValueError(f"{path} must have each byte as an inner and as a final token")
         if not in_order or any(max(parts) > token for token, parts in self.parts.items()):
             raise ValueError(f"the ids in {path} do not follow the order of its merges")
 
 
+class Followers(dict):
+    """For each spelling, the tokens that can follow one token in an encoding; filled on demand."""
+
+    __slots__ = ("token", "_answer")
+
+    def __init__(self, token: int, answer: Callable[[int, bytes], InnerAndFinal]):
+        self.token, self._answer = token, answer
+
+    def __missing__(self, spelling: bytes) -> InnerAndFinal:
+        found = self[spelling] = self._answer(self.token, spelling)
+        return found
+
+
 class LastTokens:
-    """Finds the token in which a prefix of a word ends. Each task builds its own."""
+    """Finds the token in which a prefix of a word ends. Each task builds its own.
+
+    Let `last[i]` be the last inner token of `word[:i]`, and `NO_TOKEN` for i = 0. Of all `start`s,
+    `after[last[start]][word[start:end]]` then has an inner token for exactly one, and a final token
+    for exactly one. Those end `word[:end]` if the word goes on, and if it ends there.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._parts = vocabulary.parts
         self._merged = {parts: token for token, parts in vocabulary.parts.items()}
-        self._may_follow = lru_cache(CACHED_PAIRS)(self._stay_apart)
-        self.inner: dict[bytes, int] = {}
-        self.final: dict[bytes, int] = {}
-
+        self._inner: dict[bytes, int] = {}
+        self._final: dict[bytes, int] = {}
         unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         as_bytes = {0x100 + position: byte for position, byte in enumerate(unprintable)}
         for token in self._attainable(vocabulary):
             spelling = vocabulary.tokens[token]
             stem = spelling.removesuffix(vocabulary.word_end)
-            table = self.inner if stem == spelling else self.final
+            table = self._inner if stem == spelling else self._final
             table[stem.translate(as_bytes).encode("latin-1")] = token
 
-    def find(self, word: bytes, end: int, tokens: dict[bytes, int], last: list[int]) -> tuple:
-        """The last token of `word[:end]` and where it starts.
-
-        `tokens` is `final` if the word ends there and `inner` if it goes on. `last[i]` must be the
-        last inner token of `word[:i]` for all smaller i.
-        """
-        for start in range(end - 1, -1, -1):
-            token = tokens.get(word[start:end])
-            if token is not None and (start == 0 or self._may_follow(last[start], token)):
-                return token, start
-        raise ValueError(f"the vocabulary cannot spell {word[:end]!r}")
+        answer, tokens = self._answer, (*range(len(vocabulary.tokens)), NO_TOKEN)
+        self.after = [Followers(token, answer) for token in tokens]
+        self._answers = 0
+
+    def _answer(self, left: int, spelling: bytes) -> InnerAndFinal:
+        self._answers += 1
+        if self._answers % CACHED_ANSWERS == 0:
+            for followers in self.after:
+                followers.clear()
+        inner, final = self._inner.get(spelling), self._final.get(spelling)
+        if left == NO_TOKEN:
+            return inner, final
+        return (
+            inner if inner is not None and self._stay_apart(left, inner) else None,
+            final if final is not None and self._stay_apart(left, final) else None,
+        )
 
     def _attainable(self, vocabulary: Vocabulary) -> set[int]:
         """The ordinary tokens that encoding can produce; an earlier merge may forestall others."""
@@ -114,5 +139,6 @@ def _is_supported(settings: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
         and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and steps[0]["pattern"] == {"Regex": WORD_PATTERN}
         and not any(token[option] for token in settings["added_tokens"] for option in options)
     )

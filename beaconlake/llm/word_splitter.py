@@ -1,38 +1,34 @@
-"""The steps before BPE: special tokens, normalization and the split into words.
-
-White space never reaches the model, so a text is first cut into chunks at white space. All further
-work is done once per distinct chunk.
-"""
+"""The steps before BPE: special tokens, normalization and the split into words."""
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-CACHED_BYTES = 64 << 20
-CACHE_ENTRY_BYTES = 160
-
+# The words of the supported tokenizer files: contractions, letters, one digit, or other signs.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
 # The characters with Unicode's White_Space property, but for the space itself.
-_OTHER_SPACES = r"[\t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+OTHER_SPACES = r"[\t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 # Below this, all Unicode versions in use agree on letters, digits and case, and nothing composes.
-_END_OF_LATIN = "ɐ"
+_END_OF_LATIN = chr(0x250)
+
+# Lower-case Latin-1 letters are normalized already, and make a single word.
+is_plain_word = re.compile("[a-zß-öø-ÿ]+").fullmatch
 
 
 class WordSplitter:
-    """Composes, lower-cases and splits chunks as the tokenizer file says.
+    """Composes, lower-cases and splits text as the tokenizers library does.
 
     Latin text is handled here. Other scripts go through the Unicode tables of the tokenizers
     library, which may be of another version than Python's.
     """
 
-    def __init__(self, pattern: str, special_tokens: Iterable[str]):
-        self._pattern = regex.compile(pattern)
-        self._library_split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    def __init__(self, special_tokens: Iterable[str]):
+        self._pattern = regex.compile(WORD_PATTERN)
+        self._library_split = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", invert=True)
         self._composer, self._lower_caser = normalizers.NFC(), normalizers.Lowercase()
         longest_first = sorted(special_tokens, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -50,40 +46,8 @@ class WordSplitter:
         return "".join(parts)
 
     def words(self, ordinary: str) -> list[str]:
-        """The words that BPE encodes one by one, for part of a chunk without special tokens."""
+        """The words that BPE encodes one by one, for text without special tokens."""
         if ordinary.isascii() or max(ordinary) < _END_OF_LATIN:
             return self._pattern.findall(ordinary.lower())
         normalized = self._lower_caser.normalize_str(self._composer.normalize_str(ordinary))
         return [word for word, _ in self._library_split.pre_tokenize_str(normalized)]
-
-
-class ChunkTables:
-    """Builds a list of numbers for each text by joining those of its chunks.
-
-    `compute` gives the numbers, as 32-bit integers in bytes, for chunks that are not cached yet.
-    """
-
-    def __init__(self, compute: Callable[[Sequence[str]], Iterable[bytes]]):
-        self._compute = compute
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """Each white-space character ends a chunk, so there are empty chunks between two."""
-        chunks = pc.split_pattern(pc.replace_substring_regex(texts, _OTHER_SPACES, " "), " ")
-        numbered = chunks.flatten().dictionary_encode()
-        tables = pa.array(self._tables_for(numbered.dictionary.to_pylist()), pa.large_binary())
-        _, byte_offsets, content = tables.take(numbered.indices).buffers()
-        offsets = np.frombuffer(byte_offsets, np.int64)[chunks.offsets.to_numpy()] // 4
-        numbers = np.frombuffer(content, np.int32, offsets[-1])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers)
-
-    def _tables_for(self, chunks: list[str]) -> list[bytes]:
-        if self._cached_bytes > CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        missing = [chunk for chunk in chunks if chunk not in cache]
-        tables = list(self._compute(missing))
-        cache.update(zip(missing, tables))
-        self._cached_bytes += CACHE_ENTRY_BYTES * len(missing) + sum(map(len, missing + tables))
-        return [cache[chunk] for chunk in chunks]

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beaconlake.llm.bpe import decode, encode, encoder, round_trip
+from beaconlake.llm.bpe import Encoder, decode, encode, round_trip
 from beaconlake.llm.queries import token_digests, token_lengths
 from beaconlake.llm.token_counts import PrefixCounter, count_tokens, truncated, with_prefix_counts
 from beaconlake.llm.trie import Trie
@@ -25,8 +26,9 @@ from tests.llm.corpora import (
 # Made-up fragments that are awkward to normalize, split or merge.
 FRAGMENTS = [
     *"a aa ing THE the 's 'RE 'll 'r ' ! !!! ... 7 ½ ß ẞ İ ı Σ ΟΔΟΣ ǅ é ﬁ 世界 한 😀 </w>".split(),
-    *["é", "́", "̸", "J̌", "한", "Å", "‍", "﻿"],
-    *[" ", " ", "\n", "\t", " ", " ", "\u0085", "᠎", "\x1c", "\x00"],
+    *["e\N{COMBINING ACUTE ACCENT}", "J\N{COMBINING CARON}", unicodedata.normalize("NFD", "한")],
+    *map(chr, [0x00, 0x1C, 0x301, 0x338, 0x180E, 0x200D, 0x212B, 0xFEFF]),
+    *"  \n\t\x85\xa0\N{EN QUAD}",
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "|>"],
 ]
 ODD_ROWS = [
@@ -74,20 +76,20 @@ def test_the_trie_visits_each_prefix_once():
 
 def test_awkward_texts_encode_as_in_the_library(vocabulary, library):
     texts = awkward_texts(20_000)
-    assert encoder(vocabulary)(pa.array(texts)).to_pylist() == ids_from(library, texts)
+    assert Encoder(vocabulary)(pa.array(texts)).to_pylist() == ids_from(library, texts)
 
 
 def test_every_token_and_many_pairs_encode_as_in_the_library(vocabulary, library):
     stems = [token.removesuffix("</w>") for token in vocabulary.tokens]
     texts = stems + list(map(str.__add__, stems, random.Random(0).sample(stems, len(stems))))
-    assert encoder(vocabulary)(pa.array(texts)).to_pylist() == ids_from(library, texts)
+    assert Encoder(vocabulary)(pa.array(texts)).to_pylist() == ids_from(library, texts)
 
 
 def test_every_character_encodes_as_in_the_library(vocabulary, library):
     codes = [*range(0xD800), *range(0xE000, 0x20000)]
     texts = [f"a{chr(code)}b !{chr(code)}1" for code in codes]
     expected = ids_from(library, texts)
-    assert encoder(vocabulary)(pa.array(texts)).to_pylist() == expected
+    assert Encoder(vocabulary)(pa.array(texts)).to_pylist() == expected
     composed = list(map(vocabulary.splitter.composed, texts))
     tables = PrefixCounter(vocabulary).tables(composed)
     assert [table[-1] for table in tables] == list(map(len, expected))
