@@ -6,14 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SliceFunction = Callable[[pa.Array], pa.Array]
 
 
+def limit_batch_bytes() -> None:
+    """Have Spark send Python about a slice at a time, unless the session has a limit of its own.
+
+    The default of 64 MB is buffered several times over in each task, outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def slices_of(values: pa.Array) -> Iterator[slice]:
     """Runs of texts or lists that hold at most `SLICE_BYTES` besides their last value."""
     if pa.types.is_nested(values.type):
@@ -40,8 +51,9 @@ def map_slices_with(
         for batch in batches:
             for part in slices_of(batch):
                 yield function(batch[part])
-            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
 
+    limit_batch_bytes()
     return F.arrow_udf(in_slices, result_type)(values)
 
 

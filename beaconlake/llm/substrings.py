@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import unused_name
 from beaconlake.llm.anchors import anchor_runs
-from beaconlake.llm.batches import as_bytes, as_struct, slices_of
+from beaconlake.llm.batches import as_bytes, as_struct, limit_batch_bytes, slices_of
 from beaconlake.llm.columns import whole_text, with_fields
 from beaconlake.llm.identity import KEY_TYPE, Identity
 from beaconlake.llm.relative_lz import ReferenceBlock
@@ -52,6 +52,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     are one document and get the same result. Null ids come after all others, and different texts
     under one id are ordered by their hash.
     """
+    limit_batch_bytes()
     identity, found = Identity(documents), unused_name(documents, "_found")
     texts = identity.one_row_each(documents).select(
         identity.key.alias("document"),
