@@ -66,10 +66,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         .select(F.struct("document", "spans").alias(found))
     )
     marked = documents.join(per_document, identity.key == F.col(found)["document"], "left")
-    cut = F.arrow_udf(
-        _cut_spans,
-        "text string, n_words bigint, n_removed bigint, removed_spans array<array<bigint>>",
-    )
+    fields = "text string, n_words bigint, n_removed bigint, removed_spans array<array<bigint>>"
+    # Otherwise Spark runs the function a second time, in a second worker, for a later filter.
+    cut = F.arrow_udf(_cut_spans, fields).asNondeterministic()
     return with_fields(marked, cut(F.make_valid_utf8("text"), F.col(found)["spans"])).drop(found)
 
 
