@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, retrieved through a pivot-permutation index and then verified.
 
 Exact copies collapse first. A long inverted list is cut into parts, and each pair of parts is a
-tile for one task. A tile passes on a count and one link per vector, never its pairs.
+tile for one task. A tile passes on a count and one link per vector, never its pairs. Parts of one
+clique of near copies need no tile, so the work for such a group grows only with its size.
 """
 
 from functools import cache, partial
@@ -9,10 +10,11 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from beaconlake.llm.batches import SliceFunction, as_lists, as_matrix, map_slices_with
+from beaconlake.llm.cliques import LIST, find_cliques
 from beaconlake.llm.columns import is_finite_vector
 from beaconlake.llm.forest import Forest
 from beaconlake.llm.pivot_index import PivotIndex, unit_rows
@@ -23,8 +25,7 @@ from beaconlake.sources.scratch import materialize
 MIN_COSINE = 0.95
 PART_ROWS = 1024
 
-_LIST = ["dimensions", "pivot"]
-_TILE = [*_LIST, "low_part", "high_part"]
+_TILE = [*LIST, "low_part", "high_part"]
 
 
 def near_duplicate_vectors(
@@ -55,11 +56,15 @@ def near_duplicate_vectors(
         rows.where(is_usable)
         .groupBy("embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-        .withColumn("node", _digest())
+        .withColumns({"node": _digest(), "dimensions": F.size("embedding")})
         .withColumn("pivots", map_slices_with(F.col("embedding"), "array<int>", describer))
     )
-    tiles = over_all_tasks(_tiles(vectors, index, part_rows), _TILE).groupBy(_TILE)
-    links = materialize(tiles.applyInArrow(verify, "a binary, b binary, partners bigint"))
+    postings = vectors.withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted)))
+    long_lists = materialize(postings.groupBy(LIST).count().where(F.col("count") > part_rows))
+    cliques = materialize(find_cliques(join_on(postings, long_lists, LIST), min_cosine))
+    tiles = _tiles(join_on(postings, cliques, ["node"], "left"), part_rows)
+    verified = tiles.applyInArrow(verify, "a binary, b binary, partners bigint")
+    links = materialize(verified.union(_clique_links(join_on(vectors, cliques, ["node"]))))
 
     nodes = rows.select("vec_id", F.when(is_usable, _digest()).alias("node"))
     component = F.coalesce("component_id", "vec_id")
@@ -92,20 +97,42 @@ def _describer(index: PivotIndex, vector_count: int) -> SliceFunction:
     return describe
 
 
-def _tiles(vectors: DataFrame, index: PivotIndex, part_rows: int) -> DataFrame:
-    """The inverted lists, with each posting in every tile of its part."""
-    postings = vectors.drop("first_id").withColumns(
-        {"dimensions": F.size("embedding"), "pivot": F.explode(F.slice("pivots", 1, index.posted))}
+def _tiles(postings: DataFrame, part_rows: int) -> GroupedData:
+    """The inverted lists, with each posting in every tile of its part.
+
+    Each clique in a list, and the rest of the list, has a run of parts from `first` to `last`.
+    """
+    sides, whole = postings.groupBy(*LIST, "clique").count(), Window.partitionBy(LIST)
+    parts = F.ceil(F.col("count") / part_rows)
+    last = F.sum(parts).over(whole.orderBy("clique")) - 1
+    runs = sides.select(
+        *LIST,
+        "clique",
+        (last - parts + 1).alias("first"),
+        last.alias("last"),
+        F.sum(parts).over(whole).alias("parts"),
+    )
+    divided = materialize(runs.where(F.col("parts") > 1))
+    others = F.filter(
+        F.sequence(F.lit(0), F.col("parts") - 1),
+        lambda other: F.isnull("clique") | ~other.between(F.col("first"), F.col("last")),
     )
-    long_lists = postings.groupBy(_LIST).count().where(F.col("count") > part_rows)
-    parts = F.coalesce(F.ceil(F.col("count") / part_rows), F.lit(1))
-    return (
-        join_on(postings, materialize(long_lists), _LIST, "left")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("low_part", F.least("part", "other"))
-        .withColumn("high_part", F.greatest("part", "other"))
-        .drop("count", "other")
+    own = F.col("first") + F.pmod(F.xxhash64("node"), F.col("last") - F.col("first") + 1)
+    placed = (
+        join_on(postings, divided, [*LIST, "clique"], "left", match_nulls=True)
+        .fillna({"first": 0, "last": 0, "parts": 1})
+        .withColumn("part", own)
+        .select(*LIST, "node", "copies", "embedding", "pivots", "part", F.explode(others))
+        .withColumns({"low_part": F.least("part", "col"), "high_part": F.greatest("part", "col")})
+    )
+    return over_all_tasks(placed.drop("col"), _TILE).groupBy(_TILE)
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    """What `_verify_tile` would find among the members of each clique."""
+    totals = F.min("node").alias("a"), F.sum("copies").alias("size")
+    return with_group_totals(members, ["dimensions", "clique"], *totals).select(
+        "a", F.col("node").alias("b"), (F.col("size") - F.col("copies")).alias("partners")
     )
 
 

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from beaconlake.llm.embedding_dedup import near_duplicate_vectors
 from beaconlake.llm.pivot_index import PivotIndex, unit_rows
@@ -52,15 +53,26 @@ def test_links_just_above_the_threshold_are_found_and_none_below(spark):
 def test_a_hot_group_in_tiles_matches_brute_force(spark, tmp_path):
     base = directions(400)
     near_copies = turned(np.repeat(base[:1], 200, axis=0), 0.999)
+    fringe = [turned(np.repeat(base[:1], 40, axis=0), 0.985, seed) for seed in (2, 3)]
     angles = np.arange(1, 9)[:, None] * 0.17
     chain = np.cos(angles) * base[1] + np.sin(angles) * turned(base[1:2], 0)
-    vectors = np.vstack([base, near_copies, near_copies[:50], 3 * near_copies[:5], chain])
+    copies = [near_copies[:50], 3 * near_copies[:5]]
+    vectors = np.vstack([base, near_copies, *copies, *fringe, chain])
     embeddings = vectors_frame(spark, enumerate(vectors.tolist()))
     embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
     result = near_duplicate_vectors(embeddings, part_rows=32)
     assert_matches_sql(result, EMBEDDING_GROUPS_SQL, tmp_path, "embeddings")
 
 
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+    size = 150_000
+    noise = (F.xxhash64("id", F.lit(axis)) / 2.0**70 for axis in range(16))
+    embedding = F.array(*map(sum, zip(noise, directions(1, 16)[0].tolist()))).cast("array<float>")
+    rows = spark.range(size).select(F.col("id").alias("vec_id"), embedding.alias("embedding"))
+    groups = near_duplicate_vectors(rows).groupBy("n_links", "component_id").count()
+    assert rows_of(groups) == [(size - 1, 0, size)]
+
+
 def test_the_sample_matches_its_sql(spark, sample):
     assert_matches_sql(embedding_groups(spark, sample), EMBEDDING_GROUPS_SQL, sample, "embeddings")
 
