@@ -22,6 +22,7 @@ from beaconlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1000
+OVERSAMPLING = 1.25
 LANDMARKS = 256
 REGULARIZATION = 0.01
 EXAMPLES_PER_TASK = 500
@@ -69,18 +70,21 @@ def fit_language_model(
     labelled = documents.select("lang", whole_text().alias("text")).where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(landmark_count + 1))
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.orderBy("lang").take(landmark_count + 1))
     if len(sizes) > landmark_count:
         raise ValueError(f"{landmark_count} landmarks are too few for the languages in the data")
     if not sizes:
         return LanguageModel([UNDETERMINED], np.zeros(1, int), np.zeros((1, 1), np.float32))
 
-    examples = materialize(_sample_spectra(labelled, examples_per_language))
+    examples = materialize(_sample_spectra(labelled, sizes, examples_per_language))
     chosen = examples.orderBy("position", "lang").limit(landmark_count).toArrow()
     landmarks, languages = Landmarks(list(chosen["spectrum"].to_numpy())), list(sizes)
+    # A sampled text stands for many, so that ambiguous texts go to the commoner language.
+    stands_for = np.maximum(np.array(list(sizes.values())) / examples_per_language, 1)
     products = summed_products(
         examples.withColumn("fold", F.lit(0)),
-        partial(_design, landmarks, languages),
+        partial(_design, landmarks, languages, stands_for / stands_for.mean()),
         width=len(landmarks) + len(languages),
         task_rows=EXAMPLES_PER_TASK,
     )
@@ -88,12 +92,15 @@ def fit_language_model(
     return LanguageModel(languages, landmarks.grams, landmarks.gram_weights(coefficients))
 
 
-def _sample_spectra(labelled: DataFrame, limit: int) -> DataFrame:
-    """The spectra of each language's `limit` texts with the lowest hashes. No other text moves."""
-    draw = F.xxhash64("text")
-    draws = labelled.select("lang", draw.alias("draw")).distinct()
-    bars = top_rows(draws, ["lang"], ["draw"], limit).groupBy("lang").agg(F.max("draw"))
-    drawn = labelled.where(draw <= look_up(dict(bars.collect()), F.col("lang"), None)).distinct()
+def _sample_spectra(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+    """The spectra of each language's `limit` texts with the lowest hashes.
+
+    The scan passes only about as many as the estimated `sizes` call for, so no language floods the
+    task that ranks it.
+    """
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    shares = {language: OVERSAMPLING * limit / size for language, size in sizes.items()}
+    drawn = labelled.where(draw <= look_up(shares, F.col("lang"), 0.0)).distinct()
     spectra = map_slices(F.col("text"), "array<int>", _spectra).alias("spectrum")
     return top_rows(drawn.select("lang", draw.alias("draw"), spectra), ["lang"], ["draw"], limit)
 
@@ -102,7 +109,9 @@ def _spectra(texts: pa.Array) -> pa.Array:
     return pa.array(map(spectrum, texts.to_pylist()), pa.list_(pa.int32()))
 
 
-def _design(landmarks: Landmarks, languages: list[str], examples: pa.RecordBatch) -> np.ndarray:
+def _design(
+    landmarks: Landmarks, languages: list[str], weights: np.ndarray, examples: pa.RecordBatch
+) -> np.ndarray:
     kernel = landmarks.kernel(examples["spectrum"].to_numpy(zero_copy_only=False))
     is_language = np.equal.outer(examples["lang"].to_pylist(), languages)
-    return np.hstack([kernel, is_language])
+    return np.hstack([kernel, is_language]) * np.sqrt(is_language @ weights)[:, None]
