@@ -22,8 +22,8 @@ from beaconlake.operators.ranking import top_rows
 from beaconlake.sources.scratch import materialize
 
 SCALE = 256
-# A block holds about this many vector components, and a block of queries an eighth of that.
-BLOCK_COMPONENTS = 1 << 19
+# A block holds at most about this many vector components. Larger blocks are copied less often.
+BLOCK_COMPONENTS = 1 << 20
 
 _BLOCK_PAIR = ["query_block", "candidate_block"]
 _SCORES = np.iinfo(np.int64)
@@ -47,8 +47,9 @@ def top_k_search(
     is empty, so is the result.
     """
     queries, candidates = (materialize(_quantize(rows, scale)) for rows in (queries, candidates))
-    query_blocks = _block_count(queries, block_components / 8)
-    candidate_blocks = _block_count(candidates, block_components)
+    query_blocks = _block_count(queries, block_components)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    candidate_blocks = max(_block_count(candidates, block_components), 2 * cores // query_blocks)
     askers = queries.withColumns(
         {"query_block": _one_of(query_blocks), "candidate_block": _each_of(candidate_blocks)}
     )
@@ -93,7 +94,7 @@ def _quantize(vectors: DataFrame, scale: int) -> DataFrame:
     return distinct.select(F.col("vec_id").cast("bigint"), weights.alias("weights"))
 
 
-def _block_count(vectors: DataFrame, block_components: float) -> int:
+def _block_count(vectors: DataFrame, block_components: int) -> int:
     (components,) = vectors.agg(F.sum(F.size("weights") + 1)).first()
     return math.ceil((components or 1) / block_components)
 
