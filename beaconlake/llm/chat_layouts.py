@@ -149,12 +149,13 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     """One row of `conv_id` and `turns` from rows of `conv_id`, `turn`, `role` and `text`.
 
     Turns are ordered by `turn`, nulls last, then by role and text. Null roles and texts become
-    empty, a repeated row is a further turn, and rows without a `conv_id` form one conversation.
-    Other columns are ignored.
+    empty, a repeated row is a further turn, and a row without a `conv_id` is a conversation of its
+    own. Other columns are ignored.
     """
-    placed = F.struct(F.isnull("turn"), "turn", _turn(F.col("role"), F.col("text")).alias("said"))
-    in_order = F.sort_array(F.collect_list(placed))["said"]
-    return rows.groupBy("conv_id").agg(in_order.alias("turns"))
+    said = _turn(F.col("role"), F.col("text")).alias("said")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))["said"]
+    gathered = rows.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(in_order.alias("turns"))
+    return gathered.union(rows.where(F.isnull("conv_id")).select("conv_id", F.array(said)))
 
 
 def _turn(role: Column, text: Column) -> Column:

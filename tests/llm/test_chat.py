@@ -123,10 +123,10 @@ def test_rows_are_gathered_in_a_defined_order(spark):
     rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
     rows += [(None, 0, "user", "x"), (None, 0, "user", "x")]
     gathered = gather_turns(with_clashing_columns(spark.createDataFrame(rows, ROWS), "turns"))
-    assert {row.conv_id: row.turns for row in gathered.collect()} == {
-        1: [("", ""), ("user", "a"), ("user", "b"), ("user", "last")],
-        None: [("user", "x"), ("user", "x")],
-    }
+    assert gathered.orderBy("conv_id").collect() == [
+        *[(None, [("user", "x")])] * 2,
+        (1, [("", ""), ("user", "a"), ("user", "b"), ("user", "last")]),
+    ]
 
 
 def test_repeated_and_long_records_pass_through_with_their_columns(spark):
