@@ -53,7 +53,8 @@ def link_windows(networks: DataFrame, scans: DataFrame) -> DataFrame:
 def score_windows(links: DataFrame) -> DataFrame:
     """From `link_windows`, the scores per access point and window; the worst sensor counts.
 
-    `main_aspect` names the highest score, and is null if nothing is unusual.
+    `anomaly_score` is their sum, less what chance alone would produce in some of that access
+    point's windows. `main_aspect` names the highest score, and is null if nothing is unusual.
     """
     in_context = join_on(links, _sensor_windows(links), SENSOR_WINDOW)
     per_sensor = join_on(in_context, _incumbents(links), SENSOR_NAME, "left").select(
@@ -73,18 +74,25 @@ def score_windows(links: DataFrame) -> DataFrame:
         F.max_by("others", F.struct("rssi", "others")).alias("familiarity"),
     )
     # An access point is out of place if the sensor that hears it best rarely hears it at all.
-    place = F.log(F.count("*").over(Window.partitionBy("bssid")) / (F.col("familiarity") + 1))
+    chances = F.count("*").over(Window.partitionBy("bssid"))
+    place = F.log(chances / (F.col("familiarity") + 1))
     scores = [F.col(f"{aspect}_score") for aspect in ASPECTS]
     worst = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")
     main_aspect = F.when(F.col("anomaly_score") > 0, F.element_at(F.lit(list(ASPECTS)), worst))
     return (
         windows.withColumn("place_score", place)
         .drop("familiarity")
-        .withColumn("anomaly_score", sum(scores))
+        .withColumn("anomaly_score", _discounted(sum(scores), chances))
         .withColumn("main_aspect", main_aspect)
     )
 
 
+def _discounted(surprise: Column, chances: Column) -> Column:
+    """Divide the odds against something by the number of chances that it had to happen."""
+    kept_share = 1 + (1 - 1 / chances) * F.expm1(-surprise)
+    return F.greatest(surprise + F.log(kept_share), F.lit(0.0))
+
+
 def _sensor_windows(links: DataFrame) -> DataFrame:
     """Per sensor and window: the `flood` surprise, and what is usual at that sensor.
 
