@@ -67,7 +67,8 @@ def read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
     """A table in its `input_schema`."""
     path, reader = input_path(source, table), spark.read.schema(input_schema(spark, source, table))
     origins = _origins(spark, source, table)
-    rows = reader.parquet() if origins and not Folder(spark, path).exists() else reader.parquet(path)
+    is_only_loaded = origins and not Folder(spark, path).exists()
+    rows = reader.parquet() if is_only_loaded else reader.parquet(path)
     for origin in origins:
         loaded = loaded_table(spark, source, table, origin).read()
         rows = rows.union(beside_exported(loaded, rows, origin))
