@@ -98,11 +98,12 @@ def test_a_second_rebuild_gives_the_same_table(spark, awkward, destination):
     assert_same_rows(gold_network_metrics(spark, awkward, destination), first)
 
 
-def test_reports_read_silver_that_was_published_into_the_source_folder(spark, tmp_path):
+def test_reports_read_published_silver_only_when_asked_to(spark, tmp_path):
     lake = write_source(tmp_path, bronze_networks=[network(1)])
     silver_networks(spark, lake, lake)
     write_source(tmp_path, bronze_networks=[network(2, scan_id=2)])
-    assert rows_of(Lake(spark, lake).networks, "id") == [(1,)]
+    assert rows_of(Lake(spark, lake, published=True).networks, "id") == [(1,)]
+    assert rows_of(Lake(spark, lake).networks, "id") == [(1,), (2,)]
 
 
 def test_all_layers_of_a_folder_can_be_queried_by_name(spark, tmp_path):
