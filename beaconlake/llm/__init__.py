@@ -1,8 +1,8 @@
 """Operators that prepare text corpora, embeddings and conversations for language-model training."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the code of this package with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import beaconlake
+
+# Tasks carry the library code that they use with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(beaconlake)
