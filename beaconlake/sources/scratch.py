@@ -31,9 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, destination: str | None = None) -> str:
-    """The destination, which must not be blank; an unused scratch path if none was given."""
+    """The destination, which must not be blank; if none, a path that ends with the application."""
     if destination is None:
-        return f"{shared_folder(spark)}/output-{uuid4().hex}"
+        return f"{_application_folder(shared_folder(spark))}/output-{uuid4().hex}"
     require(destination=destination)
     return destination
 
