@@ -33,11 +33,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `decoded`, the tokens for `token_ids` as the vocabulary spells them, joined by spaces.
+    """Add `decoded`, the text that the tokenizer file defines for `token_ids`.
 
-    That is what a tokenizer file without a decoder defines. Special tokens are kept, null and
-    unknown ids are skipped, and a null list decodes to the empty text. Rows and columns pass
-    through as in `encode`.
+    A lossless vocabulary gives back the encoded text, with U+FFFD where the ids break a character.
+    One with word ends has no decoder, so its tokens are joined by spaces as it spells them. Special
+    tokens are kept, null and unknown ids are skipped, and a null list decodes to the empty text.
+    Rows and columns pass through as in `encode`.
     """
     texts = map_slices_with(F.col("token_ids"), "string", partial(decoder, vocabulary))
     return encoded.withColumn("decoded", texts)
@@ -63,9 +64,8 @@ class Encoder(ChunkTables):
     """A function from an array of texts to their lists of ids."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._splitter, self._special_ids = vocabulary.splitter, vocabulary.special_ids
-        self._after = LastTokens(vocabulary).after
+        super().__init__(vocabulary.splitter)
+        self._special_ids, self._after = vocabulary.special_ids, LastTokens(vocabulary).after
 
     def split(self, chunk: str) -> list[str]:
         words = []
@@ -106,7 +106,11 @@ class Encoder(ChunkTables):
 
 def decoder(vocabulary: Vocabulary) -> SliceFunction:
     """A function from lists of ids to an array of texts."""
-    tokens = pa.array([*vocabulary.tokens, None], pa.string())
+    pieces, separator = vocabulary.tokens, b" "
+    if vocabulary.is_lossless:
+        pieces = [known and vocabulary.bytes_of(token) for token, known in enumerate(pieces)]
+        separator = b""
+    tokens = pa.array([*pieces, None], pa.binary())
 
     def to_texts(lists: pa.Array) -> pa.Array:
         ids = pc.list_flatten(lists).fill_null(NO_TOKEN).to_numpy()
@@ -114,6 +118,7 @@ def decoder(vocabulary: Vocabulary) -> SliceFunction:
         ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
         skipped = np.searchsorted(np.flatnonzero(spelled.is_null()), ends)
         offsets = np.append(0, ends - skipped).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled.drop_null()), " ")
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled.drop_null()), separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     return to_texts

@@ -1,7 +1,7 @@
 """Building a list of numbers for each text from those of its distinct chunks and words.
 
-White space never reaches the BPE model, so a text is cut into chunks there. Arrow finds the
-distinct chunks and puts their lists back together; Python sees only the chunks that are new.
+A text is cut into chunks at white space. Arrow finds the distinct chunks and puts their lists back
+together; Python sees only the chunks that are new.
 """
 
 from abc import ABC, abstractmethod
@@ -9,9 +9,8 @@ from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from beaconlake.llm.word_splitter import OTHER_SPACES, is_plain_word
+from beaconlake.llm.word_splitter import WordSplitter
 
 CACHED_BYTES = 64 << 20
 CACHE_ENTRY_BYTES = 130
@@ -21,7 +20,8 @@ NUMBER_BYTES = 4
 class ChunkTables(ABC):
     """A table is a list of 32-bit integers, held as bytes. Each task has its own instance."""
 
-    def __init__(self):
+    def __init__(self, splitter: WordSplitter):
+        self._splitter = splitter
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
 
@@ -38,8 +38,7 @@ class ChunkTables(ABC):
         """The table of such a chunk."""
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """Each white-space character ends a chunk, so there are empty chunks between two."""
-        chunks = pc.split_pattern(pc.replace_substring_regex(texts, OTHER_SPACES, " "), " ")
+        chunks = self._splitter.chunks(texts)
         numbered = chunks.flatten().dictionary_encode()
         tables = pa.array(self._tables_of(numbered.dictionary.to_pylist()), pa.large_binary())
         _, byte_offsets, content = tables.take(numbered.indices).buffers()
@@ -50,7 +49,7 @@ class ChunkTables(ABC):
     def _tables_of(self, chunks: list[str]) -> list[bytes]:
         if self._cached_bytes > CACHED_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
+        cache, is_plain_word = self._cache, self._splitter.is_plain_word
         missing = [chunk for chunk in chunks if chunk not in cache]
         compound = {chunk: self.split(chunk) for chunk in missing if not is_plain_word(chunk)}
         inside = set().union(*compound.values())

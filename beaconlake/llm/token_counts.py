@@ -4,8 +4,9 @@ The count for a prefix of a word is one more than the count before its last toke
 add up to a table with an entry per character, from which questions about length, truncation and
 budgets are answered without encoding again. Nothing is shuffled.
 
-Positions count the characters of the composed (NFC) text, which has the same tokens as the original
-and in most corpora is the original. A longer prefix can have fewer tokens than a shorter one.
+Positions count characters. If the tokenizer composes text (NFC), they are those of the composed
+text, which has the same tokens as the original and in most corpora is the original. A longer prefix
+can have fewer tokens than a shorter one.
 """
 
 from array import array
@@ -54,8 +55,8 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> Da
 def with_prefix_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the table itself: `prefix_counts[i]` tokens encode the first i characters of `text`.
 
-    `text` becomes its composed form, and empty where it was null. Rows and columns pass through as
-    in `count_tokens`. Store the result to ask `truncated` for any budget later.
+    `text` is composed if the tokenizer does that, and is empty where it was null. Rows and columns
+    pass through as in `count_tokens`. Store the result to ask `truncated` for any budget later.
     """
 
     def answer(texts: list[str], tables: list[np.ndarray]) -> pa.Array:
@@ -78,7 +79,7 @@ def _with_answers(
     answer: Callable[[list[str], list[np.ndarray]], pa.Array],
 ) -> DataFrame:
     def prepare() -> SliceFunction:
-        counter = PrefixCounter(vocabulary)
+        counter = prefix_counter(vocabulary)
 
         def count(batch: pa.Array) -> pa.Array:
             texts = [vocabulary.splitter.composed(text) for text in batch.to_pylist()]
@@ -96,8 +97,8 @@ class PrefixCounter(ChunkTables):
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._splitter, self._after = vocabulary.splitter, LastTokens(vocabulary).after
+        super().__init__(vocabulary.splitter)
+        self._after = LastTokens(vocabulary).after
 
     def tables(self, composed_texts: list[str]) -> list[np.ndarray]:
         """For each text, the counts of its prefixes from the empty one to the whole."""
@@ -159,3 +160,36 @@ class PrefixCounter(ChunkTables):
                 steps.append(if_cut - reached)
                 reached = if_cut
         return steps
+
+
+class LosslessPrefixCounter(PrefixCounter):
+    """White space is part of the chunks here, so their tables have just a step per character."""
+
+    def tables(self, composed_texts: list[str]) -> list[np.ndarray]:
+        return [np.insert(table, 0, 0) for table in super().tables(composed_texts)]
+
+    def tables_of_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        return ((word, table[NUMBER_BYTES:]) for word, table in super().tables_of_words(words))
+
+    def split(self, chunk: str) -> list[str]:
+        """The indent, or a stand-in if there is none, and then the words."""
+        return [self._splitter.indent(chunk) or " ", *super().split(chunk)]
+
+    def assemble(self, chunk: str, words: list[str], tables: Mapping[str, bytes]) -> bytes:
+        indent, *words = words
+        steps = array("i", b"".join([tables[word] for word in words]))
+        if 1 < len(indent) < len(steps):
+            # An indent is one word until the character after it splits its last one off.
+            change = array("i", tables[indent])[-1] - steps[len(indent) - 1]
+            steps[len(indent) - 1] += change
+            steps[len(indent)] -= change
+        pending, finished = iter(steps), array("i")
+        for text, unfinished in self._ordinary_stretches(chunk):
+            finished.extend(islice(pending, len(text)))
+            if unfinished:
+                finished.append(1 - sum(finished[-unfinished:]))
+        return finished.tobytes()
+
+
+def prefix_counter(vocabulary: Vocabulary) -> PrefixCounter:
+    return (LosslessPrefixCounter if vocabulary.is_lossless else PrefixCounter)(vocabulary)

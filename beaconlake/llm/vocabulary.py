@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary with marked word ends, and the rule that finds a last token.
+"""A byte-level BPE vocabulary, and the rule that finds a last token.
 
 The encoding of a word is the one token sequence in which no two neighbours would have been merged
 across their border (van Antwerpen and Neubeck, "So many tokens, so little time", 2024). So the last
@@ -10,13 +10,13 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
-from beaconlake.llm.word_splitter import WORD_PATTERN, WordSplitter
+from beaconlake.llm.word_splitter import WORD_PATTERN, LosslessSplitter, LowerCasingSplitter
 
 DEFAULT_FILE = "word_bpe_49k.json"
 NO_TOKEN = -1
 CACHED_ANSWERS = 400_000
 
-# The normalizer of the supported tokenizer files: compose, collapse white space, lower-case.
+# The normalizer of tokenizer files with word ends: compose, collapse white space, lower-case.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -24,6 +24,7 @@ _NORMALIZERS = [
 ]
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
 
 # A token inside a word and one that ends a word, for one spelling. Either may be missing.
 InnerAndFinal = tuple[int | None, int | None]
@@ -32,27 +33,39 @@ InnerAndFinal = tuple[int | None, int | None]
 class Vocabulary:
     """The content of a tokenizer file. It is read once, where the job is submitted.
 
+    Two kinds are understood. One lower-cases text, drops its white space and marks the ends of
+    words. The other is lossless: its tokens spell the bytes of the text as it is.
+
     Without a `path`, the file is `word_bpe_49k.json` in the folder that TOKENIZER_DIR names.
     """
 
     def __init__(self, path: str | os.PathLike | None = None):
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
         settings = json.loads(path.read_text(encoding="utf-8"))
-        if not _is_supported(settings):
-            raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
-        ids, self.word_end = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
+        if not _is_plain_bpe(settings) or not (_is_lossless(settings) or _has_word_ends(settings)):
+            raise ValueError(f"{path} is not a lossless or lower-casing byte-level BPE")
+        ids, self.is_lossless = settings["model"]["vocab"], _is_lossless(settings)
+        self.word_end = settings["model"]["end_of_word_suffix"] or ""
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.splitter = WordSplitter(self.special_ids)
+        splitter = LosslessSplitter if self.is_lossless else LowerCasingSplitter
+        self.splitter = splitter(self.special_ids)
 
         by_id = {number: token for token, number in (ids | self.special_ids).items()}
         self.tokens = [by_id.get(number) for number in range(max(by_id) + 1)]
         self.parts = {ids[a + b]: (ids[a], ids[b]) for a, b in settings["model"]["merges"]}
         in_order = list(self.parts) == list(range(len(ids) - len(self.parts), len(ids)))
-        if len(ids) - len(self.parts) != 2 * 256:
-            raise ValueError(f"{path} must have each byte as an inner and as a final token")
+        if len(ids) - len(self.parts) != (256 if self.is_lossless else 2 * 256):
+            raise ValueError(f"{path} must have a token for each byte at any place in a word")
         if not in_order or any(max(parts) > token for token, parts in self.parts.items()):
             raise ValueError(f"the ids in {path} do not follow the order of its merges")
 
+    def bytes_of(self, token: int) -> bytes:
+        """The piece of normalized text that a token stands for."""
+        spelling = self.tokens[token]
+        if spelling in self.special_ids:
+            return spelling.encode()
+        return spelling.removesuffix(self.word_end).translate(_OTHER_BYTES).encode("latin-1")
+
 
 class Followers(dict):
     """For each spelling, the tokens that can follow one token in an encoding; filled on demand."""
@@ -72,21 +85,18 @@ class LastTokens:
 
     Let `last[i]` be the last inner token of `word[:i]`, and `NO_TOKEN` for i = 0. Of all `start`s,
     `after[last[start]][word[start:end]]` then has an inner token for exactly one, and a final token
-    for exactly one. Those end `word[:end]` if the word goes on, and if it ends there.
+    for exactly one. Those end `word[:end]` if the word goes on, and if it ends there. Without
+    marked word ends, every token is both inner and final.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._parts = vocabulary.parts
         self._merged = {parts: token for token, parts in vocabulary.parts.items()}
         self._inner: dict[bytes, int] = {}
-        self._final: dict[bytes, int] = {}
-        unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-        as_bytes = {0x100 + position: byte for position, byte in enumerate(unprintable)}
+        self._final = self._inner if vocabulary.is_lossless else {}
         for token in self._attainable(vocabulary):
-            spelling = vocabulary.tokens[token]
-            stem = spelling.removesuffix(vocabulary.word_end)
-            table = self._inner if stem == spelling else self._final
-            table[stem.translate(as_bytes).encode("latin-1")] = token
+            is_final = vocabulary.tokens[token].endswith(vocabulary.word_end)
+            (self._final if is_final else self._inner)[vocabulary.bytes_of(token)] = token
 
         answer, tokens = self._answer, (*range(len(vocabulary.tokens)), NO_TOKEN)
         self.after = [Followers(token, answer) for token in tokens]
@@ -130,15 +140,31 @@ class LastTokens:
         return False
 
 
-def _is_supported(settings: dict) -> bool:
-    model, steps = settings["model"], (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
-    options = ("single_word", "lstrip", "rstrip", "normalized")
+def _is_plain_bpe(settings: dict) -> bool:
+    model, options = settings["model"], ("single_word", "lstrip", "rstrip", "normalized")
     return (
         model["type"] == "BPE"
-        and bool(model["end_of_word_suffix"])
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and not any(token[option] for token in settings["added_tokens"] for option in options)
+    )
+
+
+def _is_lossless(settings: dict) -> bool:
+    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    return (
+        not settings["model"]["end_of_word_suffix"]
+        and settings["normalizer"] is None
+        and byte_level.items() <= (settings["pre_tokenizer"] or {}).items()
+        and (settings["decoder"] or {}).get("type") == "ByteLevel"
+    )
+
+
+def _has_word_ends(settings: dict) -> bool:
+    steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        bool(settings["model"]["end_of_word_suffix"])
         and (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
         and [step["type"] for step in steps] == ["Split", "ByteLevel"]
         and steps[0]["pattern"] == {"Regex": WORD_PATTERN}
-        and not any(token[option] for token in settings["added_tokens"] for option in options)
+        and settings["decoder"] is None
     )

@@ -1,53 +1,117 @@
-"""The steps before BPE: special tokens, normalization and the split into words."""
+"""The steps before BPE: special tokens, normalization and the split into chunks and words.
+
+A chunk is a piece of text that splits into the same words wherever it stands, so it can be cached.
+"""
 
 import re
 import unicodedata
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-# The words of the supported tokenizer files: contractions, letters, one digit, or other signs.
+# The words of the two supported kinds of tokenizer file: contractions, letters, digits or signs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LOSSLESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
+
 # The characters with Unicode's White_Space property, but for the space itself.
-OTHER_SPACES = r"[\t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_OTHER_SPACES = r"\t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # Below this, all Unicode versions in use agree on letters, digits and case, and nothing composes.
 _END_OF_LATIN = chr(0x250)
-
-# Lower-case Latin-1 letters are normalized already, and make a single word.
-is_plain_word = re.compile("[a-zß-öø-ÿ]+").fullmatch
+_NEVER_IN_UTF8 = b"\xff"
 
 
-class WordSplitter:
-    """Composes, lower-cases and splits text as the tokenizers library does.
+class WordSplitter(ABC):
+    """Normalizes and splits text as the tokenizers library does.
 
     Latin text is handled here. Other scripts go through the Unicode tables of the tokenizers
     library, which may be of another version than Python's.
     """
 
-    def __init__(self, special_tokens: Iterable[str]):
-        self._pattern = regex.compile(WORD_PATTERN)
-        self._library_split = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", invert=True)
-        self._composer, self._lower_caser = normalizers.NFC(), normalizers.Lowercase()
+    # A quick test that passes most of the chunks which are one normalized word, and no others.
+    is_plain_word: Callable[[str], object]
+
+    def __init__(self, pattern: str, special_tokens: Iterable[str]):
+        self._pattern = regex.compile(pattern)
+        self._library_split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         longest_first = sorted(special_tokens, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
+    @abstractmethod
+    def chunks(self, texts: pa.Array) -> pa.ListArray:
+        """The chunks of each text, in order; some may be empty."""
+
+    @abstractmethod
+    def words(self, ordinary: str) -> list[str]:
+        """The words that BPE encodes one by one, for text without special tokens."""
+
     def around_special_tokens(self, text: str) -> list[str]:
         """Ordinary text at the even positions, and the special tokens between at the odd ones."""
         return self._special.split(text)
 
     def composed(self, text: str) -> str:
-        """The text in Unicode's composed form (NFC), with its special tokens left whole."""
+        """The text with those characters joined that the tokenizer would join."""
+        return text
+
+    def _library_words(self, normalized: str) -> list[str]:
+        return [word for word, _ in self._library_split.pre_tokenize_str(normalized)]
+
+
+class LowerCasingSplitter(WordSplitter):
+    """Composes text (NFC), lower-cases it and drops its white space."""
+
+    is_plain_word = re.compile("[a-zß-öø-ÿ]+").fullmatch
+
+    def __init__(self, special_tokens: Iterable[str]):
+        super().__init__(WORD_PATTERN, special_tokens)
+        self._composer, self._lower_caser = normalizers.NFC(), normalizers.Lowercase()
+
+    def chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Each white-space character ends a chunk, so there are empty chunks between two."""
+        return pc.split_pattern(pc.replace_substring_regex(texts, f"[{_OTHER_SPACES}]", " "), " ")
+
+    def words(self, ordinary: str) -> list[str]:
+        if _is_latin(ordinary):
+            return self._pattern.findall(ordinary.lower())
+        composed = self._composer.normalize_str(ordinary)
+        return self._library_words(self._lower_caser.normalize_str(composed))
+
+    def composed(self, text: str) -> str:
+        """Special tokens are left whole."""
         if unicodedata.is_normalized("NFC", text):
             return text
         parts = self.around_special_tokens(text)
         parts[::2] = map(self._composer.normalize_str, parts[::2])
         return "".join(parts)
 
+
+class LosslessSplitter(WordSplitter):
+    """Changes nothing. A space belongs to the word after it, and other white space forms words."""
+
+    is_plain_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+    _spaces = regex.compile(r"\s*")
+
+    def __init__(self, special_tokens: Iterable[str]):
+        super().__init__(LOSSLESS_PATTERN, special_tokens)
+
+    def chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Each run of white space starts a chunk."""
+        marked = pc.replace_substring_regex(texts, f"[ {_OTHER_SPACES}]+", _NEVER_IN_UTF8 + rb"\0")
+        return pc.split_pattern(marked, _NEVER_IN_UTF8)
+
     def words(self, ordinary: str) -> list[str]:
-        """The words that BPE encodes one by one, for text without special tokens."""
-        if ordinary.isascii() or max(ordinary) < _END_OF_LATIN:
-            return self._pattern.findall(ordinary.lower())
-        normalized = self._lower_caser.normalize_str(self._composer.normalize_str(ordinary))
-        return [word for word, _ in self._library_split.pre_tokenize_str(normalized)]
+        if _is_latin(ordinary):
+            return self._pattern.findall(ordinary)
+        return self._library_words(ordinary)
+
+    def indent(self, chunk: str) -> str:
+        """The white space that a chunk starts with."""
+        return self._spaces.match(chunk)[0]
+
+
+def _is_latin(text: str) -> bool:
+    return text.isascii() or max(text) < _END_OF_LATIN

@@ -1,4 +1,5 @@
 import hashlib
+import json
 import os
 import random
 import unicodedata
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beaconlake.llm.bpe import Encoder, decode, encode, round_trip
+from beaconlake.llm.bpe import Encoder, decode, decoder, encode, round_trip
 from beaconlake.llm.queries import token_digests, token_lengths
-from beaconlake.llm.token_counts import PrefixCounter, count_tokens, truncated, with_prefix_counts
+from beaconlake.llm.token_counts import count_tokens, prefix_counter, truncated, with_prefix_counts
 from beaconlake.llm.trie import Trie
 from beaconlake.llm.vocabulary import DEFAULT_FILE, Vocabulary
 from tests.comparison import rows_of
@@ -23,6 +24,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
+LOSSLESS_FILE = "byte_bpe_50k.json"
 # Made-up fragments that are awkward to normalize, split or merge.
 FRAGMENTS = [
     *"a aa ing THE the 's 'RE 'll 'r ' ! !!! ... 7 ½ ß ẞ İ ı Σ ΟΔΟΣ ǅ é ﬁ 世界 한 😀 </w>".split(),
@@ -43,14 +45,19 @@ ODD_ROWS = [
 ]
 
 
+@pytest.fixture(scope="module", params=[DEFAULT_FILE, LOSSLESS_FILE])
+def tokenizer(request) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"], request.param))
+
+
 @pytest.fixture(scope="module")
-def vocabulary() -> Vocabulary:
-    return Vocabulary()
+def vocabulary(tokenizer) -> Vocabulary:
+    return Vocabulary(tokenizer)
 
 
 @pytest.fixture(scope="module")
-def library() -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
+def library(tokenizer) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer)
 
 
 def ids_from(library: Tokenizer, texts: list[str]) -> list[list[int]]:
@@ -91,7 +98,7 @@ def test_every_character_encodes_as_in_the_library(vocabulary, library):
     expected = ids_from(library, texts)
     assert Encoder(vocabulary)(pa.array(texts)).to_pylist() == expected
     composed = list(map(vocabulary.splitter.composed, texts))
-    tables = PrefixCounter(vocabulary).tables(composed)
+    tables = prefix_counter(vocabulary).tables(composed)
     assert [table[-1] for table in tables] == list(map(len, expected))
     assert [len(table) - 1 for table in tables] == list(map(len, composed))
 
@@ -100,17 +107,18 @@ def test_every_prefix_has_the_count_of_encoding_it_afresh(vocabulary, library):
     originals = awkward_texts(3000)
     texts = list(map(vocabulary.splitter.composed, originals))
     assert ids_from(library, texts) == ids_from(library, originals)
-    for text, table in zip(texts, PrefixCounter(vocabulary).tables(texts)):
+    for text, table in zip(texts, prefix_counter(vocabulary).tables(texts)):
         prefixes = [text[:end] for end in range(len(text) + 1)]
         assert table.tolist() == list(map(len, ids_from(library, prefixes))), text
 
 
-def test_the_sample_is_counted_encoded_and_decoded_as_in_the_library(spark, sample, library):
+def test_the_sample_is_counted_and_coded_as_in_the_library(spark, sample, tokenizer, library):
     doc_ids, texts = zip(*sorted(table_rows(sample, "documents", "doc_id", "text")))
     rows = list(zip(doc_ids, texts, ids_from(library, list(texts))))
-    lengths = rows_of(token_lengths(spark, sample), "doc_id", "n_bytes", "n_tokens", "over_limit")
+    counted = token_lengths(spark, sample, tokenizer)
+    lengths = rows_of(counted, "doc_id", "n_bytes", "n_tokens", "over_limit")
     assert lengths == [(n, len(text.encode()), len(ids), len(ids) > 2048) for n, text, ids in rows]
-    assert rows_of(token_digests(spark, sample)) == [
+    assert rows_of(token_digests(spark, sample, tokenizer)) == [
         (n, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids, False)))
         for n, _, ids in rows
     ]
@@ -131,7 +139,22 @@ def test_odd_rows_are_encoded_and_counted(spark, vocabulary, library):
         assert "Exchange" not in plan_of(result)
 
 
-def test_decoding_skips_null_and_unknown_ids(spark, vocabulary):
+def test_a_lossless_vocabulary_gives_every_text_back(spark):
+    vocabulary = Vocabulary(Path(os.environ["TOKENIZER_DIR"], LOSSLESS_FILE))
+    rows = list(enumerate([*awkward_texts(5000), " " * 50_000 + "x", "\r\n" * 50_000]))
+    decoded = decode(encode(texts_frame(spark, rows), vocabulary), vocabulary)
+    assert rows_of(decoded, "doc_id", "decoded") == rows
+
+
+def test_ids_that_break_characters_decode_as_in_the_library(vocabulary, library):
+    chance = random.Random(0)
+    lists = [chance.choices(range(300), k=chance.randint(0, 6)) for _ in range(5000)]
+    lists += [[token] for token in range(len(vocabulary.tokens))]
+    assert decoder(vocabulary)(pa.array(lists)).to_pylist() == library.decode_batch(lists, False)
+
+
+def test_decoding_skips_null_and_unknown_ids(spark):
+    vocabulary = Vocabulary()
     encoded = encode(texts_frame(spark, [(1, "Hello, world")]), vocabulary)
     assert rows_of(decode(encoded, vocabulary), "decoded") == [("hello</w> ,</w> world</w>",)]
     lists = [(1, None), (2, [None, 320, -5, 99_999, 49_407]), (3, []), (4, [None]), (5, [0])]
@@ -158,6 +181,11 @@ def test_no_rows_give_no_rows(spark, vocabulary):
     assert count_tokens(nothing, vocabulary, 5).collect() == []
 
 
-def test_another_kind_of_tokenizer_is_refused():
-    with pytest.raises(ValueError, match="word ends"):
-        Vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+@pytest.mark.parametrize(
+    "step, kind", [("normalizer", "NFKC"), ("pre_tokenizer", "Whitespace"), ("decoder", "Fuse")]
+)
+def test_another_kind_of_tokenizer_is_refused(tokenizer, tmp_path, step, kind):
+    settings = json.loads(Path(tokenizer).read_text(encoding="utf-8")) | {step: {"type": kind}}
+    (tmp_path / "other.json").write_text(json.dumps(settings))
+    with pytest.raises(ValueError, match="byte-level BPE"):
+        Vocabulary(tmp_path / "other.json")
