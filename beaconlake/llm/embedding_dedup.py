@@ -113,10 +113,9 @@ def _tiles(postings: DataFrame, part_rows: int) -> GroupedData:
         F.sum(parts).over(whole).alias("parts"),
     )
     divided = materialize(runs.where(F.col("parts") > 1))
-    others = F.filter(
-        F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda other: F.isnull("clique") | ~other.between(F.col("first"), F.col("last")),
-    )
+    # A clique's own parts are skipped, not listed and dropped, which would cost its square.
+    resume = F.when(F.isnull("clique"), F.col("first")).otherwise(F.col("last") + 1)
+    others = F.concat(_range(F.lit(0), F.col("first")), _range(resume, F.col("parts")))
     own = F.col("first") + F.pmod(F.xxhash64("node"), F.col("last") - F.col("first") + 1)
     placed = (
         join_on(postings, divided, [*LIST, "clique"], "left", match_nulls=True)
@@ -128,6 +127,11 @@ def _tiles(postings: DataFrame, part_rows: int) -> GroupedData:
     return over_all_tasks(placed.drop("col"), _TILE).groupBy(_TILE)
 
 
+def _range(start: Column, stop: Column) -> Column:
+    """The numbers from `start` up to, but without, `stop`."""
+    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+
 def _clique_links(members: DataFrame) -> DataFrame:
     """What `_verify_tile` would find among the members of each clique."""
     totals = F.min("node").alias("a"), F.sum("copies").alias("size")
