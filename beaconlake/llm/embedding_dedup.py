@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, retrieved through a pivot-permutation index and then verified.
 
-Exact copies collapse first. A long inverted list is cut into parts, and each pair of parts is a
-tile for one task. A tile passes on a count and one link per vector, never its pairs. Parts of one
-clique of near copies need no tile, so the work for such a group grows only with its size.
+Exact copies collapse first. A very long inverted list is divided into sections by a second pivot. A
+long section is cut into parts, and each pair of parts is a tile for one task. A tile passes on a
+count and one link per vector, never its pairs. Parts of one clique of near copies need no tile, so
+the work for such a group grows only with its size.
 """
 
 from functools import cache, partial
@@ -17,7 +18,8 @@ from beaconlake.llm.batches import SliceFunction, as_lists, as_matrix, map_slice
 from beaconlake.llm.cliques import LIST, find_cliques
 from beaconlake.llm.columns import is_finite_vector
 from beaconlake.llm.forest import Forest
-from beaconlake.llm.pivot_index import PivotIndex, unit_rows
+from beaconlake.llm.pivot_index import PivotIndex, share_none_below, unit_rows
+from beaconlake.llm.sections import SECTION, with_sections
 from beaconlake.operators.graph import connected_components
 from beaconlake.operators.joins import join_on, over_all_tasks, with_group_totals
 from beaconlake.sources.scratch import materialize
@@ -25,7 +27,8 @@ from beaconlake.sources.scratch import materialize
 MIN_COSINE = 0.95
 PART_ROWS = 1024
 
-_TILE = [*LIST, "low_part", "high_part"]
+_TILE = [*SECTION, "low_part", "high_part"]
+_POSTING = ["node", "copies", "embedding", "pivots", "sections"]
 
 
 def near_duplicate_vectors(
@@ -62,7 +65,8 @@ def near_duplicate_vectors(
     postings = vectors.withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted)))
     long_lists = materialize(postings.groupBy(LIST).count().where(F.col("count") > part_rows))
     cliques = materialize(find_cliques(join_on(postings, long_lists, LIST), min_cosine))
-    tiles = _tiles(join_on(postings, cliques, ["node"], "left"), part_rows)
+    postings = join_on(postings, cliques, ["node"], "left")
+    tiles = _tiles(with_sections(postings, long_lists, index.probes, part_rows), part_rows)
     verified = tiles.applyInArrow(verify, "a binary, b binary, partners bigint")
     links = materialize(verified.union(_clique_links(join_on(vectors, cliques, ["node"]))))
 
@@ -100,13 +104,13 @@ def _describer(index: PivotIndex, vector_count: int) -> SliceFunction:
 def _tiles(postings: DataFrame, part_rows: int) -> GroupedData:
     """The inverted lists, with each posting in every tile of its part.
 
-    Each clique in a list, and the rest of the list, has a run of parts from `first` to `last`.
+    Each clique in a section, and the rest of it, has a run of parts from `first` to `last`.
     """
-    sides, whole = postings.groupBy(*LIST, "clique").count(), Window.partitionBy(LIST)
+    sides, whole = postings.groupBy(*SECTION, "clique").count(), Window.partitionBy(SECTION)
     parts = F.ceil(F.col("count") / part_rows)
     last = F.sum(parts).over(whole.orderBy("clique")) - 1
     runs = sides.select(
-        *LIST,
+        *SECTION,
         "clique",
         (last - parts + 1).alias("first"),
         last.alias("last"),
@@ -118,10 +122,10 @@ def _tiles(postings: DataFrame, part_rows: int) -> GroupedData:
     others = F.concat(_range(F.lit(0), F.col("first")), _range(resume, F.col("parts")))
     own = F.col("first") + F.pmod(F.xxhash64("node"), F.col("last") - F.col("first") + 1)
     placed = (
-        join_on(postings, divided, [*LIST, "clique"], "left", match_nulls=True)
+        join_on(postings, divided, [*SECTION, "clique"], "left", match_nulls=True)
         .fillna({"first": 0, "last": 0, "parts": 1})
         .withColumn("part", own)
-        .select(*LIST, "node", "copies", "embedding", "pivots", "part", F.explode(others))
+        .select(*SECTION, *_POSTING, "part", F.explode(others))
         .withColumns({"low_part": F.least("part", "col"), "high_part": F.greatest("part", "col")})
     )
     return over_all_tasks(placed.drop("col"), _TILE).groupBy(_TILE)
@@ -148,6 +152,9 @@ def _verify_tile(index: PivotIndex, min_cosine: float, tile: pa.Table) -> pa.Tab
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
     descriptions = as_matrix(tile["pivots"], np.int32)
     candidates = index.candidates(descriptions[left], descriptions[right], pivot)
+    if section := tile["section"][0].as_py():
+        sections = as_matrix(tile["sections"], np.int32)
+        candidates &= share_none_below(section, sections[left], sections[right])
     if low == high:
         candidates = np.triu(candidates, 1)
 

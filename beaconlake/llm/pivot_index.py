@@ -31,6 +31,15 @@ class PivotIndex:
     min_shared: int = 4
     seed: int = 0
 
+    def __post_init__(self):
+        if not (1 <= self.posted <= self.described and 2 <= self.min_shared <= self.described):
+            raise ValueError("posted must be from 1, and min_shared from 2, up to described")
+
+    @property
+    def probes(self) -> int:
+        """Two candidates in a list share one of their lowest this many other pivots."""
+        return self.described - self.min_shared + 1
+
     def pivots(self, dimensions: int, vector_count: int) -> np.ndarray:
         """Unit vectors, as many as balance describing against comparing.
 
@@ -56,9 +65,13 @@ class PivotIndex:
 
         A pair that meets in several lists belongs to the one with the lowest number.
         """
-        lists = left[:, : self.posted]
-        met_before = _shared_counts(np.where(lists < pivot, lists, -1), right[:, : self.posted])
-        return (_shared_counts(left, right) >= self.min_shared) & (met_before == 0)
+        is_first = share_none_below(pivot, left[:, : self.posted], right[:, : self.posted])
+        return (_shared_counts(left, right) >= self.min_shared) & is_first
+
+
+def share_none_below(number: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left row and right row, whether they have no lower number in common."""
+    return _shared_counts(np.where(left < number, left, -1), right) == 0
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beaconlake.llm.cliques import LIST
 from beaconlake.llm.embedding_dedup import near_duplicate_vectors
 from beaconlake.llm.pivot_index import PivotIndex, unit_rows
 from beaconlake.llm.plain_sql import EMBEDDING_GROUPS_SQL
 from beaconlake.llm.queries import embedding_groups
+from beaconlake.llm.sections import with_sections
 from tests.comparison import rows_of
 from tests.llm.corpora import assert_matches_sql, vectors_frame, with_clashing_columns
 
@@ -64,6 +66,35 @@ def test_a_hot_group_in_tiles_matches_brute_force(spark, tmp_path):
     assert_matches_sql(result, EMBEDDING_GROUPS_SQL, tmp_path, "embeddings")
 
 
+def test_dividing_lists_into_sections_changes_no_link(spark):
+    base, index = directions(500), PivotIndex(described=6, posted=3, min_shared=5)
+    hot = turned(np.repeat(base[:1], 30, axis=0), 0.999)
+    vectors = np.vstack([base, hot, *(turned(base, 0.99, seed) for seed in (1, 2))])
+    embeddings = vectors_frame(spark, enumerate(vectors.tolist()))
+    whole = rows_of(near_duplicate_vectors(embeddings, index=index))
+    assert rows_of(near_duplicate_vectors(embeddings, index=index, part_rows=4)) == whole
+    assert sum(n_links for _, n_links, _, _ in whole) > 2000
+
+
+def test_only_a_long_list_of_unlike_vectors_is_divided(spark):
+    chance = np.random.default_rng(0)
+    unlike = [(0, [0, *(3 + chance.choice(5000, 15, replace=False)).tolist()]) for _ in range(4000)]
+    alike = [(1, list(range(1, 17)))] * 4000
+    short = [(2, [2, *pivots[1:]]) for _, pivots in unlike[:100]]
+    postings = spark.createDataFrame(unlike + alike + short, "pivot int, pivots array<int>")
+    postings = postings.withColumns({"dimensions": F.lit(64), "clique": F.lit(None).cast("int")})
+    dealt = with_sections(postings, postings.groupBy(LIST).count(), PivotIndex().probes, 32)
+    sizes = dealt.groupBy("pivot", "section").count()
+    longest = dict(rows_of(sizes.groupBy("pivot").agg(F.max("count").alias("longest"))))
+    assert longest[0] <= 2 * 32
+    assert (longest[1], longest[2]) == (4000, 100)
+
+
+def test_an_index_that_needs_no_second_shared_pivot_is_refused():
+    with pytest.raises(ValueError, match="min_shared"):
+        PivotIndex(min_shared=1)
+
+
 def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):
     size = 150_000
     noise = (F.xxhash64("id", F.lit(axis)) / 2.0**70 for axis in range(16))
