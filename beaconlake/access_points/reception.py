@@ -7,7 +7,7 @@ from beaconlake.functions import present, radio
 from beaconlake.lake import Lake, located_scans
 from beaconlake.operators.joins import join_on
 from beaconlake.operators.ranking import top_rows, top_two
-from beaconlake.operators.sequences import gap_summary, time_slice, with_position
+from beaconlake.operators.sequences import gap_summary, with_position_in_time
 from beaconlake.plans.silver import NETWORKS
 from beaconlake.sources.scratch import materialize
 
@@ -22,8 +22,8 @@ def ap_availability(spark: SparkSession, source: str) -> DataFrame:
     is no dropout, because the measure is scans.
     """
     lake = Lake(spark, source, published=False)
-    order, slices = ["received_at", "scan_id"], time_slice("received_at")
-    scans = with_position(located_scans(lake.scans), ["device_id"], order, slices)
+    located = located_scans(lake.scans)
+    scans = with_position_in_time(located, ["device_id"], "received_at", "scan_id")
     hits = join_on(lake.heard(NETWORKS), scans, ["scan_id"])
     blocks = F.shiftright("position", POSITION_SLICE_BITS)
     span = F.col("last") - F.col("first") + 1

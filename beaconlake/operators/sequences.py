@@ -8,12 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from beaconlake.functions import ColumnOrName, as_column, present
 from beaconlake.functions.clock import period_number
 from beaconlake.operators.joins import join_on
 
 SLICE_SECONDS = 10
+ID_SLICE_BITS = 24
+ID_SLICE_CHARACTERS = 4
 
 
 def time_slice(time: ColumnOrName) -> Column:
@@ -21,6 +24,13 @@ def time_slice(time: ColumnOrName) -> Column:
     return period_number(time, SLICE_SECONDS)
 
 
+def id_slice(rows: DataFrame, name: str) -> Column:
+    """Slices along an id column: blocks of 17 million numbers, or texts that start alike."""
+    if isinstance(rows.schema[name].dataType, StringType):
+        return F.substring(name, 1, ID_SLICE_CHARACTERS)
+    return F.shiftright(name, ID_SLICE_BITS)
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slices: Column
 ) -> DataFrame:
@@ -30,13 +40,33 @@ def with_position(
     return counted.select(*rows.columns, position.alias("position"))
 
 
-def with_previous_time(
-    rows: DataFrame, keys: Sequence[str], time: str, tie_break: str
+def with_position_in_time(
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str
 ) -> DataFrame:
-    """Attach `previous_time`, the time of the key's preceding row; null for its first."""
-    earlier = _look_back(rows, keys, [time, tie_break], time_slice(time), F.col(time), F.max)
-    previous = F.coalesce("_in_slice", "_before_slice")
-    return earlier.select(*rows.columns, previous.alias("previous_time"))
+    """Number each key's rows from 1 in `position`, by time and then by id.
+
+    A stuck clock puts any number of rows into one instant, so instants are sliced by id as well.
+    """
+    ids = id_slice(rows, row_id).alias("_ids")
+    bundled = rows.withColumn("_bundle", F.struct(*keys, time, ids))
+    sizes = bundled.groupBy("_bundle").count().select("_bundle.*", "_bundle", "count")
+    counted = _look_back(sizes, keys, [time, "_ids"], time_slice(time), F.col("count"), F.sum)
+    before = F.zeroifnull("_in_slice") + F.zeroifnull("_before_slice")
+    placed = bundled.join(counted.select("_bundle", before.alias("_before")), "_bundle")
+    number = F.row_number().over(Window.partitionBy("_bundle").orderBy(row_id))
+    return placed.select(*rows.columns, (F.col("_before") + number).alias("position"))
+
+
+def with_previous_time(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
+    """Attach `previous_time`, the time of the key's preceding row; null for its first.
+
+    Rows of one instant follow their unique `row_id`. They are aggregated, never sorted.
+    """
+    instants = rows.groupBy(*keys, time).agg(F.min(row_id).alias("_first"))
+    earlier = _look_back(instants, keys, [time], time_slice(time), F.col(time), F.max)
+    tied = F.when(F.col(row_id) != F.col("_first"), F.col(time))
+    previous = F.coalesce(tied, "_in_slice", "_before_slice").alias("previous_time")
+    return join_on(rows, earlier, [*keys, time], match_nulls=True).select(*rows.columns, previous)
 
 
 def as_of_join(

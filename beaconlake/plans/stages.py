@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beaconlake.functions import radio
 from beaconlake.functions.clock import parse_iso
 from beaconlake.lake import Lake
-from beaconlake.operators.sequences import with_position
+from beaconlake.operators.sequences import id_slice, with_position
 from beaconlake.plans import archive, gold
 from beaconlake.plans.documents import as_listing, list_entries
 from beaconlake.plans.silver import NETWORKS, STATIONS, ReadingKind
@@ -18,14 +18,10 @@ from beaconlake.sources.inputs import read_bronze, read_input
 from beaconlake.sources.json_archive import JsonArchive
 from beaconlake.sources.scratch import output_folder
 
-ID_SLICE_BITS = 24
-
 
 def rank_readings(kind: ReadingKind, bronze: DataFrame) -> DataFrame:
     """Distinct valid readings, normalized, and ranked in `row_num` per scan and raw address."""
-    slices = F.struct(
-        (-F.col("rssi")).alias("weakness"), F.shiftright("id", ID_SLICE_BITS).alias("id_block")
-    )
+    slices = F.struct((-F.col("rssi")).alias("weakness"), id_slice(bronze, "id").alias("ids"))
     candidates = kind.valid(bronze).distinct()
     ranked = with_position(candidates, ["scan_id", kind.address], radio.strongest_first(), slices)
     return kind.normalize(ranked.withColumnRenamed("position", "row_num"))

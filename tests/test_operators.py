@@ -165,6 +165,24 @@ def test_positions_and_gaps_continue_across_slices(spark, random):
     ]
 
 
+@pytest.mark.parametrize("id_type, spell", [("bigint", int), ("string", "{:08x}".format)])
+def test_a_stuck_clock_keeps_its_rows_in_the_order_of_their_ids(spark, random, id_type, spell):
+    times = [NOON] * 6 + [at("11:00"), at("12:00:03"), at("12:00:30")]
+    ids = map(spell, random.sample(range(8 << sequences.ID_SLICE_BITS), 200))
+    rows = [(random.choice(["a", None]), random.choice(times), row_id) for row_id in ids]
+    lines = {key: sorted(row[1:] for row in rows if row[0] == key) for key in (None, "a")}
+    scans = frame(spark, f"key string, time timestamp_ntz, id {id_type}", rows)
+
+    assert rows_of(sequences.with_position_in_time(scans, ["key"], "time", "id")) == [
+        (key, *row, n) for key, line in lines.items() for n, row in enumerate(line, start=1)
+    ]
+    assert rows_of(sequences.with_previous_time(scans, ["key"], "time", "id")) == [
+        (key, *row, before[0])
+        for key, line in lines.items()
+        for before, row in pairwise([(None,), *line])
+    ]
+
+
 def test_medians_and_percentiles_are_exact(spark, random):
     rows = [(size, random.randrange(-40, 40)) for size in (1, 2, 99, 100, 101) for _ in range(size)]
     values, groups = frame(spark, "key int, value bigint", rows), grouped(rows)
