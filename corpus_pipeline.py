@@ -4,6 +4,9 @@ Each stage is a function of a session, the documents that the stage before kept,
 folder. Its result is written as Parquet and read again, so a lost executor costs one stage at most.
 """
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from beaconlake.llm.queries import TRAINING_RECIPE, quality_model
 from beaconlake.llm.simhash import drop_near_duplicates
 from beaconlake.llm.substrings import remove_repeated_passages
 from beaconlake.llm.vocabulary import Vocabulary
+from beaconlake.session import local_options, start_session
+from beaconlake.sources.filesystem import Folder
 from beaconlake.sources.scratch import materialize
 
 
@@ -74,3 +79,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, destination: str) -> DataFrame:
+    """Like `run`, but keep every stage, so that a stopped run goes on after its last finished one.
+
+    Each attempt at a stage writes a new folder, whose name goes into `<stage>.done` once it is
+    complete. Nothing is overwritten, so another corpus or recipe needs another destination.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), Folder(spark, destination)
+    for name, stage in STAGES:
+        if not stored.exists(marker := f"{name}.done"):
+            attempt = f"{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(stored.path(attempt))
+            stored.put(marker, attempt)
+        docs = spark.read.parquet(stored.path(stored.get(marker)))
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--source", required=True, help="the folder with documents and labels")
+    parser.add_argument("--destination", required=True, help="where the stages are kept")
+    arguments = parser.parse_args()
+    options = local_options(arguments.local) if arguments.local else None
+    with start_session("corpus pipeline", options) as spark:
+        encoded = run_into(spark, arguments.source, arguments.destination)
+        encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
