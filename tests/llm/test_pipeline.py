@@ -75,6 +75,22 @@ def test_a_run_returns_the_tokens_of_the_mixture(spark, sample, outputs):
     ]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample, tmp_path, monkeypatch):
+    def run_with(first: str, second: str):
+        stages = [
+            (name, lambda _spark, docs, _folder, rule=rule: docs.where(rule))
+            for name, rule in (("first", first), ("second", second))
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, sample, str(tmp_path))
+
+    english, short, failing = "lang = 'en'", "n_chars < 900", "doc_id / (doc_id - doc_id) > 0"
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        run_with(english, failing)
+    expected = read_table(spark, sample, "documents").where(english).where(short)
+    assert rows_of(run_with(failing, short)) == rows_of(expected) != []
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
