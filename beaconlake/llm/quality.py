@@ -27,6 +27,8 @@ BANDWIDTH = 6.0
 REGULARIZATION = 0.05
 FOLDS = 4
 ACCEPTED_FROM = 0.5
+# Up to this many labelled ids are broadcast, which takes about 64 MB in an executor.
+BROADCAST_LABELS = 1_000_000
 
 _STATISTICS = len(TextStatistics._fields)
 
@@ -84,13 +86,16 @@ class QualityModel:
         return as_struct(score=scores, predicted=(scores >= ACCEPTED_FROM).astype(np.int32))
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
+def fit_quality_model(
+    documents: DataFrame, labels: DataFrame, seed: int = 0, broadcast_labels: int = BROADCAST_LABELS
+) -> QualityModel:
     """Learn the `quality`, 0 or 1, that `labels` give to some `doc_id`s, from all of their texts.
 
     Other values and null ids teach nothing, and several labels for one id count as their mean.
-    Without any example, every text that has a word scores 0.5 and is accepted.
+    Without any example, every text that has a word scores 0.5 and is accepted. `broadcast_labels`
+    only chooses how labels meet their texts; the examples are the same either way.
     """
-    examples = materialize(_examples(documents, labels))
+    examples = materialize(labelled_statistics(documents, labels, broadcast_labels))
     values = [F.col("statistics")[index] for index in range(_STATISTICS)]
     moments = (F.array(*(F.zeroifnull(of(x)) for x in values)) for of in (F.avg, F.stddev_pop))
     size, center, spread = examples.agg(F.count("*"), *moments).first()
@@ -112,12 +117,23 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, seed: int = 0) ->
     return QualityModel(features, solve_ridge(total, penalty)[:, 0], calibration)
 
 
-def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics are taken before the join, so that no text is shuffled."""
-    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+def labelled_statistics(
+    documents: DataFrame, labels: DataFrame, broadcast_labels: int = BROADCAST_LABELS
+) -> DataFrame:
+    """The `statistics`, `label` and `fold` of each labelled document. No text is shuffled.
+
+    Labels that are few enough pick their texts during the scan, and only those are described.
+    Otherwise every text is described, and the statistics are shuffled to the labels.
+    """
+    usable = labels.where(F.col("quality").isin(0, 1))
+    verdicts = materialize(usable.groupBy("doc_id").agg(F.avg("quality").alias("label")))
     statistics = map_slices(whole_text(), "array<double>", lambda x: as_lists(_statistics_of(x)))
-    described = documents.select("doc_id", statistics.alias("statistics"))
-    labelled = join_on(described, verdicts.agg(F.avg("quality").alias("label")), ["doc_id"])
+    if verdicts.count() <= broadcast_labels:
+        texts = documents.select("doc_id", "text").join(F.broadcast(verdicts), "doc_id")
+        labelled = texts.withColumn("statistics", statistics)
+    else:
+        described = documents.select("doc_id", statistics.alias("statistics"))
+        labelled = join_on(described, verdicts, ["doc_id"])
     # Copies of a text share a fold, or they would vouch for each other.
     return labelled.select("statistics", "label", F.pmod(F.hash("statistics"), FOLDS).alias("fold"))
 

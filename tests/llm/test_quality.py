@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from beaconlake.llm.batches import as_matrix
 from beaconlake.llm.corpus import in_fold, read_table
 from beaconlake.llm.isotonic import pool_adjacent_violators
-from beaconlake.llm.quality import BANDWIDTH, FourierFeatures, fit_quality_model
+from beaconlake.llm.quality import (
+    BANDWIDTH,
+    FourierFeatures,
+    fit_quality_model,
+    labelled_statistics,
+)
 from beaconlake.llm.queries import quality_model, quality_scores
 from beaconlake.llm.ridge import solve_ridge, summed_products
 from tests.comparison import rows_of
@@ -78,11 +83,21 @@ def test_odd_rows_have_defined_scores(spark, sample):
     assert "Exchange" not in plan_of(scored)
 
 
-def test_tied_labels_count_as_their_mean_and_unusable_ones_not_at_all(spark):
+def test_broadcast_and_shuffled_labels_give_the_same_examples(spark, sample):
+    tables = [read_table(spark, sample, name) for name in ("documents", "labels")]
+    few, many = labelled_statistics(*tables), labelled_statistics(*tables, broadcast_labels=0)
+    plan = plan_of(few)
+    assert plan.index("ArrowEvalPython") < plan.index("BroadcastHashJoin")
+    assert "hashpartitioning" not in plan
+    assert sorted(few.collect()) == sorted(many.collect()) != []
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_tied_labels_count_as_their_mean_and_unusable_ones_not_at_all(spark, limit):
     documents = with_clashing_columns(texts_frame(spark, [(1, "so so"), (None, "x"), (2, "y")]))
     labels = spark.createDataFrame([(1, 0), (1, 1), (None, 0), (2, None), (3, 0)], LABELS)
-    scored = fit_quality_model(documents, with_clashing_columns(labels)).score(documents)
-    assert rows_of(scored, "score", "predicted") == [(0.5, 1)] * 3
+    model = fit_quality_model(documents, with_clashing_columns(labels), broadcast_labels=limit)
+    assert rows_of(model.score(documents), "score", "predicted") == [(0.5, 1)] * 3
 
 
 def test_without_labels_every_text_with_a_word_is_accepted(spark):
