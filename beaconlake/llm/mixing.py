@@ -17,8 +17,8 @@ from beaconlake.operators.joins import join_on
 from beaconlake.sources.scratch import materialize
 
 LEVELS = ("domain", "lang", "source")
-# A leaf's last epoch is summed in 2 ** SLICE_BITS slices, and only one of them is ever sorted.
-SLICE_BITS = 12
+# A leaf's last epoch is summed in 2 ** SLICE_BITS slices at a time; it never sorts many more rows.
+SLICE_BITS = 8
 
 _LEAF = ["lang", "source"]
 
@@ -147,21 +147,27 @@ def _divide(nodes: DataFrame, parent: Sequence[str], level: str, recipe: Recipe)
 
 
 def _plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per leaf, a `plan`: its `whole_epochs`, and the place `first_left_out` of the epoch after."""
+    """Per leaf, a `plan`: its `whole_epochs`, and the place `first_left_out` of the epoch after.
+
+    Places are hashes, so their leading bits cut a leaf into even slices. The slice in which the
+    budget runs out is cut again, until it would be short even if one leaf held the whole corpus.
+    """
     budgets = leaf_budgets(sizes, recipe, F.col("tokens")).select(
         *_LEAF,
         F.expr("budget div tokens").cast("int").alias("whole_epochs"),
         (F.col("budget") % F.col("tokens")).alias("room"),
     )
-    placed = (
-        join_on(sizes, materialize(budgets), _LEAF, match_nulls=True)
-        .withColumn("place", _place(recipe, F.col("whole_epochs"), F.col("name")))
-        .withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
+    placed = join_on(sizes, materialize(budgets), _LEAF, match_nulls=True).withColumn(
+        "place", _place(recipe, F.col("whole_epochs"), F.col("name"))
     )
-    last_slices = materialize(_first_overflow(placed, "slice").drop("whole_epochs"))
-    in_last_slice = join_on(placed.drop("room"), last_slices, [*_LEAF, "slice"], match_nulls=True)
+    for bits in range(SLICE_BITS, sizes.count().bit_length(), SLICE_BITS):
+        sliced = placed.withColumn("slice", F.shiftright("place", 64 - bits))
+        last_slices = materialize(_first_overflow(sliced, "slice").drop("whole_epochs"))
+        placed = materialize(
+            join_on(sliced.drop("room"), last_slices, [*_LEAF, "slice"], match_nulls=True)
+        )
     plan = F.struct("whole_epochs", F.col("place").alias("first_left_out"))
-    return materialize(_first_overflow(in_last_slice, "place").select(*_LEAF, plan.alias("plan")))
+    return materialize(_first_overflow(placed, "place").select(*_LEAF, plan.alias("plan")))
 
 
 def _first_overflow(placed: DataFrame, order: str) -> DataFrame:

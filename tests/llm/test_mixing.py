@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.llm.corpus import read_table
-from beaconlake.llm.mixing import Recipe, leaf_budgets, mix
+from beaconlake.llm.mixing import SLICE_BITS, Recipe, leaf_budgets, mix
 from beaconlake.llm.queries import TRAINING_RECIPE, training_mixture
 from tests.comparison import rows_of
 from tests.llm.corpora import (
@@ -93,6 +93,16 @@ def test_a_hot_source_is_cut_to_its_weight_whatever_the_partitioning(spark):
     assert rows_of(mix(documents, replace(recipe, seed=1)), "source", "epoch", "doc_id") != mixed
 
 
+def test_a_leaf_that_is_sliced_twice_still_takes_its_exact_prefix(spark):
+    documents = spark.range(3 << 2 * SLICE_BITS).selectExpr(
+        "id AS doc_id", "'' AS text", "'en' AS lang", "'hot' AS source", "1 + id % 7 AS n_chars"
+    )
+    stream = documents.orderBy(F.xxhash64(F.lit(0), F.lit(0), F.xxhash64("doc_id", "text")))
+    doc_ids, sizes = (column.to_numpy() for column in stream["doc_id", "n_chars"].toArrow())
+    mixed = mix(documents, Recipe(total_tokens=300_000), F.col("n_chars")).toArrow()
+    assert sorted(mixed["doc_id"].to_pylist()) == sorted(doc_ids[sizes.cumsum() <= 300_000])
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None, "en", "a", 0), (2, " ", "en", "a", 0), (3, "x " * 300_000, "en", "a", None)]
     rows += [(None, "x", None, None, 1), (4, "x", None, "a", 1), (4, "x", None, "a", 1)]
