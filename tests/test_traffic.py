@@ -6,6 +6,7 @@ from hashlib import md5
 import pytest
 from pyspark.sql import functions as F
 
+from beaconlake.incremental.layers import gold_metrics_merge
 from beaconlake.streaming.archive import stream_scan_archive
 from beaconlake.streaming.stream import Pace
 from tests.comparison import rows_of
@@ -70,3 +71,8 @@ def test_late_readings_complete_a_compressed_archive_even_if_all_digests_collide
     documents = stream_scan_archive(spark, source, str(tmp_path), Pace.CATCH_UP)
     assert rows_of(documents.select("scan_id", F.size("networks"))) == [(1, 2), (2, 0), (3, 0)]
     assert {file.suffix for file in tmp_path.glob("live_scan_archive/2025/**/part-*")} == {".gz"}
+
+
+def test_a_gold_merge_shuffles_metrics_rather_than_readings(measure, fleet):
+    traffic = measure(gold_metrics_merge, fleet)
+    assert traffic.shuffled_bytes < 100 * READINGS
