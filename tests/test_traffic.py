@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.incremental.layers import gold_metrics_merge
+from beaconlake.plans.refresh import scheduled_refresh
+from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.streaming.archive import stream_scan_archive
 from beaconlake.streaming.stream import Pace
 from tests.comparison import rows_of
@@ -76,3 +78,11 @@ def test_late_readings_complete_a_compressed_archive_even_if_all_digests_collide
 def test_a_gold_merge_shuffles_metrics_rather_than_readings(measure, fleet):
     traffic = measure(gold_metrics_merge, fleet)
     assert traffic.shuffled_bytes < 100 * READINGS
+
+
+def test_a_refresh_keeps_text_ids_out_of_its_shuffles(spark, measure, fleet, tmp_path):
+    for table, rows in zip(BRONZE_TABLES, read_bronze(spark, fleet)):
+        ids = {"id", "scan_id"}.intersection(rows.columns)
+        texts = {name: F.md5(F.col(name).cast("string")) for name in ids}
+        rows.withColumns(texts).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert measure(scheduled_refresh, str(tmp_path)).shuffled_bytes < 100 * READINGS
