@@ -10,6 +10,7 @@ from beaconlake.incremental.layers import gold_metrics_merge
 from beaconlake.plans.refresh import scheduled_refresh
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.streaming.archive import stream_scan_archive
+from beaconlake.streaming.layers import stream_gold_metrics
 from beaconlake.streaming.stream import Pace
 from tests.comparison import rows_of
 from tests.rows import at, network, scan, station, write_source
@@ -86,3 +87,8 @@ def test_a_refresh_keeps_text_ids_out_of_its_shuffles(spark, measure, fleet, tmp
         texts = {name: F.md5(F.col(name).cast("string")) for name in ids}
         rows.withColumns(texts).write.parquet(f"{tmp_path}/{table}.parquet")
     assert measure(scheduled_refresh, str(tmp_path)).shuffled_bytes < 100 * READINGS
+
+
+def test_the_gold_stream_shuffles_metrics_rather_than_readings(measure, fleet):
+    traffic = measure(stream_gold_metrics, fleet, None, Pace.CATCH_UP)
+    assert traffic.shuffled_bytes < 100 * READINGS
