@@ -6,8 +6,9 @@ from hashlib import md5
 import pytest
 from pyspark.sql import functions as F
 
-from beaconlake.incremental.layers import gold_metrics_merge
+from beaconlake.incremental.layers import SilverMerge, gold_metrics_merge
 from beaconlake.plans.refresh import scheduled_refresh
+from beaconlake.plans.silver import NETWORKS
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.streaming.archive import stream_scan_archive
 from beaconlake.streaming.layers import stream_gold_metrics
@@ -92,3 +93,13 @@ def test_a_refresh_keeps_text_ids_out_of_its_shuffles(spark, measure, fleet, tmp
 def test_the_gold_stream_shuffles_metrics_rather_than_readings(measure, fleet):
     traffic = measure(stream_gold_metrics, fleet, None, Pace.CATCH_UP)
     assert traffic.shuffled_bytes < 100 * READINGS
+
+
+def test_one_replaced_reading_does_not_make_readers_shuffle_silver(spark, measure, fleet, tmp_path):
+    silver = SilverMerge(spark, str(tmp_path), NETWORKS)
+    readings = read_bronze(spark, fleet).networks
+    silver.apply(readings)
+    silver.apply(readings.where("id = 7").withColumn("rssi", F.lit(-1)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert measure(lambda _: silver.read()).shuffled_bytes < READINGS
+    assert silver.read().agg(F.count("*"), F.max("rssi")).first() == (READINGS, -1)
