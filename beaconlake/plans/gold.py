@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beaconlake.functions import present, radio
 from beaconlake.functions.clock import half_hour
 from beaconlake.operators.joins import join_on
+from beaconlake.operators.sieve import Sieve
 from beaconlake.plans.silver import STATIONS, silver_networks
 from beaconlake.sources.inputs import read_input
 from beaconlake.sources.layouts import Layout, by_day
@@ -54,9 +55,16 @@ def bssids_per_name(windowed: DataFrame) -> DataFrame:
 
 
 def network_metrics(networks: DataFrame) -> DataFrame:
-    """Gold rows from silver rows. Hidden networks and unknown times get no twin count."""
+    """Gold rows from silver rows. Hidden networks and unknown times get no twin count.
+
+    Most names have a single row in a window. Only the others are shuffled to be counted.
+    """
     stats = materialize(window_stats(networks))
-    counted = join_on(stats, bssids_per_name(stats), NAME_WINDOW, "left")
+    repeats = Sieve.of_repeats(stats.select(NAME_WINDOW).where(present(*NAME_WINDOW)))
+    shared = repeats.caught(stats)
+    own_count = F.when(present(*NAME_WINDOW), present("bssid").cast("bigint"))
+    single = repeats.passed(stats).withColumn("bssid_count", own_count)
+    counted = join_on(shared, bssids_per_name(shared), NAME_WINDOW, "left").unionByName(single)
     return counted.select(
         *stats.columns,
         has_twins("bssid_count").alias("is_suspicious"),

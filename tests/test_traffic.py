@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.incremental.layers import SilverMerge, gold_metrics_merge
+from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.refresh import scheduled_refresh
 from beaconlake.plans.silver import NETWORKS
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
@@ -103,3 +104,8 @@ def test_one_replaced_reading_does_not_make_readers_shuffle_silver(spark, measur
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert measure(lambda _: silver.read()).shuffled_bytes < READINGS
     assert silver.read().agg(F.count("*"), F.max("rssi")).first() == (READINGS, -1)
+
+
+def test_names_without_a_twin_are_not_shuffled_to_be_counted(spark, measure, fleet):
+    networks = NETWORKS.sightings(read_bronze(spark, fleet).networks)
+    assert measure(lambda _: network_metrics(networks)).shuffled_bytes < 15 * READINGS
