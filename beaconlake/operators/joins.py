@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions import ColumnOrName, present, unused_name
+from beaconlake.sources.scratch import materialize
 
 ROWS_PER_TILE = 512
 
@@ -69,7 +70,8 @@ def tiled_join(
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
         right.select(*keys, F.lit(False))
     )
-    grids = (
+    # Once measured, the few large keys are broadcast, and neither side is shuffled to meet them.
+    grids = materialize(
         sides.groupBy(*keys)
         .agg(
             F.ceil(F.count_if("_is_left") / tile).alias("_height"),

@@ -1,4 +1,7 @@
-"""Exact joins between sets, given as distinct (`owner`, `item`) rows. No set is ever collected."""
+"""Exact joins between sets, given as distinct (`owner`, `item`) rows.
+
+Sets may be of any size: no more than a part of about `ITEMS_PER_PART` items is ever collected.
+"""
 
 from fractions import Fraction
 
@@ -13,6 +16,7 @@ from beaconlake.sources.scratch import materialize
 
 # Items that are equally common are spread over this many tiers of the item order.
 TIERS_PER_FREQUENCY = 16
+ITEMS_PER_PART = 1024
 
 
 def collapse_equals(rows: DataFrame, element: str, holder: str) -> DataFrame:
@@ -82,13 +86,17 @@ def similar_sets(
     Near Duplicate Detection", 2008). Similar sets must share one of their rarest items, so only
     those are joined on, and an item that everybody has brings no pairs together.
     """
-    counted = join_on(members, _item_statistics(members, across), ["item"])
+    # From here on a short number stands for each item. It is stored, so that it cannot change.
+    numbered = _item_statistics(members, across).withColumn("code", F.monotonically_increasing_id())
+    counted = join_on(members, materialize(numbered), ["item"])
     tier = F.col("frequency") * TIERS_PER_FREQUENCY + F.pmod(F.hash("item"), TIERS_PER_FREQUENCY)
-    items = materialize(counted.withColumn("tier", tier))
-    shareable = items.where(F.col("frequency") > 1)
-    prefixes = materialize(
-        join_on(shareable, _prefix_tiers(items, threshold, min_shared), ["owner", "tier"])
+    grouping = [across, (F.col(across) == F.col("main_group")).alias("is_main")] if across else []
+    items = materialize(
+        counted.select("owner", F.col("code").alias("item"), tier.alias("tier"), *grouping)
     )
+    shareable = items.where(F.col("tier") >= 2 * TIERS_PER_FREQUENCY)
+    holdings = materialize(join_on(shareable, _tier_reaches(items), ["owner", "tier"]).drop("tier"))
+    prefixes = holdings.where((F.col("reach") >= min_shared) & _reaches(threshold))
 
     def enough(shared: Column) -> Column:
         union = F.col("small.size") + F.col("large.size") - shared
@@ -97,16 +105,9 @@ def similar_sets(
 
     meetings = _meetings(prefixes, threshold, across)
     candidates = meetings.where(enough(F.col("reach"))).drop("reach").distinct()
-    candidates = over_all_tasks(candidates, ["small", "large"])
-    holdings = shareable.select("owner", "item")
-    offered = join_on(candidates.withColumn("owner", F.col("small.owner")), holdings, ["owner"])
-    common = join_on(
-        offered.withColumn("owner", F.col("large.owner")), holdings, ["owner", "item"], "left_semi"
-    )
     shared = F.col("shared")
     return (
-        common.groupBy("small", "large")
-        .agg(F.count("*").alias("shared"))
+        _shared_counts(candidates, holdings)
         .where(enough(shared))
         .select(
             F.least("small.owner", "large.owner").alias("owner_a"),
@@ -128,8 +129,8 @@ def _item_statistics(members: DataFrame, across: str | None) -> DataFrame:
     return groups.groupBy("item").agg(frequency.alias("frequency"), main_group.alias("main_group"))
 
 
-def _prefix_tiers(items: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
-    """Each owner's tiers that can hold the rarest item it shares with a similar set.
+def _tier_reaches(items: DataFrame) -> DataFrame:
+    """Each owner's tiers, with the `size` of its set.
 
     `reach` counts the owner's items from that tier on, which is the most that could be shared.
     An owner has few tiers even if it has many items: n rows allow only sqrt(2n) frequencies.
@@ -141,7 +142,31 @@ def _prefix_tiers(items: DataFrame, threshold: Fraction, min_shared: int) -> Dat
         "tier",
         F.sum("count").over(owner.orderBy(F.desc("tier"))).alias("reach"),
         F.sum("count").over(owner).alias("size"),
-    ).where((F.col("reach") >= min_shared) & _reaches(threshold))
+    )
+
+
+def _shared_counts(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Per pair of `small` and `large`, the number of `shared` items, if there are any.
+
+    A set is cut by hash into a power of two of parts, so that each part of the larger set can
+    overlap just one part of the smaller.
+    """
+
+    def part_count(size: str) -> Column:
+        return F.pow(F.lit(2), F.ceil(F.log2(F.ceil(F.col(size) / ITEMS_PER_PART)))).cast("bigint")
+
+    part = F.pmod(F.xxhash64("item"), part_count("size")).alias("part")
+    parts = materialize(holdings.groupBy("owner", part).agg(F.collect_list("item").alias("items")))
+    pairs = over_all_tasks(candidates, ["small", "large"])
+    offered = join_on(pairs.withColumn("owner", F.col("large.owner")), parts, ["owner"]).select(
+        "small",
+        "large",
+        "small.owner",
+        F.pmod("part", part_count("small.size")).alias("part"),
+        F.col("items").alias("offered"),
+    )
+    met = join_on(offered, parts, ["owner", "part"]).groupBy("small", "large")
+    return met.agg(F.sum(F.size(F.array_intersect("offered", "items"))).alias("shared"))
 
 
 def _meetings(prefixes: DataFrame, threshold: Fraction, across: str | None) -> DataFrame:
@@ -151,7 +176,7 @@ def _meetings(prefixes: DataFrame, threshold: Fraction, across: str | None) -> D
     keys = ["item"]
     if across:
         # An item's main group gets a lane that only the others visit, so it never meets itself.
-        is_main = F.col(across) == F.col("main_group")
+        is_main = F.col("is_main")
         lanes = F.when(is_main, F.lit([False])).otherwise(F.lit([False, True]))
         small, large = small.withColumn("lane", F.explode(lanes)), large.withColumn("lane", is_main)
         keys.append("lane")

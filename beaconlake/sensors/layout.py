@@ -9,6 +9,7 @@ from beaconlake.functions.clock import HALF_HOUR, period_number
 from beaconlake.lake import Lake, located_scans, with_sensor
 from beaconlake.operators.graph import both_directions, connected_components
 from beaconlake.operators.joins import join_on
+from beaconlake.operators.nesting import with_lists
 from beaconlake.operators.similarity import overlapping_sets, similar_sets
 from beaconlake.plans.gold import with_window
 from beaconlake.plans.silver import NETWORKS
@@ -73,9 +74,12 @@ def approx_similar_scans(
     """
     lake = Lake(spark, source)
     scans = with_window(located_scans(lake.scans)).withColumnRenamed("scan_id", "owner")
-    heard = join_on(lake.heard(NETWORKS).withColumnRenamed("scan_id", "owner"), scans, ["owner"])
+    sets = with_lists(scans, "owner", lake.heard(NETWORKS).withColumnRenamed("scan_id", "owner"))
     item = F.concat_ws("@", "bssid", period_number("received_at", HALF_HOUR))
-    members = materialize(heard.select("owner", item.alias("item"), "device_id").distinct())
+    heard = sets.withColumn("bssid", F.explode("bssid"))
+    members = heard.select("owner", item.alias("item"), "device_id").distinct()
+    # Side by side, the repeats of an item take next to no room in files and shuffles.
+    members = materialize(members.sortWithinPartitions("item", "device_id", "owner"))
     pairs = similar_sets(members, similarity, across="device_id")
     return join_on(pairs, scans.withColumnRenamed("owner", "owner_a"), ["owner_a"]).select(
         F.col("owner_a").alias("scan_a"),

@@ -10,6 +10,7 @@ from beaconlake.incremental.layers import SilverMerge, gold_metrics_merge
 from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.refresh import scheduled_refresh
 from beaconlake.plans.silver import NETWORKS
+from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.streaming.archive import stream_scan_archive
 from beaconlake.streaming.layers import stream_gold_metrics
@@ -109,3 +110,8 @@ def test_one_replaced_reading_does_not_make_readers_shuffle_silver(spark, measur
 def test_names_without_a_twin_are_not_shuffled_to_be_counted(spark, measure, fleet):
     networks = NETWORKS.sightings(read_bronze(spark, fleet).networks)
     assert measure(lambda _: network_metrics(networks)).shuffled_bytes < 15 * READINGS
+
+
+def test_similar_scans_are_verified_without_a_row_per_address(measure, fleet):
+    traffic = measure(approx_similar_scans, fleet)
+    assert traffic.shuffled_bytes < 350 * READINGS
