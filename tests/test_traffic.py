@@ -13,7 +13,7 @@ from beaconlake.plans.silver import NETWORKS
 from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.streaming.archive import stream_scan_archive
-from beaconlake.streaming.layers import stream_gold_metrics
+from beaconlake.streaming.layers import stream_gold_metrics, stream_uploads_to_gold
 from beaconlake.streaming.stream import Pace
 from tests.comparison import rows_of
 from tests.rows import at, network, scan, station, write_source
@@ -115,3 +115,8 @@ def test_names_without_a_twin_are_not_shuffled_to_be_counted(spark, measure, fle
 def test_similar_scans_are_verified_without_a_row_per_address(measure, fleet):
     traffic = measure(approx_similar_scans, fleet)
     assert traffic.shuffled_bytes < 350 * READINGS
+
+
+def test_the_upload_stream_takes_in_its_history_in_place(measure, fleet):
+    traffic = measure(stream_uploads_to_gold, fleet, None, Pace.CATCH_UP)
+    assert traffic.shuffled_bytes < 120 * READINGS
