@@ -17,6 +17,7 @@ from beaconlake.operators.ranking import best_row
 from beaconlake.operators.sieve import Sieve
 from beaconlake.sources.inputs import read_as_stored
 from beaconlake.sources.layouts import Layout
+from beaconlake.sources.scratch import scratch_scope
 from beaconlake.sources.tables import publish
 
 # Silver is rebuilt and read whole, so it is written as the deduplication leaves it, mostly in the
@@ -105,7 +106,8 @@ def silver_networks(spark: SparkSession, source: str, destination: str | None =
     without a scan or a time stay in.
     """
     bronze = read_as_stored(spark, source, "bronze_networks")
-    return publish(NETWORKS.clean(bronze), destination, SILVER_NETWORKS)
+    with scratch_scope(spark):
+        return publish(NETWORKS.clean_in_place(bronze), destination, SILVER_NETWORKS)
 
 
 def silver_stations(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
@@ -114,4 +116,5 @@ def silver_stations(spark: SparkSession, source: str, destination: str | None =
     The rules are those for access points, except that the broadcast address is dropped as well.
     """
     bronze = read_as_stored(spark, source, "bronze_stations")
-    return publish(STATIONS.clean(bronze), destination, SILVER_STATIONS)
+    with scratch_scope(spark):
+        return publish(STATIONS.clean_in_place(bronze), destination, SILVER_STATIONS)

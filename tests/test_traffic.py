@@ -10,6 +10,7 @@ from beaconlake.incremental.layers import SilverMerge, gold_metrics_merge
 from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.refresh import scheduled_refresh
 from beaconlake.plans.silver import NETWORKS
+from beaconlake.plans.views import gold_table_roundtrip
 from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.streaming.archive import stream_scan_archive
@@ -120,3 +121,8 @@ def test_similar_scans_are_verified_without_a_row_per_address(measure, fleet):
 def test_the_upload_stream_takes_in_its_history_in_place(measure, fleet):
     traffic = measure(stream_uploads_to_gold, fleet, None, Pace.CATCH_UP)
     assert traffic.shuffled_bytes < 120 * READINGS
+
+
+def test_publishing_silver_shuffles_only_rival_readings(measure, fleet):
+    traffic = measure(gold_table_roundtrip, fleet)
+    assert traffic.shuffled_bytes < 150 * READINGS
