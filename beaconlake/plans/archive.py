@@ -18,9 +18,18 @@ from beaconlake.operators.ranges import covering
 from beaconlake.schemas import NETWORK_FIELDS, STATION_FIELDS
 from beaconlake.settings import require, time_setting
 from beaconlake.sources.inputs import Bronze, read_bronze
-from beaconlake.sources.json_archive import JsonArchive, Stored, archive_key, archive_key_of
+from beaconlake.sources.json_archive import (
+    JsonArchive,
+    Stored,
+    archive_key,
+    archive_key_of,
+    by_key,
+    spread_of,
+)
 from beaconlake.sources.scratch import output_folder
 
+PROBED_RANGES = 32
+
 log = logging.getLogger(__name__)
 
 
@@ -90,9 +99,12 @@ def archive_recent(bronze: Bronze, archive: JsonArchive, as_of: datetime) -> int
 def archive_history(bronze: Bronze, archive: JsonArchive) -> Stored:
     """Archive every scan with a known time under its closing key."""
     scans = distinct_scans(bronze.scans.where(present("received_at")))
-    nested = nest_readings(scans, bronze.networks, bronze.stations)
-    # Without rebalancing, every task would write a small file into every key.
-    stored = archive.write(as_documents(nested, closing_key()).hint("rebalance", "archive_key"))
+    documents = as_documents(nest_readings(scans, bronze.networks, bronze.stations), closing_key())
+    # Documents come in ranges of ids. The scans alone tell whether such a range spans many keys.
+    keyed = scans.select("scan_id", closing_key().alias("archive_key"))
+    spread = spread_of(keyed.repartitionByRange(PROBED_RANGES, "scan_id"))
+    placed = by_key(documents) if spread.is_scattered else documents
+    stored = archive.compressing(archive.compresses or spread.is_bulk).write(placed)
     log.info("archived %d scans", stored.documents)
     return stored
 

@@ -10,6 +10,7 @@ from beaconlake.incremental.layers import SilverMerge, gold_metrics_merge
 from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.refresh import scheduled_refresh
 from beaconlake.plans.silver import NETWORKS
+from beaconlake.plans.stages import archive_roundtrip
 from beaconlake.plans.views import gold_table_roundtrip
 from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
@@ -126,3 +127,8 @@ def test_the_upload_stream_takes_in_its_history_in_place(measure, fleet):
 def test_publishing_silver_shuffles_only_rival_readings(measure, fleet):
     traffic = measure(gold_table_roundtrip, fleet)
     assert traffic.shuffled_bytes < 150 * READINGS
+
+
+def test_archiving_all_history_shuffles_a_reading_once(measure, fleet):
+    traffic = measure(archive_roundtrip, fleet)
+    assert traffic.shuffled_bytes < 200 * READINGS
