@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.incremental.layers import SilverMerge, gold_metrics_merge
 from beaconlake.plans.gold import network_metrics
+from beaconlake.plans.publishing import Layer, refresh_layer
 from beaconlake.plans.refresh import scheduled_refresh
 from beaconlake.plans.silver import NETWORKS
 from beaconlake.plans.stages import archive_roundtrip
@@ -132,3 +133,9 @@ def test_publishing_silver_shuffles_only_rival_readings(measure, fleet):
 def test_archiving_all_history_shuffles_a_reading_once(measure, fleet):
     traffic = measure(archive_roundtrip, fleet)
     assert traffic.shuffled_bytes < 200 * READINGS
+
+
+def test_a_layer_refresh_shuffles_only_rival_readings(spark, measure, fleet, tmp_path, destination):
+    spark.sql(f"CREATE DATABASE measured_layers LOCATION '{tmp_path}/catalog'")
+    traffic = measure(refresh_layer, Layer.SILVER, "measured_layers", destination, fleet)
+    assert traffic.shuffled_bytes < 60 * READINGS
