@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.incremental.layers import SilverMerge, gold_metrics_merge
+from beaconlake.plans.archive import scan_archive_backfill
 from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.publishing import Layer, refresh_layer
 from beaconlake.plans.refresh import scheduled_refresh
@@ -139,3 +140,13 @@ def test_a_layer_refresh_shuffles_only_rival_readings(spark, measure, fleet, tmp
     spark.sql(f"CREATE DATABASE measured_layers LOCATION '{tmp_path}/catalog'")
     traffic = measure(refresh_layer, Layer.SILVER, "measured_layers", destination, fleet)
     assert traffic.shuffled_bytes < 60 * READINGS
+
+
+def test_a_bulk_backfill_makes_few_compressed_files_even_if_ids_ignore_time(
+    spark, source_with, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("beaconlake.sources.json_archive.BULK_DOCUMENTS", 1000)
+    scans = [scan(n, received_at=at(f"{n % 20:02d}:00")) for n in range(1000)]
+    backfilled = scan_archive_backfill(spark, source_with(bronze_scans=scans), str(tmp_path))
+    assert rows_of(backfilled, "scan_id") == sorted((str(n),) for n in range(1000))
+    assert [file.suffix for file in tmp_path.rglob("part-*")] == [".gz"] * 20
