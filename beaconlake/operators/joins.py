@@ -9,6 +9,7 @@ from beaconlake.functions import ColumnOrName, present, unused_name
 from beaconlake.sources.scratch import materialize
 
 ROWS_PER_TILE = 512
+ROWS_PER_TASK = 500_000
 
 
 def join_on(
@@ -59,6 +60,17 @@ def over_all_tasks(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame:
+    """Spread rows by key over as many tasks as leave each with about `ROWS_PER_TASK` at most.
+
+    Adaptive execution goes by compressed bytes, and gives a task many millions of narrow rows to
+    hold in a hash table. `growth` is how many rows the next step makes of each. The rows are
+    counted first, so they should be cheap or materialized.
+    """
+    needed = rows.count() * growth // ROWS_PER_TASK + 1
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = ROWS_PER_TILE
 ) -> DataFrame:

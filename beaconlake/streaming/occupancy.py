@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions.clock import HALF_HOUR, TEN_MINUTES, duration, floor_time
 from beaconlake.lake import Lake
-from beaconlake.operators.joins import join_on
+from beaconlake.operators.joins import in_bounded_tasks, join_on
 from beaconlake.plans.silver import STATIONS
 from beaconlake.sources.layouts import Layout, by_day
+from beaconlake.sources.scratch import materialize
 from beaconlake.sources.tables import Table
 from beaconlake.sources.upkeep import follow, merge
 from beaconlake.streaming.stream import Pace, Stream
@@ -42,12 +43,17 @@ def _with_windows(slots: DataFrame) -> DataFrame:
 
 def _count_occupants(occupants: Table, windows: DataFrame) -> DataFrame:
     slots = windows.select("device_id", _steps("window_start", +1).alias("slot"))
-    return (
-        join_on(_with_windows(occupants.matching(slots)), windows, windows.columns, "left_semi")
+    nearby = materialize(occupants.matching(slots))
+    clients = in_bounded_tasks(nearby, ["device_id", "mac"], WINDOW_SECONDS // SLOT_SECONDS)
+    counts = (
+        _with_windows(clients)
+        .groupBy("device_id", "window_start", "mac")
+        .agg(F.max("rssi").alias("rssi"))
+        .groupBy("device_id", "window_start")
+        .agg(F.count("mac").alias("station_count"), F.max("rssi").alias("max_rssi"))
         .withColumn("window_end", F.col("window_start") + duration(WINDOW_SECONDS))
-        .groupBy("device_id", "window_start", "window_end")
-        .agg(F.count_distinct("mac").alias("station_count"), F.max("rssi").alias("max_rssi"))
     )
+    return join_on(counts, windows, windows.columns, "left_semi")
 
 
 def stream_sliding_occupancy(
@@ -62,7 +68,7 @@ def stream_sliding_occupancy(
     counts = Table(spark, stream.destination, SLIDING_OCCUPANCY)
 
     def apply(batch: DataFrame) -> None:
-        located = Lake(spark, source).locate(batch)
+        located = materialize(Lake(spark, source).locate(batch).select(occupants.columns))
         merge(occupants, located, {"rssi": F.max("rssi")})
         follow(
             occupants,

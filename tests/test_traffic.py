@@ -16,11 +16,13 @@ from beaconlake.plans.stages import archive_roundtrip
 from beaconlake.plans.views import gold_table_roundtrip
 from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
+from beaconlake.sources.tables import Table
+from beaconlake.streaming import occupancy
 from beaconlake.streaming.archive import stream_scan_archive
 from beaconlake.streaming.layers import stream_gold_metrics, stream_uploads_to_gold
 from beaconlake.streaming.stream import Pace
 from tests.comparison import rows_of
-from tests.rows import at, network, scan, station, write_source
+from tests.rows import at, frame, network, scan, station, write_source
 from tests.traffic import Traffic, traffic_of
 
 SCANS, HEARD = 2000, 10
@@ -150,3 +152,15 @@ def test_a_bulk_backfill_makes_few_compressed_files_even_if_ids_ignore_time(
     backfilled = scan_archive_backfill(spark, source_with(bronze_scans=scans), str(tmp_path))
     assert rows_of(backfilled, "scan_id") == sorted((str(n),) for n in range(1000))
     assert [file.suffix for file in tmp_path.rglob("part-*")] == [".gz"] * 20
+
+
+def test_the_clients_of_a_window_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("beaconlake.operators.joins.ROWS_PER_TASK", 100)
+    occupants = Table(spark, str(tmp_path), occupancy.SLOT_OCCUPANTS)
+    clients = [("hall", at("12:00"), str(n), -50) for n in range(5000)]
+    stored = occupants.replace(frame(spark, occupants.layout.schema, clients))
+    windows = stored.select("device_id", F.col("slot").alias("window_start")).distinct()
+    counts = occupancy._count_occupants(occupants, windows)
+    (log := tmp_path / "log").mkdir()
+    assert traffic_of(spark, log, counts.collect).most_rows_in_a_task < 1000
+    assert rows_of(counts, "station_count") == [(5000,)]
