@@ -19,7 +19,7 @@ from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.sources.tables import Table
 from beaconlake.streaming import occupancy
 from beaconlake.streaming.archive import stream_scan_archive
-from beaconlake.streaming.layers import stream_gold_metrics, stream_uploads_to_gold
+from beaconlake.streaming.layers import stream_gold_metrics, stream_silver_networks, stream_uploads_to_gold
 from beaconlake.streaming.stream import Pace
 from tests.comparison import rows_of
 from tests.rows import at, frame, network, scan, station, write_source
@@ -164,3 +164,8 @@ def test_the_clients_of_a_window_are_counted_in_tasks_of_bounded_size(spark, tmp
     (log := tmp_path / "log").mkdir()
     assert traffic_of(spark, log, counts.collect).most_rows_in_a_task < 1000
     assert rows_of(counts, "station_count") == [(5000,)]
+
+
+def test_the_silver_stream_adds_new_readings_without_shuffling_them(measure, fleet):
+    traffic = measure(stream_silver_networks, fleet, None, Pace.CATCH_UP)
+    assert traffic.shuffled_bytes < 60 * READINGS
