@@ -14,6 +14,7 @@ from beaconlake.functions import present, radio
 from beaconlake.lake import Lake, located_scans
 from beaconlake.operators.joins import join_on, with_group_totals
 from beaconlake.plans.gold import with_window
+from beaconlake.plans.silver import NETWORKS
 from beaconlake.sources.scratch import materialize
 
 # Until there is a history, a signal is assumed to vary by this much.
@@ -27,7 +28,10 @@ SENSOR_NAME = ["device_id", "ssid"]
 
 
 def link_windows(networks: DataFrame, scans: DataFrame) -> DataFrame:
-    """What each sensor heard of each access point per window, in `heard` out of its `scans`."""
+    """What each sensor heard of each access point per window, in `heard` out of its `scans`.
+
+    One shuffle by link serves all its counts. A link has about one row per scan of its sensor.
+    """
     made = with_group_totals(
         with_window(located_scans(scans)).drop("received_at"),
         SENSOR_WINDOW,
@@ -36,6 +40,7 @@ def link_windows(networks: DataFrame, scans: DataFrame) -> DataFrame:
     link = Window.partitionBy("device_id", "bssid")
     return (
         join_on(networks.where(radio.has_text("bssid")), made, ["scan_id"])
+        .repartition("device_id", "bssid")
         .groupBy("device_id", "bssid", "window_start", "scans")
         .agg(
             F.count_distinct("scan_id").alias("heard"),
@@ -192,4 +197,5 @@ def _name_surprise() -> Column:
 def ap_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score each access point's half hours for unusual behaviour, floods and borrowed names."""
     lake = Lake(spark, source, published=False)
-    return score_windows(materialize(link_windows(lake.networks, lake.scans)))
+    networks = NETWORKS.clean_in_place(lake.raw(NETWORKS.bronze))
+    return score_windows(materialize(link_windows(networks, lake.scans)))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.incremental.layers import SilverMerge, gold_metrics_merge
+from beaconlake.models.anomalies import ap_anomaly_scores
 from beaconlake.plans.archive import scan_archive_backfill
 from beaconlake.plans.gold import network_metrics
 from beaconlake.plans.publishing import Layer, refresh_layer
@@ -169,3 +170,8 @@ def test_the_clients_of_a_window_are_counted_in_tasks_of_bounded_size(spark, tmp
 def test_the_silver_stream_adds_new_readings_without_shuffling_them(measure, fleet):
     traffic = measure(stream_silver_networks, fleet, None, Pace.CATCH_UP)
     assert traffic.shuffled_bytes < 60 * READINGS
+
+
+def test_anomaly_scores_count_each_link_in_one_shuffle(measure, fleet):
+    traffic = measure(ap_anomaly_scores, fleet)
+    assert traffic.shuffled_bytes < 210 * READINGS
