@@ -16,6 +16,7 @@ from beaconlake.plans.silver import NETWORKS
 from beaconlake.plans.stages import archive_roundtrip
 from beaconlake.plans.views import gold_table_roundtrip
 from beaconlake.sensors.layout import approx_similar_scans
+from beaconlake.sources.csv_dump import read_dump, write_dump
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.sources.tables import Table
 from beaconlake.streaming import occupancy
@@ -175,3 +176,9 @@ def test_the_silver_stream_adds_new_readings_without_shuffling_them(measure, fle
 def test_anomaly_scores_count_each_link_in_one_shuffle(measure, fleet):
     traffic = measure(ap_anomaly_scores, fleet)
     assert traffic.shuffled_bytes < 210 * READINGS
+
+
+def test_a_large_partition_is_dumped_as_several_files(spark, destination):
+    write_dump(spark.range(600_000, numPartitions=1), destination)
+    files = read_dump(spark, destination, "id bigint").groupBy(F.input_file_name()).count()
+    assert rows_of(files, "count") == [(100_000,), (250_000,), (250_000,)]
