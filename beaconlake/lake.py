@@ -15,6 +15,7 @@ from beaconlake.plans.silver import NETWORKS, STATIONS, ReadingKind
 from beaconlake.settings import from_environment, require
 from beaconlake.sources.inputs import read_input
 from beaconlake.sources.layouts import Layout
+from beaconlake.sources.scratch import materialize
 from beaconlake.sources.tables import Table
 
 
@@ -78,6 +79,13 @@ class Lake:
         links = self.sensor_networks.where(radio.has_text("bssid")).groupBy("device_id", "bssid")
         return links.agg(F.avg("rssi").alias("rssi"), F.count("*").alias("reading_count"))
 
+    def stored_networks_and_metrics(self) -> tuple[DataFrame, DataFrame]:
+        """`networks` and `network_metrics`, each derived at most once however often it is read."""
+        silver = self._silver(NETWORKS, lambda raw: materialize(NETWORKS.clean_in_place(raw)))
+        return silver, self._published_or(
+            GOLD_NETWORK_METRICS, lambda: materialize(network_metrics(silver))
+        )
+
     def raw(self, table: str) -> DataFrame:
         return read_input(self.spark, self.folder, table)
 

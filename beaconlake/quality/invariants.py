@@ -23,7 +23,7 @@ def check_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def layer_invariants(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that break a rule of silver or gold, or show gold lagging behind silver."""
     lake = Lake(spark, source, published=True)
-    networks, gold = lake.networks, lake.network_metrics
+    networks, gold = lake.stored_networks_and_metrics()
     network_rules = {
         "network_signal_is_valid": radio.valid_rssi(),
         "network_address_is_canonical": F.col("bssid") == radio.canonical("bssid"),

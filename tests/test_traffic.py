@@ -15,6 +15,7 @@ from beaconlake.plans.refresh import scheduled_refresh
 from beaconlake.plans.silver import NETWORKS
 from beaconlake.plans.stages import archive_roundtrip
 from beaconlake.plans.views import gold_table_roundtrip
+from beaconlake.quality.invariants import layer_invariants
 from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.csv_dump import read_dump, write_dump
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
@@ -182,3 +183,8 @@ def test_a_large_partition_is_dumped_as_several_files(spark, destination):
     write_dump(spark.range(600_000, numPartitions=1), destination)
     files = read_dump(spark, destination, "id bigint").groupBy(F.input_file_name()).count()
     assert rows_of(files, "count") == [(100_000,), (250_000,), (250_000,)]
+
+
+def test_the_invariants_derive_silver_once(measure, fleet):
+    traffic = measure(layer_invariants, fleet)
+    assert traffic.shuffled_bytes < 150 * READINGS
