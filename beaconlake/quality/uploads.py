@@ -13,7 +13,7 @@ from beaconlake.functions.clock import (
 )
 from beaconlake.functions.hashing import set_fingerprint
 from beaconlake.lake import located_scans
-from beaconlake.operators.joins import join_on
+from beaconlake.operators.joins import in_bounded_tasks, join_on
 from beaconlake.operators.quantiles import wide_percentile
 from beaconlake.operators.sequences import as_of_join
 from beaconlake.operators.totals import add_up
@@ -33,7 +33,8 @@ def bronze_link_audit(spark: SparkSession, source: str) -> DataFrame:
     bronze = read_bronze(spark, source)
 
     def distinct_rows(readings: DataFrame, name: str) -> DataFrame:
-        return readings.select("scan_id", "id").distinct().select("scan_id", F.lit(1).alias(name))
+        ids = in_bounded_tasks(readings.select("scan_id", "id"), ["scan_id", "id"])
+        return ids.distinct().groupBy("scan_id").agg(F.count("*").alias(name))
 
     counts = add_up(
         ["scan_id"],

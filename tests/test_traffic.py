@@ -16,6 +16,7 @@ from beaconlake.plans.silver import NETWORKS
 from beaconlake.plans.stages import archive_roundtrip
 from beaconlake.plans.views import gold_table_roundtrip
 from beaconlake.quality.invariants import layer_invariants
+from beaconlake.quality.uploads import bronze_link_audit
 from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.csv_dump import read_dump, write_dump
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
@@ -188,3 +189,15 @@ def test_a_large_partition_is_dumped_as_several_files(spark, destination):
 def test_the_invariants_derive_silver_once(measure, fleet):
     traffic = measure(layer_invariants, fleet)
     assert traffic.shuffled_bytes < 150 * READINGS
+
+
+@pytest.fixture
+def crowd(source_with, monkeypatch) -> str:
+    """One scan with readings for twenty tasks."""
+    monkeypatch.setattr("beaconlake.operators.joins.ROWS_PER_TASK", READINGS // 20)
+    return source_with(bronze_scans=[scan(1)], bronze_networks=list(map(network, range(READINGS))))
+
+
+def test_the_link_audit_finds_copies_in_tasks_of_bounded_size(measure, crowd):
+    traffic = measure(bronze_link_audit, crowd)
+    assert traffic.most_rows_in_a_task < READINGS / 5
