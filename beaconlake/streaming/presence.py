@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beaconlake.functions.clock import duration
@@ -20,7 +20,7 @@ from beaconlake.plans.silver import STATIONS
 from beaconlake.sources.layouts import Layout, by_day, by_id_block
 from beaconlake.sources.scratch import materialize
 from beaconlake.sources.tables import IS_REMOVED, Table
-from beaconlake.sources.upkeep import merge, swap
+from beaconlake.sources.upkeep import merge_mostly_new, swap
 from beaconlake.streaming.stream import Pace, Stream
 
 PRESENCE_SPANS = Layout(
@@ -29,6 +29,7 @@ PRESENCE_SPANS = Layout(
     "last_seen timestamp_ntz, max_rssi int",
     [by_id_block("scan_id")],
     ["mac", "scan_id", "window_start"],
+    rebalanced=False,
 )
 STATION_PRESENCE = Layout(
     "station_presence",
@@ -52,10 +53,10 @@ class Presence:
 
     def apply(self, delivery: DataFrame) -> None:
         """Take in raw client readings; applying them again changes nothing."""
-        fresh = scan_spans(STATIONS.timed_sightings(delivery), ["mac"])
+        fresh = materialize(scan_spans(STATIONS.timed_sightings(delivery), ["mac"]))
         greatest = {name: F.max(name) for name in ("last_seen", "max_rssi")}
         folds = {"first_seen": F.min("first_seen"), **greatest}
-        merge(self.spans, fresh, folds)
+        merge_mostly_new(self.spans, fresh, folds)
 
         corrections = materialize(self._pending_tallies())
         reopened = materialize(self._periods_near(corrections))
@@ -69,12 +70,16 @@ class Presence:
         """For the scans that changed since the periods did: their tallies now, less those then."""
         key = PRESENCE_SPANS.key
         changes = self.spans.changes_since(self.periods.version)
-        current = self.spans.matching(materialize(changes.select("mac", "scan_id").distinct()))
+        current = self.spans.around(changes.select("scan_id"))
         growth = changes.select(*key, F.when(F.col(IS_REMOVED), -1).otherwise(1).alias("growth"))
-        spans = materialize(
+        spans = (
             stack(current, growth)
+            .repartition("mac", "scan_id")
             .groupBy(*key)
             .agg(*joint_extremes(), F.sum("growth").alias("growth"))
+            .withColumn("changes", F.count("growth").over(Window.partitionBy("mac", "scan_id")))
+            .where(F.col("changes") > 0)
+            .drop("changes")
         )
         before = scan_tallies(spans.where(F.zeroifnull("growth") == 0), ["mac"])
         return scan_tallies(spans, ["mac"]).union(before.withColumn("scans", -F.col("scans")))

@@ -24,6 +24,7 @@ from beaconlake.sources.tables import Table
 from beaconlake.streaming import occupancy
 from beaconlake.streaming.archive import stream_scan_archive
 from beaconlake.streaming.layers import stream_gold_metrics, stream_silver_networks, stream_uploads_to_gold
+from beaconlake.streaming.presence import stream_station_presence
 from beaconlake.streaming.stream import Pace
 from tests.comparison import rows_of
 from tests.rows import at, frame, network, scan, station, write_source
@@ -201,3 +202,8 @@ def crowd(source_with, monkeypatch) -> str:
 def test_the_link_audit_finds_copies_in_tasks_of_bounded_size(measure, crowd):
     traffic = measure(bronze_link_audit, crowd)
     assert traffic.most_rows_in_a_task < READINGS / 5
+
+
+def test_presence_tallies_its_changed_scans_in_one_shuffle(measure, fleet):
+    traffic = measure(stream_station_presence, fleet, None, Pace.CATCH_UP)
+    assert traffic.shuffled_bytes < 300 * READINGS
