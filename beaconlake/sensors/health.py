@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beaconlake.functions import present, radio
 from beaconlake.functions.clock import MINUTE, period_number
 from beaconlake.lake import located_scans
+from beaconlake.operators.joins import in_bounded_tasks
 from beaconlake.operators.sequences import gap_summary
 from beaconlake.sources.inputs import read_bronze
 
@@ -18,7 +19,7 @@ def sensor_health_daily(spark: SparkSession, source: str) -> DataFrame:
     """
     bronze = read_bronze(spark, source)
     networks, stations = (
-        readings.where(present("scan_id"))
+        in_bounded_tasks(readings.where(present("scan_id")), ["scan_id", "id"])
         .select("scan_id", "id", radio.valid_rssi().alias("is_valid"))
         .distinct()
         .withColumn("is_network", F.lit(readings is bronze.networks))

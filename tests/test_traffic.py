@@ -17,6 +17,7 @@ from beaconlake.plans.stages import archive_roundtrip
 from beaconlake.plans.views import gold_table_roundtrip
 from beaconlake.quality.invariants import layer_invariants
 from beaconlake.quality.uploads import bronze_link_audit
+from beaconlake.sensors.health import sensor_health_daily
 from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.csv_dump import read_dump, write_dump
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
@@ -207,3 +208,8 @@ def test_the_link_audit_finds_copies_in_tasks_of_bounded_size(measure, crowd):
 def test_presence_tallies_its_changed_scans_in_one_shuffle(measure, fleet):
     traffic = measure(stream_station_presence, fleet, None, Pace.CATCH_UP)
     assert traffic.shuffled_bytes < 300 * READINGS
+
+
+def test_sensor_health_finds_copies_in_tasks_of_bounded_size(measure, crowd):
+    traffic = measure(sensor_health_daily, crowd)
+    assert traffic.most_rows_in_a_task < READINGS / 5
