@@ -1,4 +1,5 @@
 import json
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ from beaconlake.sources import tables, upkeep
 from beaconlake.sources.layouts import Layout, by_bucket, by_day
 from beaconlake.sources.scratch import materialize, scratch_scope, shared_folder
 from beaconlake.sources.tables import Table, expired_paths
+from beaconlake.sources.tuning import TASK_BYTES, TASK_SIZES, small_tasks
 from tests.comparison import rows_of
 from tests.faults import Crash, crashing_before_commit, failing_in_a_task
 from tests.rows import at, frame
@@ -70,6 +72,18 @@ def test_a_merge_writes_only_what_changes_and_matches_null_keys(table, rows):
     assert rows_of(table.read(), "name", "level") == [(None, 2), ("a", 5), ("b", 3)]
 
 
+def test_overlapping_steps_keep_smaller_task_sizes_and_restore_the_session(spark):
+    session, (files, shuffles) = spark.newSession(), TASK_SIZES
+    session.conf.set(shuffles, "1k")
+    before = session.conf.getAll
+    with ExitStack() as first:
+        first.enter_context(small_tasks(session))
+        with small_tasks(session):
+            first.close()
+            assert [int(session.conf.get(key)) for key in (files, shuffles)] == [TASK_BYTES, 1024]
+    assert session.conf.getAll == before
+
+
 def test_a_removed_row_can_come_back(table, rows):
     row = rows(("a", MONDAY, 1))
     for before, after in ((rows(), row), (row, rows()), (rows(), row)):

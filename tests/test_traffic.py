@@ -56,6 +56,18 @@ def fleet(source_with) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def chains(source_with) -> str:
+    """Five made-up hotspot chains, whose 500 access points are heard once in every half hour."""
+
+    def reading(id: int) -> tuple:
+        turn, place = divmod(id, 500)
+        address, time = md5(bytes(place)).hexdigest(), at("00:00") + timedelta(minutes=30 * turn)
+        return network(id, turn, f"chain-{place % 5}", address, received_at=time)
+
+    return source_with(bronze_networks=list(map(reading, range(READINGS))))
+
+
 @pytest.fixture
 def measure(spark, tmp_path_factory):
     """Runs a job as on large tables, of which none can be broadcast, and returns its traffic."""
@@ -109,6 +121,11 @@ def test_the_gold_stream_shuffles_metrics_rather_than_readings(measure, fleet):
     assert traffic.shuffled_bytes < 100 * READINGS
 
 
+def test_the_gold_stream_counts_twins_in_one_shuffle(measure, chains):
+    traffic = measure(stream_gold_metrics, chains, None, Pace.CATCH_UP)
+    assert traffic.shuffled_bytes < 30 * READINGS
+
+
 def test_one_replaced_reading_does_not_make_readers_shuffle_silver(spark, measure, fleet, tmp_path):
     silver = SilverMerge(spark, str(tmp_path), NETWORKS)
     readings = read_bronze(spark, fleet).networks
