@@ -136,6 +136,15 @@ def test_one_replaced_reading_does_not_make_readers_shuffle_silver(spark, measur
     assert silver.read().agg(F.count("*"), F.max("rssi")).first() == (READINGS, -1)
 
 
+def test_a_repeated_delivery_is_recognized_without_shuffling_texts(spark, fleet, tmp_path):
+    silver = SilverMerge(spark, str(tmp_path), NETWORKS)
+    readings = read_bronze(spark, fleet).networks
+    silver.apply(readings)
+    (log := tmp_path / "log").mkdir()
+    assert traffic_of(spark, log, lambda: silver.apply(readings)).shuffled_bytes < 80 * READINGS
+    assert silver.table.changes_since(1).isEmpty()
+
+
 def test_names_without_a_twin_are_not_shuffled_to_be_counted(spark, measure, fleet):
     networks = NETWORKS.sightings(read_bronze(spark, fleet).networks)
     assert measure(lambda _: network_metrics(networks)).shuffled_bytes < 15 * READINGS
