@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.operators.ranges import covering
 from beaconlake.sources.filesystem import write_parquet
+from beaconlake.sources.tuning import small_tasks, unsorted_writes
 
 # However few partitions a write has, this many tasks can share each of them from the start.
 WRITE_SALTS = 8
@@ -85,16 +86,18 @@ class Layout:
         """Write rows into their folders, below those of the columns `above`.
 
         Rebalancing gives files of even size. Each is sorted, so that a scan can skip within it.
+        Without it, rows go to their files in the order in which they come, and no task holds them.
         """
-        if self.partitions:
-            salt = F.pmod(F.hash(*rows.columns), WRITE_SALTS)
-            rows = rows.withColumns({part.name: part.value() for part in self.partitions})
-            if self.rebalanced:
-                salted = rows.withColumn("_salt", salt)
-                rows = salted.hint("rebalance", *self.levels, "_salt").drop("_salt")
+        spark, levels = rows.sparkSession, [*above, *self.levels]
+        placed = rows.select("*", *(part.value().alias(part.name) for part in self.partitions))
+        if self.partitions and self.rebalanced:
+            salted = placed.withColumn("_salt", F.pmod(F.hash(*rows.columns), WRITE_SALTS))
+            placed = salted.hint("rebalance", *self.levels, "_salt").drop("_salt")
             sources = (part.source for part in self.partitions)
-            rows = rows.sortWithinPartitions(*above, *self.levels, *sources)
-        write_parquet(rows, path, [*above, *self.levels])
+            write_parquet(placed.sortWithinPartitions(*levels, *sources), path, levels)
+        else:
+            with small_tasks(spark), unsorted_writes(spark):
+                write_parquet(placed, path, levels)
 
     def locate(self, keys: DataFrame, folders: Sequence[str]) -> tuple[list[str], Column]:
         """Those of the folders in which a key can lie, and a filter to skip within their files.

@@ -12,6 +12,7 @@ TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
+MAX_OPEN_FILES = 32
 
 _lock = Lock()
 _holders: Counter[tuple] = Counter()
@@ -33,6 +34,13 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task fill several folders at once. Spark otherwise sorts its rows, even for one."""
+    with _holding(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES):
+        yield
+
+
 @contextmanager
 def _holding(spark: SparkSession, key: str, value: int) -> Iterator[None]:
     """Steps may overlap in threads; the last one to end puts the session's own value back."""

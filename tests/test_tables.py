@@ -72,6 +72,14 @@ def test_a_merge_writes_only_what_changes_and_matches_null_keys(table, rows):
     assert rows_of(table.read(), "name", "level") == [(None, 2), ("a", 5), ("b", 3)]
 
 
+def test_a_table_that_is_not_rebalanced_is_written_without_a_sort(spark, destination, rows):
+    table = Table(spark, destination, Layout("levels", SCHEMA, [by_day("time")], rebalanced=False))
+    given = [("a", at(f"{9 - n:02d}:00", day=3 + n % 2), n) for n in range(6)]
+    table.update(rows(*given).coalesce(1).withColumn("is_removed", F.col("level") < 0))
+    files = [spark.read.parquet(file).collect() for file in sorted(table.read().inputFiles())]
+    assert [[row.level for row in file] for file in files] == [[0, 2, 4], [1, 3, 5]]
+
+
 def test_overlapping_steps_keep_smaller_task_sizes_and_restore_the_session(spark):
     session, (files, shuffles) = spark.newSession(), TASK_SIZES
     session.conf.set(shuffles, "1k")

@@ -160,6 +160,11 @@ def test_the_upload_stream_takes_in_its_history_in_place(measure, fleet):
     assert traffic.shuffled_bytes < 120 * READINGS
 
 
+def test_the_upload_stream_builds_the_gold_of_its_history_in_one_shuffle(measure, chains):
+    traffic = measure(stream_uploads_to_gold, chains, None, Pace.CATCH_UP)
+    assert traffic.shuffled_bytes < 30 * READINGS
+
+
 def test_publishing_silver_shuffles_only_rival_readings(measure, fleet):
     traffic = measure(gold_table_roundtrip, fleet)
     assert traffic.shuffled_bytes < 150 * READINGS
