@@ -20,6 +20,7 @@ from beaconlake.quality.uploads import bronze_link_audit
 from beaconlake.sensors.health import sensor_health_daily
 from beaconlake.sensors.layout import approx_similar_scans
 from beaconlake.sources.csv_dump import read_dump, write_dump
+from beaconlake.sources.filesystem import write_parquet
 from beaconlake.sources.inputs import BRONZE_TABLES, read_bronze
 from beaconlake.sources.tables import Table
 from beaconlake.streaming import occupancy
@@ -181,6 +182,19 @@ def test_a_layer_refresh_shuffles_only_rival_readings(spark, measure, fleet, tmp
     assert traffic.shuffled_bytes < 60 * READINGS
 
 
+def test_a_gold_refresh_counts_twins_in_one_shuffle(spark, measure, chains, tmp_path, destination):
+    spark.sql(f"CREATE DATABASE measured_gold LOCATION '{tmp_path}/catalog'")
+    refresh_layer(spark, Layer.SILVER, "measured_gold", destination, chains)
+    traffic = measure(refresh_layer, Layer.GOLD, "measured_gold", destination)
+    assert traffic.shuffled_bytes < 20 * READINGS
+
+
+def test_addresses_that_recur_far_apart_are_stored_once(spark, tmp_path):
+    address = F.md5((F.col("id") % 80_000).cast("string")).alias("address")
+    write_parquet(spark.range(800_000, numPartitions=1).select(address), f"{tmp_path}/rows")
+    assert sum(file.stat().st_size for file in tmp_path.glob("rows/*.parquet")) < 6 * 800_000
+
+
 def test_a_bulk_backfill_makes_few_compressed_files_even_if_ids_ignore_time(
     spark, source_with, tmp_path, monkeypatch
 ):
