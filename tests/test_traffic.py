@@ -205,6 +205,11 @@ def test_a_bulk_backfill_makes_few_compressed_files_even_if_ids_ignore_time(
     assert [file.suffix for file in tmp_path.rglob("part-*")] == [".gz"] * 20
 
 
+def test_a_backfill_nests_readings_in_tasks_of_bounded_size(measure, fleet, monkeypatch):
+    monkeypatch.setattr("beaconlake.operators.joins.ROWS_PER_TASK", READINGS // 10)
+    assert measure(scan_archive_backfill, fleet).most_rows_in_a_task < READINGS / 5
+
+
 def test_the_clients_of_a_window_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("beaconlake.operators.joins.ROWS_PER_TASK", 100)
     occupants = Table(spark, str(tmp_path), occupancy.SLOT_OCCUPANTS)
