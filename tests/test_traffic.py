@@ -227,6 +227,16 @@ def test_the_silver_stream_adds_new_readings_without_shuffling_them(measure, fle
     assert traffic.shuffled_bytes < 60 * READINGS
 
 
+def test_a_delivery_does_not_shuffle_the_stored_keys_of_other_scans(spark, fleet, tmp_path):
+    silver = SilverMerge(spark, str(tmp_path), NETWORKS)
+    readings, is_late = read_bronze(spark, fleet).networks, F.expr("id % 50 = 0")
+    silver.apply(readings.where("scan_id % 5 > 0"))
+    (log := tmp_path / "log").mkdir()
+    traffic = traffic_of(spark, log, lambda: silver.apply(readings.where(is_late)))
+    assert traffic.shuffled_bytes < 2 * READINGS
+    assert silver.table.changes_since(1).count() == READINGS // 50
+
+
 def test_anomaly_scores_count_each_link_in_one_shuffle(measure, fleet):
     traffic = measure(ap_anomaly_scores, fleet)
     assert traffic.shuffled_bytes < 210 * READINGS
